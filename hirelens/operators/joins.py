@@ -1,0 +1,39 @@
+"""Joining per-key figures back to the rows that they describe."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most rows of short keys and figures that are broadcast without Spark measuring them first.
+BROADCAST_ROWS = 200_000
+
+
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Add the other columns of ``per_key`` to the ``rows`` with equal ``keys``; nulls match.
+
+    There is no broadcast hint: adaptive execution broadcasts ``per_key`` if its measured size is
+    small and otherwise splits the hot keys of ``rows``. It can only split a join whose two sides
+    come straight from a shuffle. Null-safe keys make sure of that even when ``per_key`` was just
+    grouped by ``keys``.
+    """
+    renamed = {key: f"_joined_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def row_count(table: DataFrame) -> Column:
+    """The number of rows in ``table`` as a scalar subquery, usable in any other table."""
+    return table.agg(F.count("*")).scalar()
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table that is known to have at most ``most_rows`` for broadcast, if that is few.
+
+    A larger table is returned unmarked and takes part in a shuffle join.
+    """
+    return F.broadcast(table) if most_rows <= BROADCAST_ROWS else table

@@ -1,0 +1,65 @@
+"""Solving a large symmetric positive definite system whose unknowns are the rows of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelens.operators.joins import broadcast_if_small
+from hirelens.storage.scratch import materialise
+
+
+def solve(
+    equations: DataFrame,
+    multiply: Callable[[DataFrame], DataFrame],
+    tolerance: float = 1e-11,
+    max_passes: int = 1000,
+) -> DataFrame:
+    """Add the ``solution`` to ``equations``, which has ``key``, ``diagonal`` and ``target``.
+
+    ``multiply`` takes a vector as ``key, x`` rows and returns ``key, term`` rows that, summed by
+    key, are the matrix without its diagonal times that vector.
+
+    The method is conjugate gradients with diagonal scaling, in the form that needs one product and
+    one aggregation per pass (Chronopoulos and Gear, 1989). It stops when the scaled residual has
+    shrunk by ``tolerance``.
+    """
+    residual, diagonal = F.col("residual"), F.col("diagonal")
+    scaled, zero = residual / diagonal, F.lit(0.0)
+    state = equations.withColumns(
+        {"solution": zero, "residual": F.col("target"), "direction": zero, "pushed": zero}
+    )
+    state = materialise(state)
+    unknowns, initial = state.agg(F.count("*"), F.sum(residual * scaled)).first()
+    if not initial:
+        return state.select(*equations.columns, "solution")
+
+    previous, step = None, None
+    for _ in range(max_passes):
+        vector = broadcast_if_small(state.select("key", scaled.alias("x")), unknowns)
+        sums = multiply(vector).groupBy("key").agg(F.sum("term").alias("product"))
+        product = residual + F.coalesce("product", zero)
+        state = materialise(state.join(sums, "key", "left").withColumn("product", product))
+
+        size, curvature = state.agg(
+            F.sum(residual * scaled), F.sum(F.col("product") * scaled)
+        ).first()
+        if size <= initial * tolerance**2:
+            return state.select(*equations.columns, "solution")
+        keep = size / previous if previous else 0.0
+        step = size / (curvature - keep * size / step if previous else curvature)
+        previous = size
+
+        direction = scaled + F.col("direction") * keep
+        pushed = F.col("product") + F.col("pushed") * keep
+        state = state.withColumns(
+            {
+                "solution": F.col("solution") + direction * step,
+                "residual": residual - pushed * step,
+                "direction": direction,
+                "pushed": pushed,
+            }
+        ).drop("product")
+    raise ArithmeticError(f"The system did not converge in {max_passes} passes")

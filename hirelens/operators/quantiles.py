@@ -1,0 +1,111 @@
+"""Exact quantiles that never hold a group in one task.
+
+Spark's ``median`` keeps every distinct value of a group in the memory of a single task. Here equal
+values are first counted, the counts are laid end to end with :func:`running_totals`, and a quantile
+is read off the value that covers its position.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hirelens.operators.running import running_totals
+
+# Slices are equal steps of the logarithm, about 1.6% wide. All doubles fit in 91,000 of them.
+_SLICES_PER_LOG_UNIT = 64
+# The number of equal stretches into which a group's positions are cut for lookups.
+_STRETCHES = 4096
+
+
+def tally(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
+    """``keys``, ``value`` and ``n``: how many rows of each group have each value, null included."""
+    value = F.col(value) if isinstance(value, str) else value
+    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n"))
+
+
+def positioned(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to a :func:`tally` where each value lies among its group's sorted non-null values.
+
+    A value takes up the ``n`` positions from ``before`` on, out of ``group_total``.
+    """
+    value = F.col("value")
+    slice_of = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
+    return running_totals(tallies, keys, slice_of, ["value"], _known())
+
+
+def summarise(tallies: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """One row per group of a :func:`tally`, with aggregates such as those in this module."""
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return positioned(tallies, keys).groupBy(*keys).agg(*named)
+
+
+def values_at(requests: DataFrame, positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each request the ``value`` at its ``position``, from 0, in a :func:`positioned` table.
+
+    Requests also hold ``keys`` and ``group_total``. They are sorted in among the values of their
+    stretch of the group, and take the last one before them.
+    """
+
+    def stretch_of(position: Column) -> Column:
+        return F.floor(position / F.col("group_total") * _STRETCHES)
+
+    first, last = F.col("before"), F.col("before") + F.col("n") - 1
+    values = positions.filter(F.col("value").isNotNull()).select(
+        *keys,
+        F.explode(F.sequence(stretch_of(first), stretch_of(last))).alias("_stretch"),
+        first.alias("position"),
+        F.col("value").alias("_found"),
+    )
+    asked = requests.withColumn("_stretch", stretch_of(F.col("position")))
+    so_far = (
+        Window.partitionBy(*keys, "_stretch")
+        .orderBy("position", F.asc_nulls_last("_found"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        asked.unionByName(values, allowMissingColumns=True)
+        .withColumn("value", F.last("_found", ignorenulls=True).over(so_far))
+        .filter(F.col("_found").isNull())
+        .select(*requests.columns, "value")
+    )
+
+
+def quantile(p: float) -> Column:
+    """The value at position ``p * (count - 1)``, interpolated linearly; null without values."""
+    position = (F.col("group_total") - 1) * p
+    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    share = F.max(position % 1)
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+
+
+def median() -> Column:
+    return quantile(0.5)
+
+
+def quartiles() -> dict[str, Column]:
+    return {"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)}
+
+
+def count_rows() -> Column:
+    """The number of tallied rows, with or without a value."""
+    return F.coalesce(F.sum("n"), F.lit(0))
+
+
+def count_values() -> Column:
+    """The number of tallied rows that have a value."""
+    return F.coalesce(F.sum(_known()), F.lit(0))
+
+
+def mean() -> Column:
+    return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum(_known()))
+
+
+def _known() -> Column:
+    return F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+
+
+def _value_at(position: Column) -> Column:
+    return F.max(F.when(F.col("before") <= position, F.col("value")))

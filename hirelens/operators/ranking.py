@@ -1,0 +1,61 @@
+"""Frequencies, top-k lists and complete rankings. Ties always go by the ranked key, ascending."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hirelens.operators.joins import broadcast_if_small
+from hirelens.operators.running import running_totals
+
+Order = Sequence[Column | str]
+
+# Counts below this are shared by so many keys that their ties are sliced by the key as well.
+_CROWDED_COUNT = 1000
+
+
+def frequencies(table: DataFrame, key: str, count: str = "postings") -> DataFrame:
+    """The number of rows for each non-null value of ``key``."""
+    return table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(count))
+
+
+def take_ranked(table: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows, numbered from 1. Each task hands on only its own best ``n``."""
+    number = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return table.orderBy(*order).limit(n).select(number.alias(rank), "*")
+
+
+def take_ranked_per_group(
+    table: DataFrame, keys: Sequence[str], order: Order, n: int
+) -> DataFrame:
+    """The first ``n`` rows of each group with their ``rank``, cut down before the shuffle."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    best = table.withColumn("rank", number).filter(F.col("rank") <= n)
+    return best.withColumn("rank", F.col("rank").cast("long"))
+
+
+def most_frequent(
+    table: DataFrame, key: str, n: int, skip: int = 0, count: str = "postings"
+) -> DataFrame:
+    """``rank``, ``key`` and count of the ``n`` most frequent values after the first ``skip``."""
+    leaders = take_ranked(frequencies(table, key, count), [F.desc(count), key], skip + n)
+    return leaders.filter(F.col("rank") > skip)
+
+
+def restrict_to_top(table: DataFrame, key: str, n: int, skip: int = 0) -> DataFrame:
+    """The rows whose ``key`` is one of the values that :func:`most_frequent` gives."""
+    leaders = most_frequent(table, key, n, skip, count="_rows").select(key)
+    return table.join(broadcast_if_small(leaders, n), key, "left_semi").select(*table.columns)
+
+
+def rank_by_count(table: DataFrame, count: str, key: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Put ``rank`` before the columns: 1, 2, 3 within each group, by ``count`` descending.
+
+    Unlike a plain window this sorts in parallel, however many rows a group has.
+    """
+    initials = F.when(F.col(count) < _CROWDED_COUNT, F.substring(key, 1, 2))
+    slice_of = F.struct((-F.col(count)).alias("fewer"), initials.alias("initials"))
+    numbered = running_totals(table, groups, slice_of, [key], F.lit(1))
+    return numbered.select((F.col("before") + 1).alias("rank"), *table.columns)

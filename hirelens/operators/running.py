@@ -1,0 +1,53 @@
+"""Running totals over groups of any size.
+
+A window partitioned by group sorts the whole group in one task. Here a group's order is cut into
+consecutive slices. Every slice is sorted on its own, and only one total per slice meets the others.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_of: Column,
+    order: Sequence[Column | str],
+    weight: Column,
+) -> DataFrame:
+    """Add ``before``, the weight of the group's earlier rows, and ``group_total``.
+
+    Within a group of equal ``keys``, rows go by ``slice_of`` ascending and then by ``order``.
+    Null is a key value like any other.
+    """
+    sliced = rows.withColumns({"_slice": slice_of, "_weight": weight})
+    # Structs compare nulls as equal, so the join and the window can share one shuffle.
+    cell = F.struct(*keys, "_slice").alias("_cell")
+
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum("_weight").alias("_weight"))
+        .select(
+            cell,
+            _weight_before(slices).alias("_offset"),
+            F.sum("_weight").over(all_slices).alias("group_total"),
+        )
+    )
+    in_cell = Window.partitionBy("_cell").orderBy(*order)
+    return (
+        sliced.select("*", cell)
+        .withColumn("before", _weight_before(in_cell))
+        .join(offsets, "_cell")
+        .select(*rows.columns, (F.col("before") + F.col("_offset")).alias("before"), "group_total")
+    )
+
+
+def _weight_before(ordered) -> Column:
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_weight").over(so_far) - F.col("_weight")
