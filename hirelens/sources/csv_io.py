@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,31 +16,40 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+    "multiLine": True,
 }
+# The lines within which a header is expected to end.
+_HEADER_LINES = 100
+_ROWS_PER_FILE = 500_000
 _MISFIT = "_misfit_record"
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
     Columns are named exactly as in the header, and missing markers become null. Short records are
     padded with nulls. A record with too many cells fails the read, since it has no safe meaning.
+
+    A file whose cells may hold ``line_breaks`` is read by one task; :func:`export_csv` therefore
+    writes files of limited size. Without them, a file of any size is split between tasks.
     """
-    header = _read_header(spark, path)
+    header, ending = _read_header(spark, path)
     # Spark can check each file against the header only if no two names are alike.
     checkable = len({name.lower() for name in header} - {""}) == len(header)
     positions = [f"_{position}" for position in range(len(header))]
     names = [*(header if checkable else positions), _MISFIT]
     records = (
-        _reader(spark)
+        spark.read.options(**_DIALECT | {"lineSep": ending, "multiLine": line_breaks})
         .options(enforceSchema=not checkable, columnNameOfCorruptRecord=_MISFIT)
         .schema(StructType([StructField(name, StringType()) for name in names]))
         .csv(str(path))
         .toDF(*positions, _MISFIT)
     )
-    complaint = F.concat(F.lit("CSV record has more cells than the header: "), _MISFIT)
+    complaint = F.format_string("The record '%s,...' has more cells than the header", positions[0])
     overlong = F.size(split_cells(F.col(_MISFIT))) > len(header)
     checked = records.filter(F.when(overlong, F.raise_error(complaint)).otherwise(True))
     return checked.select([null_if_marker(F.col(name)) for name in positions]).toDF(*header)
@@ -56,7 +67,8 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A file that :func:`export_csv` wrote, under its known schema. Only empty cells are null."""
-    return _reader(spark).options(enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+    strict = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return strict.schema(schema).csv(path)
 
 
 def export_csv(table: DataFrame, path: str, single_file: bool = False) -> None:
@@ -65,7 +77,8 @@ def export_csv(table: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` writes one file from one task, and so suits only small tables.
     """
     writer = (table.coalesce(1) if single_file else table).write.mode("overwrite")
-    writer.options(**_DIALECT, emptyValue="").csv(str(path))
+    rows_per_file = 0 if single_file else _ROWS_PER_FILE
+    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(str(path))
 
 
 def write_raw_csv(postings: DataFrame, path: str) -> int:
@@ -76,10 +89,11 @@ def write_raw_csv(postings: DataFrame, path: str) -> int:
     return rows
 
 
-def _reader(spark: SparkSession):
-    return spark.read.options(**_DIALECT, multiLine=True)
-
-
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    first = _reader(spark).option("header", False).csv(str(path)).first()
-    return [name or "" for name in first] if first else list(RAW_COLUMNS)
+def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and the record ending of the first file. An empty file is a raw one."""
+    lines = spark.read.text(str(path), lineSep="\n").head(_HEADER_LINES)
+    records = csv.reader(line["value"] + "\n" for line in lines)
+    header = next(filter(None, records), None)
+    if header is None:
+        return list(RAW_COLUMNS), "\n"
+    return header, "\r\n" if lines[records.line_num - 1]["value"].endswith("\r") else "\n"

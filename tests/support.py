@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -69,6 +70,15 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of an exported CSV folder, as another tool would read its files in name order."""
+    rows = []
+    for file in sorted(Path(folder).glob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a DuckDB query over a data folder."""
     with duckdb.connect() as database:
