@@ -22,7 +22,8 @@ def split_records(text: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """The cells of a record, unquoted and untrimmed."""
-    return F.transform(find_all(F.concat(F.lit(","), record), f",({_CELL})", 1), _unquote)
+    cells = find_all(F.concat(F.lit(","), record), f",((?:{_QUOTED})?+[^,]*+)", 1)
+    return F.transform(cells, _unquote)
 
 
 def null_if_marker(cell: Column) -> Column:

@@ -13,6 +13,8 @@ _SINGLE_QUOTED = r"(?:[^'\\]++|\\.)*+"
 _DOUBLE_QUOTED = r'(?:[^"\\]++|\\.)*+'
 _ITEM = f"""(?:'{_SINGLE_QUOTED}'|"{_DOUBLE_QUOTED}"|[0-9]++|None)"""
 _LIST_LITERAL = rf"(?s)\A{SPACE}*+\[\s*+(?:{_ITEM}\s*+(?:,\s*+|(?=\])))*+\]{SPACE}*+\z"
+# The usual way of writing a literal, which can simply be split.
+_PLAIN_LITERAL = r"\A\['[^'\\,]++'(?:, '[^'\\,]++')*+\]\z"
 # In a valid literal, group 2 is an item without its quotes. It is empty for None.
 _ITEM_TEXT = (
     rf"""(?s)[\[,]\s*+(['"]?+)((?<='){_SINGLE_QUOTED}|(?<="){_DOUBLE_QUOTED}|[0-9]*+)\1"""
@@ -25,10 +27,12 @@ def decode_list(text: Column) -> Column:
     Order, case and repeats are kept; ``None`` and empty items are not. A broken literal is comma
     text, brackets and all. The result is never null.
     """
+    inside_outer_quotes = F.substr(text, F.lit(3), F.length(text) - 4)
     items = F.array_remove(find_all(text, _ITEM_TEXT, 2), "")
     unescaped = F.transform(items, lambda item: F.regexp_replace(item, r"""\\(['"\\])""", "$1"))
     return (
         F.when(text.isNull(), no_skills())
+        .when(text.rlike(_PLAIN_LITERAL), F.split(inside_outer_quotes, "', '"))
         .when(~text.rlike(_LIST_LITERAL), comma_pieces(text))
         .when(text.contains("\\"), unescaped)
         .otherwise(items)

@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode White_Space characters and the four ASCII separators U+001C to U+001F.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 SPACE = f"[{_SPACES}]"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
@@ -30,14 +29,13 @@ Groups = Mapping[str, Iterable[str]]
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    edge = f"[^{_SPACES}]"
+    return F.regexp_extract(text, f"(?s){edge}(?:.*{edge})?", 0)
 
 
 def tidy(text: Column) -> Column:
     """Make every run of white space one space and trim the ends; null becomes empty text."""
-    # Lone plain spaces are left unmatched, so tidy prose is scanned without being rebuilt.
-    untidy = f"{SPACE}{{2,}}+|[{_SPACES}&&[^ ]]"
-    return F.coalesce(F.trim(F.regexp_replace(text, untidy, " ")), F.lit(""))
+    return F.coalesce(F.trim(F.regexp_replace(text, f"{SPACE}++", " ")), F.lit(""))
 
 
 def title_case(text: Column) -> Column:

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from hirelens.functions.numbers import finite_or_null, percent, round_scaled
 from hirelens.operators import quantiles
 from hirelens.operators.joins import attach
-from hirelens.operators.mentions import coerce_skill_arrays, mentions_and_postings, skill_mentions
+from hirelens.operators.mentions import (
+    coerce_skill_arrays,
+    count_mentions,
+    mentions_and_postings,
+    skill_mentions,
+    with_posting_totals,
+)
 from hirelens.operators.segments import with_role
+from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import NO_SKILLS, UNKNOWN
 
 DIMENSIONS = ("skill", "role", "city", "experience_level")
@@ -29,7 +36,8 @@ def build_dashboard(postings: DataFrame, distinct_skills: bool = False) -> DataF
     the role and city, of any level and with or without skills. Skills listed twice count twice,
     so a share can exceed 100, unless ``distinct_skills`` is set.
     """
-    return dashboard_from_tally(dashboard_tally(postings, distinct_skills=distinct_skills))
+    tally = dashboard_tally(postings, distinct_skills=distinct_skills)
+    return dashboard_from_tally(materialise(tally))
 
 
 def ensure_dimensions(postings: DataFrame) -> DataFrame:
@@ -54,15 +62,13 @@ def dashboard_tally(
     Tallies of different postings add up, which is what incremental refreshes rely on. ``by``
     names further columns, such as a month, that each get a dashboard of their own.
     """
-    rows = mentions_and_postings(_facts(postings, by, distinct_skills), "skills")
-    salary = F.when(F.col("skill").isNotNull(), F.col("salary"))
-    return quantiles.tally(rows, [*by, *DIMENSIONS], salary)
+    return _tally(_facts(postings, by, distinct_skills), [*by, *DIMENSIONS])
 
 
 def dashboard_from_tally(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The dashboard that a :func:`dashboard_tally` stands for."""
+    """The dashboard that a stored or materialised :func:`dashboard_tally` stands for."""
     groups = quantiles.summarise(
-        tally,
+        tally.filter(F.col("skill").isNotNull()),
         [*by, *DIMENSIONS],
         mentions=quantiles.count_rows(),
         avg_salary=quantiles.mean(),
@@ -72,54 +78,53 @@ def dashboard_from_tally(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def approx_dashboard(postings: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The dashboard in a single aggregation, with medians off by at most ``1 / accuracy`` in rank."""
+    """The dashboard with medians from sketches, off by at most ``1 / accuracy`` in rank.
+
+    What is shuffled depends on the number of groups only, not on how many salaries they have.
+    """
     facts = _facts(postings)
-    groups = (
+    counts = (
         skill_mentions(facts, "skills")
         .groupBy(*DIMENSIONS)
-        .agg(
-            F.count("*").alias("mentions"),
-            F.avg("salary").alias("avg_salary"),
-            F.percentile_approx("salary", 0.5, accuracy).alias("median_salary"),
-        )
+        .agg(F.count("*").alias("mentions"), F.avg("salary").alias("avg_salary"))
     )
-    return _present(groups, facts.groupBy(*SHARE_KEYS).agg(F.count("*").alias("postings")))
+    # Sketches make Spark aggregate by sorting, so they get only the mentions that have a salary.
+    medians = (
+        skill_mentions(facts.filter(F.col("salary").isNotNull()), "skills")
+        .groupBy(*DIMENSIONS)
+        .agg(F.percentile_approx("salary", 0.5, accuracy).alias("median_salary"))
+    )
+    totals = facts.groupBy(*SHARE_KEYS).agg(F.count("*").alias("postings"))
+    return _present(attach(counts, medians, DIMENSIONS), totals)
 
 
 def role_city_share(postings: DataFrame) -> DataFrame:
     """Each skill's share of the postings of a role and city, over all experience levels."""
-    rows = mentions_and_postings(_facts(postings), "skills")
-    counts = rows.groupBy("skill", *SHARE_KEYS).agg(F.count("*").alias("n"))
-    shares = attach(
-        counts.filter(F.col("skill").isNotNull()), _posting_totals(counts, SHARE_KEYS), SHARE_KEYS
-    )
-    return shares.withColumnRenamed("n", "mentions").withColumn(
-        "pct_of_postings", round_scaled(percent("mentions", "postings"), 1)
+    counts = count_mentions(_facts(postings), SHARE_KEYS, "skills")
+    share = round_scaled(percent("mentions", "postings"), 1)
+    return with_posting_totals(counts, SHARE_KEYS, "mentions").select(
+        "skill", *SHARE_KEYS, "mentions", "postings", share.alias("pct_of_postings")
     )
 
 
 def dashboard_subtotals(external: DataFrame) -> DataFrame:
     """Mentions, exact median pay and share by skill (depth 1), and role (2), and city (3)."""
-    rows = mentions_and_postings(
-        external.withColumnsRenamed({"job_title_short": "role", "job_location": "city"})
-    )
-    salary = F.when(F.col("skill").isNotNull(), F.col("salary_year_avg"))
+    facts = external.select("job_title_short", "job_location", "salary_year_avg", "job_skills")
     depths = [["skill", "value", *SHARE_KEYS[:kept]] for kept in range(len(SHARE_KEYS) + 1)]
     depth = len(depths) - F.grouping("role") - F.grouping("city")
-    tally = (
-        quantiles.tally(rows, ["skill", *SHARE_KEYS], salary)
+    tally = materialise(
+        _tally(facts.toDF(*SHARE_KEYS, "salary", "skills"), ["skill", *SHARE_KEYS])
         .groupingSets(depths, *depths[-1])
         .agg(depth.cast("int").alias("depth"), F.sum("n").alias("n"))
     )
     groups = quantiles.summarise(
-        tally,
+        tally.filter(F.col("skill").isNotNull()),
         ["depth", "skill", *SHARE_KEYS],
         mentions=quantiles.count_rows(),
         median_salary=quantiles.median(),
     )
     share_keys = ["depth", *SHARE_KEYS]
-    skills = groups.filter(F.col("skill").isNotNull())
-    shares = attach(skills, _posting_totals(tally, share_keys), share_keys)
+    shares = attach(groups, _posting_totals(tally, share_keys), share_keys)
     return shares.withColumn("pct_of_postings", percent("mentions", "postings")).drop("postings")
 
 
@@ -160,7 +165,7 @@ def dashboard_totals(dashboard: DataFrame) -> DataFrame:
 
 
 def _facts(postings: DataFrame, by: Sequence[str] = (), distinct_skills: bool = False) -> DataFrame:
-    skills = F.filter("required_skills", lambda skill: ~skill.isin("", NO_SKILLS))
+    skills = F.array_remove("required_skills", NO_SKILLS)
     return coerce_skill_arrays(ensure_dimensions(postings)).select(
         *by,
         F.col("job_title").alias("role"),
@@ -171,15 +176,18 @@ def _facts(postings: DataFrame, by: Sequence[str] = (), distinct_skills: bool =
     )
 
 
+def _tally(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value = F.when(F.col("skill").isNotNull(), F.col("salary")).alias("value")
+    return mentions_and_postings(facts, "skills").groupBy(*keys, value).agg(F.count("*").alias("n"))
+
+
 def _posting_totals(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A conditional sum rather than a filter, so that Spark reuses the tally's shuffle.
-    postings = F.sum(F.when(F.col("skill").isNull(), F.col("n")))
-    return tally.groupBy(*keys).agg(postings.alias("postings"))
+    return tally.filter(F.col("skill").isNull()).groupBy(*keys).agg(F.sum("n").alias("postings"))
 
 
 def _present(groups: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     job_count = F.when(F.col("role").isNull(), 0).otherwise(F.col("mentions"))
-    return attach(groups.filter(F.col("skill").isNotNull()), totals, [*by, *SHARE_KEYS]).select(
+    return attach(groups, totals, [*by, *SHARE_KEYS]).select(
         *by,
         *DIMENSIONS,
         job_count.alias("job_count"),

@@ -99,42 +99,48 @@ def employer_key(name: Column) -> Column:
 def _typo_links(keys: DataFrame) -> DataFrame:
     """Each key that looks like a typing error, with the key that was meant."""
     key = F.col("key")
-    standing = F.struct(F.col("key_postings").alias("postings"), F.length(key).alias("size"), key)
-    keys = keys.filter(F.length(key) >= MIN_TYPO_LENGTH).withColumn("standing", standing)
-
-    whole = F.array(F.xxhash64(key))
-    dropped = _patterns(1, lambda letter: F.lit(""))
-    blanked = _patterns(1, lambda letter: F.lit("?"))
-    swapped = _patterns(2, F.reverse)
-    # For each kind of error: its ratio, the patterns of the key meant and those of the key typed.
-    kinds = [
-        (SLIP_RATIO, F.concat(dropped, swapped), whole),
-        (CHANGE_RATIO, F.concat(whole, blanked), F.concat(dropped, blanked)),
-    ]
-
-    def by_pattern(side: int) -> DataFrame:
-        lists = [F.struct(F.lit(kind[0]).alias("ratio"), kind[side].alias("all")) for kind in kinds]
-        per_kind = keys.select("standing", F.inline(F.array(*lists)))
-        return per_kind.select("standing", "ratio", F.explode("all").alias("pattern"))
-
-    best = by_pattern(1).groupBy("ratio", "pattern").agg(F.max("standing").alias("meant"))
-    typed, meant = F.col("standing"), F.col("meant")
-    plausible = (
-        (meant > typed)
-        & (meant["postings"] >= typed["postings"] * F.col("ratio"))
-        & (F.levenshtein(meant["key"], typed["key"], 2) >= 0)
+    # Patterns outnumber keys by far, so they carry a key's place in this order and not its text.
+    ranked = materialise(
+        keys.filter(F.length(key) >= MIN_TYPO_LENGTH)
+        .orderBy("key_postings", F.length(key), key)
+        .withColumn("standing", F.monotonically_increasing_id())
     )
-    matches = by_pattern(2).join(best, ["ratio", "pattern"]).filter(plausible)
-    return matches.groupBy(typed["key"].alias("typed")).agg(F.max(meant)["key"].alias("meant"))
-
-
-def _patterns(width: int, rewrite: Callable[[Column], Column]) -> Column:
-    """Hashes of ``key`` with each run of ``width`` letters rewritten. Digits are never mistyped."""
-    key = F.col("key")
+    edits = ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(key))))
+    whole = F.when(F.col("at") == 1, F.xxhash64(key))
+    dropped = _pattern(1, lambda letter: F.lit(""))
+    blanked = _pattern(1, lambda letter: F.lit("?"))
+    swapped = _pattern(2, F.reverse)
+
+    slips = _matches(edits, SLIP_RATIO, meant=[dropped, swapped], typed=[whole])
+    changes = _matches(edits, CHANGE_RATIO, meant=[whole, blanked], typed=[dropped, blanked])
+    links = slips.union(changes).groupBy("typed").agg(F.max("meant").alias("meant"))
+    for side in ("typed", "meant"):
+        links = links.join(ranked.select("standing", key).toDF(side, f"{side}_key"), side)
+    # Patterns are hashes, so a match is confirmed on the text. A swap counts as two edits here.
+    confirmed = links.filter(F.levenshtein("typed_key", "meant_key", 2) >= 0)
+    return confirmed.select("typed_key", "meant_key")
+
+
+def _matches(edits: DataFrame, ratio: int, meant: list[Column], typed: list[Column]) -> DataFrame:
+    """Each standing whose ``typed`` pattern is a ``meant`` pattern of one far enough above it."""
+
+    def by_pattern(rows: DataFrame, patterns: list[Column]) -> DataFrame:
+        return rows.withColumn("pattern", F.explode(F.array(*patterns))).dropna(subset="pattern")
+
+    postings = F.col("key_postings")
+    best = (
+        by_pattern(edits.filter(postings >= ratio), meant)
+        .groupBy("pattern")
+        .agg(F.max("standing").alias("meant"), F.max(postings).alias("meant_postings"))
+    )
+    plausible = (F.col("meant") > F.col("standing")) & (F.col("meant_postings") >= postings * ratio)
+    matches = by_pattern(edits, typed).join(best, "pattern").filter(plausible)
+    return matches.select(F.col("standing").alias("typed"), "meant")
 
-    def pattern(start: Column) -> Column:
-        letters = F.substr(key, start, F.lit(width))
-        edited = F.concat(F.left(key, start - 1), rewrite(letters), F.substr(key, start + width))
-        return F.when(~letters.rlike(r"\p{N}"), F.xxhash64(edited))
 
-    return F.array_compact(F.transform(F.sequence(F.lit(1), F.length(key) - width + 1), pattern))
+def _pattern(width: int, rewrite: Callable[[Column], Column]) -> Column:
+    """The hash of ``key`` with ``width`` letters from ``at`` rewritten; null if one is a digit."""
+    key, at = F.col("key"), F.col("at")
+    letters = F.substr(key, at, F.lit(width))
+    edited = F.concat(F.left(key, at - 1), rewrite(letters), F.substr(key, at + width))
+    return F.when(~letters.rlike(r"\p{N}"), F.xxhash64(edited))

@@ -43,12 +43,13 @@ def skill_mentions(postings: DataFrame, skills: Column | str = "job_skills") ->
 
 
 def mentions_and_postings(postings: DataFrame, skills: Column | str = "job_skills") -> DataFrame:
-    """The mentions of a null-free array, and one more row per posting whose ``skill`` is null.
+    """The mentions, and one more row per posting whose ``skill`` is null.
 
     One aggregation of these rows yields both the numerator and the denominator of a share.
     """
     with_posting = F.concat(F.array(F.lit(None).cast("string")), skills)
-    return postings.withColumn("skill", F.explode_outer(with_posting))
+    rows = postings.select("*", F.posexplode_outer(with_posting).alias("mention_no", "skill"))
+    return rows.filter((F.col("mention_no") == 0) | (F.col("skill") != "")).drop("mention_no")
 
 
 def with_posting_totals(

@@ -24,7 +24,7 @@ def salary_describe(segment: DataFrame) -> DataFrame:
     """One row: count, mean, sample standard deviation, extremes and exact quartiles of pay."""
     spread = segment.agg(F.stddev_samp("salary_year_avg")).scalar()
     summary = quantiles.summarise(
-        _salary_tally(segment),
+        quantiles.tally(segment, [], "salary_year_avg"),
         [],
         salary_count=quantiles.count_values(),
         mean_salary=quantiles.mean(),
@@ -48,7 +48,7 @@ def salary_box_stats(in_country: DataFrame, n: int = 6) -> DataFrame:
 
     Whiskers end at the furthest salaries within 1.5 interquartile ranges of the box.
     """
-    tally = materialise(_leading_role_tally(in_country, n))
+    tally = _leading_role_tally(in_country, n)
     boxes = quantiles.summarise(
         tally, ["role"], salary_count=quantiles.count_values(), **quantiles.quartiles()
     )
@@ -107,12 +107,14 @@ def salary_density(segment: DataFrame, points: int = 200, bins: int = HISTOGRAM_
     point = F.col("point")
     step = (greatest - least) / (points - 1)
     grid = F.when(point == points, greatest).otherwise(least + (point - 1) * step)
-    distance = (grid - F.col("value")) / bandwidth
+    distance = (grid - salary) / bandwidth
     curve = (
-        _salary_tally(segment)
+        filter_salaried(segment)
+        .groupBy(salary)
+        .count()
         .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .groupBy(point)
-        .agg(F.sum(F.col("n") * F.exp(distance * distance / -2)).alias("mass"))
+        .agg(F.sum(F.col("count") * F.exp(distance * distance / -2)).alias("mass"))
     )
     estimate = F.col("mass") / (count * bandwidth * math.sqrt(2 * math.pi))
     density = F.when(estimate < _NEGLIGIBLE_DENSITY, 0.0).otherwise(estimate)
@@ -181,10 +183,6 @@ def skill_salary_premium(in_country: DataFrame) -> DataFrame:
     )
 
 
-def _salary_tally(postings: DataFrame) -> DataFrame:
-    return quantiles.tally(filter_salaried(postings), [], "salary_year_avg")
-
-
 def _leading_role_tally(postings: DataFrame, n: int) -> DataFrame:
     leading = restrict_to_top(with_role(filter_salaried(postings)), "role", n)
     return quantiles.tally(leading, ["role"], "salary_year_avg")

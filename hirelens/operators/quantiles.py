@@ -1,4 +1,4 @@
-"""Exact quantiles that never hold a group in one task.
+"""Exact quantiles that never hold a large group in one task.
 
 Spark's ``median`` keeps every distinct value of a group in the memory of a single task. Here equal
 values are first counted, the counts are laid end to end with :func:`running_totals`, and a quantile
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.running import running_totals
+from hirelens.storage.scratch import materialise
 
 # Slices are equal steps of the logarithm, about 1.6% wide. All doubles fit in 91,000 of them.
 _SLICES_PER_LOG_UNIT = 64
@@ -20,10 +21,10 @@ _SLICES_PER_LOG_UNIT = 64
 _STRETCHES = 4096
 
 
-def tally(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
+def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``keys``, ``value`` and ``n``: how many rows of each group have each value, null included."""
-    value = F.col(value) if isinstance(value, str) else value
-    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n"))
+    groups = rows.groupBy(*keys, F.col(value).alias("value"))
+    return materialise(groups.agg(F.count("*").alias("n")))
 
 
 def positioned(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,15 +32,15 @@ def positioned(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A value takes up the ``n`` positions from ``before`` on, out of ``group_total``.
     """
-    value = F.col("value")
-    slice_of = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
-    return running_totals(tallies, keys, slice_of, ["value"], _known())
+    return running_totals(tallies, keys, ["value"], _slice(), _known())
 
 
 def summarise(tallies: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """One row per group of a :func:`tally`, with aggregates such as those in this module."""
     named = [measure.alias(name) for name, measure in measures.items()]
-    return positioned(tallies, keys).groupBy(*keys).agg(*named)
+    return running_totals(
+        tallies, keys, ["value"], _slice(), _known(), lambda rows: rows.groupBy(*keys).agg(*named)
+    )
 
 
 def values_at(requests: DataFrame, positions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,6 +104,10 @@ def mean() -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum(_known()))
 
 
+def _slice() -> Column:
+    return F.floor(F.signum("value") * F.log1p(F.abs("value")) * _SLICES_PER_LOG_UNIT)
+
+
 def _known() -> Column:
     return F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.joins import broadcast_if_small
 from hirelens.operators.running import running_totals
+from hirelens.storage.scratch import materialise
 
 Order = Sequence[Column | str]
 
@@ -57,5 +58,5 @@ def rank_by_count(table: DataFrame, count: str, key: str, groups: Sequence[str]
     """
     initials = F.when(F.col(count) < _CROWDED_COUNT, F.substring(key, 1, 2))
     slice_of = F.struct((-F.col(count)).alias("fewer"), initials.alias("initials"))
-    numbered = running_totals(table, groups, slice_of, [key], F.lit(1))
-    return numbered.select((F.col("before") + 1).alias("rank"), *table.columns)
+    ranked = running_totals(materialise(table), groups, [F.desc(count), key], slice_of, F.lit(1))
+    return ranked.select((F.col("before") + 1).alias("rank"), *table.columns)

@@ -1,53 +1,80 @@
 """Running totals over groups of any size.
 
-A window partitioned by group sorts the whole group in one task. Here a group's order is cut into
-consecutive slices. Every slice is sorted on its own, and only one total per slice meets the others.
+A window partitioned by group sorts the whole group in one task, so it serves only the groups that
+are measured to be small. The order of a large group is cut into consecutive slices. Every slice is
+sorted on its own, and only one total per slice meets the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# The most rows of one group that a single task sorts.
+SMALL_GROUP_ROWS = 50_000
+# Groups are sized by hash bucket, which bounds both the shuffle and the list of large ones.
+_BUCKETS = 1 << 14
+
 
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    slice_of: Column,
     order: Sequence[Column | str],
+    slice_of: Column,
     weight: Column,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``group_total``.
+    """Add ``before``, the weight of the group's earlier rows in ``order``, and ``group_total``.
 
-    Within a group of equal ``keys``, rows go by ``slice_of`` ascending and then by ``order``.
-    Null is a key value like any other.
+    ``rows`` is read more than once and should be materialised. Null is a key value like any other.
+    ``slice_of`` must never fall along ``order``. A per-group step given as ``then`` shares the
+    shuffle of the small groups.
     """
-    sliced = rows.withColumns({"_slice": slice_of, "_weight": weight})
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
+    weighed = rows.withColumns({"_bucket": bucket, "_weight": weight})
+    crowded = weighed.groupBy("_bucket").count().filter(F.col("count") > SMALL_GROUP_ROWS)
+    large_buckets = ", ".join(str(row["_bucket"]) for row in crowded.collect())
+
+    def finish(totalled: DataFrame) -> DataFrame:
+        return then(totalled.select(*rows.columns, "before", "group_total"))
+
+    if not large_buckets:
+        return finish(_in_one_window(weighed, keys, order))
+    is_large = F.expr(f"_bucket IN ({large_buckets})")
+    large = finish(_in_slices(weighed.filter(is_large), keys, order, slice_of))
+    if not keys:
+        return large
+    return finish(_in_one_window(weighed.filter(~is_large), keys, order)).union(large)
+
+
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"before": _weight_before(group), "group_total": F.sum("_weight").over(whole)}
+    )
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_of: Column
+) -> DataFrame:
+    sliced = rows.withColumn("_slice", slice_of)
     # Structs compare nulls as equal, so the join and the window can share one shuffle.
     cell = F.struct(*keys, "_slice").alias("_cell")
-
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            cell,
-            _weight_before(slices).alias("_offset"),
-            F.sum("_weight").over(all_slices).alias("group_total"),
-        )
+    slices = sliced.groupBy(*keys, "_slice").agg(F.sum("_weight").alias("_weight"))
+    offsets = _in_one_window(slices, keys, ["_slice"]).select(
+        cell, F.col("before").alias("_offset"), "group_total"
     )
-    in_cell = Window.partitionBy("_cell").orderBy(*order)
     return (
         sliced.select("*", cell)
-        .withColumn("before", _weight_before(in_cell))
+        .withColumn("before", _weight_before(Window.partitionBy("_cell").orderBy(*order)))
         .join(offsets, "_cell")
-        .select(*rows.columns, (F.col("before") + F.col("_offset")).alias("before"), "group_total")
+        .withColumn("before", F.col("before") + F.col("_offset"))
     )
 
 
-def _weight_before(ordered) -> Column:
+def _weight_before(ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_weight").over(so_far) - F.col("_weight")

@@ -35,7 +35,7 @@ def monthly_skill_counts(segment: DataFrame) -> DataFrame:
         for number, label in enumerate(MONTH_LABELS, 1)
     ]
     wide = skill_mentions(dated).groupBy("skill").agg(*months, F.count("*").alias("total"))
-    return rank_by_count(materialise(wide), "total", "skill")
+    return rank_by_count(wide, "total", "skill")
 
 
 def monthly_skill_share(

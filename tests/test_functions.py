@@ -1,6 +1,7 @@
 """Column expressions against hand-worked values and against Python's own string methods."""
 
 import random
+import sys
 from datetime import date, datetime
 
 import numpy as np
@@ -29,7 +30,8 @@ def random_texts(alphabet: str, count: int = 3000) -> list[str]:
 
 def test_white_space_is_what_python_takes_for_it(check):
     zero_width = "\N{ZERO WIDTH SPACE}"
-    texts = random_texts(text.WHITE_SPACE + f"ab,é\N{ROCKET}{zero_width}  " * 4)
+    spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
+    texts = random_texts(spaces + f"ab,é\N{ROCKET}{zero_width}  " * 4)
     check(text.strip, {value: value.strip() for value in texts})
     check(text.tidy, {None: "", **{value: " ".join(value.split()) for value in texts}})
     pieces = {value: [*filter(None, map(str.strip, value.split(",")))] for value in texts}

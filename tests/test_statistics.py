@@ -9,15 +9,21 @@ from statistics import median
 import numpy as np
 import pytest
 
-from hirelens.operators import pay, quantiles, ranking
+from hirelens.operators import pay, quantiles, ranking, running
 from tests.support import assert_rows, external, frame
 
 
+@pytest.fixture(params=[0, 3, running.SMALL_GROUP_ROWS], ids=["large", "mixed", "small"])
+def group_sizes(request, monkeypatch):
+    """Have all, most or none of the groups taken for too large for one task."""
+    monkeypatch.setattr(running, "SMALL_GROUP_ROWS", request.param)
+
+
 def salaried(spark, salaries):
     return external(spark, [{"salary_year_avg": salary} for salary in salaries])
 
 
-def test_quantiles_of_groups_of_every_shape(spark):
+def test_quantiles_of_groups_of_every_shape(spark, group_sizes):
     chance = random.Random(9)
     groups = {
         "wide": [chance.choice([-1, 1]) * 10 ** chance.uniform(-8, 12) for _ in range(30_001)],
@@ -41,7 +47,7 @@ def test_quantiles_of_groups_of_every_shape(spark):
     assert_rows(summary, [*expected, ("unpaid", 1, 0, *[None] * len(shares))])
 
 
-def test_complete_rankings_go_by_count_then_code_point(spark):
+def test_complete_rankings_go_by_count_then_code_point(spark, group_sizes):
     chance = random.Random(10)
     letters = "aAb é\N{FULLWIDTH TILDE}\N{ROCKET}"
     names = {"".join(chance.choices(letters, k=chance.randrange(6))) for _ in range(3000)}
@@ -68,19 +74,19 @@ def test_salaries_on_bin_edges(spark, salaries):
     assert_rows(histogram, [(number + 1, bins[number]) for number in range(40)])
 
 
-def test_a_single_salary(spark):
+def test_a_single_salary(spark, group_sizes):
     postings = salaried(spark, [500.0, None, float("nan")])
     assert_rows(pay.salary_describe(postings), [(1, 500.0, None, *[500.0] * 5)])
     assert_rows(pay.salary_histogram(postings).filter("postings > 0"), [(21, 500.0, 500.025, 1)])
     assert_rows(pay.salary_density(postings), [])
 
 
-def test_whiskers_include_salaries_on_the_fence(spark):
+def test_whiskers_include_salaries_on_the_fence(spark, group_sizes):
     postings = salaried(spark, [-0.5, 0.0, 3.0, 3.0, 4.0, 5.0, 5.0, 8.0, 8.5])
     assert_rows(pay.salary_box_stats(postings), [(1, "Data Analyst", 9, 3.0, 4.0, 5.0, 0.0, 8.0, 2)])
 
 
-def test_premiums_against_listing_the_other_postings(spark):
+def test_premiums_against_listing_the_other_postings(spark, group_sizes):
     chance = random.Random(11)
     postings = []
     for _ in range(20_001):
