@@ -26,6 +26,12 @@ def split_cells(record: Column) -> Column:
     return F.transform(cells, _unquote)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether quotes stand only around whole cells, or doubled inside those."""
+    cell = f'(?:{_QUOTED}|[^",]*+)'
+    return record.rlike(rf"\A{cell}(?:,{cell})*+\z")
+
+
 def null_if_marker(cell: Column) -> Column:
     """Null for a cell that is, as a whole, a missing marker such as ``N/A``."""
     return F.when(~cell.isin(*MISSING_MARKERS), cell)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import SPACE, Groups, comma_pieces, find_all, label_of, strip, title_case
+from hirelens.functions.text import (
+    SPACE,
+    Groups,
+    comma_pieces,
+    find_all,
+    label_of,
+    strip,
+    title_case,
+)
 from hirelens.vocabulary import NO_SKILL_WORDS, OTHER, SKILL_ALIASES, SKILL_CATEGORIES
 
 # All repetition is possessive, so that a list of any length is matched without recursion.
@@ -42,7 +50,8 @@ def decode_list(text: Column) -> Column:
 def standard_name(skill: Column, aliases: Groups = SKILL_ALIASES) -> Column:
     """The standard name for a spelling in any case; unknown skills are put in title case."""
     trimmed = strip(skill)
-    return F.coalesce(label_of(F.lower(trimmed), aliases), title_case(trimmed))
+    spellings = {name: map(str.lower, (name, *others)) for name, others in aliases.items()}
+    return F.coalesce(label_of(F.lower(trimmed), spellings), title_case(trimmed))
 
 
 def standard_names(skills: Column, aliases: Groups = SKILL_ALIASES) -> Column:

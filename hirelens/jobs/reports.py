@@ -15,7 +15,7 @@ from hirelens.jobs.exports import export_country, export_skill_summary
 from hirelens.operators import cooccurrence, demand, market, pay, trends
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment, filter_country, filter_segment
 from hirelens.sources.external import read_external
-from hirelens.storage.files import join
+from hirelens.storage.files import join, require_replaceable
 from hirelens.storage.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -57,12 +57,14 @@ def run_exploratory_report(
     external = read_external(spark, external_path)
     in_country = filter_country(external, segment.country)
     postings = _decoded_once(external, segment, "company_name", "job_location")
-    salary_stats = materialise(demand.skill_salary_stats(postings))
-    export_path = join(output_dir, "country_export.csv")
+    salary_stats, _ = _concurrently(
+        spark,
+        lambda: materialise(demand.skill_salary_stats(postings)),
+        lambda: export_country(in_country, join(output_dir, "country_export.csv")),
+    )
     tables = _write_tables(
         spark,
         output_dir,
-        country_export=lambda: export_country(in_country, export_path),
         salary_box_stats=lambda: pay.salary_box_stats(in_country),
         top_skills_per_role=lambda: demand.top_skills_per_role(in_country),
         dataset_overview=lambda: market.dataset_overview(external),
@@ -125,6 +127,7 @@ def _write_tables(
     def writer(name: str) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
             table, path = builders[name](), join(output_dir, f"{name}.parquet")
+            require_replaceable(spark, path)
             table.write.mode("overwrite").parquet(path)
             log.info("Saved %s", path)
             return spark.read.schema(table.schema).parquet(path)

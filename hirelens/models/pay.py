@@ -39,7 +39,7 @@ def estimate_salaries(
     """Regress log pay on role, place, employer, benefits, year, title words and skills.
 
     The model has one coefficient for each of the ``model_size`` most common such features. Values
-    that it doesn't know add nothing, so every posting gets a finite, positive estimate.
+    that it doesn't know add nothing, and estimates are kept within the range of the training pay.
     """
     salary = F.col("salary_year_avg")
     labelled = salary >= MIN_ANNUAL_SALARY
@@ -53,11 +53,13 @@ def estimate_salaries(
     train = examples.filter(F.col("split") == "train")
     common = ridge.feature_counts(train).orderBy(F.desc("postings"), "feature").head(model_size)
     model = ridge.fit_dense(train, [row["feature"] for row in common], penalty) if common else None
+    least, greatest = train.agg(F.min("label"), F.max("label")).first()
 
     def predict(rows: DataFrame) -> DataFrame:
         if model is None:
             return rows.withColumn("prediction", F.log(F.lit(MIN_ANNUAL_SALARY)))
-        return model.transform(rows)
+        within_range = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
+        return model.transform(rows).withColumn("prediction", within_range)
 
     estimates = predict(postings).select(
         "posting_id", "split", salary, F.exp("prediction").alias("estimated_salary")
@@ -84,7 +86,8 @@ def skill_pay_effects(
         .select(features.alias("features"), F.log(salary).alias("label"))
     )
     is_skill = F.col("feature").startswith(_SKILL)
-    modelled = ridge.feature_counts(examples).filter(~is_skill | (F.col("postings") >= min_postings))
+    is_common = F.col("postings") >= min_postings
+    modelled = ridge.feature_counts(examples).filter(~is_skill | is_common)
     coefficients = ridge.fit_coefficients(examples, modelled, penalty, max_dense_features)
     return coefficients.filter(is_skill).select(
         F.substr("feature", F.lit(len(_SKILL) + 1)).alias("skill"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.linear import solve
+from hirelens.operators.small_tables import small_table
 from hirelens.storage.scratch import materialise
 
 # The normal equations take one pass, but every task holds a square matrix of this side.
@@ -55,9 +56,10 @@ def fit_coefficients(
         return _fit_sparse(examples, features, penalty)
     fitted = fit_dense(examples, [row["feature"] for row in few], penalty) if few else None
     coefficients = fitted.stages[-1].coefficients.toArray().tolist() if fitted else []
-    return examples.sparkSession.createDataFrame(
-        [(*row, coefficient) for row, coefficient in zip(few, coefficients)],
+    return small_table(
+        examples.sparkSession,
         "feature string, postings bigint, coefficient double",
+        [(*row, coefficient) for row, coefficient in zip(few, coefficients)],
     )
 
 

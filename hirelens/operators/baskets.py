@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
+from hirelens.functions.text import constant
 from hirelens.operators.joins import attach, broadcast_if_small
+from hirelens.operators.small_tables import small_table
 from hirelens.storage.scratch import materialise
 
 # Longer lists are cut into blocks of this size, which bounds the work that one row can cause.
 _BLOCK = 64
+_LONG_FOR_SETS = 16
 
 
 def skill_baskets(external: DataFrame) -> DataFrame:
@@ -69,7 +72,10 @@ def frequent_skill_sets(
     )
 
     members, levels = ["skill_1"], []
-    occurrences = _extend(trimmed.withColumn("used", F.lit(0)), members[0])
+    beginnings = _extend(trimmed.withColumn("used", F.lit(0)), members[0])
+    # A long list can hold very many sets, so its first skills are dealt out to all tasks.
+    is_long = F.size("skills") > _LONG_FOR_SETS
+    occurrences = beginnings.filter(~is_long).union(_deal_out(beginnings.filter(is_long)))
     for size in range(2, max_size + 1):
         members.append(f"skill_{size}")
         occurrences = _extend(occurrences, members[-1])
@@ -103,7 +109,7 @@ def skill_learning_path(segment: DataFrame, steps: int = 10) -> DataFrame:
 
     learned, path, covered = [], [], 0
     for step in range(1, steps + 1):
-        lacking = F.array_except("skills", F.lit(learned).cast("array<string>"))
+        lacking = F.array_except("skills", constant(learned, "array<string>"))
         best = (
             claims.withColumn("skills", lacking)
             .filter(F.size("skills") == 1)
@@ -117,9 +123,8 @@ def skill_learning_path(segment: DataFrame, steps: int = 10) -> DataFrame:
         learned.append(best["skill"])
         covered += best["gain"]
         path.append((step, best["skill"], best["gain"], covered, covered / total * 100))
-    return segment.sparkSession.createDataFrame(
-        path, "step int, skill string, newly_covered bigint, covered bigint, covered_pct double"
-    )
+    schema = "step int, skill string, newly_covered bigint, covered bigint, covered_pct double"
+    return small_table(segment.sparkSession, schema, path)
 
 
 def _total_postings(baskets: DataFrame) -> int:
@@ -135,6 +140,10 @@ def _common_skills(baskets: DataFrame, min_postings: int) -> DataFrame:
     return materialise(counts.filter(F.col("postings") >= min_postings))
 
 
+def _deal_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _extend(occurrences: DataFrame, member: str) -> DataFrame:
     """Add as ``member`` each skill of the list that comes after the ``used`` ones."""
     later = F.slice("skills", F.col("used") + 1, F.size("skills"))
@@ -155,16 +164,15 @@ def _pair_counts(baskets: DataFrame, common: DataFrame) -> DataFrame:
         .groupBy("basket", "postings", F.floor(F.col("position") / _BLOCK).alias("block"))
         .agg(F.collect_list("skill").alias("skills"))
     )
-    earlier = blocks.select("basket", F.col("block").alias("earlier"), F.col("skills").alias("left"))
+    earlier = blocks.select("basket", "block", "skills").toDF("basket", "earlier", "left")
     long_tiles = (
         blocks.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("block"))))
         .join(earlier, ["basket", "earlier"])
-        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
         .select("left", "skills", "postings")
     )
-    short_tiles = baskets.filter(is_short).select(F.col("skills").alias("left"), "skills", "postings")
+    short_tiles = baskets.filter(is_short).selectExpr("skills AS left", "skills", "postings")
     return (
-        short_tiles.union(long_tiles)
+        short_tiles.union(_deal_out(long_tiles))
         .withColumn("skill_a", F.explode("left"))
         .withColumn("skill_b", F.explode("skills"))
         .filter(F.col("skill_a") < F.col("skill_b"))

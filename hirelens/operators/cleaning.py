@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +100,25 @@ def drop_duplicates(table: DataFrame) -> DataFrame:
     """
     plain, columns = by_position(table)
     keyed = plain.withColumn("_digest", fingerprint(*columns))
+    if table.isStreaming:
+        keyed = keyed.filter(_first_in_its_batch(F.col("_digest")))
     return keyed.dropDuplicates(["_digest"]).drop("_digest").toDF(*table.columns)
 
 
+def _first_in_its_batch(digest: Column) -> Column:
+    """False for a digest that already came in the same Arrow batch of the task.
+
+    A stream removes no duplicates before its shuffle, so without this all the copies of a much
+    repeated row would meet in one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(digests: pa.Array) -> pa.Array:
+        return pa.array(~digests.to_pandas().duplicated())
+
+    return is_first.asNondeterministic()(digest)
+
+
 def count_copies(table: DataFrame) -> DataFrame:
     """The distinct rows, with the number of ``copies`` that each had."""
     plain, columns = by_position(table)
@@ -156,7 +173,8 @@ def infer_countries(
 
 def parse_skill_lists(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``skills``, the standard names in ``required_skills`` as an array."""
-    return postings.withColumn("skills", parse_skills(F.col("required_skills"), rules.skill_aliases))
+    skills = parse_skills(F.col("required_skills"), rules.skill_aliases)
+    return postings.withColumn("skills", skills)
 
 
 def clean_skills(postings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.mentions import skill_mentions
 from hirelens.operators.ranking import most_frequent, take_ranked
+from hirelens.operators.small_tables import small_table
 
 _MATRIX_SCHEMA = "rank_a int, skill_a string, rank_b int, skill_b string, co_occurrences bigint"
 
@@ -21,7 +22,7 @@ def cooccurrence_matrix(segment: DataFrame, top: int = 15) -> DataFrame:
     leaders = most_frequent(skill_mentions(segment), "skill", top).collect()
     names = [leader["skill"] for leader in sorted(leaders)]
     if not names:
-        return segment.sparkSession.createDataFrame([], _MATRIX_SCHEMA)
+        return small_table(segment.sparkSession, _MATRIX_SCHEMA)
 
     counts = [F.size("job_skills") - F.size(F.array_remove("job_skills", name)) for name in names]
     vectors = segment.select(F.array(*counts).cast("array<bigint>").alias("counts"))
@@ -34,12 +35,13 @@ def cooccurrence_matrix(segment: DataFrame, top: int = 15) -> DataFrame:
     )
     cells = rows.select("row", "mentions", F.posexplode("cells").alias("column", "product"))
     row, column, skills = F.col("row"), F.col("column"), F.lit(names)
+    value = F.when(row == column, F.col("mentions")).otherwise(F.col("product"))
     return cells.select(
         (row + 1).alias("rank_a"),
         skills[row].alias("skill_a"),
         (column + 1).alias("rank_b"),
         skills[column].alias("skill_b"),
-        F.when(row == column, F.col("mentions")).otherwise(F.col("product")).alias("co_occurrences"),
+        value.alias("co_occurrences"),
     )
 
 

@@ -13,6 +13,7 @@ from hirelens.operators.joins import attach, broadcast_if_small
 from hirelens.operators.mentions import drop_repeated_skills, mentions_and_postings
 from hirelens.operators.ranking import restrict_to_top, take_ranked
 from hirelens.operators.segments import filter_salaried, with_role
+from hirelens.operators.small_tables import small_table
 from hirelens.storage.scratch import materialise
 
 HISTOGRAM_BINS = 40
@@ -72,7 +73,7 @@ def salary_histogram(segment: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     salary = F.col("salary_year_avg")
     least, greatest = segment.agg(F.min(salary), F.max(salary)).first()
     if least is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, postings bigint")
+        return small_table(spark, "bin int, lower double, upper double, postings bigint")
     margin = Fraction(1, 2) if least == greatest else 0
     low, high = Fraction(least) - margin, Fraction(greatest) + margin
     edges = [low + (high - low) * step / bins for step in range(bins + 1)]
@@ -100,8 +101,8 @@ def salary_density(segment: DataFrame, points: int = 200, bins: int = HISTOGRAM_
         F.count(salary), F.stddev_samp(salary), F.min(salary), F.max(salary)
     ).first()
     if least == greatest:
-        return segment.sparkSession.createDataFrame(
-            [], "point int, salary double, density double, scaled_count double"
+        return small_table(
+            segment.sparkSession, "point int, salary double, density double, scaled_count double"
         )
     bandwidth = spread * count**-0.2
     point = F.col("point")

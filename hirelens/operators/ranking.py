@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import broadcast_if_small
-from hirelens.operators.running import running_totals
+from hirelens.operators.running import Order, running_totals
 from hirelens.storage.scratch import materialise
 
-Order = Sequence[Column | str]
-
 # Counts below this are shared by so many keys that their ties are sliced by the key as well.
 _CROWDED_COUNT = 1000
 

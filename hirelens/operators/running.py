@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
+
 # The most rows of one group that a single task sorts.
 SMALL_GROUP_ROWS = 50_000
 # Groups are sized by hash bucket, which bounds both the shuffle and the list of large ones.
@@ -21,7 +23,7 @@ _BUCKETS = 1 << 14
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     slice_of: Column,
     weight: Column,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
@@ -49,7 +51,7 @@ def running_totals(
     return finish(_in_one_window(weighed.filter(~is_large), keys, order)).union(large)
 
 
-def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -57,9 +59,7 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     )
 
 
-def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_of: Column
-) -> DataFrame:
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, slice_of: Column) -> DataFrame:
     sliced = rows.withColumn("_slice", slice_of)
     # Structs compare nulls as equal, so the join and the window can share one shuffle.
     cell = F.struct(*keys, "_slice").alias("_cell")

@@ -1,0 +1,18 @@
+"""Short results that were worked out step by step, as DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hirelens.functions.text import constant
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A constant table. Unlike ``createDataFrame``, reading it starts no Python workers."""
+    names = StructType.fromDDL(schema).names
+    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

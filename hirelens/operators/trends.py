@@ -177,7 +177,7 @@ def monthly_role_mentions(external: DataFrame) -> DataFrame:
 def monthly_role_shares(counts: DataFrame) -> DataFrame:
     """Stored :func:`monthly_role_mentions` as shares of each month's postings of the role."""
     keys = ["month", "role"]
-    totals = counts.filter(F.col("skill").isNull()).select(*keys, F.col("mentions").alias("postings"))
+    totals = counts.filter(F.col("skill").isNull()).drop("skill").toDF(*keys, "postings")
     shares = attach(counts.filter(F.col("skill").isNotNull()), totals, keys)
     return shares.withColumn("pct", percent("mentions", "postings"))
 

@@ -63,6 +63,7 @@ WITH RECURSIVE strong AS MATERIALIZED (
 reachable AS (
     SELECT skill, other FROM strong
     UNION
-    SELECT reachable.skill, strong.other FROM reachable JOIN strong ON reachable.other = strong.skill
+    SELECT reachable.skill, strong.other
+    FROM reachable JOIN strong ON reachable.other = strong.skill
 )
 SELECT skill, min(other) AS community, count(*) AS community_size FROM reachable GROUP BY skill"""

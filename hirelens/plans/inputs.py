@@ -9,7 +9,7 @@ from hirelens.operators.segments import Segment, filter_country, filter_segment
 from hirelens.sources.csv_io import export_csv
 from hirelens.sources.deliveries import file_records
 from hirelens.sources.external import decode_external
-from hirelens.sources.tables import CSV_FILES, EXTERNAL_POSTINGS, RAW_POSTINGS, SEARCH_PAGES, spread
+from hirelens.sources.tables import CSV_FILES, EXTERNAL_POSTINGS, RAW_POSTINGS, SEARCH_PAGES
 from hirelens.storage.files import join
 from hirelens.storage.scratch import scratch_folder
 
@@ -21,7 +21,7 @@ def external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded external postings, for queries that work through their skill lists."""
-    return decode_external(spread(EXTERNAL_POSTINGS.load(spark, data_dir), "posting_id"))
+    return decode_external(EXTERNAL_POSTINGS.load(spark, data_dir, spread=True))
 
 
 def in_country(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
@@ -39,7 +39,7 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw postings, for queries that parse them row by row."""
-    return spread(raw(spark, data_dir))
+    return RAW_POSTINGS.load(spark, data_dir, spread=True)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def cleaned_file(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(SEARCH_PAGES.load(spark, data_dir), "page_id")
+    return SEARCH_PAGES.load(spark, data_dir, spread=True)
 
 
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

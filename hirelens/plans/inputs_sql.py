@@ -33,13 +33,14 @@ def tidy(text: str) -> str:
 
 
 def title(text: str) -> str:
-    runs = rf"regexp_extract_all({text}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    runs = f"regexp_extract_all({text}, '[{cased}]+|[^{cased}]+')"
     return f"coalesce(array_to_string([upper(r[1]) || lower(r[2:]) FOR r IN {runs}], ''), '')"
 
 
 def label(value: str, groups: Mapping[str, Iterable[str]], otherwise: str) -> str:
     arms = " ".join(
-        f"WHEN {value} IN ({quote(*members)}) THEN {quote(name)}" for name, members in groups.items()
+        f"WHEN {value} IN ({quote(*listed)}) THEN {quote(name)}" for name, listed in groups.items()
     )
     return f"CASE {arms} ELSE {otherwise} END"
 
@@ -70,7 +71,8 @@ def decoded(text: str) -> str:
 
 
 def standard_name(trimmed: str) -> str:
-    return label(f"lower({trimmed})", vocabulary.SKILL_ALIASES, title(trimmed))
+    spellings = {name: (name.lower(), *more) for name, more in vocabulary.SKILL_ALIASES.items()}
+    return label(f"lower({trimmed})", spellings, title(trimmed))
 
 
 def standard_names(skills: str) -> str:

@@ -30,7 +30,7 @@ FROM bins"""
 SALARY_DENSITY = f"""
 WITH salaries AS {_SALARIES},
 shape AS (
-    SELECT count(*) AS n, min(pay) AS lo, max(pay) AS hi, stddev_samp(pay) * pow(count(*), -0.2) AS h
+    SELECT count(*) AS n, min(pay) AS lo, max(pay) AS hi, stddev_samp(pay) * pow(n, -0.2) AS h
     FROM salaries HAVING lo < hi
 ),
 grid AS (

@@ -43,7 +43,9 @@ SELECT skill, count(*) AS job_count,
        {sql.category("skill")} AS skill_category
 FROM ({EXPLODE_SKILLS}) GROUP BY skill"""
 
-TOP_SKILLS = ranked(f"SELECT skill, job_count FROM ({SKILL_DEMAND})", "job_count DESC, skill", 1, 20)
+TOP_SKILLS = ranked(
+    f"SELECT skill, job_count FROM ({SKILL_DEMAND})", "job_count DESC, skill", 1, 20
+)
 
 SKILL_CATEGORY_DEMAND = f"""
 WITH postings AS (

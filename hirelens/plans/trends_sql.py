@@ -16,8 +16,10 @@ def _shares(month_no: str) -> str:
         FROM postings GROUP BY month_no
     ),
     counts AS (SELECT month_no, skill, count(*) AS n FROM {mentions("postings")} GROUP BY ALL),
-    skills AS ({ranked("SELECT skill, sum(n) AS total FROM counts GROUP BY 1", "total DESC, skill")}),
-    grid AS (SELECT rank, skill, unnest((SELECT list(month_no) FROM months)) AS month_no FROM skills)
+    skills AS ({ranked("SELECT skill, sum(n) AS n FROM counts GROUP BY skill", "n DESC, skill")}),
+    grid AS (
+        SELECT rank, skill, unnest((SELECT list(month_no) FROM months)) AS month_no FROM skills
+    )
     SELECT rank, month_no, month_label, skill, coalesce(n, 0) AS mentions, months.postings,
            CASE WHEN has_skills THEN {pct("mentions", "months.postings")} END AS pct
     FROM grid JOIN months USING (month_no) LEFT JOIN counts USING (month_no, skill)

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hirelens.functions.csv_text import null_if_marker, split_cells
+from hirelens.functions.csv_text import is_well_quoted, null_if_marker, split_cells
 from hirelens.functions.numbers import finite_or_null
+from hirelens.operators.running import running_totals
 from hirelens.sources.tables import RAW_COLUMNS
+from hirelens.storage.files import list_files, require_finished, require_replaceable
+from hirelens.storage.scratch import materialise
+
+# Spark gives each file with quoted line breaks to one task. Larger files are split by line.
+WHOLE_FILE_BYTES = 1 << 30
 
 _DIALECT = {
     "header": True,
@@ -26,33 +32,21 @@ _DIALECT = {
 _HEADER_LINES = 100
 _ROWS_PER_FILE = 500_000
 _MISFIT = "_misfit_record"
+_OVERLONG = "has more cells than the header"
 
 
-def read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
     Columns are named exactly as in the header, and missing markers become null. Short records are
     padded with nulls. A record with too many cells fails the read, since it has no safe meaning.
-
-    A file whose cells may hold ``line_breaks`` is read by one task; :func:`export_csv` therefore
-    writes files of limited size. Without them, a file of any size is split between tasks.
     """
+    require_finished(spark, path)
     header, ending = _read_header(spark, path)
-    # Spark can check each file against the header only if no two names are alike.
-    checkable = len({name.lower() for name in header} - {""}) == len(header)
-    positions = [f"_{position}" for position in range(len(header))]
-    names = [*(header if checkable else positions), _MISFIT]
-    records = (
-        spark.read.options(**_DIALECT | {"lineSep": ending, "multiLine": line_breaks})
-        .options(enforceSchema=not checkable, columnNameOfCorruptRecord=_MISFIT)
-        .schema(StructType([StructField(name, StringType()) for name in names]))
-        .csv(str(path))
-        .toDF(*positions, _MISFIT)
-    )
-    complaint = F.format_string("The record '%s,...' has more cells than the header", positions[0])
-    overlong = F.size(split_cells(F.col(_MISFIT))) > len(header)
-    checked = records.filter(F.when(overlong, F.raise_error(complaint)).otherwise(True))
-    return checked.select([null_if_marker(F.col(name)) for name in positions]).toDF(*header)
+    all_small = list_files(spark, path).filter(F.col("length") > WHOLE_FILE_BYTES).isEmpty()
+    read = _read_by_file if all_small else _read_by_line
+    records = read(spark, str(path), header, ending)
+    return records.select([null_if_marker(records[name]) for name in records.columns]).toDF(*header)
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -72,17 +66,19 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def export_csv(table: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the folder ``path`` with ``table``. Read by name, its files keep the table's order.
+    """Write ``table`` to the folder ``path``, in place of an earlier export.
 
-    ``single_file`` writes one file from one task, and so suits only small tables.
+    Read by name, the files keep the table's order. ``single_file`` writes one file from one task,
+    and so suits only small tables.
     """
+    require_replaceable(table.sparkSession, path)
     writer = (table.coalesce(1) if single_file else table).write.mode("overwrite")
     rows_per_file = 0 if single_file else _ROWS_PER_FILE
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(str(path))
 
 
 def write_raw_csv(postings: DataFrame, path: str) -> int:
-    """Replace ``path`` with the raw columns and return the row count; no rows leave it alone."""
+    """Export the raw columns and return the row count. Without rows, ``path`` is left alone."""
     rows = postings.count()
     if rows:
         export_csv(postings.select(*RAW_COLUMNS), path)
@@ -97,3 +93,59 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     if header is None:
         return list(RAW_COLUMNS), "\n"
     return header, "\r\n" if lines[records.line_num - 1]["value"].endswith("\r") else "\n"
+
+
+def _read_by_file(spark: SparkSession, path: str, header: list[str], ending: str) -> DataFrame:
+    # Spark can check each file against the header only if no two names are alike.
+    checkable = len({name.lower() for name in header} - {""}) == len(header)
+    positions = [f"_{position}" for position in range(len(header))]
+    names = [*(header if checkable else positions), _MISFIT]
+    records = (
+        spark.read.options(**_DIALECT | {"lineSep": ending})
+        .options(enforceSchema=not checkable, columnNameOfCorruptRecord=_MISFIT)
+        .schema(StructType([StructField(name, StringType()) for name in names]))
+        .csv(path)
+        .toDF(*positions, _MISFIT)
+    )
+    overlong = F.size(split_cells(F.col(_MISFIT))) > len(header)
+    return records.filter(_fail_if(overlong, F.col(positions[0]), _OVERLONG)).drop(_MISFIT)
+
+
+def _read_by_line(spark: SparkSession, path: str, header: list[str], ending: str) -> DataFrame:
+    """Split files anywhere. A line starts a record if an even number of quotes came before it."""
+    text, before = F.col("value"), F.col("before")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        text,
+    )
+
+    def count_along_file(rows: DataFrame, weight: Column) -> DataFrame:
+        order = ["block", "line"]
+        return running_totals(materialise(rows), ["file"], order, F.col("block"), weight)
+
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
+    starts = ((before % 2 == 0) & (text != ending[:-1])).cast("int").alias("starts")
+    marked = count_along_file(lines, quotes).select(*lines.columns, starts)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["value"]
+    records = (
+        count_along_file(marked, F.col("starts"))
+        .groupBy("file", (before + F.col("starts")).alias("record_no"))
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"[\r\n]++\z", "").alias("value"))
+        .withColumn("cells", split_cells(text))
+    )
+    cells, record_no = F.col("cells"), F.col("record_no")
+    sound = (
+        _fail_if(~is_well_quoted(text), text, "has a stray quote, so its file can't be split")
+        & _fail_if(F.size(cells) > len(header), text, _OVERLONG)
+        & _fail_if((record_no == 1) & (cells != F.lit(header)), text, "is a different header")
+    )
+    body = records.select(F.explode(F.when(sound & (record_no > 1), F.array(cells))).alias("cells"))
+    return body.select([F.get(cells, at).alias(f"_{at}") for at in range(len(header))])
+
+
+def _fail_if(fault: Column, record: Column, complaint: str) -> Column:
+    """True, unless the record has the fault; then the job fails and shows how the record begins."""
+    message = F.format_string(f"The CSV record that begins '%.80s' {complaint}", record)
+    return F.when(fault, F.raise_error(message)).otherwise(True)

@@ -21,9 +21,9 @@ _CLEANED_NAMES = {
 }
 
 
-def read_external(spark: SparkSession, path: str) -> DataFrame:
-    """The external postings stored at ``path``, decoded."""
-    return decode_external(EXTERNAL_POSTINGS.read(spark, path))
+def read_external(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """The external postings stored at ``path``, decoded. For ``spread`` see ``Table.read``."""
+    return decode_external(EXTERNAL_POSTINGS.read(spark, path, spread))
 
 
 def decode_external(stored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Job cards out of a table of stored result pages.
 
-Real pages are not well-formed XML, so this is the one step of the library that needs Python
-workers. Only the ``html`` column crosses to them, in Arrow batches.
+Real pages are not well-formed XML, so their elements are found in Python. Only the ``html`` column
+crosses to the workers, in Arrow batches; the texts that come back are shaped by column expressions.
 """
 
 from __future__ import annotations
@@ -11,33 +11,60 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.text import comma_pieces, strip
 from hirelens.sources import markup
 from hirelens.sources.markup import Card, CardLayout, read_cards
-
-CARD_FIELDS = Card._fields
+from hirelens.vocabulary import DESCRIPTION_LENGTH, NOT_AVAILABLE
+
+CARD_FIELDS = (
+    "job_title",
+    "company_name",
+    "location",
+    "salary",
+    "required_skills",
+    "experience_level",
+    "job_description",
+    "posting_date",
+    "source_url",
+)
 
 # The card reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 
 def cards_of(html: Column, layout: CardLayout = CardLayout()) -> Column:
-    """The cards of a page as an array of structs; empty for a null page."""
-    fields = ", ".join(f"{name}: string" for name in CARD_FIELDS)
-    arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in CARD_FIELDS]))
+    """The texts of a page's cards as an array of structs; empty for a null page."""
+    *texts, details = Card._fields
+    fields = "".join(f"{name}: string, " for name in texts) + f"{details}: array<string>"
+    card = pa.struct([*((name, pa.string()) for name in texts), (details, pa.list_(pa.string()))])
 
     @F.arrow_udf(f"array<struct<{fields}>>")
     def job_cards(pages: pa.Array) -> pa.Array:
-        texts = ((page.as_py() or b"").decode(errors="replace") for page in pages)
-        return pa.array([read_cards(text, layout) for text in texts], arrow_type)
+        decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages)
+        return pa.array([read_cards(page, layout) for page in decoded], pa.list_(card))
 
     return job_cards(html.cast("binary"))
 
 
 def card_rows(pages: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of ``cards``: the ``keep`` columns, ``card_no`` and the card's fields."""
+    """One row per element of ``cards``: the ``keep`` columns, ``card_no`` and ``CARD_FIELDS``."""
+    card = F.col("card")
+    values = {
+        "job_title": card["title"],
+        "company_name": card["company"],
+        "location": card["location"],
+        "salary": card["salary"],
+        "required_skills": F.nullif(F.array_join(comma_pieces(card["skills"]), ", "), F.lit("")),
+        "experience_level": F.get(F.array_except(card["details"], F.lit(["", NOT_AVAILABLE])), 0),
+        "job_description": F.substring(card["description"], 1, DESCRIPTION_LENGTH),
+        "posting_date": card["posted"],
+        "source_url": F.when(card["href"] != "", strip(card["href"])),
+    }
     cards = pages.select(*keep, F.posexplode_outer("cards").alias("position", "card"))
     return cards.filter(F.col("position").isNotNull()).select(
-        *keep, (F.col("position") + 1).alias("card_no"), "card.*"
+        *keep,
+        (F.col("position") + 1).alias("card_no"),
+        *(F.coalesce(values[name], F.lit(NOT_AVAILABLE)).alias(name) for name in CARD_FIELDS),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,34 +18,48 @@ _ROW_GROUP_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of stored table: its usual name in a data folder, and its schema."""
+    """A kind of stored table: its usual name in a data folder, its schema and its key, if any."""
 
     name: str
     schema: str
+    key: tuple[str, ...] = ()
 
     def path_in(self, data_dir: str) -> str:
         return join(data_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table stored at ``path``, a Parquet file or a folder of them."""
-        return spark.read.schema(self.schema).parquet(str(path))
+    def read(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+        """The table stored at ``path``, a Parquet file or a folder of them.
 
-    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        Ask for ``spread`` before costly per-row work. A table with too few row groups to keep all
+        cores busy is then dealt out to them; larger tables are never shuffled for this.
+        """
+        table = spark.read.schema(self.schema).parquet(str(path))
+        return self._spread(table, path) if spread else table
+
+    def load(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """The table under its usual name in ``data_dir``."""
-        return self.read(spark, self.path_in(data_dir))
+        return self.read(spark, self.path_in(data_dir), spread)
 
     def stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The files at ``path`` as a stream, including those that arrive later."""
-        reader = spark.readStream.schema(self.schema)
+        """The files at ``path`` as a stream, later ones included. Small batches are spread."""
+        reader, source = spark.readStream.schema(self.schema), str(path)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Location(spark, path).is_file():
             # A file stream takes a folder or a glob, so a lone file is named by a glob.
-            folder, slash, name = str(path).rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return reader.parquet(str(path))
+            folder, slash, name = source.rpartition("/")
+            source = f"{folder}{slash}{{{name}}}"
+        return self._spread(reader.parquet(source), path, files_per_batch)
+
+    def _spread(self, table: DataFrame, path: str, most_files: int | None = None) -> DataFrame:
+        spark = table.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        sizes = list(islice(Location(spark, path).file_sizes(), min(most_files or cores, cores)))
+        if len(sizes) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES:
+            return table.repartition(cores, *self.key)
+        return table
 
 
 EXTERNAL_POSTINGS = Table(
@@ -54,32 +68,23 @@ EXTERNAL_POSTINGS = Table(
     "job_location string, company_name string, job_skills string, salary_year_avg double, "
     "job_posted_date string, job_work_from_home boolean, job_no_degree_mention boolean, "
     "job_health_insurance boolean",
+    key=("posting_id",),
 )
 RAW_POSTINGS = Table("raw_postings", ", ".join(f"{name} string" for name in RAW_COLUMNS))
 CSV_FILES = Table(
-    "csv_files", "file_id bigint, file_name string, received_at timestamp_ntz, csv_text string"
+    "csv_files",
+    "file_id bigint, file_name string, received_at timestamp_ntz, csv_text string",
+    key=("file_id",),
 )
 CRAWLS = Table(
     "crawls",
     "crawl_id bigint, search_query string, max_pages int, source_portal string, "
     "started_at timestamp_ntz",
+    key=("crawl_id",),
 )
 SEARCH_PAGES = Table(
     "search_pages",
     "page_id bigint, crawl_id bigint, page_no int, url string, fetched_at timestamp_ntz, "
     "http_status int, html string",
+    key=("page_id",),
 )
-
-
-def spread(table: DataFrame, *by: str) -> DataFrame:
-    """Deal a table out to all cores if it is stored in too few row groups to keep them busy.
-
-    Meant for use before costly per-row work. Larger tables are returned as they are, unshuffled.
-    """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if table.isStreaming else table.inputFiles()
-    if not 0 < len(files) < cores:
-        return table
-    stored_bytes = sum(Location(spark, unquote(file)).size() for file in files)
-    return table.repartition(cores, *by) if stored_bytes < cores * _ROW_GROUP_BYTES else table

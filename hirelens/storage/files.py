@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -12,6 +13,25 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files below some paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return files.load([str(path) for path in paths]).drop("content")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, which Spark would erase."""
+    target = Location(spark, path)
+    if target.is_file() or target.count("*") != target.count("{part-*,_*,.*}"):
+        raise FileExistsError(f"{path} is not the output of an earlier run; choose another path")
+
+
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Refuse an input folder that a job is still writing, or was stopped in."""
+    if Location(spark, path).count("_temporary"):
+        raise FileNotFoundError(f"{path} is only half written; run the job that makes it again")
+
+
 class Location:
     """A file or folder on the session's Hadoop-compatible storage."""
 
@@ -26,12 +46,17 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the data files at or below this location, listed only as far as needed."""
+        files = self._fs.listFiles(self._path, True) if self.exists() else None
+        while files and files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield file.getLen()
+
+    def count(self, pattern: str) -> int:
+        """The number of the folder's entries that match a glob."""
+        return len(self._matches(pattern))
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the folder's entries that match a glob."""

@@ -83,48 +83,59 @@ COUNTRY_CITIES = {
     "Remote": ("Remote",),
 }
 
-# Technology categories, each with its standard skill names.
-SKILL_CATEGORIES = {
-    "Programming": (
-        "Python", "R", "Java", "Scala", "JavaScript", "pandas", "NumPy", "Matplotlib", "Seaborn",
-    ),
-    "Databases": ("SQL", "MySQL", "PostgreSQL", "NoSQL", "MongoDB", "Oracle SQL"),
-    "Analyst Tools": ("Excel", "Power BI", "Tableau", "Looker", "QlikView", "SAS", "SPSS"),
-    "Cloud": ("AWS", "GCP", "Azure"),
-    "Big Data": ("Apache Spark", "PySpark", "Hadoop", "Apache Kafka", "Apache Airflow", "dbt"),
-    "AI/ML": (
-        "Machine Learning", "Deep Learning", "NLP", "TensorFlow", "PyTorch", "scikit-learn",
-    ),
-}
-
-# Other spellings of standard skill names.
-_OTHER_SPELLINGS = {
+# Standard skill names, each with its other spellings. Case doesn't matter in either.
+SKILL_ALIASES = {
     "Python": ("py", "python3"),
-    "JavaScript": ("js",),
+    "SQL": (),
+    "MySQL": (),
     "PostgreSQL": ("postgres",),
+    "NoSQL": (),
     "MongoDB": ("mongo",),
     "Oracle SQL": ("oracle",),
     "Excel": ("ms excel", "microsoft excel"),
     "Power BI": ("powerbi",),
+    "Tableau": (),
+    "Looker": (),
     "QlikView": ("qlik",),
     "AWS": ("amazon web services",),
     "GCP": ("google cloud",),
     "Azure": ("microsoft azure",),
     "Apache Spark": ("spark",),
+    "PySpark": (),
+    "Hadoop": (),
     "Apache Kafka": ("kafka",),
     "Apache Airflow": ("airflow",),
     "dbt": ("data build tool",),
     "Machine Learning": ("ml",),
     "Deep Learning": ("dl",),
     "NLP": ("natural language processing",),
+    "TensorFlow": (),
+    "PyTorch": (),
     "scikit-learn": ("sklearn",),
+    "R": (),
+    "Java": (),
+    "Scala": (),
+    "JavaScript": ("js",),
+    "SAS": (),
+    "SPSS": (),
+    "pandas": (),
+    "NumPy": (),
+    "Matplotlib": (),
+    "Seaborn": (),
 }
 
-# Every standard skill name with all its lower-case spellings, its own included.
-SKILL_ALIASES = {
-    name: (name.lower(), *_OTHER_SPELLINGS.get(name, ()))
-    for names in SKILL_CATEGORIES.values()
-    for name in names
+# Technology categories, each with its standard skill names.
+SKILL_CATEGORIES = {
+    "Programming": (
+        "Python", "R", "Java", "Scala", "JavaScript", "pandas", "NumPy", "Matplotlib", "Seaborn",
+    ),
+    "Databases": ("SQL", "MySQL", "PostgreSQL", "NoSQL", "MongoDB", "Oracle SQL"),
+    "Analyst Tools": ("Excel", "Power BI", "Tableau", "Looker", "QlikView", "SAS", "SPSS"),
+    "Cloud": ("AWS", "GCP", "Azure"),
+    "Big Data": ("Apache Spark", "PySpark", "Hadoop", "Apache Kafka", "Apache Airflow", "dbt"),
+    "AI/ML": (
+        "Machine Learning", "Deep Learning", "NLP", "TensorFlow", "PyTorch", "scikit-learn",
+    ),
 }
 
 # The categories of the demand-against-pay chart, each with its lower-case skills as written.

@@ -22,28 +22,32 @@ _MISSING = [None, "", " ", "N/A", " N/A ", "null", "nan"]
 _SKILL_TEXTS = [
     None, "", "  ", "[]", "[ ]", "[,]", "[None]", "['']", "[' ']", "['sql', 'sql', 'SQL']",
     "['a,b', \"it's\", 365, None, 0,]", "['it\\'s', 'back\\\\slash']", "[sql, python]", "['sql'",
-    "['sql'] and more", "['sql' 'r']", f"{NBSP}['python']{WIDE_SPACE}", "sql,, excel ,", "Not Listed",
+    "['sql'] and more", "['sql' 'r']", f"{NBSP}['python']{WIDE_SPACE}", "sql,, excel ,",
+    "['a', ', ', 'b']", "Not Listed",
     "['Not Listed', 'r']", "not available", "N/A", "node.js, pl/sql, ÉTL, qlik, Oracle SQL",
     "['\N{FULLWIDTH TILDE}', '\N{ROCKET}']", "['[x]', 'a\nb']", "[-1]", "[\n'go' ,\t'r'\n]",
 ]
-_SKILLS = "sql python excel r tableau aws spark word go sas azure looker dbt java c git bash".split()
+_SKILLS = "sql python excel r tableau aws spark word go sas azure looker dbt java c git sh".split()
 _RAW_VALUES = {
     "job_title": ["Data Analyst", f" Data{NBSP}\n Analyst ", 'The "Best", Analyst', "#1", "\x1f"],
     "company_name": ["Acme", "ACME  Ltd", "Back\\slash\\", f"{BOM}Acme", "line\rbreak"],
     "location": [
-        "BENGALURU", "Las Vegas", "new york, NY", "/ Pune", "(tbd)", "a (b\nc) d", "o'fallon (x)(y)",
-        "SÃO paulo", "Not Mentioned", f"{NBSP}wfh", "noida/greater noida", "ज़ेनपुर", "none", "3rd st",
+        "BENGALURU", "Las Vegas", "new york, NY", "/ Pune", "(tbd)", "a (b\nc) d", "none",
+        "o'fallon (x)(y)", "SÃO paulo", "Not Mentioned", f"{NBSP}wfh", "noida/greater noida",
+        "ज़ेनपुर", "3rd st",
     ],
     "salary": [
-        "3 - 8 LPA", "3 to 8 lpa", "11 – 14 LPA", "7.50.000", "7.50.000 LPA", "$80K - $120K", "401k",
+        "3 - 8 LPA", "3 to 8 lpa", "11 – 14 LPA", "7.50.000", "7.50.000 LPA", "$80K-$120K", "401k",
         "₹6,00,000", "100000", "100001", "About 125000.", "$45/hr", "2.675", "0.005", "Competitive",
     ],
     "required_skills": _SKILL_TEXTS,
     "experience_level": ["0-2", "3", "2 - 5 yrs, 9 more", "10.5", "Fresher", "TEAM LEAD", "any"],
     "job_description": ['Say "hi",\r\n\tthen\\', "\N{ROCKET} " * 200, "x" * 299 + " y", '""', "\r"],
     "posting_date": ["Posted today", " 3 days\r\nago ", "a\rb"],
-    "scraped_date": ["2024-07-01", "2024-07-02", "2024-07-09", "2024-08-01", "2024-02-30", "2024-7-1"],
-    "source_url": [f"https://jobs.example/{number}" for number in range(6)] + ["ftp://jobs.example"],
+    "scraped_date": [
+        "2024-07-01", "2024-07-02", "2024-07-09", "2024-08-01", "2024-02-30", "2024-7-1",
+    ],
+    "source_url": [*(f"https://jobs.example/{n}" for n in range(6)), "ftp://jobs.example"],
     "source_portal": ["Portal", " portal\t"],
 }
 
@@ -128,7 +132,8 @@ def _crawl(chance: random.Random, number: int) -> dict:
 
 def _page(chance: random.Random, number: int) -> dict:
     page = "<html><body><h2>Results</h2><ul>"
-    page += "".join(_card(chance) for _ in range(chance.choice([0, 2, 3, 3, 4, 4]))) + "</ul></body>"
+    page += "".join(_card(chance) for _ in range(chance.choice([0, 2, 3, 3, 4, 4])))
+    page += "</ul></body>"
     if chance.random() < 0.15:
         page = page[: page.index(">", chance.randrange(len(page))) + 1]
     return {
@@ -150,7 +155,8 @@ def _card(chance: random.Random) -> str:
         ['<a href=" https://jobs.example/1?a=1&amp;b=2 ">', "<A HREF=/2>", '<a href="">', "<a>"]
         + ['<a title="a > b" href=\' \'>']
     )
-    title = chance.choice([text("job_title"), "Data <b>Analyst</b>", "A <!-- <h2> --> B", "1 < 2", ""])
+    titles = [text("job_title"), "Data <b>Analyst</b>", "A <!-- <h2> --> B", "1 < 2", ""]
+    title = chance.choice(titles)
     parts = [
         f'<header><h2>{link}{title}</a></h2><h3 class="x joblist-comp-name">{text("company_name")}'
         "</h3></header>",

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from hirelens.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -21,6 +22,23 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_cross_joins(spark, monkeypatch):
+    """Fail any test in which a result or a checkpoint comes from a join without keys."""
+    frames = type(spark.range(0))
+
+    def checked(action):
+        def run(table, *args, **options):
+            result = action(table, *args, **options)
+            assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(table))
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frames, name, checked(getattr(frames, name)))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with 16,000 external postings."""

@@ -58,7 +58,8 @@ def _candidates(card: Element) -> dict[str, list[str]]:
     following = siblings[siblings.index(header) + 1 :] if siblings else []
     skill_texts = ["".join(s.itertext()) for s in card.findall(".//span[@is-srp-skills]")[:1]]
     skills = [", ".join(p.strip() for p in text.split(",") if p.strip()) for text in skill_texts]
-    details = [_text(li) for ul in card.findall(".//ul[@is-top-jd-dtl]")[:1] for li in ul.iter("li")]
+    detail_lists = card.findall(".//ul[@is-top-jd-dtl]")[:1]
+    details = [_text(item) for items in detail_lists for item in items.iter("li")]
     links = [link.get("href") for link in card.find(".//h2").findall(".//a")[:1]]
     by_path = {
         "job_title": ".//h2",
@@ -91,7 +92,8 @@ def replay(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     latest = {(page["crawl_id"], page["page_no"]): page for page in pages}
     postings, report = [], []
     for crawl in stored_rows(data_dir, "crawls"):
-        crawl_id, stamp = crawl["crawl_id"], (crawl["source_portal"], str(crawl["started_at"].date()))
+        crawl_id = crawl["crawl_id"]
+        stamp = crawl["source_portal"], str(crawl["started_at"].date())
         gathered = []
         for page_no in count(1):
             page = latest.get((crawl_id, page_no), {})

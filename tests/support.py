@@ -106,9 +106,8 @@ def assert_rows(actual: DataFrame, expected: Iterable, **slack: float) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def final_plan(table: DataFrame) -> str:
-    """The physical plan as adaptive execution left it."""
-    table.collect()
+def physical_plan(table: DataFrame) -> str:
+    """The physical plan; once the table has been collected, as adaptive execution left it."""
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -23,7 +23,8 @@ def test_a_chain_breaks_after_exactly_thirty_days(spark, zone):
 
 def test_windows_begin_on_monday_at_midnight(spark):
     times = {"Sunday": "2024-01-28 23:59:59", "Monday": "2024-01-29 00:00:00"}
-    postings = external(spark, [{"company_name": k, "job_posted_date": t} for k, t in times.items()])
+    rows = [{"company_name": name, "job_posted_date": time} for name, time in times.items()]
+    postings = external(spark, rows)
     expected = [("Sunday", date(2024, 1, day)) for day in (1, 8, 15, 22)]
     expected += [("Monday", date(2024, 1, day)) for day in (8, 15, 22, 29)]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

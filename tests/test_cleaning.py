@@ -70,20 +70,24 @@ def test_rules_can_be_replaced(spark):
         country_cities={"France": ("Lyon",)},
         skill_aliases={"Kubernetes": ("k8s",)},
     )
-    row = {"job_title": "x", "location": "Lugdunum", "salary": "1 LPA", "required_skills": "K8s, py"}
+    row = dict(job_title="Cook", location="Lugdunum", salary="1 LPA", required_skills="K8s, py")
     cleaned = cleaning.clean_postings(frame(spark, [row], RAW_POSTINGS.schema), rules)
     columns = ["location", "country", "salary_usd", "required_skills"]
     assert_rows(cleaned.select(columns), [("Lyon", "France", 1000.0, "Kubernetes, Py")])
 
 
 def test_missing_values_in_any_kind_of_column(spark):
-    table = frame(spark, [("N/A", None, " "), ("", 1, "Not Mentioned")], "a string, b int, c string")
+    rows = [("N/A", None, " "), ("", 1, "Not Mentioned")]
+    table = frame(spark, rows, "a string, b int, c string")
     assert_rows(quality.missing_profile(table), [("a", 2), ("b", 1)])
 
 
 @pytest.mark.parametrize(
     "skills, kind",
-    [(["qlik", None, "", "Oracle SQL"], "array<string>"), ("QlikView, oracle, Not Listed", "string")],
+    [
+        (["qlik", None, "", "Oracle SQL"], "array<string>"),
+        ("QlikView, oracle, Not Listed", "string"),
+    ],
 )
 def test_skills_explode_from_arrays_and_from_text(spark, skills, kind):
     postings = frame(spark, [(skills,), (None,)], f"required_skills {kind}")

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from hirelens.operators import running
 from hirelens.operators.cleaning import standardise_columns
 from hirelens.plans import ingest
 from hirelens.sources import csv_io, deliveries
@@ -34,8 +35,18 @@ def write_file(path, content: str) -> str:
     return str(path)
 
 
-def test_any_cell_survives_writing_and_reading(spark, tmp_path):
-    rows = [*hostile_rows(), ("x" * 100_000, "", "")]
+@pytest.fixture(params=["by file", "by line"])
+def both_readers(request, spark, monkeypatch):
+    """Have files taken for small, or for so large that they are split every few kilobytes."""
+    if request.param == "by line":
+        monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        yield
+
+
+def test_any_cell_survives_writing_and_reading(spark, tmp_path, both_readers):
+    rows = [*hostile_rows(), ("x" * 100_000, "many\n\nlines\n" * 1000, "")]
     csv_io.export_csv(frame(spark, rows, "a string, b string, c string"), tmp_path / "out")
     assert_rows(csv_io.read_text_csv(spark, tmp_path / "out"), map(unmarked, rows))
     assert sorted(tuple(row.values()) for row in csv_rows(tmp_path / "out")) == sorted(rows)
@@ -43,34 +54,33 @@ def test_any_cell_survives_writing_and_reading(spark, tmp_path):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("start", ["", BOM])
-def test_files_from_other_tools(spark, tmp_path, ending, start):
+def test_files_from_other_tools(spark, tmp_path, both_readers, ending, start):
     lines = ['"Role",a.b', '" x, ""y"" ",N/A', "", "short", '"one\ntwo\r\nthree",\\']
     table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", start + ending.join(lines)))
     assert table.columns == ["Role", "a.b"]
     assert_rows(table, [(' x, "y" ', None), ("short", None), ("one\ntwo\r\nthree", "\\")])
 
 
-def test_a_file_without_line_breaks_in_cells_is_split(spark, tmp_path):
-    path = write_file(tmp_path / "in.csv", "a,b\n" + '"1,5",x\n' * 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        table = csv_io.read_text_csv(spark, path, line_breaks=False)
-        assert table.rdd.getNumPartitions() > 1
-        assert_rows(table, [("1,5", "x")] * 1000)
+def test_a_large_file_with_a_stray_quote_fails_the_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
+    table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", 'a\n5" nail\nnext\n'))
+    with pytest.raises(Exception, match="stray quote"):
+        table.collect()
 
 
-def test_headers_that_differ_only_in_case(spark, tmp_path):
+def test_headers_that_differ_only_in_case(spark, tmp_path, both_readers):
     content = "Location,location,location,SALARY,\nPune,,Delhi,5,x\nPune,Goa,,5,x\n"
     raw = standardise_columns(csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", content)))
     assert_rows(raw.select("location", "salary"), [("Pune", None), ("Goa", None)])
 
 
-def test_an_overlong_record_fails_the_read(spark, tmp_path):
+def test_an_overlong_record_fails_the_read(spark, tmp_path, both_readers):
     table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", "a,b\n1,2\n1,2,3\n"))
     with pytest.raises(Exception, match="more cells than the header"):
         table.select("a").collect()
 
 
-def test_files_with_different_headers_fail_the_read(spark, tmp_path):
+def test_files_with_different_headers_fail_the_read(spark, tmp_path, both_readers):
     write_file(tmp_path / "in" / "1.csv", "a,b\n1,2\n")
     write_file(tmp_path / "in" / "2.csv", "b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
@@ -82,7 +92,8 @@ def test_an_empty_file_has_no_rows(spark, tmp_path):
 
 
 def test_cleaned_files_are_read_by_header(spark, tmp_path):
-    path = write_file(tmp_path / "in.csv", "skill_count,job_title,salary_usd\n2,007,1e3\nx,NA,inf\n")
+    content = "skill_count,job_title,salary_usd\n2,007,1e3\nx,NA,inf\n"
+    path = write_file(tmp_path / "in.csv", content)
     assert_rows(csv_io.read_cleaned_csv(spark, path), [(2, "007", 1000.0), (None, None, None)])
 
 
@@ -93,6 +104,20 @@ def test_exports_replace_the_earlier_file(spark, tmp_path):
     assert csv_rows(tmp_path / "out") == [{"id": "0"}, {"id": "1"}, {"id": "2"}]
 
 
+def test_exports_replace_nothing_else(spark, tmp_path):
+    notes = write_file(tmp_path / "notes.txt", "keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            csv_io.export_csv(spark.range(3), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_half_written_folder_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="half written"):
+        csv_io.read_text_csv(spark, tmp_path)
+
+
 def test_no_raw_file_is_written_without_rows(spark, tmp_path):
     assert csv_io.write_raw_csv(frame(spark, [], RAW_POSTINGS.schema), tmp_path / "out") == 0
     assert not (tmp_path / "out").exists()

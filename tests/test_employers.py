@@ -26,10 +26,10 @@ def groups_of(pairs) -> set[frozenset]:
 
 def test_forms_and_typing_errors_join_their_employer(spark):
     name = "Brandel & Fils Société"
-    forms = ["BRANDEL & FILS SOCIÉTÉ ", "Brandel  and Fils Societe", f"{name}, Inc.", f"{name} Pvt. Ltd"]
+    forms = [f"{name.upper()} ", "Brandel  and Fils Societe", f"{name}, Inc.", f"{name} Pvt. Ltd"]
     typos = ["Brndel & Fils Société", "Brnadel & Fils Société Ltd", "Brandell & Fils Société"]
     typos += ["Brendel & Fils Société"]
-    resolved = resolve(spark, {name: 60, **dict.fromkeys(forms, 2)}, dict.fromkeys([name, *typos], 1))
+    resolved = resolve(spark, {name: 60} | dict.fromkeys(forms, 2), Counter([name, *typos]))
     expected = [(name, name, "exact", 60, 1, 73)]
     expected += [(form, name, "form", 2, 0, 73) for form in forms]
     expected += [(typo, name, "typo", 0, 1, 73) for typo in typos]
@@ -38,7 +38,8 @@ def test_forms_and_typing_errors_join_their_employer(spark):
 
 
 def test_look_alikes_stay_apart_and_blanks_are_no_employer(spark):
-    distinct = {"Studio 54": 99, "Studio 55": 1, "ABB": 99, "ABC": 1, "Marlon Labs": 9, "Marion Labs": 3}
+    distinct = {"Studio 54": 99, "Studio 55": 1, "ABB": 99, "ABC": 1}
+    distinct |= {"Marlon Labs": 9, "Marion Labs": 3}
     distinct |= {"Marlon Foods": 1, "Company": 1, "Limited": 1, "???": 1, "!!!": 1, "株式会社": 1}
     resolved = resolve(spark, distinct | dict.fromkeys([None, "", " ", " N/A"], 5))
     assert_rows(resolved.select("company_name", "employer"), [(name, name) for name in distinct])
@@ -57,7 +58,9 @@ def test_grouping_equals_comparing_every_two_names(spark):
         return employers.CHANGE_RATIO if changed else float("inf")
 
     def root(name):
-        candidates = [other for other, n in counts.items() if n >= counts[name] * ratio_needed(name, other)]
+        candidates = [
+            other for other in counts if counts[other] >= counts[name] * ratio_needed(name, other)
+        ]
         best = max([name, *candidates], key=lambda other: (counts[other], len(other), other))
         return name if best == name else root(best)
 

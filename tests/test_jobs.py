@@ -23,7 +23,7 @@ def files_of(folder) -> dict[str, set[str]]:
     return {output.name: {file.name for file in output.iterdir()} for output in folder.iterdir()}
 
 
-def test_the_raw_file_is_saved_and_an_empty_crawl_leaves_it(spark, awkward_dir, empty_dir, tmp_path):
+def test_empty_crawls_leave_the_saved_raw_file_alone(spark, awkward_dir, empty_dir, tmp_path):
     expected = page_model.raw_postings(awkward_dir)
     assert run_scrape(spark, *crawl_tables(awkward_dir), tmp_path).rows_saved == len(expected)
     assert run_scrape(spark, *crawl_tables(empty_dir), tmp_path).rows_saved == 0
@@ -31,13 +31,14 @@ def test_the_raw_file_is_saved_and_an_empty_crawl_leaves_it(spark, awkward_dir,
     assert sorted(saved) == sorted([(name, row[name]) for name in RAW_COLUMNS] for row in expected)
 
 
-def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_where_it_was(spark, small_dir, tmp_path, monkeypatch):
     def run(**options):
-        return end_to_end.run_pages_to_dashboard(spark, *crawl_tables(small_dir), tmp_path, **options)
+        tables = crawl_tables(small_dir)
+        return end_to_end.run_pages_to_dashboard(spark, *tables, tmp_path, **options)
 
     def write_half_and_stop(*_):
         (tmp_path / "cleaned").mkdir()
-        (tmp_path / "cleaned" / "part-0.csv").write_text("job_title,required_skills\nHalf,Written\n")
+        (tmp_path / "cleaned" / "part-0.csv").write_text("job_title,required_skills\nHalf,Done\n")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -99,4 +100,5 @@ def test_a_second_trend_report_replaces_the_first(spark, small_dir, tmp_path, ca
     stored = spark.read.parquet(str(folder / "skill_quadrants.parquet"))
     assert_matches_sql(stored, skills_sql.SKILL_QUADRANTS, small_dir)
     ranked = sorted(run_sql(skills_sql.SKILL_SUMMARY, small_dir)[1])
-    assert [row["skill"] for row in csv_rows(folder / "skill_summary.csv")] == [r[1] for r in ranked]
+    saved = csv_rows(folder / "skill_summary.csv")
+    assert [row["skill"] for row in saved] == [skill for _, skill, *_ in ranked]

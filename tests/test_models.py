@@ -40,7 +40,8 @@ def test_estimates_beat_the_baseline_on_held_out_pay(spark, sample_dir):
     means = {group: mean(labels) for group, labels in trained.items()}
     model_error = mean(abs(guess - label) for guess, _, label in tested)
     baseline_error = mean(abs(means.get(group, means["any"]) - label) for _, group, label in tested)
-    assert (result.model_error, result.baseline_error) == pytest.approx((model_error, baseline_error))
+    assert result.model_error == pytest.approx(model_error)
+    assert result.baseline_error == pytest.approx(baseline_error)
     assert model_error <= 0.9 * baseline_error
 
 
@@ -70,7 +71,10 @@ def solved_pay_effects(data_dir: str) -> list[tuple]:
         return []
     known_roles = {role for role, _, _ in rows}
     design = np.array(
-        [[*(s in skills for s in modelled), *(r == role for r in known_roles), 1] for role, skills, _ in rows]
+        [
+            [*(skill in skills for skill in modelled), *(known == role for known in known_roles), 1]
+            for role, skills, _ in rows
+        ]
     )
     penalty = np.diag([1] * (design.shape[1] - 1) + [0])
     solution = np.linalg.solve(design.T @ design + penalty, design.T @ [row[2] for row in rows])
@@ -83,7 +87,8 @@ def test_pay_effects_are_the_ridge_solution(spark, data_dir):
 
 def test_pay_effects_with_too_many_features_for_a_dense_fit(spark, small_dir):
     postings = inputs.in_country(spark, small_dir, "United States")
-    assert_rows(pay.skill_pay_effects(postings, max_dense_features=3), solved_pay_effects(small_dir))
+    effects = pay.skill_pay_effects(postings, max_dense_features=3)
+    assert_rows(effects, solved_pay_effects(small_dir))
 
 
 def test_every_title_gets_a_role_seen_in_training(spark, data_dir):
@@ -121,7 +126,8 @@ def test_held_out_roles_are_never_learned(spark):
 
 
 def test_clusters_are_tight_and_settled(spark, data_dir):
-    lists = dict(run_sql(f"SELECT posting_id, list_distinct(job_skills) FROM {EXTERNAL}", data_dir)[1])
+    sql = f"SELECT posting_id, list_distinct(job_skills) FROM {EXTERNAL}"
+    lists = dict(run_sql(sql, data_dir)[1])
     listed = Counter(skill for skills in lists.values() for skill in skills)
     known = sorted(listed, key=lambda skill: (-listed[skill], skill))[:50]
     vectors = {key: [skill in skills for skill in known] for key, skills in lists.items()}

@@ -11,7 +11,8 @@ from tests.support import assert_matches_sql
 
 def sql_of(query) -> str | None:
     module = f"{query.__module__}_sql"
-    return find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
+    statements = vars(importlib.import_module(module)) if find_spec(module) else {}
+    return statements.get(query.__name__.upper())
 
 
 STATED = {name: query for name, query in named_queries().items() if sql_of(query)}

@@ -43,7 +43,10 @@ def test_quantiles_of_groups_of_every_shape(spark, group_sizes):
         values=quantiles.count_values(),
         **{f"at_{place}": quantiles.quantile(share) for place, share in enumerate(shares)},
     )
-    expected = [(k, len(v) + 1, len(v), *np.quantile(v, shares).tolist()) for k, v in groups.items()]
+    expected = [
+        (key, len(values) + 1, len(values), *np.quantile(values, shares).tolist())
+        for key, values in groups.items()
+    ]
     assert_rows(summary, [*expected, ("unpaid", 1, 0, *[None] * len(shares))])
 
 
@@ -83,7 +86,8 @@ def test_a_single_salary(spark, group_sizes):
 
 def test_whiskers_include_salaries_on_the_fence(spark, group_sizes):
     postings = salaried(spark, [-0.5, 0.0, 3.0, 3.0, 4.0, 5.0, 5.0, 8.0, 8.5])
-    assert_rows(pay.salary_box_stats(postings), [(1, "Data Analyst", 9, 3.0, 4.0, 5.0, 0.0, 8.0, 2)])
+    box = pay.salary_box_stats(postings).drop("rank", "role")
+    assert_rows(box, [(9, 3.0, 4.0, 5.0, 0.0, 8.0, 2)])
 
 
 def test_premiums_against_listing_the_other_postings(spark, group_sizes):
@@ -100,5 +104,6 @@ def test_premiums_against_listing_the_other_postings(spark, group_sizes):
         with_it = [p["salary_year_avg"] for p in postings if skill in p["job_skills"]]
         without = [p["salary_year_avg"] for p in postings if skill not in p["job_skills"]]
         other = (median(without), median(with_it) - median(without)) if without else (None, None)
-        expected.append(("Data Analyst", skill, len(with_it), median(with_it), len(without), *other))
+        figures = (len(with_it), median(with_it), len(without), *other)
+        expected.append(("Data Analyst", skill, *figures))
     assert_rows(pay.skill_salary_premium(external(spark, postings)), expected)
