@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from hirelens.operators.running import running_totals
 from hirelens.storage.scratch import materialise
 
-# Slices are equal steps of the logarithm, about 1.6% wide. All doubles fit in 91,000 of them.
-_SLICES_PER_LOG_UNIT = 64
 # The number of equal stretches into which a group's positions are cut for lookups.
 _STRETCHES = 4096
 
@@ -32,14 +30,14 @@ def positioned(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A value takes up the ``n`` positions from ``before`` on, out of ``group_total``.
     """
-    return running_totals(tallies, keys, ["value"], _slice(), _known())
+    return running_totals(tallies, keys, ["value"], _known())
 
 
 def summarise(tallies: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """One row per group of a :func:`tally`, with aggregates such as those in this module."""
     named = [measure.alias(name) for name, measure in measures.items()]
     return running_totals(
-        tallies, keys, ["value"], _slice(), _known(), lambda rows: rows.groupBy(*keys).agg(*named)
+        tallies, keys, ["value"], _known(), lambda rows: rows.groupBy(*keys).agg(*named)
     )
 
 
@@ -104,10 +102,6 @@ def mean() -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum(_known()))
 
 
-def _slice() -> Column:
-    return F.floor(F.signum("value") * F.log1p(F.abs("value")) * _SLICES_PER_LOG_UNIT)
-
-
 def _known() -> Column:
     return F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
 

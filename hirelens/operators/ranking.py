@@ -11,9 +11,6 @@ from hirelens.operators.joins import broadcast_if_small
 from hirelens.operators.running import Order, running_totals
 from hirelens.storage.scratch import materialise
 
-# Counts below this are shared by so many keys that their ties are sliced by the key as well.
-_CROWDED_COUNT = 1000
-
 
 def frequencies(table: DataFrame, key: str, count: str = "postings") -> DataFrame:
     """The number of rows for each non-null value of ``key``."""
@@ -54,7 +51,5 @@ def rank_by_count(table: DataFrame, count: str, key: str, groups: Sequence[str]
 
     Unlike a plain window this sorts in parallel, however many rows a group has.
     """
-    initials = F.when(F.col(count) < _CROWDED_COUNT, F.substring(key, 1, 2))
-    slice_of = F.struct((-F.col(count)).alias("fewer"), initials.alias("initials"))
-    ranked = running_totals(materialise(table), groups, [F.desc(count), key], slice_of, F.lit(1))
+    ranked = running_totals(materialise(table), groups, [F.desc(count), key], F.lit(1))
     return ranked.select((F.col("before") + 1).alias("rank"), *table.columns)

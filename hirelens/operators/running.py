@@ -1,8 +1,8 @@
 """Running totals over groups of any size.
 
 A window partitioned by group sorts the whole group in one task, so it serves only the groups that
-are measured to be small. The order of a large group is cut into consecutive slices. Every slice is
-sorted on its own, and only one total per slice meets the others.
+are measured to be small. The order of a large group is cut into consecutive slices of about equal
+size. Every slice is sorted on its own, and only one total per slice meets the others.
 """
 
 from __future__ import annotations
@@ -12,69 +12,74 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirelens.storage.scratch import materialise
+
 Order = Sequence[Column | str]
 
 # The most rows of one group that a single task sorts.
 SMALL_GROUP_ROWS = 50_000
 # Groups are sized by hash bucket, which bounds both the shuffle and the list of large ones.
 _BUCKETS = 1 << 14
+_SLICE_ROWS = 2_000_000
+_SLICES_PER_CORE = 4
 
 
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    slice_of: Column,
     weight: Column,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows in ``order``, and ``group_total``.
 
     ``rows`` is read more than once and should be materialised. Null is a key value like any other.
-    ``slice_of`` must never fall along ``order``. A per-group step given as ``then`` shares the
-    shuffle of the small groups.
+    A per-group step given as ``then`` shares the shuffle of the small groups.
     """
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
-    weighed = rows.withColumns({"_bucket": bucket, "_weight": weight})
-    crowded = weighed.groupBy("_bucket").count().filter(F.col("count") > SMALL_GROUP_ROWS)
-    large_buckets = ", ".join(str(row["_bucket"]) for row in crowded.collect())
-
-    def finish(totalled: DataFrame) -> DataFrame:
-        return then(totalled.select(*rows.columns, "before", "group_total"))
-
-    if not large_buckets:
-        return finish(_in_one_window(weighed, keys, order))
-    is_large = F.expr(f"_bucket IN ({large_buckets})")
-    large = finish(_in_slices(weighed.filter(is_large), keys, order, slice_of))
-    if not keys:
-        return large
-    return finish(_in_one_window(weighed.filter(~is_large), keys, order)).union(large)
-
-
-def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"before": _weight_before(group), "group_total": F.sum("_weight").over(whole)}
-    )
-
-
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, slice_of: Column) -> DataFrame:
-    sliced = rows.withColumn("_slice", slice_of)
+    hashed = rows.withColumn("_bucket", bucket)
+    crowded = hashed.groupBy("_bucket").count().filter(F.col("count") > SMALL_GROUP_ROWS)
+    sizes = dict(crowded.collect())
+    if not sizes:
+        return then(_in_one_window(rows, keys, order, weight))
+
+    is_large = F.expr(f"_bucket IN ({', '.join(map(str, sizes))})")
+    small, large = (hashed.filter(side).drop("_bucket") for side in (~is_large, is_large))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores * _SLICES_PER_CORE, sum(sizes.values()) // _SLICE_ROWS)
+    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
+    ranges = large.repartitionByRange(slices, *keys, *order)
+    sliced = materialise(ranges.withColumn("_slice", F.spark_partition_id()))
+    totalled = then(sliced_running_totals(sliced, keys, "_slice", order, weight).drop("_slice"))
+    return then(_in_one_window(small, keys, order, weight)).union(totalled) if keys else totalled
+
+
+def sliced_running_totals(
+    rows: DataFrame, keys: Sequence[str], slice_no: str, order: Order, weight: Column
+) -> DataFrame:
+    """:func:`running_totals` of rows that go by the column ``slice_no``, and then by ``order``."""
     # Structs compare nulls as equal, so the join and the window can share one shuffle.
-    cell = F.struct(*keys, "_slice").alias("_cell")
-    slices = sliced.groupBy(*keys, "_slice").agg(F.sum("_weight").alias("_weight"))
-    offsets = _in_one_window(slices, keys, ["_slice"]).select(
+    cell = F.struct(*keys, slice_no).alias("_cell")
+    slices = rows.groupBy(*keys, slice_no).agg(F.sum(weight).alias("_weight"))
+    offsets = _in_one_window(slices, keys, [slice_no], F.col("_weight")).select(
         cell, F.col("before").alias("_offset"), "group_total"
     )
     return (
-        sliced.select("*", cell)
-        .withColumn("before", _weight_before(Window.partitionBy("_cell").orderBy(*order)))
+        rows.select("*", cell)
+        .withColumn("before", _weight_before(weight, Window.partitionBy("_cell").orderBy(*order)))
         .join(offsets, "_cell")
-        .withColumn("before", F.col("before") + F.col("_offset"))
+        .select(*rows.columns, (F.col("before") + F.col("_offset")).alias("before"), "group_total")
+    )
+
+
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"before": _weight_before(weight, group), "group_total": F.sum(weight).over(whole)}
     )
 
 
-def _weight_before(ordered: WindowSpec) -> Column:
+def _weight_before(weight: Column, ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+    return F.sum(weight).over(so_far) - weight

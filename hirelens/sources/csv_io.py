@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelens.functions.csv_text import is_well_quoted, null_if_marker, split_cells
 from hirelens.functions.numbers import finite_or_null
-from hirelens.operators.running import running_totals
+from hirelens.operators.running import sliced_running_totals
 from hirelens.sources.tables import RAW_COLUMNS
 from hirelens.storage.files import list_files, require_finished, require_replaceable
 from hirelens.storage.scratch import materialise
@@ -122,8 +122,7 @@ def _read_by_line(spark: SparkSession, path: str, header: list[str], ending: str
     )
 
     def count_along_file(rows: DataFrame, weight: Column) -> DataFrame:
-        order = ["block", "line"]
-        return running_totals(materialise(rows), ["file"], order, F.col("block"), weight)
+        return sliced_running_totals(materialise(rows), ["file"], "block", ["line"], weight)
 
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
     starts = ((before % 2 == 0) & (text != ending[:-1])).cast("int").alias("starts")

@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from hirelens.operators import running
 from hirelens.operators.cleaning import standardise_columns
 from hirelens.plans import ingest
 from hirelens.sources import csv_io, deliveries
@@ -40,7 +39,6 @@ def both_readers(request, spark, monkeypatch):
     """Have files taken for small, or for so large that they are split every few kilobytes."""
     if request.param == "by line":
         monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(running, "SMALL_GROUP_ROWS", 100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
         yield
 

@@ -27,7 +27,7 @@ def test_quantiles_of_groups_of_every_shape(spark, group_sizes):
     chance = random.Random(9)
     groups = {
         "wide": [chance.choice([-1, 1]) * 10 ** chance.uniform(-8, 12) for _ in range(30_001)],
-        "one slice": [100_000 + chance.random() for _ in range(20_000)],
+        "narrow": [100_000 + chance.random() for _ in range(20_000)],
         "mostly one value": [95_000.0] * 5000 + [chance.uniform(0, 2e5) for _ in range(6000)],
         "far apart": [1.0, 1e300],
         "lone": [0.0],
