@@ -21,7 +21,8 @@ def city_of(place: Column, aliases: Groups = CITY_ALIASES, word_boundary: bool =
     boundary = r"(?![\p{L}\p{N}])" if word_boundary else ""
     aliased = label_of(F.regexp_extract(key, rf"\A(?:{choices}){boundary}", 0), aliases)
 
-    without_remarks = F.regexp_replace(place, r"\([^)\n]*+\)", "")
+    # An unclosed bracket is matched too, and put back, so that no text is searched twice.
+    without_remarks = F.regexp_replace(place, r"\([^)\n]*+\)|(\([^\n]*+)", "$1")
     first_named = strip(F.regexp_extract(without_remarks, r"\A[^/,]*+", 0))
     city = F.coalesce(aliased, F.when(first_named != "", title_case(first_named)))
     return F.coalesce(F.when(~key.isin(*NO_PLACE_WORDS), city), F.lit(UNKNOWN))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An unsigned number with an optional decimal part.
-NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+NUMBER = r"[0-9]++(?:\.[0-9]+)?"
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -51,8 +51,9 @@ def estimate_salaries(
         )
     )
     train = examples.filter(F.col("split") == "train")
-    common = ridge.feature_counts(train).orderBy(F.desc("postings"), "feature").head(model_size)
-    model = ridge.fit_dense(train, [row["feature"] for row in common], penalty) if common else None
+    common = ridge.feature_totals(train).orderBy(F.desc("postings"), "feature").head(model_size)
+    known = [row["feature"] for row in common]
+    model = ridge.fit_predictor(train, known, penalty) if known else None
     least, greatest = train.agg(F.min("label"), F.max("label")).first()
 
     def predict(rows: DataFrame) -> DataFrame:
@@ -69,10 +70,7 @@ def estimate_salaries(
 
 
 def skill_pay_effects(
-    in_country: DataFrame,
-    min_postings: int = 20,
-    penalty: float = 1.0,
-    max_dense_features: int = ridge.MAX_DENSE_FEATURES,
+    in_country: DataFrame, min_postings: int = 20, penalty: float = 1.0
 ) -> DataFrame:
     """The factor by which each skill multiplies pay, holding role and other skills constant.
 
@@ -87,8 +85,7 @@ def skill_pay_effects(
     )
     is_skill = F.col("feature").startswith(_SKILL)
     is_common = F.col("postings") >= min_postings
-    modelled = ridge.feature_counts(examples).filter(~is_skill | is_common)
-    coefficients = ridge.fit_coefficients(examples, modelled, penalty, max_dense_features)
+    coefficients = ridge.fit_coefficients(examples, ~is_skill | is_common, penalty)
     return coefficients.filter(is_skill).select(
         F.substr("feature", F.lit(len(_SKILL) + 1)).alias("skill"),
         "postings",

@@ -1,7 +1,8 @@
-"""Ridge regression of a ``label`` on a set of named 0/1 ``features``.
+"""Ridge regression of a ``label`` on an array of distinct, named 0/1 ``features``.
 
 Both fits minimise the sum of squared errors plus ``penalty`` times the sum of squared
-coefficients. The intercept is not penalised, and nothing is rescaled.
+coefficients. The intercept is not penalised, and nothing is rescaled. Neither iterates over the
+examples: they are reduced to their normal equations first.
 """
 
 from __future__ import annotations
@@ -11,31 +12,33 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.linear import solve
-from hirelens.operators.small_tables import small_table
+from hirelens.operators import linear
+from hirelens.operators.baskets import pair_counts, skill_baskets
+from hirelens.operators.joins import attach
 from hirelens.storage.scratch import materialise
 
-# The normal equations take one pass, but every task holds a square matrix of this side.
-MAX_DENSE_FEATURES = 2048
+# The most non-zero terms of normal equations that are solved in memory.
+IN_MEMORY_TERMS = 2_000_000
 _INTERCEPT = ""
 
 
-def feature_counts(examples: DataFrame) -> DataFrame:
-    """Each ``feature`` with the number of ``postings`` that have it."""
-    features = examples.select(F.explode("features").alias("feature"))
-    return features.groupBy("feature").agg(F.count("*").alias("postings"))
+def feature_totals(examples: DataFrame) -> DataFrame:
+    """Each ``feature`` with the number of ``postings`` that have it and their sum of ``labels``."""
+    features = examples.select(F.explode("features").alias("feature"), "label")
+    return features.groupBy("feature").agg(
+        F.count("*").alias("postings"), F.sum("label").alias("labels")
+    )
 
 
-def fit_dense(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
+def fit_predictor(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
     """A model over a short list of ``features`` that adds a ``prediction`` column."""
     count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
     encoder = CountVectorizerModel.from_vocabulary(list(features), "features", "indicators")
     regression = LinearRegression(
         featuresCol="indicators",
-        solver="normal",
         standardization=False,
         # MLlib averages the errors, and measures its penalty in standard deviations of the label.
         regParam=penalty * spread / count,
@@ -44,52 +47,26 @@ def fit_dense(examples: DataFrame, features: Sequence[str], penalty: float) -> P
     return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
 
-def fit_coefficients(
-    examples: DataFrame,
-    features: DataFrame,
-    penalty: float,
-    max_dense_features: int = MAX_DENSE_FEATURES,
-) -> DataFrame:
-    """Add the ``coefficient`` to chosen rows of :func:`feature_counts`, however many they are."""
-    few = features.limit(max_dense_features + 1).collect()
-    if len(few) > max_dense_features:
-        return _fit_sparse(examples, features, penalty)
-    fitted = fit_dense(examples, [row["feature"] for row in few], penalty) if few else None
-    coefficients = fitted.stages[-1].coefficients.toArray().tolist() if fitted else []
-    return small_table(
-        examples.sparkSession,
-        "feature string, postings bigint, coefficient double",
-        [(*row, coefficient) for row, coefficient in zip(few, coefficients)],
-    )
-
+def fit_coefficients(examples: DataFrame, modelled: Column, penalty: float) -> DataFrame:
+    """``feature``, ``postings`` and exact ``coefficient`` of any number of features.
 
-def _fit_sparse(examples: DataFrame, features: DataFrame, penalty: float) -> DataFrame:
-    """Solve the normal equations without forming them; the coefficients stay a table."""
-    merged = examples.groupBy(F.sort_array("features").alias("features")).agg(
-        F.count("*").alias("copies"), F.sum("label").alias("labels")
-    )
-    numbered = materialise(merged.withColumn("example", F.monotonically_increasing_id()))
-    intercept = examples.sparkSession.range(1).select(F.lit(_INTERCEPT))
-    cells = materialise(
-        numbered.withColumn("key", F.explode(F.array_append("features", _INTERCEPT)))
-        .drop("features")
-        .join(features.select(F.col("feature").alias("key")).union(intercept), "key", "left_semi")
+    ``modelled`` picks them from :func:`feature_totals`.
+    """
+    examples = examples.withColumn("features", F.array_append("features", _INTERCEPT))
+    is_intercept = F.col("feature") == _INTERCEPT
+    diagonal = F.col("postings") + F.when(is_intercept, 0.0).otherwise(penalty)
+    equations = materialise(
+        feature_totals(examples)
+        .filter(modelled | is_intercept)
+        .select("feature", "postings", diagonal, "labels")
+        .toDF("key", "postings", "diagonal", "target")
     )
-    penalised = F.when(F.col("key") == _INTERCEPT, 0.0).otherwise(penalty)
-    equations = (
-        cells.groupBy("key")
-        .agg(F.sum("copies").alias("postings"), F.sum("labels").alias("target"))
-        .withColumn("diagonal", F.col("postings") + penalised)
-    )
-
-    def interactions(vector: DataFrame) -> DataFrame:
-        per_example = (
-            cells.join(vector, "key")
-            .groupBy("example", "copies")
-            .agg(F.sum("x").alias("fitted"), F.collect_list(F.struct("key", "x")).alias("own"))
-        )
-        terms = per_example.select("copies", "fitted", F.inline("own"))
-        return terms.withColumn("term", (F.col("fitted") - F.col("x")) * F.col("copies"))
-
-    solved = solve(equations, interactions).filter(F.col("key") != _INTERCEPT)
-    return solved.select("key", "postings", "solution").toDF("feature", "postings", "coefficient")
+    terms = pair_counts(skill_baskets(examples, "features"), equations.select("key").toDF("skill"))
+    for side in ("skill_a", "skill_b"):
+        terms = attach(terms, equations.select("key").toDF(side), [side], "left_semi")
+    terms = materialise(terms)
+
+    small = terms.count() <= IN_MEMORY_TERMS
+    solved = (linear.solve_in_memory if small else linear.solve)(equations, terms)
+    coefficients = solved.filter(F.col("key") != _INTERCEPT).select("key", "postings", "solution")
+    return coefficients.toDF("feature", "postings", "coefficient")

@@ -45,11 +45,15 @@ class RoleModel:
         return cls(hits.groupBy("phrase").agg(vote.alias("vote")), commonest and commonest["role"])
 
     def predict(self, titles: DataFrame) -> DataFrame:
-        """Add ``predicted_role`` to distinct rows that have a ``job_title``."""
-        phrases = titles.withColumn("phrase", F.explode_outer(_phrases()))
-        role = F.coalesce(F.max("vote")["role"], F.lit(self.commonest_role))
-        votes = attach(phrases, self.rules, ["phrase"])
-        return votes.groupBy(titles.columns).agg(role.alias("predicted_role"))
+        """Add ``predicted_role`` to rows that have a ``job_title``."""
+        # A title has several phrases per word, so they carry its number and not its text.
+        numbered = materialise(titles.withColumn("_title", F.monotonically_increasing_id()))
+        phrases = numbered.select("_title", F.explode(_phrases()).alias("phrase"))
+        votes = attach(phrases, self.rules, ["phrase"], "inner")
+        best = votes.groupBy("_title").agg(F.max("vote")["role"].alias("predicted_role"))
+        role = F.coalesce("predicted_role", F.lit(self.commonest_role))
+        predicted = numbered.join(best, "_title", "left")
+        return predicted.select(*titles.columns, role.alias("predicted_role"))
 
 
 @dataclass(frozen=True)

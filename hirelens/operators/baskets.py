@@ -24,18 +24,49 @@ _BLOCK = 64
 _LONG_FOR_SETS = 16
 
 
-def skill_baskets(external: DataFrame) -> DataFrame:
+def skill_baskets(postings: DataFrame, column: str = "job_skills") -> DataFrame:
     """Each distinct set of ``skills``, sorted, with a ``basket`` number and its ``postings``."""
-    skills = F.sort_array(F.array_distinct("job_skills")).alias("skills")
-    baskets = external.groupBy(skills).agg(F.count("*").alias("postings"))
+    skills = F.sort_array(F.array_distinct(column)).alias("skills")
+    baskets = postings.groupBy(skills).agg(F.count("*").alias("postings"))
     return materialise(baskets.withColumn("basket", F.monotonically_increasing_id()))
 
 
+def pair_counts(baskets: DataFrame, common: DataFrame) -> DataFrame:
+    """How often ``skill_a`` and ``skill_b`` come ``together``; exact for ``common`` skills.
+
+    This is a sparse matrix product, taken in tiles. A short list is one tile. A long one loses its
+    other skills and is cut into blocks, whose tiles are dealt out to all tasks. Each task sums its
+    tiles before anything is shuffled.
+    """
+    is_short = F.size("skills") <= _BLOCK
+    blocks = (
+        _members(baskets.filter(~is_short))
+        .join(common, "skill", "left_semi")
+        .groupBy("basket", "postings", F.floor(F.col("position") / _BLOCK).alias("block"))
+        .agg(F.collect_list("skill").alias("skills"))
+    )
+    earlier = blocks.select("basket", "block", "skills").toDF("basket", "earlier", "left")
+    long_tiles = (
+        blocks.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("block"))))
+        .join(earlier, ["basket", "earlier"])
+        .select("left", "skills", "postings")
+    )
+    short_tiles = baskets.filter(is_short).selectExpr("skills AS left", "skills", "postings")
+    return (
+        short_tiles.union(_deal_out(long_tiles))
+        .withColumn("skill_a", F.explode("left"))
+        .withColumn("skill_b", F.explode("skills"))
+        .filter(F.col("skill_a") < F.col("skill_b"))
+        .groupBy("skill_a", "skill_b")
+        .agg(F.sum("postings").alias("together"))
+    )
+
+
 def skill_pair_lift(external: DataFrame, min_together: int = 5) -> DataFrame:
     """Confidence and lift of every two skills that at least ``min_together`` postings share."""
     baskets = skill_baskets(external)
     common = _common_skills(baskets, min_together)
-    pairs = _pair_counts(baskets, common).filter(F.col("together") >= min_together)
+    pairs = pair_counts(baskets, common).filter(F.col("together") >= min_together)
     for side in "ab":
         pairs = attach(pairs, common.toDF(f"skill_{side}", f"postings_{side}"), [f"skill_{side}"])
 
@@ -149,33 +180,3 @@ def _extend(occurrences: DataFrame, member: str) -> DataFrame:
     later = F.slice("skills", F.col("used") + 1, F.size("skills"))
     extended = occurrences.select("*", F.posexplode(later).alias("skipped", member))
     return extended.withColumn("used", F.col("used") + F.col("skipped") + 1).drop("skipped")
-
-
-def _pair_counts(baskets: DataFrame, common: DataFrame) -> DataFrame:
-    """The postings that two ``common`` skills share: a sparse matrix product, taken in tiles.
-
-    A short list is one tile. A long one loses its rare skills and is cut into blocks, whose tiles
-    are dealt out to all tasks. Each task sums its tiles before anything is shuffled.
-    """
-    is_short = F.size("skills") <= _BLOCK
-    blocks = (
-        _members(baskets.filter(~is_short))
-        .join(common, "skill", "left_semi")
-        .groupBy("basket", "postings", F.floor(F.col("position") / _BLOCK).alias("block"))
-        .agg(F.collect_list("skill").alias("skills"))
-    )
-    earlier = blocks.select("basket", "block", "skills").toDF("basket", "earlier", "left")
-    long_tiles = (
-        blocks.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("block"))))
-        .join(earlier, ["basket", "earlier"])
-        .select("left", "skills", "postings")
-    )
-    short_tiles = baskets.filter(is_short).selectExpr("skills AS left", "skills", "postings")
-    return (
-        short_tiles.union(_deal_out(long_tiles))
-        .withColumn("skill_a", F.explode("left"))
-        .withColumn("skill_b", F.explode("skills"))
-        .filter(F.col("skill_a") < F.col("skill_b"))
-        .groupBy("skill_a", "skill_b")
-        .agg(F.sum("postings").alias("together"))
-    )

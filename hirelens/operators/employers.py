@@ -8,13 +8,13 @@ only its most posted key, which is the only one that could be chosen.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.csv_text import null_if_marker
-from hirelens.functions.text import tidy, without_accents
+from hirelens.functions.text import find_all, tidy, without_accents
 from hirelens.operators.joins import attach
 from hirelens.operators.network import connected_components
 from hirelens.operators.ranking import take_ranked
@@ -105,14 +105,9 @@ def _typo_links(keys: DataFrame) -> DataFrame:
         .orderBy("key_postings", F.length(key), key)
         .withColumn("standing", F.monotonically_increasing_id())
     )
-    edits = ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(key))))
-    whole = F.when(F.col("at") == 1, F.xxhash64(key))
-    dropped = _pattern(1, lambda letter: F.lit(""))
-    blanked = _pattern(1, lambda letter: F.lit("?"))
-    swapped = _pattern(2, F.reverse)
-
-    slips = _matches(edits, SLIP_RATIO, meant=[dropped, swapped], typed=[whole])
-    changes = _matches(edits, CHANGE_RATIO, meant=[whole, blanked], typed=[dropped, blanked])
+    edits = materialise(_edit_patterns(ranked))
+    slips = _matches(edits, SLIP_RATIO, meant=["dropped", "swapped"], typed=["whole"])
+    changes = _matches(edits, CHANGE_RATIO, meant=["whole", "blank"], typed=["dropped", "blank"])
     links = slips.union(changes).groupBy("typed").agg(F.max("meant").alias("meant"))
     for side in ("typed", "meant"):
         links = links.join(ranked.select("standing", key).toDF(side, f"{side}_key"), side)
@@ -121,10 +116,10 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     return confirmed.select("typed_key", "meant_key")
 
 
-def _matches(edits: DataFrame, ratio: int, meant: list[Column], typed: list[Column]) -> DataFrame:
+def _matches(edits: DataFrame, ratio: int, meant: list[str], typed: list[str]) -> DataFrame:
     """Each standing whose ``typed`` pattern is a ``meant`` pattern of one far enough above it."""
 
-    def by_pattern(rows: DataFrame, patterns: list[Column]) -> DataFrame:
+    def by_pattern(rows: DataFrame, patterns: list[str]) -> DataFrame:
         return rows.withColumn("pattern", F.explode(F.array(*patterns))).dropna(subset="pattern")
 
     postings = F.col("key_postings")
@@ -138,9 +133,37 @@ def _matches(edits: DataFrame, ratio: int, meant: list[Column], typed: list[Colu
     return matches.select(F.col("standing").alias("typed"), "meant")
 
 
-def _pattern(width: int, rewrite: Callable[[Column], Column]) -> Column:
-    """The hash of ``key`` with ``width`` letters from ``at`` rewritten; null if one is a digit."""
-    key, at = F.col("key"), F.col("at")
-    letters = F.substr(key, at, F.lit(width))
-    edited = F.concat(F.left(key, at - 1), rewrite(letters), F.substr(key, at + width))
-    return F.when(~letters.rlike(r"\p{N}"), F.xxhash64(edited))
+def _edit_patterns(ranked: DataFrame) -> DataFrame:
+    """For each letter of a key, hashes of the key with it dropped, blank or swapped with the next.
+
+    A text's hash is the exclusive or of the hashes of its placed letters. So an edit takes constant
+    time, and a name of any length costs only as much as its letters. Digits are never edited.
+    """
+    letters = ranked.select(
+        "standing", "key_postings", F.posexplode(find_all(F.col("key"), ".")).alias("at", "letter")
+    )
+    in_order = Window.partitionBy("standing").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def xor(*hashes: Column) -> Column:
+        return reduce(lambda one, other: one.bitwiseXOR(other), hashes)
+
+    at, letter, following = F.col("at"), F.col("letter"), F.lead("letter").over(in_order)
+    placed, moved_back = F.xxhash64(at, letter), F.xxhash64(at - 1, letter)
+    whole = F.bit_xor(placed).over(entire)
+    before = xor(F.bit_xor(placed).over(so_far), placed)
+    after_moved_back = xor(F.bit_xor(moved_back).over(entire), F.bit_xor(moved_back).over(so_far))
+    exchanged = [F.xxhash64(place, one) for place in (at, at + 1) for one in (letter, following)]
+
+    def unless_digit(edited: Column, pattern: Column) -> Column:
+        return F.when(~edited.rlike(r"\p{N}"), pattern)
+
+    return letters.withColumns(
+        {
+            "whole": F.when(at == 0, whole),
+            "dropped": unless_digit(letter, xor(before, after_moved_back)),
+            "blank": unless_digit(letter, xor(whole, placed, F.xxhash64(at))),
+            "swapped": unless_digit(F.concat(letter, following), xor(whole, *exchanged)),
+        }
+    )

@@ -1,52 +1,56 @@
-"""Solving a large symmetric positive definite system whose unknowns are the rows of a table."""
+"""Solving a sparse, symmetric, positive definite system that is held in two tables.
 
-from __future__ import annotations
+``equations`` has one row per unknown: its ``key``, its ``diagonal`` term and its ``target``.
+``terms`` has the other non-zero terms as three columns, two keys and a value, each pair once.
+
+The method is conjugate gradients with diagonal scaling. It stops when the scaled residual has
+shrunk by ``TOLERANCE``.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import broadcast_if_small
 from hirelens.storage.scratch import materialise
 
+TOLERANCE = 1e-12
+_MAX_PASSES = 5000
 
-def solve(
-    equations: DataFrame,
-    multiply: Callable[[DataFrame], DataFrame],
-    tolerance: float = 1e-11,
-    max_passes: int = 1000,
-) -> DataFrame:
-    """Add the ``solution`` to ``equations``, which has ``key``, ``diagonal`` and ``target``.
 
-    ``multiply`` takes a vector as ``key, x`` rows and returns ``key, term`` rows that, summed by
-    key, are the matrix without its diagonal times that vector.
+def solve(equations: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the ``solution`` to equations of any size. ``terms`` is read in every pass.
 
-    The method is conjugate gradients with diagonal scaling, in the form that needs one product and
-    one aggregation per pass (Chronopoulos and Gear, 1989). It stops when the scaled residual has
-    shrunk by ``tolerance``.
+    Each pass needs one product and one aggregation (Chronopoulos and Gear, 1989).
     """
-    residual, diagonal = F.col("residual"), F.col("diagonal")
-    scaled, zero = residual / diagonal, F.lit(0.0)
-    state = equations.withColumns(
-        {"solution": zero, "residual": F.col("target"), "direction": zero, "pushed": zero}
-    )
-    state = materialise(state)
+    residual, zero = F.col("residual"), F.lit(0.0)
+    scaled = residual / F.col("diagonal")
+    start = {"solution": zero, "residual": F.col("target"), "direction": zero, "pushed": zero}
+    state = materialise(equations.withColumns(start))
     unknowns, initial = state.agg(F.count("*"), F.sum(residual * scaled)).first()
     if not initial:
         return state.select(*equations.columns, "solution")
 
     previous, step = None, None
-    for _ in range(max_passes):
-        vector = broadcast_if_small(state.select("key", scaled.alias("x")), unknowns)
-        sums = multiply(vector).groupBy("key").agg(F.sum("term").alias("product"))
+    for _ in range(_MAX_PASSES):
+        vector = broadcast_if_small(state.select("key", scaled).toDF("other", "x"), unknowns)
+        sums = (
+            both_ways(terms)
+            .join(vector, "other")
+            .groupBy("key")
+            .agg(F.sum(F.col("value") * F.col("x")).alias("product"))
+        )
         product = residual + F.coalesce("product", zero)
         state = materialise(state.join(sums, "key", "left").withColumn("product", product))
 
         size, curvature = state.agg(
             F.sum(residual * scaled), F.sum(F.col("product") * scaled)
         ).first()
-        if size <= initial * tolerance**2:
+        if size <= initial * TOLERANCE**2:
             return state.select(*equations.columns, "solution")
         keep = size / previous if previous else 0.0
         step = size / (curvature - keep * size / step if previous else curvature)
@@ -62,4 +66,33 @@ def solve(
                 "pushed": pushed,
             }
         ).drop("product")
-    raise ArithmeticError(f"The system did not converge in {max_passes} passes")
+    raise ArithmeticError(f"The system did not converge in {_MAX_PASSES} passes")
+
+
+def solve_in_memory(equations: DataFrame, terms: DataFrame) -> DataFrame:
+    """:func:`solve` without a Spark job per pass, for a system that is known to be small."""
+    table = equations.toArrow()
+    diagonal, residual = (table[name].to_numpy() for name in ("diagonal", "target"))
+    *keys, values = both_ways(terms).toArrow().columns
+    rows, columns = (pc.index_in(side, table["key"]).to_numpy() for side in keys)
+    values = values.to_numpy()
+
+    solution, direction = np.zeros(len(table)), residual / diagonal
+    size = initial = residual @ direction
+    for _ in range(_MAX_PASSES):
+        if size <= initial * TOLERANCE**2:
+            solved = table.append_column("solution", pa.array(solution))
+            return equations.sparkSession.createDataFrame(solved)
+        pushed = diagonal * direction + np.bincount(rows, values * direction[columns], len(table))
+        step = size / (direction @ pushed)
+        solution, residual = solution + step * direction, residual - step * pushed
+        previous, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / previous * direction
+    raise ArithmeticError(f"The system did not converge in {_MAX_PASSES} passes")
+
+
+def both_ways(terms: DataFrame) -> DataFrame:
+    """``key``, ``other`` and ``value`` for each row of two keys and a value, and for its mirror."""
+    one, two, value = map(F.col, terms.columns)
+    ends = [F.struct(a.alias("key"), b.alias("other")) for a, b in ((one, two), (two, one))]
+    return terms.select(F.inline(F.array(*ends)), value.alias("value"))

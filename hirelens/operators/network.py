@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import attach, row_count
-from hirelens.operators.linear import solve
+from hirelens.operators.linear import both_ways, solve
 from hirelens.storage.scratch import materialise
 
 
@@ -18,21 +18,15 @@ def skill_centrality(pairs: DataFrame, damping: float = 0.85) -> DataFrame:
     Links are undirected, so the scores divided by strength solve a symmetric system. That takes
     far fewer passes over the links than spreading scores until they settle.
     """
-    ends = F.array(
-        F.struct(F.col("skill_a").alias("key"), F.col("skill_b").alias("neighbour")),
-        F.struct(F.col("skill_b").alias("key"), F.col("skill_a").alias("neighbour")),
+    links = materialise(pairs.select("skill_a", "skill_b", "together"))
+    skills = (
+        both_ways(links)
+        .groupBy("key")
+        .agg(F.count("*").alias("neighbours"), F.sum("value").alias("diagonal"))
     )
-    links = materialise(pairs.select(F.inline(ends), "together"))
-    skills = links.groupBy("key").agg(
-        F.count("*").alias("neighbours"), F.sum("together").alias("diagonal")
-    )
-
-    def inflow(vector: DataFrame) -> DataFrame:
-        term = F.col("x") * F.col("together") * -damping
-        return links.join(vector, "key").select(F.col("neighbour").alias("key"), term.alias("term"))
-
     restart = F.try_divide(F.lit(1 - damping), row_count(skills))
-    return solve(skills.withColumn("target", restart), inflow).select(
+    terms = links.withColumn("together", F.col("together") * -damping)
+    return solve(skills.withColumn("target", restart), terms).select(
         F.col("key").alias("skill"),
         "neighbours",
         F.col("diagonal").alias("strength"),

@@ -45,6 +45,12 @@ def test_look_alikes_stay_apart_and_blanks_are_no_employer(spark):
     assert_rows(resolved.select("company_name", "employer"), [(name, name) for name in distinct])
 
 
+def test_a_typing_error_is_found_anywhere_in_a_very_long_name(spark):
+    name = "".join(random.Random(14).choices("abcdef", k=50_000))
+    resolved = resolve(spark, {name: 2, name[:49_000] + name[49_001:]: 1})
+    assert_rows(resolved.select("matched_by", "employer_postings"), [("exact", 3), ("typo", 3)])
+
+
 def test_grouping_equals_comparing_every_two_names(spark):
     def without_one(name):
         return {name[:at] + name[at + 1 :] for at in range(len(name))}

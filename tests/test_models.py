@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.models import pay, profiles, roles
+from hirelens.models import pay, profiles, ridge, roles
 from hirelens.plans import inputs, predictions
 from hirelens.plans.inputs_sql import CLEANED, EXTERNAL, IN_COUNTRY
 from tests.support import assert_matches_sql, assert_rows, external, frame, run_sql
@@ -85,10 +85,9 @@ def test_pay_effects_are_the_ridge_solution(spark, data_dir):
     assert_rows(predictions.skill_pay_effects(spark, data_dir), solved_pay_effects(data_dir))
 
 
-def test_pay_effects_with_too_many_features_for_a_dense_fit(spark, small_dir):
-    postings = inputs.in_country(spark, small_dir, "United States")
-    effects = pay.skill_pay_effects(postings, max_dense_features=3)
-    assert_rows(effects, solved_pay_effects(small_dir))
+def test_pay_effects_of_a_system_too_large_for_memory(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ridge, "IN_MEMORY_TERMS", 3)
+    assert_rows(predictions.skill_pay_effects(spark, small_dir), solved_pay_effects(small_dir))
 
 
 def test_every_title_gets_a_role_seen_in_training(spark, data_dir):
