@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from hirelens.operators import dashboard, demand
 from hirelens.sources.csv_io import export_csv
 from hirelens.sources.postings import load_postings
+from hirelens.storage.files import require_apart
 from hirelens.storage.scratch import materialise
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,13 @@ def run_dashboard(
     input_path: str | None = None,
     external_path: str | None = None,
     distinct_skills: bool = False,
+    single_file: bool = False,
 ) -> DashboardRun:
     """Save the dashboard of the cleaned CSV, or of the external postings if that file is absent."""
+    require_apart(spark, input_path, external_path, output_path)
     postings = load_postings(spark, input_path, external_path)
     table = materialise(dashboard.build_dashboard(postings, distinct_skills))
-    export_csv(table.orderBy(dashboard.dashboard_order()), output_path)
+    export_csv(table.orderBy(dashboard.dashboard_order()), output_path, single_file)
 
     preview = dashboard.dashboard_preview(table).collect()
     totals = dashboard.dashboard_totals(table).first().asDict()

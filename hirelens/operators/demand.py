@@ -46,7 +46,7 @@ def skill_demand(cleaned: DataFrame) -> DataFrame:
         "avg_salary_usd",
         round_scaled(percent("job_count", "postings"), 2).alias("pct_of_jobs"),
     )
-    return categorise_skills(demand)
+    return categorise_skills(demand).orderBy(F.desc("job_count"), "skill")
 
 
 def top_skills(cleaned: DataFrame, n: int = 20) -> DataFrame:

@@ -49,7 +49,8 @@ def mentions_and_postings(postings: DataFrame, skills: Column | str = "job_skill
     """
     with_posting = F.concat(F.array(F.lit(None).cast("string")), skills)
     rows = postings.select("*", F.posexplode_outer(with_posting).alias("mention_no", "skill"))
-    return rows.filter((F.col("mention_no") == 0) | (F.col("skill") != "")).drop("mention_no")
+    is_posting = F.coalesce("mention_no", F.lit(0)) == 0
+    return rows.filter(is_posting | (F.col("skill") != "")).drop("mention_no")
 
 
 def with_posting_totals(

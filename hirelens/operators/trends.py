@@ -102,13 +102,15 @@ def skill_mom_change(shares: DataFrame) -> DataFrame:
 
 
 def skill_net_growth(shares: DataFrame) -> DataFrame:
-    """The percentage change of each skill's share from the first month to the last."""
+    """The percentage change of each skill's share from the first month to the last, ascending."""
     ends = shares.groupBy("skill").agg(
         F.min_by("pct", "month_no").alias("first_pct"),
         F.max_by("pct", "month_no").alias("last_pct"),
     )
     gain = F.col("last_pct") - F.col("first_pct")
-    return ends.withColumn("net_growth", percent(gain, "first_pct"))
+    return ends.withColumn("net_growth", percent(gain, "first_pct")).orderBy(
+        F.asc_nulls_last("net_growth"), "skill"
+    )
 
 
 def skill_movers(net_growth: DataFrame, n: int = 3) -> DataFrame:

@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -22,4 +23,8 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # On a single machine Spark's default of 200 only adds overhead, above all to stream state.
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelens.functions.dates import parse_timestamp
 from hirelens.functions.experience import level_from_title
 from hirelens.functions.numbers import finite_or_null
 from hirelens.functions.salary import band_of
 from hirelens.functions.skills import decode_list
+from hirelens.sources.csv_io import read_text_csv
 from hirelens.sources.tables import EXTERNAL_POSTINGS
 
 # External column names, and what the cleaned table calls them.
@@ -22,7 +24,12 @@ _CLEANED_NAMES = {
 
 
 def read_external(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """The external postings stored at ``path``, decoded. For ``spread`` see ``Table.read``."""
+    """The decoded external postings at ``path``: Parquet, or CSV if its name ends in ``.csv``.
+
+    For ``spread`` see ``Table.read``.
+    """
+    if str(path).rstrip("/").endswith(".csv"):
+        return decode_external(_read_csv_copy(spark, path))
     return decode_external(EXTERNAL_POSTINGS.read(spark, path, spread))
 
 
@@ -48,3 +55,11 @@ def adapt_external(external: DataFrame) -> DataFrame:
         "experience_level": level_from_title(F.col("job_title")),
     }
     return external.drop("job_title").withColumnsRenamed(_CLEANED_NAMES).withColumns(derived)
+
+
+def _read_csv_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The declared columns that a CSV copy has, under their declared types."""
+    text = read_text_csv(spark, path)
+    declared = StructType.fromDDL(EXTERNAL_POSTINGS.schema)
+    present = [field for field in declared if field.name in text.columns]
+    return text.select([F.col(field.name).try_cast(field.dataType) for field in present])

@@ -26,6 +26,13 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not the output of an earlier run; choose another path")
 
 
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse a job that would write over its own input, or write two outputs to one place."""
+    places = [Location(spark, path).uri() for path in paths if path]
+    if len(set(places)) < len(places):
+        raise ValueError(f"Inputs and outputs must all be different paths: {places}")
+
+
 def require_finished(spark: SparkSession, path: str) -> None:
     """Refuse an input folder that a job is still writing, or was stopped in."""
     if Location(spark, path).count("_temporary"):
@@ -40,6 +47,9 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -59,11 +59,23 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "external_postings": [_external_posting(chance, number) for number in range(-3, 600)],
         "raw_postings": [*raw, *chance.choices(raw, k=40), {}, {}],
         "csv_files": [_delivery(chance, number, raw) for number in range(30)],
-        "crawls": [_crawl(chance, number) for number in range(30)],
-        "search_pages": [_page(chance, number) for number in range(260)],
+        **_crawl_tables(chance),
     }
 
 
+def _crawl_tables(chance: random.Random) -> dict[str, list[dict]]:
+    """Random crawls, and for each way of stopping one whose second of three pages stops it."""
+    crawls = [_crawl(chance, number) for number in range(30)]
+    pages = [_page(chance, number) for number in range(260)]
+    faults = [{}, {"page_no": 9}, {"http_status": None}, {"http_status": 400}, {"html": CARD}]
+    for crawl_id, fault in enumerate(faults, 100):
+        crawls.append(_crawl(chance, crawl_id) | {"max_pages": 3})
+        sound = {"crawl_id": crawl_id, "http_status": 200, "html": f"{CARD}<h2>Cook</h2>"}
+        for page_no, change in enumerate([{}, fault, {}], 1):
+            pages.append(_page(chance, len(pages)) | sound | {"page_no": page_no} | change)
+    return {"crawls": crawls, "search_pages": pages}
+
+
 def _external_posting(chance: random.Random, number: int) -> dict:
     day = datetime(2023, 1, 1) + timedelta(days=chance.choice([0, 30, 60, 61, 70, 400, 430, 1100]))
     posted = str(day + timedelta(seconds=chance.choice([0, 0, 1, 9000])))

@@ -45,6 +45,13 @@ def test_cleaning_a_raw_file(spark, tmp_path):
     assert [tuple(row) for row in saved] == [CLEANED_COLUMNS] * 3
 
 
+def test_the_input_is_never_the_output(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text(RAW_FILE)
+    with pytest.raises(ValueError, match="different paths"):
+        run_cleaning(spark, tmp_path, f"file:{tmp_path}/")
+    assert (tmp_path / "part-0.csv").read_text() == RAW_FILE
+
+
 def test_deliveries_are_cleaned_file_by_file(spark, tmp_path):
     (tmp_path / "in").mkdir()
     files = {"a": RAW_FILE, "again": RAW_FILE, "untitled": "company\nAcme\ntoo,long\n", "empty": ""}

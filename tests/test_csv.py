@@ -3,12 +3,13 @@
 import csv
 import io
 import random
+from datetime import datetime
 
 import pytest
 
 from hirelens.operators.cleaning import standardise_columns
 from hirelens.plans import ingest
-from hirelens.sources import csv_io, deliveries
+from hirelens.sources import csv_io, deliveries, external
 from hirelens.sources.tables import RAW_POSTINGS
 from hirelens.vocabulary import MISSING_MARKERS
 from tests.awkward import BOM
@@ -95,6 +96,14 @@ def test_cleaned_files_are_read_by_header(spark, tmp_path):
     assert_rows(csv_io.read_cleaned_csv(spark, path), [(2, "007", 1000.0), (None, None, None)])
 
 
+def test_external_postings_can_be_a_csv_file(spark, tmp_path):
+    content = "job_skills,other,salary_year_avg,job_posted_date,job_work_from_home\n"
+    content += "\"['r', 'go']\",x,9e4,2023-01-02 03:04:05,True\n,x,nan,soon,\n"
+    postings = external.read_external(spark, write_file(tmp_path / "copy.csv", content))
+    first = (["r", "go"], 90000.0, datetime(2023, 1, 2, 3, 4, 5), True)
+    assert_rows(postings, [first, ([], None, None, None)])
+
+
 def test_exports_replace_the_earlier_file(spark, tmp_path):
     csv_io.export_csv(spark.range(100), tmp_path / "out")
     csv_io.export_csv(spark.range(3), tmp_path / "out", single_file=True)
