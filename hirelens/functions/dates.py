@@ -21,6 +21,16 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def stated_day(text: Column, today: Column) -> Column:
+    """The day meant by ``Posted today``, ``yesterday``, ``3 days ago`` or a date, else null."""
+    words = F.lower(text)
+    days_ago = F.coalesce(
+        F.regexp_extract(words, r"(?<!\S)([0-9]{1,3}) days? ago", 1).try_cast("int"),
+        F.when(words.contains("today"), 0).when(words.contains("yesterday"), 1),
+    )
+    return F.coalesce(parse_day(text), F.date_sub(today, days_ago))
+
+
 def day_text(time: Column) -> Column:
     """The calendar day as ``yyyy-MM-dd``."""
     return time.cast("date").cast("string")

@@ -63,6 +63,12 @@ class ClassifiedTitles:
     titles: DataFrame
     accuracy: float | None
 
+    def with_roles(self, cleaned: DataFrame) -> DataFrame:
+        """Add ``job_title_short`` to the scraped postings, so that reports by role apply."""
+        scraped = self.titles.filter(F.col("origin") == "scraped")
+        roles = scraped.select("job_title", F.col("predicted_role").alias("job_title_short"))
+        return attach(cleaned, roles, ["job_title"])
+
 
 def classify_roles(external: DataFrame, cleaned: DataFrame) -> ClassifiedTitles:
     """Learn from the external postings, and give every title of both sources a standard role."""

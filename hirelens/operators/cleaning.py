@@ -228,9 +228,11 @@ def fill_defaults(postings: DataFrame) -> DataFrame:
 def add_derived_columns(postings: DataFrame) -> DataFrame:
     """Shorten the description to its summary length, and add ``skill_count``."""
     skills = F.array_remove(comma_pieces(F.col("required_skills")), vocabulary.NO_SKILLS)
-    return postings.withColumns(
-        {
-            "job_description": F.substring("job_description", 1, vocabulary.DESCRIPTION_LENGTH),
-            "skill_count": F.coalesce(F.array_size(skills), F.lit(0)),
-        }
-    )
+    skill_count = F.coalesce(F.array_size(skills), F.lit(0))
+    return summarise_descriptions(postings).withColumn("skill_count", skill_count)
+
+
+def summarise_descriptions(postings: DataFrame) -> DataFrame:
+    """Keep of a tidied description as much as the cleaned table shows."""
+    summary = F.substring("job_description", 1, vocabulary.DESCRIPTION_LENGTH)
+    return postings.withColumn("job_description", summary)

@@ -7,8 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.models import pay, profiles, roles
+from hirelens.operators.demand import skill_share_by_role
+from hirelens.operators.mentions import standard_skills_of
 from hirelens.operators.segments import DEFAULT_COUNTRY
 from hirelens.plans import inputs
+from hirelens.storage.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,13 @@ def classify_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.titles
 
 
+def scraped_skill_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's share of the scraped postings of every standard role, learned from titles."""
+    cleaned = materialise(inputs.cleaned(spark, data_dir).select("job_title", "required_skills"))
+    postings = roles.classify_roles(inputs.external(spark, data_dir), cleaned).with_roles(cleaned)
+    return skill_share_by_role(postings.withColumn("job_skills", standard_skills_of(postings)))
+
+
 def skill_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one of eight typical skill profiles that each posting is nearest to."""
     result = profiles.skill_profile_clusters(inputs.spread_external(spark, data_dir))

@@ -14,7 +14,7 @@ def _sightings(cleaned: str) -> str:
 )"""
 
 
-REPOST_CHAINS = f"""
+_ALL_CHAINS = f"""
 WITH gaps AS (
     SELECT posting_id, company_name, job_title, job_location, job_posted_date AS posted,
            epoch(posted) - lag(epoch(posted)) OVER (
@@ -32,7 +32,29 @@ chains AS (
 SELECT first(posting_id ORDER BY posted, posting_id) AS first_posting_id,
        company_name, job_title, job_location, count(*) AS postings,
        min(posted) AS first_posted, max(posted) AS last_posted
-FROM chains GROUP BY company_name, job_title, job_location, chain_no HAVING count(*) > 1"""
+FROM chains GROUP BY company_name, job_title, job_location, chain_no"""
+
+REPOST_CHAINS = f"SELECT * FROM ({_ALL_CHAINS}) WHERE postings > 1"
+
+REPOST_INFLATION = f"""
+SELECT company_name, sum(postings)::BIGINT AS postings, count(*) AS vacancies,
+       {pct("sum(postings - 1)", "sum(postings)")} AS repost_pct
+FROM ({_ALL_CHAINS}) GROUP BY company_name"""
+
+ADVERT_LIFETIMES = rf"""
+WITH sightings AS (
+    SELECT *, regexp_extract(lower(posting_date), '(?:^|\s)(\d{{1,3}}) days? ago', 1) AS days_ago
+    FROM {_sightings("FROM raw_postings")}
+)
+SELECT source_url,
+       min(CASE WHEN days_ago <> '' THEN seen - days_ago::INTEGER
+                WHEN posting_date ILIKE '%today%' THEN seen
+                WHEN posting_date ILIKE '%yesterday%' THEN seen - 1
+                WHEN posting_date LIKE '____-__-__' THEN try_cast(posting_date AS DATE)
+           END) AS posted_on,
+       min(seen) AS first_seen, max(seen) AS last_seen,
+       (last_seen - least(posted_on, first_seen) + 1)::INTEGER AS days_open
+FROM sightings GROUP BY source_url"""
 
 POSTING_HISTORY = f"""
 WITH daily AS (

@@ -214,6 +214,19 @@ def test_dates_must_be_exact_and_real(check):
     check(dates.parse_day, {"2024-07-01": date(2024, 7, 1), "2024-7-1": None, "2024-07-01 ": None})
 
 
+def test_relative_posting_dates(check):
+    cases = {
+        "Posted Today": date(2024, 3, 1),
+        "yesterday": date(2024, 2, 29),
+        "Posted 1 day ago": date(2024, 2, 29),
+        "30 days ago": date(2024, 1, 31),
+        "2023-12-24": date(2023, 12, 24),
+    }
+    vague = ["Posted recently", "30+ days ago", "1.5 days ago", "99999999999 days ago", None]
+    today = F.lit(date(2024, 3, 1))
+    check(lambda value: dates.stated_day(value, today), cases | dict.fromkeys(vague))
+
+
 def test_months_ignore_the_time_zone(spark, check):
     # Samoa's clocks skipped the whole of 30 December 2011.
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelens.models import pay, profiles, ridge, roles
 from hirelens.plans import inputs, predictions
 from hirelens.plans.inputs_sql import CLEANED, EXTERNAL, IN_COUNTRY
+from hirelens.plans.skills_sql import EXPLODE_SKILLS
 from tests.support import assert_matches_sql, assert_rows, external, frame, run_sql
 
 
@@ -118,6 +119,18 @@ def test_roles_of_held_out_titles(spark, request, folder):
     assert accuracy >= 0.85
 
 
+def test_scraped_postings_are_grouped_by_their_predicted_role(spark, data_dir):
+    role_of = {row[1]: row[3] for row in predictions.classify_roles(spark, data_dir).collect()}
+    titles = run_sql(f"SELECT job_title FROM {CLEANED}", data_dir)[1]
+    mentions = run_sql(f"SELECT job_title, skill FROM ({EXPLODE_SKILLS})", data_dir)[1]
+    totals = Counter(role_of[title] for (title,) in titles)
+    counts = Counter((role_of[title], skill) for title, skill in mentions)
+    assert_rows(
+        predictions.scraped_skill_share_by_role(spark, data_dir).drop("skill_pct"),
+        [(role, skill, count, totals[role]) for (role, skill), count in counts.items()],
+    )
+
+
 def test_held_out_roles_are_never_learned(spark):
     postings = external(spark, [{"posting_id": 5, "job_title": "Cook", "job_title_short": "Chef"}])
     result = roles.classify_roles(postings, frame(spark, [("Cook",)], "job_title string"))
