@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import linear
 from hirelens.operators.baskets import pair_counts, skill_baskets
-from hirelens.operators.joins import attach
 from hirelens.storage.scratch import materialise
 
 # The most non-zero terms of normal equations that are solved in memory.
@@ -61,10 +60,8 @@ def fit_coefficients(examples: DataFrame, modelled: Column, penalty: float) -> D
         .select("feature", "postings", diagonal, "labels")
         .toDF("key", "postings", "diagonal", "target")
     )
-    terms = pair_counts(skill_baskets(examples, "features"), equations.select("key").toDF("skill"))
-    for side in ("skill_a", "skill_b"):
-        terms = attach(terms, equations.select("key").toDF(side), [side], "left_semi")
-    terms = materialise(terms)
+    unknowns = equations.select(F.col("key").alias("skill"))
+    terms = materialise(pair_counts(skill_baskets(examples, "features"), unknowns))
 
     small = terms.count() <= IN_MEMORY_TERMS
     solved = (linear.solve_in_memory if small else linear.solve)(equations, terms)

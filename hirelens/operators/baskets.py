@@ -10,7 +10,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
@@ -26,22 +26,21 @@ _LONG_FOR_SETS = 16
 
 def skill_baskets(postings: DataFrame, column: str = "job_skills") -> DataFrame:
     """Each distinct set of ``skills``, sorted, with a ``basket`` number and its ``postings``."""
-    skills = F.sort_array(F.array_distinct(column)).alias("skills")
-    baskets = postings.groupBy(skills).agg(F.count("*").alias("postings"))
-    return materialise(baskets.withColumn("basket", F.monotonically_increasing_id()))
+    return _merge_equal(postings, F.array_distinct(column), F.count("*"))
 
 
 def pair_counts(baskets: DataFrame, common: DataFrame) -> DataFrame:
-    """How often ``skill_a`` and ``skill_b`` come ``together``; exact for ``common`` skills.
+    """How often two of the ``common`` skills, ``skill_a`` and ``skill_b``, come ``together``.
 
-    This is a sparse matrix product, taken in tiles. A short list is one tile. A long one loses its
-    other skills and is cut into blocks, whose tiles are dealt out to all tasks. Each task sums its
-    tiles before anything is shuffled.
+    This is a sparse matrix product, taken in tiles. A short list is one tile. A long one is cut
+    into blocks, whose tiles are dealt out to all tasks. Each task sums its tiles before anything
+    is shuffled.
     """
+    trimmed = _keep_only(baskets, common)
     is_short = F.size("skills") <= _BLOCK
+    short_tiles = trimmed.filter(is_short).selectExpr("skills AS left", "skills", "postings")
     blocks = (
-        _members(baskets.filter(~is_short))
-        .join(common, "skill", "left_semi")
+        _members(trimmed.filter(~is_short))
         .groupBy("basket", "postings", F.floor(F.col("position") / _BLOCK).alias("block"))
         .agg(F.collect_list("skill").alias("skills"))
     )
@@ -51,7 +50,6 @@ def pair_counts(baskets: DataFrame, common: DataFrame) -> DataFrame:
         .join(earlier, ["basket", "earlier"])
         .select("left", "skills", "postings")
     )
-    short_tiles = baskets.filter(is_short).selectExpr("skills AS left", "skills", "postings")
     return (
         short_tiles.union(_deal_out(long_tiles))
         .withColumn("skill_a", F.explode("left"))
@@ -92,15 +90,7 @@ def frequent_skill_sets(
     baskets = skill_baskets(external)
     total = _total_postings(baskets)
     needed = math.ceil(total * min_share)
-    common = _common_skills(baskets, needed)
-    trimmed = materialise(
-        _members(baskets)
-        .join(broadcast_if_small(common, common.count()), "skill", "left_semi")
-        .groupBy("basket", "postings")
-        .agg(F.sort_array(F.collect_list("skill")).alias("skills"))
-        .groupBy("skills")
-        .agg(F.sum("postings").alias("postings"))
-    )
+    trimmed = _keep_only(baskets, _common_skills(baskets, needed))
 
     members, levels = ["skill_1"], []
     beginnings = _extend(trimmed.withColumn("used", F.lit(0)), members[0])
@@ -158,6 +148,22 @@ def skill_learning_path(segment: DataFrame, steps: int = 10) -> DataFrame:
     return small_table(segment.sparkSession, schema, path)
 
 
+def _merge_equal(rows: DataFrame, skills: Column, postings: Column) -> DataFrame:
+    baskets = rows.groupBy(F.sort_array(skills).alias("skills")).agg(postings.alias("postings"))
+    return materialise(baskets.withColumn("basket", F.monotonically_increasing_id()))
+
+
+def _keep_only(baskets: DataFrame, common: DataFrame) -> DataFrame:
+    """The baskets that are left without the skills too rare to be in any result."""
+    trimmed = (
+        _members(baskets)
+        .join(broadcast_if_small(common, common.count()), "skill", "left_semi")
+        .groupBy("basket", "postings")
+        .agg(F.collect_list("skill").alias("skills"))
+    )
+    return _merge_equal(trimmed, F.col("skills"), F.sum("postings"))
+
+
 def _total_postings(baskets: DataFrame) -> int:
     return baskets.agg(F.sum("postings")).first()[0] or 0
 

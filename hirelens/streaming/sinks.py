@@ -52,6 +52,7 @@ def maintain_table(
     """Apply each batch of a stream as a load, and return the table when the stream ends.
 
     A batch that Spark repeats after a stop has the same number, and is not applied again.
+    Spark pushes nothing from the table's steps down into ``rows``, so select and filter them first.
     """
     spark, root = rows.sparkSession, join(output_dir, "table")
 

@@ -1,12 +1,14 @@
 """Every named query that SQL can state returns what its SQL returns."""
 
 import importlib
+import random
 from importlib.util import find_spec
 
 import pytest
 
 from hirelens.plans.catalogue import named_queries
-from tests.support import assert_matches_sql
+from tests.awkward import NBSP
+from tests.support import assert_matches_sql, write_tables
 
 
 def sql_of(query) -> str | None:
@@ -22,3 +24,38 @@ STATED = {name: query for name, query in named_queries().items() if sql_of(query
 def test_query_matches_its_sql(spark, data_dir, name):
     query = STATED[name]
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def jumbled_dir(tmp_path_factory) -> str:
+    """Raw postings whose cells are made-up jumbles of the pieces that the parsers look for."""
+    pieces = {
+        "job_title": ["a", " ", NBSP, "\n"],
+        "salary": [*"01579..--–,,  $₹kK", NBSP, "50", "00000", "lpa", "LPA", "to"],
+        "location": [*"(())/, \n.-é", NBSP, "LA", "new", " york", " city", "n/a", "pUNe", "x"],
+        "required_skills": [*"[[]]'\",, 0", NBSP, "['", "']", "', '", "'py'", "None", "r", "n/a"],
+        "experience_level": [*"0136..- ", "10", "Entry", "lead"],
+    }
+    chance = random.Random(15)
+    rows = [
+        {name: "".join(chance.choices(pieces[name], k=chance.randrange(8))) for name in pieces}
+        for _ in range(20_000)
+    ]
+    for row in rows[::2]:
+        row["required_skills"] = f"[{row['required_skills']}]"
+    return write_tables(tmp_path_factory.mktemp("jumbled"), raw_postings=rows)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "parse_salaries",
+        "normalise_locations",
+        "parse_skill_lists",
+        "experience_from_text",
+        "explode_skills",
+    ],
+)
+def test_jumbled_text_is_parsed_as_the_sql_parses_it(spark, jumbled_dir, name):
+    query = STATED[name]
+    assert_matches_sql(query(spark, jumbled_dir), sql_of(query), jumbled_dir)
