@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from hirelens.functions.text import (
     SPACE,
     Groups,
     comma_pieces,
+    constant,
     find_all,
     label_of,
     strip,
@@ -70,6 +73,13 @@ def category_of(skill: Column, categories: Groups = SKILL_CATEGORIES) -> Column:
     return F.coalesce(label_of(skill, categories), F.lit(OTHER))
 
 
+def numbered(skills: Column | str, known: Sequence[str]) -> Column:
+    """The sorted places, from 0, that the skills have in a short list. Others are left out."""
+    places = constant({name: place for place, name in enumerate(known)}, "map<string,int>")
+    found = F.transform(skills, lambda skill: F.try_element_at(places, skill))
+    return F.sort_array(F.array_compact(found))
+
+
 def no_skills() -> Column:
     """The empty skill list."""
     return F.array().cast("array<string>")

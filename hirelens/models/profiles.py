@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.skills import numbered
 from hirelens.functions.text import constant
-from hirelens.operators.mentions import drop_repeated_skills, skill_mentions
-from hirelens.operators.ranking import most_frequent
+from hirelens.operators.mentions import drop_repeated_skills, leading_skills
 from hirelens.storage.scratch import materialise
 
 _MAX_PASSES = 200
@@ -40,11 +40,9 @@ class SkillProfiles:
 def skill_profile_clusters(external: DataFrame, k: int = 8, skills: int = 50) -> SkillProfiles:
     """Cluster the postings by which of the most listed ``skills`` they ask for, if any."""
     lists = materialise(drop_repeated_skills(external).select("posting_id", "job_skills"))
-    leaders = most_frequent(skill_mentions(lists), "skill", skills).collect()
-    names = [leader["skill"] for leader in sorted(leaders)]
-    numbers = constant({name: number for number, name in enumerate(names)}, "map<string,int>")
-    known = F.array_compact(F.transform("job_skills", lambda name: F.try_element_at(numbers, name)))
-    postings = lists.withColumn("profile", F.sort_array(known)).filter(F.size("profile") > 0)
+    names = leading_skills(lists, skills)
+    profiled = lists.withColumn("profile", numbered("job_skills", names))
+    postings = profiled.filter(F.arrays_overlap("job_skills", constant(names, "array<string>")))
 
     profiles = materialise(postings.groupBy("profile").agg(F.count("*").alias("postings")))
     centres, sizes, sums = _fit(profiles, k, len(names))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.mentions import skill_mentions
-from hirelens.operators.ranking import most_frequent, take_ranked
+from hirelens.functions.skills import numbered
+from hirelens.operators.mentions import leading_skills
+from hirelens.operators.ranking import take_ranked
 from hirelens.operators.small_tables import small_table
 
 _MATRIX_SCHEMA = "rank_a int, skill_a string, rank_b int, skill_b string, co_occurrences bigint"
@@ -16,22 +17,23 @@ def cooccurrence_matrix(segment: DataFrame, top: int = 15) -> DataFrame:
     """The symmetric matrix of the ``top`` most mentioned skills, one row per cell, with ranks.
 
     A posting adds the product of its mentions of two skills to their cell, and the diagonal holds
-    each skill's mentions. Postings become vectors of ``top`` counts that are summed into matrix
-    rows, so the work per posting is linear in the length of its list.
+    each skill's mentions. Equal lists are merged into vectors of ``top`` counts that are summed
+    into matrix rows, so the work per posting is linear in the length of its list.
     """
-    leaders = most_frequent(skill_mentions(segment), "skill", top).collect()
-    names = [leader["skill"] for leader in sorted(leaders)]
+    names = leading_skills(segment, top)
     if not names:
         return small_table(segment.sparkSession, _MATRIX_SCHEMA)
 
-    counts = [F.size("job_skills") - F.size(F.array_remove("job_skills", name)) for name in names]
-    vectors = segment.select(F.array(*counts).cast("array<bigint>").alias("counts"))
-    products = [F.sum(F.col("own") * F.col("counts")[column]) for column in range(len(names))]
+    profiles = segment.groupBy(numbered("job_skills", names).alias("profile")).count()
+    places = range(len(names))
+    counts = [F.size("profile") - F.size(F.array_remove("profile", place)) for place in places]
+    weight = F.col("own") * F.col("count")
+    products = [F.sum(weight * F.col("counts")[place]) for place in places]
     rows = (
-        vectors.select("counts", F.posexplode_outer("counts").alias("row", "own"))
-        .filter(F.col("own") > 0)
+        profiles.withColumn("counts", F.array(*counts))
+        .select("*", F.posexplode_outer("counts").alias("row", "own"))
         .groupBy("row")
-        .agg(F.sum("own").alias("mentions"), F.array(*products).alias("cells"))
+        .agg(F.sum(weight).alias("mentions"), F.array(*products).alias("cells"))
     )
     cells = rows.select("row", "mentions", F.posexplode("cells").alias("column", "product"))
     row, column, skills = F.col("row"), F.col("column"), F.lit(names)

@@ -18,6 +18,7 @@ from hirelens.functions.skills import (
 )
 from hirelens.functions.text import Groups
 from hirelens.operators.joins import attach
+from hirelens.operators.ranking import most_frequent
 from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import NO_SKILLS, SKILL_CATEGORIES
 
@@ -42,6 +43,12 @@ def skill_mentions(postings: DataFrame, skills: Column | str = "job_skills") ->
     return mentions.filter(F.col("skill") != "").withColumn("mention_no", F.col("mention_no") + 1)
 
 
+def leading_skills(postings: DataFrame, n: int) -> list[str]:
+    """The names of the ``n`` most mentioned skills, best first."""
+    leaders = most_frequent(skill_mentions(postings), "skill", n).collect()
+    return [leader["skill"] for leader in sorted(leaders)]
+
+
 def mentions_and_postings(postings: DataFrame, skills: Column | str = "job_skills") -> DataFrame:
     """The mentions, and one more row per posting whose ``skill`` is null.
 

@@ -15,8 +15,10 @@ from hirelens.sources.tables import RAW_COLUMNS
 from hirelens.storage.files import list_files, require_finished, require_replaceable
 from hirelens.storage.scratch import materialise
 
-# Spark gives each file with quoted line breaks to one task. Larger files are split by line.
+# Spark gives each file with quoted line breaks to one task. Splitting by line is about twenty times
+# the work, so it is used where a large file would otherwise leave nearly all cores waiting.
 WHOLE_FILE_BYTES = 1 << 30
+SPLITTING_COST = 20
 
 _DIALECT = {
     "header": True,
@@ -43,8 +45,7 @@ def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     require_finished(spark, path)
     header, ending = _read_header(spark, path)
-    all_small = list_files(spark, path).filter(F.col("length") > WHOLE_FILE_BYTES).isEmpty()
-    read = _read_by_file if all_small else _read_by_line
+    read = _read_by_line if _worth_splitting(spark, path) else _read_by_file
     records = read(spark, str(path), header, ending)
     return records.select([null_if_marker(records[name]) for name in records.columns]).toDF(*header)
 
@@ -95,6 +96,12 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return header, "\r\n" if lines[records.line_num - 1]["value"].endswith("\r") else "\n"
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    per_core = F.sum("length") / spark.sparkContext.defaultParallelism
+    limit = F.greatest(F.lit(WHOLE_FILE_BYTES), per_core * SPLITTING_COST)
+    return bool(list_files(spark, path).agg(F.max("length") > limit).first()[0])
+
+
 def _read_by_file(spark: SparkSession, path: str, header: list[str], ending: str) -> DataFrame:
     # Spark can check each file against the header only if no two names are alike.
     checkable = len({name.lower() for name in header} - {""}) == len(header)

@@ -35,11 +35,17 @@ def write_file(path, content: str) -> str:
     return str(path)
 
 
+@pytest.fixture
+def by_line(monkeypatch):
+    monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_io, "SPLITTING_COST", 0)
+
+
 @pytest.fixture(params=["by file", "by line"])
-def both_readers(request, spark, monkeypatch):
+def both_readers(request, spark):
     """Have files taken for small, or for so large that they are split every few kilobytes."""
     if request.param == "by line":
-        monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
+        request.getfixturevalue("by_line")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
         yield
 
@@ -60,8 +66,7 @@ def test_files_from_other_tools(spark, tmp_path, both_readers, ending, start):
     assert_rows(table, [(' x, "y" ', None), ("short", None), ("one\ntwo\r\nthree", "\\")])
 
 
-def test_a_large_file_with_a_stray_quote_fails_the_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
+def test_a_large_file_with_a_stray_quote_fails_the_read(spark, tmp_path, by_line):
     table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", 'a\n5" nail\nnext\n'))
     with pytest.raises(Exception, match="stray quote"):
         table.collect()

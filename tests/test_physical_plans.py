@@ -37,10 +37,9 @@ def test_unused_columns_are_not_shuffled_to_remove_duplicates(spark, small_dir):
     assert plan.count("partial_first(") == len(["job_title", "required_skills"])
 
 
-def test_skill_lists_are_decoded_once(spark, small_dir):
-    decoding = physical_plan(ingest.coerce_skill_arrays(spark, small_dir))
-    exploding = physical_plan(skills.skill_mentions(spark, small_dir))
-    assert exploding.count("regexp_extract_all") == decoding.count("regexp_extract_all")
+@pytest.mark.parametrize("name", ["skill_mentions", "standardise_skills", "skill_cooccurrence"])
+def test_skill_lists_are_decoded_once(spark, small_dir, name):
+    assert physical_plan(named_queries()[name](spark, small_dir)).count("split(") == 1
 
 
 def test_pages_are_parsed_once(spark, small_dir):
