@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import find_all, words_of
@@ -31,11 +31,8 @@ class RoleModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> RoleModel:
         """Learn from rows of ``job_title``, ``role`` and their number of ``postings``."""
-        hits = (
-            examples.withColumn("phrase", F.explode(_phrases()))
-            .groupBy("phrase", "role")
-            .agg(F.sum("postings").alias("hits"))
-        )
+        phrases = _with_phrases(examples)
+        hits = phrases.groupBy("phrase", "role").agg(F.sum("postings").alias("hits"))
         # One imagined miss keeps a phrase seen once from outvoting one that is nearly always right.
         reliability = F.max("hits") / (F.sum("hits") + 1)
         role = F.max(F.struct("hits", "role"))["role"]
@@ -48,8 +45,7 @@ class RoleModel:
         """Add ``predicted_role`` to rows that have a ``job_title``."""
         # A title has several phrases per word, so they carry its number and not its text.
         numbered = materialise(titles.withColumn("_title", F.monotonically_increasing_id()))
-        phrases = numbered.select("_title", F.explode(_phrases()).alias("phrase"))
-        votes = attach(phrases, self.rules, ["phrase"], "inner")
+        votes = attach(_with_phrases(numbered), self.rules, ["phrase"], "inner")
         best = votes.groupBy("_title").agg(F.max("vote")["role"].alias("predicted_role"))
         role = F.coalesce("predicted_role", F.lit(self.commonest_role))
         predicted = numbered.join(best, "_title", "left")
@@ -92,11 +88,17 @@ def classify_roles(external: DataFrame, cleaned: DataFrame) -> ClassifiedTitles:
     return ClassifiedTitles(classified, tested.agg(F.sum(correct) / F.sum("postings")).first()[0])
 
 
-def _phrases() -> Column:
-    """The distinct runs of one to four consecutive words of ``job_title``."""
-    text = F.array_join(words_of(F.col("job_title")), " ")
+def _with_phrases(titles: DataFrame) -> DataFrame:
+    """One row per distinct ``phrase`` of ``job_title``.
+
+    Phrases are the runs of up to four words, and the first word with each word: seniority comes
+    first in a title, and may be far from the word that names the trade.
+    """
+    words = F.col("_words")
     runs = (
-        find_all(text, rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{more}}}))", 1)
+        find_all(F.array_join(words, " "), rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{more}}}))", 1)
         for more in range(_LONGEST_PHRASE)
     )
-    return F.array_distinct(F.concat(*runs))
+    with_first = F.transform(words, lambda word: F.concat_ws(" ... ", words[0], word))
+    phrases = F.explode(F.array_distinct(F.concat(*runs, with_first)))
+    return titles.withColumn("_words", words_of(F.col("job_title"))).withColumn("phrase", phrases)

@@ -4,9 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens.storage import scratch
 from hirelens.storage.files import Location
+from hirelens.storage.store import Store
 from tests.support import settings
 
 
@@ -24,6 +26,18 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_store_shows_only_committed_loads_and_notices_another_writer(spark, tmp_path):
+    slow, quick = Store(spark, tmp_path), Store(spark, tmp_path)
+    slow.stage("numbers", spark.range(5), F.lit(0))
+    with pytest.raises(FileNotFoundError):
+        Store(spark, tmp_path).read("numbers")
+    quick.stage("numbers", spark.range(2), F.lit(0))
+    quick.commit("quick")
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.commit("slow")
+    assert Store(spark, tmp_path).read("numbers").count() == 2
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     marker = Location(spark, tmp_path / "new" / "marker")
     marker.publish_text("déjà")
