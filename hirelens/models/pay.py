@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import words_of
 from hirelens.models import ridge
 from hirelens.models.holdout import is_held_out
-from hirelens.operators.joins import attach
 from hirelens.operators.market import BENEFITS
 from hirelens.operators.segments import with_role
+from hirelens.primitives.joins import attach
 from hirelens.storage.scratch import materialise
 
 # Smaller amounts are hourly rates or mistakes.

@@ -24,6 +24,8 @@ _LEADING_SKILLS = 5
 
 
 class Cluster(NamedTuple):
+    """A cluster's size, and the skills that most of its postings list."""
+
     cluster_no: int
     postings: int
     leading_skills: list[str]
@@ -69,12 +71,14 @@ def _fit(profiles: DataFrame, k: int, width: int) -> tuple[np.ndarray, np.ndarra
     for _ in range(_MAX_PASSES):
         # An empty cluster is parked outside the unit cube, unless some profile can found it anew.
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], 2.0)
-        founder = None if sizes.all() else _furthest_profile(profiles, centres)
+        in_use = np.count_nonzero(sizes)
+        founder = None if in_use == k else _furthest_profile(profiles, centres)
         if founder:
             centres[sizes.argmin()] = np.isin(np.arange(width), founder)
         sizes, sums = _totals(profiles, _nearest(centres)["cluster"], k, width)
         before, explained = explained, ((sums**2).sum(axis=1) / np.maximum(sizes, 1)).sum()
-        if not founder and explained - before <= _SETTLED * explained:
+        same_clusters = not founder and np.count_nonzero(sizes) == in_use
+        if same_clusters and explained - before <= _SETTLED * explained:
             break
     return centres, sizes, sums
 

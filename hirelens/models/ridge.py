@@ -15,8 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators import linear
 from hirelens.operators.baskets import pair_counts, skill_baskets
+from hirelens.primitives import linear
 from hirelens.storage.scratch import materialise
 
 # The most non-zero terms of normal equations that are solved in memory.

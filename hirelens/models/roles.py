@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import find_all, words_of
 from hirelens.models.holdout import is_held_out
-from hirelens.operators.joins import attach
-from hirelens.operators.ranking import frequencies
+from hirelens.primitives.joins import attach
+from hirelens.primitives.ranking import frequencies
 from hirelens.storage.scratch import materialise
 
 _LONGEST_PHRASE = 4

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import constant
-from hirelens.operators.joins import attach, broadcast_if_small
-from hirelens.operators.small_tables import small_table
+from hirelens.primitives.joins import attach, broadcast_if_small
+from hirelens.primitives.small_tables import small_table
 from hirelens.storage.scratch import materialise
 
 # Longer lists are cut into blocks of this size, which bounds the work that one row can cause.

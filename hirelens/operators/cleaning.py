@@ -211,6 +211,7 @@ def experience_from_title(postings: DataFrame) -> DataFrame:
 
 
 def has_title() -> Column:
+    """Whether ``job_title`` is neither null nor blank."""
     return F.coalesce(strip(F.col("job_title")) != "", F.lit(False))
 
 

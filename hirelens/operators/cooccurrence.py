@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.skills import numbered
 from hirelens.operators.mentions import leading_skills
-from hirelens.operators.ranking import take_ranked
-from hirelens.operators.small_tables import small_table
+from hirelens.primitives.ranking import take_ranked
+from hirelens.primitives.small_tables import small_table
 
 _MATRIX_SCHEMA = "rank_a int, skill_a string, rank_b int, skill_b string, co_occurrences bigint"
 

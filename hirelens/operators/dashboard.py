@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import finite_or_null, percent, round_scaled
-from hirelens.operators import quantiles
-from hirelens.operators.joins import attach
 from hirelens.operators.mentions import (
     coerce_skill_arrays,
     count_mentions,
@@ -18,6 +16,8 @@ from hirelens.operators.mentions import (
     with_posting_totals,
 )
 from hirelens.operators.segments import with_role
+from hirelens.primitives import quantiles
+from hirelens.primitives.joins import attach
 from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import NO_SKILLS, UNKNOWN
 

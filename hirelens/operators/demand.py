@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent, round_scaled
 from hirelens.functions.skills import category_of, standard_name
-from hirelens.operators import quantiles
-from hirelens.operators.joins import broadcast_if_small, row_count
 from hirelens.operators.mentions import (
     categorise_skills,
     count_mentions,
@@ -20,13 +18,15 @@ from hirelens.operators.mentions import (
     standard_skills_of,
     with_posting_totals,
 )
-from hirelens.operators.ranking import (
+from hirelens.operators.segments import filter_salaried, with_role
+from hirelens.primitives import quantiles
+from hirelens.primitives.joins import broadcast_if_small, row_count
+from hirelens.primitives.ranking import (
     most_frequent,
     rank_by_count,
     take_ranked,
     take_ranked_per_group,
 )
-from hirelens.operators.segments import filter_salaried, with_role
 from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import CHART_CATEGORIES
 

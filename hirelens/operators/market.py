@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.dates import year_month
 from hirelens.functions.numbers import percent, round_scaled
-from hirelens.operators.ranking import (
+from hirelens.operators.segments import filter_dated, with_role
+from hirelens.primitives.ranking import (
     frequencies,
     most_frequent,
     rank_by_count,
     restrict_to_top,
     take_ranked_per_group,
 )
-from hirelens.operators.segments import filter_dated, with_role
 
 BENEFITS = ("job_work_from_home", "job_no_degree_mention", "job_health_insurance")
 

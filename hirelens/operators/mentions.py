@@ -17,8 +17,8 @@ from hirelens.functions.skills import (
     standard_names,
 )
 from hirelens.functions.text import Groups
-from hirelens.operators.joins import attach
-from hirelens.operators.ranking import most_frequent
+from hirelens.primitives.joins import attach
+from hirelens.primitives.ranking import most_frequent
 from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import NO_SKILLS, SKILL_CATEGORIES
 

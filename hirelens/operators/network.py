@@ -7,8 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import attach, row_count
-from hirelens.operators.linear import both_ways, solve
+from hirelens.primitives.joins import attach, row_count
+from hirelens.primitives.linear import both_ways, solve
 from hirelens.storage.scratch import materialise
 
 

@@ -8,17 +8,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators import quantiles
-from hirelens.operators.joins import attach, broadcast_if_small
 from hirelens.operators.mentions import drop_repeated_skills, mentions_and_postings
-from hirelens.operators.ranking import restrict_to_top, take_ranked
 from hirelens.operators.segments import filter_salaried, with_role
-from hirelens.operators.small_tables import small_table
+from hirelens.primitives import quantiles
+from hirelens.primitives.joins import attach, broadcast_if_small
+from hirelens.primitives.ranking import restrict_to_top, take_ranked
+from hirelens.primitives.small_tables import small_table
 from hirelens.storage.scratch import materialise
 
 HISTOGRAM_BINS = 40
 _WHISKER_REACH = 1.5
 _NEGLIGIBLE_DENSITY = 1e-200
+# So many bandwidths from its centre, a Gaussian kernel is exactly zero as a double.
+_KERNEL_REACH = 39
 
 
 def salary_describe(segment: DataFrame) -> DataFrame:
@@ -96,26 +98,34 @@ def salary_density(segment: DataFrame, points: int = 200, bins: int = HISTOGRAM_
     ``scaled_count`` lays the curve over a histogram of ``bins`` bins. Without two different
     salaries there is no curve.
     """
-    salary = F.col("salary_year_avg")
+    spark, salary = segment.sparkSession, F.col("salary_year_avg")
     count, spread, least, greatest = segment.agg(
         F.count(salary), F.stddev_samp(salary), F.min(salary), F.max(salary)
     ).first()
     if least == greatest:
-        return small_table(
-            segment.sparkSession, "point int, salary double, density double, scaled_count double"
-        )
+        return small_table(spark, "point int, salary double, density double, scaled_count double")
     bandwidth = spread * count**-0.2
     point = F.col("point")
     step = (greatest - least) / (points - 1)
     grid = F.when(point == points, greatest).otherwise(least + (point - 1) * step)
     distance = (grid - salary) / bandwidth
-    curve = (
+    # The bandwidth shrinks as the data grows, and with it the points that a salary reaches.
+    place, reach = (salary - least) / step + 1, _KERNEL_REACH * bandwidth / step
+    reached = F.sequence(
+        F.greatest(F.floor(place - reach), F.lit(1)), F.least(F.ceil(place + reach), F.lit(points))
+    )
+    masses = (
         filter_salaried(segment)
         .groupBy(salary)
         .count()
-        .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .groupBy(point)
-        .agg(F.sum(F.col("count") * F.exp(distance * distance / -2)).alias("mass"))
+        .withColumn("point", F.explode(reached))
+        .select(point, (F.col("count") * F.exp(distance * distance / -2)).alias("mass"))
+    )
+    every_point = spark.range(1, points + 1, numPartitions=1).select("id", F.lit(0.0))
+    curve = (
+        masses.union(every_point)
+        .groupBy(point.cast("int").alias("point"))
+        .agg(F.sum("mass").alias("mass"))
     )
     estimate = F.col("mass") / (count * bandwidth * math.sqrt(2 * math.pi))
     density = F.when(estimate < _NEGLIGIBLE_DENSITY, 0.0).otherwise(estimate)

@@ -15,10 +15,10 @@ from hirelens.functions.dates import (
     year_month,
 )
 from hirelens.functions.numbers import percent, percent_change
-from hirelens.operators.joins import attach
 from hirelens.operators.mentions import count_mentions, skill_mentions
-from hirelens.operators.ranking import rank_by_count, take_ranked, take_ranked_per_group
 from hirelens.operators.segments import filter_dated, with_role
+from hirelens.primitives.joins import attach
+from hirelens.primitives.ranking import rank_by_count, take_ranked, take_ranked_per_group
 from hirelens.storage.scratch import materialise
 
 Period = Literal["month", "year_month"]

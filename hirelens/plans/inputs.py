@@ -25,10 +25,12 @@ def spread_external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_country(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
+    """The decoded external postings of one country."""
     return filter_country(external(spark, data_dir), country)
 
 
 def in_segment(spark: SparkSession, data_dir: str, segment: Segment) -> DataFrame:
+    """The decoded external postings of one country and role."""
     return filter_segment(external(spark, data_dir), segment)
 
 
@@ -43,6 +45,7 @@ def spread_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw postings, cleaned by the default rules."""
     return clean_postings(raw(spark, data_dir))
 
 
@@ -54,10 +57,12 @@ def cleaned_file(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result pages, ready to be parsed on all cores."""
     return SEARCH_PAGES.load(spark, data_dir, spread=True)
 
 
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the delivered files, overlong ones included."""
     return file_records(CSV_FILES.load(spark, data_dir))
 
 

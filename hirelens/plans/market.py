@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.jobs.reports import run_exploratory_report
-from hirelens.operators import employers, market, ranking, sketches
+from hirelens.operators import employers, market, sketches
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment
 from hirelens.plans import inputs
+from hirelens.primitives import ranking
 from hirelens.sources.tables import EXTERNAL_POSTINGS
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import broadcast_if_small
+from hirelens.primitives.joins import broadcast_if_small
 from hirelens.storage.scratch import materialise
 
 TOLERANCE = 1e-12

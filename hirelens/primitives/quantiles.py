@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.running import running_totals
+from hirelens.primitives.running import running_totals
 from hirelens.storage.scratch import materialise
 
 # The number of equal stretches into which a group's positions are cut for lookups.
@@ -81,10 +81,12 @@ def quantile(p: float) -> Column:
 
 
 def median() -> Column:
+    """The middle value, or the mean of the two middle ones."""
     return quantile(0.5)
 
 
 def quartiles() -> dict[str, Column]:
+    """The three quartiles, named for :func:`summarise`."""
     return {"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)}
 
 
@@ -99,6 +101,7 @@ def count_values() -> Column:
 
 
 def mean() -> Column:
+    """The mean of the tallied values; null without any."""
     return F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum(_known()))
 
 

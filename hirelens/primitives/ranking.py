@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import broadcast_if_small
-from hirelens.operators.running import Order, running_totals
+from hirelens.primitives.joins import broadcast_if_small
+from hirelens.primitives.running import Order, running_totals
 from hirelens.storage.scratch import materialise
 
 

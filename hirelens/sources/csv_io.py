@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelens.functions.csv_text import is_well_quoted, null_if_marker, split_cells
 from hirelens.functions.numbers import finite_or_null
-from hirelens.operators.running import sliced_running_totals
+from hirelens.primitives.running import sliced_running_totals
 from hirelens.sources.tables import RAW_COLUMNS
 from hirelens.storage.files import list_files, require_finished, require_replaceable
 from hirelens.storage.scratch import materialise

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.operators import joins, running
 from hirelens.plans import dashboards_sql, ingest, inputs, market, skills, skills_sql, tracking_sql
 from hirelens.plans.catalogue import named_queries
+from hirelens.primitives import joins, running
 from hirelens.sources.tables import RAW_POSTINGS
 from tests.support import assert_matches_sql, physical_plan, settings, write_table
 

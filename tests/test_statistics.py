@@ -9,7 +9,8 @@ from statistics import median
 import numpy as np
 import pytest
 
-from hirelens.operators import pay, quantiles, ranking, running
+from hirelens.operators import pay
+from hirelens.primitives import quantiles, ranking, running
 from tests.support import assert_rows, external, frame
 
 
@@ -84,6 +85,17 @@ def test_a_single_salary(spark, group_sizes):
     assert_rows(pay.salary_density(postings), [])
 
 
+def test_density_between_far_apart_salaries(spark):
+    salaries = np.array([*np.random.default_rng(16).normal(9e4, 1e3, 20_000), 9e6])
+    bandwidth = salaries.std(ddof=1) * len(salaries) ** -0.2
+    distances = (np.linspace(salaries.min(), 9e6, 200)[:, None] - salaries) / bandwidth
+    expected = np.exp(-(distances**2) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    expected[expected < 1e-200] = 0
+    curve = sorted(pay.salary_density(salaried(spark, salaries.tolist())).collect())
+    assert [row["density"] for row in curve] == pytest.approx(expected, rel=1e-9, abs=0)
+    assert 100 < (expected == 0).sum() < 195
+
+
 def test_whiskers_include_salaries_on_the_fence(spark, group_sizes):
     postings = salaried(spark, [-0.5, 0.0, 3.0, 3.0, 4.0, 5.0, 5.0, 8.0, 8.5])
     box = pay.salary_box_stats(postings).drop("rank", "role")
