@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hirelens.operators import dashboard, demand
+from hirelens.primitives.overlap import concurrently
 from hirelens.sources.csv_io import export_csv
 from hirelens.sources.postings import load_postings
 from hirelens.storage.files import require_apart
@@ -37,10 +38,12 @@ def run_dashboard(
     require_apart(spark, input_path, external_path, output_path)
     postings = load_postings(spark, input_path, external_path)
     table = materialise(dashboard.build_dashboard(postings, distinct_skills))
-    export_csv(table.orderBy(dashboard.dashboard_order()), output_path, single_file)
-
-    preview = dashboard.dashboard_preview(table).collect()
-    totals = dashboard.dashboard_totals(table).first().asDict()
+    _, preview, totals = concurrently(
+        spark,
+        lambda: export_csv(table.orderBy(dashboard.dashboard_order()), output_path, single_file),
+        lambda: dashboard.dashboard_preview(table).collect(),
+        lambda: dashboard.dashboard_totals(table).first().asDict(),
+    )
     log.info("Saved the dashboard to %s: %s", output_path, totals)
     log.info("Its first rows:\n%s", "\n".join(map(str, preview)))
     return DashboardRun(table, preview, totals)

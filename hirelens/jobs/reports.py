@@ -4,25 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.jobs.exports import export_country, export_skill_summary
 from hirelens.operators import cooccurrence, demand, market, pay, trends
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment, filter_country, filter_segment
+from hirelens.primitives.overlap import concurrently
 from hirelens.sources.external import read_external
 from hirelens.storage.files import join, require_replaceable
 from hirelens.storage.scratch import materialise
 
 log = logging.getLogger(__name__)
 
-# The tables are independent and end in small stages, so several are computed at a time.
-_CONCURRENT_TABLES = 6
-
 # For each table of a report, the columns that serve as item, detail and value of its key figures.
 _EXPLORATORY_FIGURES = {
     "postings_by_role": ("role", None, "postings"),
@@ -57,7 +53,7 @@ def run_exploratory_report(
     external = read_external(spark, external_path)
     in_country = filter_country(external, segment.country)
     postings = _decoded_once(external, segment, "company_name", "job_location")
-    salary_stats, _ = _concurrently(
+    salary_stats, _ = concurrently(
         spark,
         lambda: materialise(demand.skill_salary_stats(postings)),
         lambda: export_country(in_country, join(output_dir, "country_export.csv")),
@@ -89,7 +85,7 @@ def run_skill_trends_report(
     """Analyse monthly demand, pairs, demand against pay and momentum, and save the summary."""
     postings = _decoded_once(read_external(spark, external_path), segment)
     summary_path = join(output_dir, "skill_summary.csv")
-    coverage, shares, matrix, optimal, summary = _concurrently(
+    coverage, shares, matrix, optimal, summary = concurrently(
         spark,
         lambda: market.segment_coverage(postings).first(),
         lambda: materialise(trends.monthly_skill_share(postings, top=10)),
@@ -134,14 +130,7 @@ def _write_tables(
 
         return write
 
-    return dict(zip(builders, _concurrently(spark, *map(writer, builders))))
-
-
-def _concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run steps in threads that share the caller's job group, and return their results."""
-    with ThreadPoolExecutor(_CONCURRENT_TABLES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    return dict(zip(builders, concurrently(spark, *map(writer, builders))))
 
 
 def _key_figures(

@@ -15,15 +15,21 @@ def spark():
     session = build_session(
         "hirelens tests",
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def no_cross_joins(spark, monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def no_cross_joins(spark):
     """Fail any test in which a result or a checkpoint comes from a join without keys."""
     frames = type(spark.range(0))
 
@@ -35,8 +41,10 @@ def no_cross_joins(spark, monkeypatch):
 
         return run
 
-    for name in ("checkpoint", "collect"):
-        monkeypatch.setattr(frames, name, checked(getattr(frames, name)))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect"):
+            patch.setattr(frames, name, checked(getattr(frames, name)))
+        yield
 
 
 @pytest.fixture(scope="session")

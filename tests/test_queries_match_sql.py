@@ -2,6 +2,7 @@
 
 import importlib
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -20,12 +21,28 @@ def sql_of(query) -> str | None:
 STATED = {name: query for name, query in named_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
+def compare(spark, name: str, data_dir: str) -> None:
     query = STATED[name]
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The outcomes of the selected comparisons. One alone uses few cores, so they run together."""
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.fixture(scope="module")
 def jumbled_dir(tmp_path_factory) -> str:
     """Raw postings whose cells are made-up jumbles of the pieces that the parsers look for."""
@@ -57,5 +74,4 @@ def jumbled_dir(tmp_path_factory) -> str:
     ],
 )
 def test_jumbled_text_is_parsed_as_the_sql_parses_it(spark, jumbled_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, jumbled_dir), sql_of(query), jumbled_dir)
+    compare(spark, name, jumbled_dir)
