@@ -27,7 +27,8 @@ def annual_usd(
     """The middle of the pay range in ``salary``, in dollars and cents; null if there is none.
 
     Lakhs win over thousands, and thousands over bare numbers. Bare numbers name no currency, so
-    a mean above ``rupee_threshold`` is taken to be in rupees.
+    a mean above ``rupee_threshold`` is taken to be in rupees. An amount too large for a double
+    is no amount.
     """
     text = F.translate(salary, ",₹$", "")
 

@@ -112,11 +112,11 @@ def salary_usd(salary: str) -> str:
     )
     thousands = f"regexp_extract_all({text}, '(?i)({NUMBER}){SPACE}*k', 1)"
     bare = f"list_avg([try_cast(n AS DOUBLE) FOR n IN regexp_extract_all({text}, '[0-9][0-9.]*')])"
-    return rf"""printf('%.2f', CASE
+    return rf"""nullif(printf('%.2f', CASE
         WHEN regexp_matches({text}, {lakhs}) THEN ({low} + coalesce({high}, {low})) / 2
         WHEN len({thousands}) > 0 THEN list_avg([n::DOUBLE * 1000 FOR n IN {thousands}])
         WHEN regexp_matches({text}, '[0-9]\.[0-9]*\.') THEN NULL
-        WHEN {bare} > 100000 THEN {bare} / 83 ELSE {bare} END)::DOUBLE"""
+        WHEN {bare} > 100000 THEN {bare} / 83 ELSE {bare} END), 'inf')::DOUBLE"""
 
 
 def band(amount: str) -> str:

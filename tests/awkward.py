@@ -39,6 +39,7 @@ _RAW_VALUES = {
     "salary": [
         "3 - 8 LPA", "3 to 8 lpa", "11 – 14 LPA", "7.50.000", "7.50.000 LPA", "$80K-$120K", "401k",
         "₹6,00,000", "100000", "100001", "About 125000.", "$45/hr", "2.675", "0.005", "Competitive",
+        "9" * 400,
     ],
     "required_skills": _SKILL_TEXTS,
     "experience_level": ["0-2", "3", "2 - 5 yrs, 9 more", "10.5", "Fresher", "TEAM LEAD", "any"],

@@ -17,6 +17,9 @@ class _Tree(HTMLParser):
         super().__init__()
         self.path = [Element("page")]
         self.feed(html)
+        # A comment that breaks off ends with the page; the parser would hand it out as text.
+        if self.rawdata.startswith("<!--"):
+            self.feed("-->")
         self.close()
 
     def handle_starttag(self, tag, attrs):

@@ -76,6 +76,7 @@ def test_salaries(check):
             "Rs 3.00 - 8.00 Lacs p.a.": 5.5,
             "1.2.3": None,
             "500 or 1..": None,
+            "9" * 400: None,
             "Competitive": None,
             "": None,
             None: None,
