@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.csv_text import null_if_marker
 from hirelens.functions.text import find_all, tidy, without_accents
-from hirelens.operators.network import connected_components
+from hirelens.primitives.components import connected_components
 from hirelens.primitives.joins import attach
 from hirelens.primitives.ranking import take_ranked
 from hirelens.storage.scratch import materialise

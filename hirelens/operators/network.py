@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.primitives.components import connected_components
 from hirelens.primitives.joins import attach, row_count
 from hirelens.primitives.linear import both_ways, solve
 from hirelens.storage.scratch import materialise
@@ -44,39 +45,3 @@ def skill_communities(pairs: DataFrame, min_overlap: Fraction = Fraction(1, 10))
     members = connected_components(pairs.filter(strong).select("skill_a", "skill_b"))
     sizes = members.groupBy("component").count()
     return attach(members, sizes, ["component"]).toDF("skill", "community", "community_size")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of links, with the least node of its ``component``.
-
-    Alternates the large-star and small-star steps of Kiveris et al. (2014). The number of passes
-    grows with the logarithm of a component's size, and no node's neighbours are ever gathered.
-    """
-    one, other = links.columns
-    links = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = materialise(links.filter(F.col("high") != F.col("low")).distinct())
-    while not _forms_stars(links):
-        links = materialise(_small_star(materialise(_large_star(links))))
-    centres = links.select("low", "low").distinct()
-    return links.union(centres).toDF("node", "component")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to that node's own least neighbour."""
-    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    moved = attach(links, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
-    return moved.distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all its lower neighbours, to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return attach(links, least, ["high"]).select(high, "least").toDF("high", "low").distinct()
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return nodes.filter((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

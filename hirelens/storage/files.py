@@ -102,6 +102,11 @@ class Location:
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    def remove(self) -> None:
+        """Delete a uniquely named folder that the caller itself created."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._child(self._path, pattern)) or []
 

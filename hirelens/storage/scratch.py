@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.storage.files import Location
+from hirelens.storage.files import Location, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that this process wrote for each stored result. Nothing else is ever released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_choosing = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that the session names in ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``, or else its warehouse.
 
-    A local session without one gets a temporary folder. On a cluster that would be invisible to
-    the executors, so there the setting is required.
+    A warehouse on one machine's own disk is refused on a cluster, where executors can't see it.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = spark.conf.get(_WAREHOUSE_SETTING)
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,6 +42,47 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, now, into a reliable checkpoint, and cut its lineage."""
     spark = table.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return table.checkpoint()
+    with _choosing:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "scratch"))
+    stored = table.checkpoint()
+    _folders[stored] = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stored
+
+
+def stage(table: DataFrame) -> DataFrame:
+    """:func:`materialise` as Parquet, for tables that are large or wide.
+
+    It takes a moment longer to start, but the result is compressed, readers get only the columns
+    they ask for, and the planner knows its size.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark, "staged")
+    with _dropping_shuffles(spark):
+        table.write.parquet(join(folder, "rows"))
+    stored = spark.read.schema(table.schema).parquet(join(folder, "rows"))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialise` or :func:`stage` that are done with.
+
+    They, and tables built on them, can't be read afterwards. Any other table is left alone.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Location(table.sparkSession, folder).remove()
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
