@@ -15,10 +15,11 @@ from hirelens.llm import (
     mixing,
     neighbours,
     simhash,
+    toxicity,
     url_filter,
 )
 from hirelens.llm.documents import in_fold
-from hirelens.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES
+from hirelens.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from hirelens.llm.token_counts import count_tokens
 from hirelens.llm.url_filter import ALLOW, BLOCK
 from hirelens.primitives.small_tables import small_table
@@ -89,6 +90,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sampling_plan(_documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic; a fifth of the labels are held out from learning."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    classifier = toxicity.fit_classifier(docs, LABELS.load(spark, data_dir).filter(~held_out))
+    scores = toxicity.toxicity_scores(docs, classifier)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of each document; a fifth of them are held out from learning."""
     docs, held_out = _documents(spark, data_dir), in_fold(1, 5)
