@@ -1,6 +1,9 @@
 """Jobs of many steps finish with the same result when executors are lost between the steps."""
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hirelens.plans.catalogue import named_queries
 from tests.support import assert_rows
@@ -14,10 +17,10 @@ def lose_every_executor(spark) -> None:
         environment.blockManager().master().removeRdd(cached, True)
 
 
-@pytest.mark.parametrize(
-    "name", ["scrape_to_raw_csv", "skill_communities", "classify_roles", "upsert_postings"]
-)
-def test_losing_executors_changes_nothing(spark, awkward_dir, monkeypatch, name):
+@contextmanager
+def losing_executors(spark):
+    """Lose every executor after each result that is stored or collected."""
+
     def followed_by_a_loss(action):
         def run(*args, **options):
             result = action(*args, **options)
@@ -26,8 +29,18 @@ def test_losing_executors_changes_nothing(spark, awkward_dir, monkeypatch, name)
 
         return run
 
-    query, frames = named_queries()[name], type(spark.range(0))
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, action in (frames, "checkpoint"), (frames, "collect"), (DataFrameWriter, "parquet"):
+            patch.setattr(owner, action, followed_by_a_loss(getattr(owner, action)))
+        yield
+
+
+@pytest.mark.parametrize(
+    "name", ["scrape_to_raw_csv", "skill_communities", "classify_roles", "upsert_postings"]
+)
+def test_losing_executors_changes_nothing(spark, awkward_dir, name):
+    query = named_queries()[name]
     undisturbed = query(spark, awkward_dir).collect()
-    for action in ("checkpoint", "collect"):
-        monkeypatch.setattr(frames, action, followed_by_a_loss(getattr(frames, action)))
-    assert_rows(query(spark, awkward_dir), undisturbed)
+    with losing_executors(spark):
+        assert_rows(query(spark, awkward_dir), undisturbed)
