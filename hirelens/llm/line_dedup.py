@@ -54,8 +54,8 @@ def remove_repeated_lines(
 def line_changes(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_removed``, for every row.
 
-    Lines end at line feeds, and their tokens are their distinct lower-case words between ASCII
-    white space. A line goes if any earlier line, removed or not, has a Jaccard similarity of at
+    Lines end at LF or CRLF, and their tokens are their distinct lower-case words between spaces
+    and tabs. A line goes if any earlier line, removed or not, has a Jaccard similarity of at
     least ``threshold`` with it. Lines are in order of ``doc_id``, null first, and then of place;
     different texts under one id are in order of their hash.
 
@@ -112,11 +112,11 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction, counters: int) -> Data
     lines = docs.select(document_key(), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    hashes = F.array_distinct(F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed = lines.select(
-        F.struct("document", "line_no").alias("place"),
-        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
-    )
+    hashes = F.array_distinct(F.transform(_pieces("line"), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    # A generator keeps this step apart from the next. There the levels, being used once, are then
+    # inlined by the optimiser, and no row ever carries them.
+    hashed = lines.withColumn("hashes", F.explode(F.array(hashes)))
 
     def token(word_hash: Column) -> Column:
         level = F.get("levels", _slot(word_hash, counters)).cast("long")
@@ -126,9 +126,8 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction, counters: int) -> Data
 
     size = F.size("hashes").cast("long")
     half = _bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 63))
-    # The levels are used once, so the optimiser inlines them and no row ever carries them.
-    ordered = hashed.withColumn("levels", _frequency_levels(docs, counters)).select(
-        "place",
+    ordered = hashed.withColumn("levels", _frequency_levels(lines, counters)).select(
+        F.struct("document", "line_no").alias("place"),
         size.alias("size"),
         _bitmap(lambda _: F.lit(1).cast("long")).alias("bitmap"),
         F.when(size > _ONE_BITMAP, half).alias("half_bitmap"),
@@ -149,12 +148,12 @@ def _distinct_lines(docs: DataFrame, threshold: Fraction, counters: int) -> Data
     )
 
 
-def _frequency_levels(docs: DataFrame, counters: int) -> Column:
+def _frequency_levels(lines: DataFrame, counters: int) -> Column:
     """An array of ``counters`` bytes: the logarithm of how often the words of each slot occur."""
-    words = docs.select(F.explode(_pieces(F.col("text"))).alias("word"))
-    seen = words.select(_slot(F.xxhash64("word"), counters).alias("slot"))
-    slots = docs.sparkSession.range(counters).select(F.col("id").cast("int").alias("slot"))
-    counts = slots.join(seen.groupBy("slot").count(), "slot", "left").fillna(0)
+    words = lines.select(F.explode(_pieces("line")).alias("word"))
+    seen = words.select(_slot(F.xxhash64("word"), counters).alias("slot"), F.lit(1).alias("count"))
+    slots = lines.sparkSession.range(counters).select(F.col("id").cast("int"), F.lit(0))
+    counts = seen.union(slots).groupBy("slot").agg(F.sum("count").alias("count"))
     level = F.least(F.ceil(F.log2(F.col("count") + 1) * _LEVELS_PER_DOUBLING), F.lit(127))
     in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + level))
     return counts.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte"))).scalar()
@@ -165,8 +164,9 @@ def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
     postings = _postings(lines, "digest")
     top_level = math.ceil(math.log2(_MOST_SCREENED) * _LEVELS_PER_DOUBLING)
     rare = postings.filter(F.shiftright("token", _HASH_BITS) <= top_level)
-    meeting = (F.col("token") == F.col("other_token")) & _could_match(threshold)
-    met = rare.join(_as_other(rare), meeting & (F.col("digest") != F.col("other_digest")), "semi")
+    # Both sides are the same plan, so they share one shuffle.
+    meeting = _could_match(threshold) & (F.col("one.digest") != F.col("other.digest"))
+    met = rare.alias("one").join(rare.alias("other"), meeting, "left_semi")
     unscreened = lines.filter(F.shiftright(F.array_max("prefix"), _HASH_BITS) > top_level)
     return met.select("digest").union(unscreened.select("digest")).distinct()
 
@@ -198,21 +198,22 @@ def _matched(
     lines: DataFrame, partners: DataFrame, texts: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one among the ``partners``."""
-    meeting = (F.col("token") == F.col("other_token")) & _could_match(threshold)
-    needed = (1 + _extra(F.least("size", "other_size"))).alias("needed")
+    earlier = F.col("other.place")
+    needed = (1 + _extra(F.least("one.size", "other.size"))).alias("needed")
     pairs = (
         _postings(lines, "place")
-        .join(_as_other(partners), meeting & (F.col("other_place") < F.col("place")))
-        .groupBy("place", "other_place", needed)
+        .alias("one")
+        .join(partners.alias("other"), _could_match(threshold) & (earlier < F.col("one.place")))
+        .groupBy("one.place", earlier.alias("earlier"), needed)
         .count()
         .filter(F.col("count") >= F.col("needed"))
     )
-    words, other_words = (
-        F.array_remove(F.array_distinct(_pieces(F.col(line))), "")
-        for line in ("line", "other_line")
+    compared = (
+        pairs.join(texts.alias("one"), "place")
+        .join(texts.alias("other"), F.col("earlier") == earlier)
+        .select(F.col("one.place"), _words("one.line"), _words("other.line"))
+        .toDF("place", "words", "other_words")
     )
-    compared = pairs.join(_as_other(texts), "other_place").join(texts, "place")
-    compared = compared.select("place", words.alias("words"), other_words.alias("other_words"))
     both = F.size(F.array_intersect("words", "other_words")).cast("long")
     either = F.size("words") + F.size("other_words") - both
     similar = both * threshold.denominator >= either * threshold.numerator
@@ -221,22 +222,22 @@ def _matched(
 
 
 def _could_match(threshold: Fraction) -> Column:
-    """Whether two postings of a token pass the bitmap, length and positional filters."""
-    size, other_size = F.col("size"), F.col("other_size")
+    """Whether ``one`` and the ``other`` posting have the same token and pass all three filters."""
+    size, other_size = F.col("one.size"), F.col("other.size")
     smaller, total = F.least(size, other_size), size + other_size
     numerator, denominator = threshold.numerator, threshold.denominator
 
     # Each token that only one of the lines has changes one bit of their bitmaps.
-    changed = F.col("bitmap").bitwiseXOR(F.col("other_bitmap"))
-    in_half = F.col("half_bitmap").bitwiseXOR(F.col("other_half_bitmap"))
+    changed = F.col("one.bitmap").bitwiseXOR(F.col("other.bitmap"))
+    in_half = F.col("one.half_bitmap").bitwiseXOR(F.col("other.half_bitmap"))
     in_half = F.coalesce(in_half, F.lit(0).cast("long"))
     differing = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
     bitmap = differing * (denominator + numerator) <= total * (denominator - numerator)
 
     length = smaller * denominator >= F.greatest(size, other_size) * numerator
-    ahead = F.least(size - F.col("position"), other_size - F.col("other_position"))
+    ahead = F.least(size - F.col("one.position"), other_size - F.col("other.position"))
     positional = (ahead + _extra(smaller)) * (denominator + numerator) >= total * numerator
-    return bitmap & length & positional
+    return (F.col("one.token") == F.col("other.token")) & bitmap & length & positional
 
 
 def _postings(lines: DataFrame, name: str) -> DataFrame:
@@ -244,14 +245,14 @@ def _postings(lines: DataFrame, name: str) -> DataFrame:
     return lines.select(name, *_TRAITS, F.posexplode("prefix").alias("position", "token"))
 
 
-def _as_other(table: DataFrame) -> DataFrame:
-    return table.toDF(*(f"other_{name}" for name in table.columns))
+def _words(line: str) -> Column:
+    return F.array_remove(F.array_distinct(_pieces(line)), "")
 
 
-def _pieces(text: Column) -> Column:
-    """The lower-case words of a text, with empty pieces where white space is not single."""
+def _pieces(line: str) -> Column:
+    """The lower-case words of a line, with empty pieces where gaps are not single."""
     # Splitting at one fixed character needs no regular expression, and is much the fastest.
-    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), "\t\n\v\f\r", text)
+    spaced = F.replace(F.rtrim(line, F.lit("\r")), F.lit("\t"), F.lit(" "))
     return F.split(F.lower(spaced), " ")
 
 
