@@ -2,9 +2,9 @@
 
 This is an exact set-similarity self-join (Xiao et al., 2008) in column expressions alone:
 
-1. Tokens are counted over the corpus, and the tokens of each line are ordered rarest first. Two
-   similar lines must then share a token in their short prefixes.
-2. Lines with the same set of tokens are merged into the earliest of them.
+1. The lines that hold each token are counted, and every line's tokens are ordered rarest first.
+   Two similar lines must then share a token in their short prefixes.
+2. Equal lines are merged into the earliest of them.
 3. Lines meet on prefix tokens, where the length filter, the positional filter and a bitmap filter
    (Sandes et al., 2017) rule out nearly all pairs. None of them can lose a true pair.
 4. The texts of the lines still in question are fetched, and Jaccard similarity is verified.
@@ -15,7 +15,7 @@ holders of their tokens, which settles a large group of near copies without form
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -24,24 +24,25 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.documents import document_key, keyed_rows
 from hirelens.primitives.joins import attach
-from hirelens.storage.scratch import release, stage
+from hirelens.storage.scratch import materialise, release, stage
 
-# A token is a 64-bit number: its frequency level in the top byte, above the hash of its word.
-_HASH_BITS = 56
-_LEVELS_PER_DOUBLING = 3
-# Tokens that occur more often than this are not screened, which bounds every screened bucket.
+COUNTERS = 1 << 19
+# A token is a 32-bit number: its frequency level in the top seven bits, above the hash of its word.
+# Words that get the same token still count apart, so they add candidates but never lose one.
+_HASH_BITS, _LOWEST_LEVEL, _TOP_LEVEL, _LEVELS_PER_DOUBLING = 25, -64, 63, 3
+# Tokens that more lines hold than this are not screened, which bounds every screened bucket.
 _MOST_SCREENED = 1 << 16
 # A prefix gets a token more for every so many in the line, and a pair must share that many more.
 _TOKENS_PER_EXTRA = 64
 # Lines with more tokens than this fill one 64-bit bitmap, and get a second.
-_ONE_BITMAP = 48
+_ONE_BITMAP = 64
 # How many early holders of each token a line is tried against, before it is tried against all.
 _EARLY_HOLDERS = (1, 16)
 _TRAITS = ("size", "bitmap", "half_bitmap")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20
+    docs: DataFrame, threshold: float = 0.8, counters: int = COUNTERS
 ) -> DataFrame:
     """Every row of ``docs`` with the :func:`line_changes` made, in ``n_chars`` too if present."""
     rows = _rewritten(docs, threshold, counters)
@@ -51,7 +52,7 @@ def remove_repeated_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def line_changes(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def line_changes(docs: DataFrame, threshold: float = 0.8, counters: int = COUNTERS) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_removed``, for every row.
 
     Lines end at LF or CRLF, and their tokens are their distinct lower-case words between spaces
@@ -89,7 +90,9 @@ def _rewritten(docs: DataFrame, threshold: float, counters: int) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The numbers of the lines that each ``document`` keeps, in order."""
-    firsts = stage(_distinct_lines(docs, threshold, counters))
+    hashed = materialise(_hashed_lines(docs))
+    firsts = stage(_distinct_lines(hashed, threshold, counters))
+    release(hashed)
     suspects = stage(firsts.join(_screen(firsts, threshold), "digest", "left_semi"))
     texts = stage(_texts_of(suspects, docs))
 
@@ -107,62 +110,77 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
     return kept
 
 
-def _distinct_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """The earliest ``place`` of each set of tokens, with its ``digest``, traits and ``prefix``."""
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Every line's ``place``, the ``digest`` of its text and the ``hashes`` of its distinct words."""
     lines = docs.select(document_key(), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    hashes = F.array_distinct(F.transform(_pieces("line"), lambda word: F.xxhash64(word)))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    # A generator keeps this step apart from the next. There the levels, being used once, are then
-    # inlined by the optimiser, and no row ever carries them.
-    hashed = lines.withColumn("hashes", F.explode(F.array(hashes)))
+    # As a generator's output the words get compiled code, which a lambda's argument does not.
+    return lines.withColumn("words", F.explode(F.array(_words("line")))).select(
+        F.struct("document", "line_no").alias("place"),
+        F.xxhash64("line").alias("digest"),
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+    )
+
+
+def _distinct_lines(hashed: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+    """The earliest ``place`` of each line, with its ``digest``, traits and ``prefix`` of tokens."""
 
     def token(word_hash: Column) -> Column:
-        level = F.get("levels", _slot(word_hash, counters)).cast("long")
-        low = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
+        level = F.shiftleft(F.get("levels", F.pmod(word_hash, F.lit(counters))), _HASH_BITS)
+        low = F.shiftrightunsigned(word_hash, 32 - _HASH_BITS)
         # Saying that a token can't be null lets Spark sort tokens as primitive numbers.
-        return F.coalesce(F.shiftleft(level, _HASH_BITS).bitwiseOR(low), F.lit(0).cast("long"))
+        return F.coalesce(level.bitwiseOR(low), F.lit(0))
+
+    def bitmap(bit_of: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, word_hash: Column) -> Column:
+            bit = F.call_function("shiftleft", bit_of(word_hash).cast("long"), word_hash)
+            return bits.bitwiseXOR(bit)
+
+        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
     size = F.size("hashes").cast("long")
-    half = _bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 63))
-    ordered = hashed.withColumn("levels", _frequency_levels(lines, counters)).select(
-        F.struct("document", "line_no").alias("place"),
+    half = bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 31))
+    # The levels are used once, so the optimiser inlines them and no row ever carries them.
+    ordered = hashed.withColumn("levels", _frequency_levels(hashed, counters)).select(
+        "place",
+        "digest",
         size.alias("size"),
-        _bitmap(lambda _: F.lit(1).cast("long")).alias("bitmap"),
+        bitmap(lambda _: F.lit(1)).alias("bitmap"),
         F.when(size > _ONE_BITMAP, half).alias("half_bitmap"),
         F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
 
-    size = F.col("size")
-    may_differ = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    prefix = F.slice("tokens", 1, (may_differ + 1 + _extra(size)).cast("int"))
-    described = ordered.select(
-        "place", *_TRAITS, F.xxhash64("tokens").alias("digest"), prefix.alias("prefix")
-    )
+    size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
+    length = F.floor(size * (denominator - numerator) / denominator) + 1 + _extra(size)
     wordless = F.when(size == 0, F.col("place")).alias("wordless")
     return (
-        described.groupBy("digest", *_TRAITS, wordless)
+        ordered.withColumn("prefix", F.slice("tokens", 1, length.cast("int")))
+        .groupBy("digest", *_TRAITS, wordless)
         .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
         .drop("wordless")
     )
 
 
-def _frequency_levels(lines: DataFrame, counters: int) -> Column:
-    """An array of ``counters`` bytes: the logarithm of how often the words of each slot occur."""
-    words = lines.select(F.explode(_pieces("line")).alias("word"))
-    seen = words.select(_slot(F.xxhash64("word"), counters).alias("slot"), F.lit(1).alias("count"))
-    slots = lines.sparkSession.range(counters).select(F.col("id").cast("int"), F.lit(0))
+def _frequency_levels(hashed: DataFrame, counters: int) -> Column:
+    """An array of ``counters`` bytes: the logarithm of how many lines hold each slot's words."""
+    seen = hashed.select(F.explode("hashes").alias("hash"))
+    seen = seen.select(F.pmod("hash", F.lit(counters)).alias("slot"), F.lit(1).alias("count"))
+    slots = hashed.sparkSession.range(counters).select(F.col("id").cast("int"), F.lit(0))
     counts = seen.union(slots).groupBy("slot").agg(F.sum("count").alias("count"))
-    level = F.least(F.ceil(F.log2(F.col("count") + 1) * _LEVELS_PER_DOUBLING), F.lit(127))
-    in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + level))
-    return counts.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte"))).scalar()
+    entries = F.collect_list(F.struct("slot", _level(F.col("count")).alias("level")))
+    return counts.agg(F.sort_array(entries)["level"]).scalar()
+
+
+def _level(count: Column) -> Column:
+    level = _LOWEST_LEVEL + F.ceil(F.log2(count + 1) * _LEVELS_PER_DOUBLING)
+    return F.least(level, F.lit(_TOP_LEVEL)).cast("byte")
 
 
 def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``digest`` of each line that could match any other. A semi-join forms no pairs."""
     postings = _postings(lines, "digest")
-    top_level = math.ceil(math.log2(_MOST_SCREENED) * _LEVELS_PER_DOUBLING)
+    top_level = _level(F.lit(_MOST_SCREENED))
     rare = postings.filter(F.shiftright("token", _HASH_BITS) <= top_level)
     # Both sides are the same plan, so they share one shuffle.
     meeting = _could_match(threshold) & (F.col("one.digest") != F.col("other.digest"))
@@ -225,7 +243,7 @@ def _could_match(threshold: Fraction) -> Column:
     """Whether ``one`` and the ``other`` posting have the same token and pass all three filters."""
     size, other_size = F.col("one.size"), F.col("other.size")
     smaller, total = F.least(size, other_size), size + other_size
-    numerator, denominator = threshold.numerator, threshold.denominator
+    numerator, denominator = threshold.as_integer_ratio()
 
     # Each token that only one of the lines has changes one bit of their bitmaps.
     changed = F.col("one.bitmap").bitwiseXOR(F.col("other.bitmap"))
@@ -246,28 +264,9 @@ def _postings(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.array_distinct(_pieces(line)), "")
-
-
-def _pieces(line: str) -> Column:
-    """The lower-case words of a line, with empty pieces where gaps are not single."""
     # Splitting at one fixed character needs no regular expression, and is much the fastest.
     spaced = F.replace(F.rtrim(line, F.lit("\r")), F.lit("\t"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
-
-
-def _bitmap(takes_part) -> Column:
-    """64 bits, one of which is flipped by each of the ``hashes`` that ``takes_part`` gives a 1."""
-
-    def flip(bits: Column, word_hash: Column) -> Column:
-        place = word_hash.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(word_hash), place))
-
-    return F.aggregate("hashes", F.lit(0).cast("long"), flip)
-
-
-def _slot(word_hash: Column, counters: int) -> Column:
-    return F.pmod(word_hash, F.lit(counters)).cast("int")
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _extra(size: Column) -> Column:
