@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.text import constant
 from hirelens.llm.batches import per_text
 from hirelens.llm.documents import document_key, keyed_rows
 from hirelens.primitives.components import connected_components
-from hirelens.primitives.joins import attach, broadcast_if_small
-from hirelens.primitives.small_tables import small_table
+from hirelens.primitives.joins import attach
 from hirelens.storage.scratch import release, stage
 
 SEED = 42
@@ -63,14 +63,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, crowd: int = 256
 
     ``crowd`` is the size above which a bucket is cut further. It does not affect the result.
     """
-    spark, bucket = fingerprints.sparkSession, ["mask", "bits"]
-    crowded = F.col("count") > max(crowd, 2**max_distance)
+    bucket, crowded = ["mask", "bits"], F.col("count") > max(crowd, 2**max_distance)
     uncut = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cut")).distinct()
     masks, levels = [0], []
     while masks:
-        cuts = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        choices = broadcast_if_small(small_table(spark, "cut bigint, mask bigint", cuts), len(cuts))
-        entries = uncut.join(choices, "cut").select(
+        finer = {mask: _finer_masks(mask, max_distance) for mask in masks}
+        choices = constant(finer, "map<string, array<bigint>>")[F.col("cut").cast("string")]
+        entries = uncut.withColumn("mask", F.explode(choices)).select(
             "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
         )
         sizes = entries.groupBy(bucket).count().filter(F.col("count") > 1)
