@@ -20,16 +20,18 @@ def split_records(text: Column) -> Column:
     return F.array_remove(find_all(text, _RECORD, 1), "")
 
 
+def written_cells(record: Column) -> Column:
+    """The cells of a record with their quotes."""
+    return find_all(F.concat(F.lit(","), record), f",((?:{_QUOTED})?+[^,]*+)", 1)
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record, unquoted and untrimmed."""
-    cells = find_all(F.concat(F.lit(","), record), f",((?:{_QUOTED})?+[^,]*+)", 1)
-    return F.transform(cells, _unquote)
+    return F.transform(written_cells(record), _unquote)
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether quotes stand only around whole cells, or doubled inside those."""
-    cell = f'(?:{_QUOTED}|[^",]*+)'
-    return record.rlike(rf"\A{cell}(?:,{cell})*+\z")
+def is_quoted(cell: Column) -> Column:
+    return cell.startswith('"') & cell.endswith('"')
 
 
 def null_if_marker(cell: Column) -> Column:
@@ -39,5 +41,4 @@ def null_if_marker(cell: Column) -> Column:
 
 def _unquote(cell: Column) -> Column:
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(is_quoted(cell), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from hirelens.functions.csv_text import is_well_quoted, null_if_marker, split_cells
+from hirelens.functions.csv_text import is_quoted, null_if_marker, written_cells
 from hirelens.functions.numbers import finite_or_null
-from hirelens.primitives.running import sliced_running_totals
+from hirelens.functions.text import constant
 from hirelens.sources.tables import RAW_COLUMNS
-from hirelens.storage.files import list_files, require_finished, require_replaceable
-from hirelens.storage.scratch import materialise
-
-# Spark gives each file with quoted line breaks to one task. Splitting by line is about twenty times
-# the work, so it is used where a large file would otherwise leave nearly all cores waiting.
-WHOLE_FILE_BYTES = 1 << 30
-SPLITTING_COST = 20
+from hirelens.storage.files import require_finished, require_replaceable
+from hirelens.storage.scratch import stage
 
 _DIALECT = {
     "header": True,
@@ -30,24 +27,94 @@ _DIALECT = {
     "lineSep": "\n",
     "multiLine": True,
 }
-# The lines within which a header is expected to end.
-_HEADER_LINES = 100
 _ROWS_PER_FILE = 500_000
-_MISFIT = "_misfit_record"
-_OVERLONG = "has more cells than the header"
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class CsvTable:
+    """The ``header`` that some files share, and the :func:`scan_records` that follow it."""
+
+    header: list[str]
+    records: DataFrame
+
+    def accepted(self) -> DataFrame:
+        """The records that fit the header, padded with nulls, and with missing markers as null."""
+        cells = [null_if_marker(F.col(name)) for name in cell_names(len(self.header))]
+        return self.records.filter(F.col("record").isNull()).select(cells).toDF(*self.header)
+
+    def rejected(self) -> DataFrame:
+        """The records that have more cells than the header, and so no safe meaning."""
+        expected = F.lit(len(self.header)).alias("expected_cells")
+        overlong = self.records.filter(F.col("record").isNotNull())
+        return overlong.select("file", expected, "found_cells", "record")
+
+
+def read_csv_table(spark: SparkSession, path: str) -> CsvTable:
     """A CSV file, or a folder of files with one header, with every column as text.
 
-    Columns are named exactly as in the header, and missing markers become null. Short records are
-    padded with nulls. A record with too many cells fails the read, since it has no safe meaning.
+    Quoted line breaks keep Spark from splitting a file. So its task only parses it and stores the
+    records as Parquet, and all later work is shared by as many tasks as the size calls for.
     """
     require_finished(spark, path)
-    header, ending = _read_header(spark, path)
-    read = _read_by_line if _worth_splitting(spark, path) else _read_by_file
-    records = read(spark, str(path), header, ending)
-    return records.select([null_if_marker(records[name]) for name in records.columns]).toDF(*header)
+    header = _read_header(spark, path)
+    cells, found = cell_names(len(header)), F.col("found_cells")
+    names = constant([name or None for name in header], "array<string>")
+    records = stage(
+        scan_records(spark, path, len(header)).withColumns(
+            {
+                "record": F.when(found > len(header), F.col("record")),
+                "like_header": (F.array(cells) == names) & (found == len(header)),
+            }
+        )
+    )
+    first, first_header = F.min("position"), F.min(F.when(records.like_header, records.position))
+    complaint = F.raise_error(F.format_string("%s has a different header", "file"))
+    header_at = F.when(first == first_header, first).otherwise(complaint).alias("position")
+    # One number for each file is less than the listing that Spark already holds.
+    headers = F.broadcast(records.groupBy("file").agg(header_at).select("position"))
+    return CsvTable(header, records.join(headers, "position", "left_anti"))
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_csv_table`, for readers that have no place for rejected records."""
+    table = read_csv_table(spark, path)
+    message = "The CSV record that begins '%.80s' has more cells than the header"
+    fitting = F.when(F.col("record").isNull(), F.col("record"))
+    checked = fitting.otherwise(F.raise_error(F.format_string(message, "record")))
+    return CsvTable(table.header, table.records.withColumn("record", checked)).accepted()
+
+
+def scan_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every record that isn't an empty line, headers too, whether it ends in LF or in CRLF.
+
+    Besides its first ``width`` cells, as :func:`cell_names`, it has its ``file``, a ``position``
+    that rises along the file, its number of ``found_cells`` and the trimmed ``record`` itself.
+    """
+    # With a spare column nearly every record is too short, and so Spark hands out its text too.
+    # That alone tells a CR inside the last cell's quotes from the CR of a line ending.
+    parsed = cell_names(width + 1)
+    reader = spark.read.options(**_DIALECT | {"header": False}, columnNameOfCorruptRecord="record")
+    rows = reader.schema(", ".join(f"{name} string" for name in [*parsed, "record"])).csv(str(path))
+    record = F.coalesce("record", F.to_csv(F.struct(*parsed), {"escape": '"'}))
+    rows = rows.filter(~(F.col("_0").eqNullSafe("\r") & F.col("record").eqNullSafe(""))).select(
+        *parsed,
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("position"),
+        record.alias("record"),
+        written_cells(record).alias("written"),
+    )
+    found, open_ended = F.size("written"), ~is_quoted(F.element_at("written", -1))
+
+    def cell(number: int, name: str) -> Column:
+        without_ending = F.expr(f"nullif(regexp_replace({name}, r'\\r\\z', ''), '')")
+        return F.when(open_ended & (found == number), without_ending).otherwise(rows[name])
+
+    cells = [cell(number, name).alias(name) for number, name in enumerate(parsed[:-1], 1)]
+    return rows.select("file", "position", found.alias("found_cells"), "record", *cells)
+
+
+def cell_names(width: int) -> list[str]:
+    return [f"_{position}" for position in range(width)]
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -86,72 +153,11 @@ def write_raw_csv(postings: DataFrame, path: str) -> int:
     return rows
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the record ending of the first file. An empty file is a raw one."""
-    lines = spark.read.text(str(path), lineSep="\n").head(_HEADER_LINES)
-    records = csv.reader(line["value"] + "\n" for line in lines)
-    header = next(filter(None, records), None)
-    if header is None:
-        return list(RAW_COLUMNS), "\n"
-    return header, "\r\n" if lines[records.line_num - 1]["value"].endswith("\r") else "\n"
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    per_core = F.sum("length") / spark.sparkContext.defaultParallelism
-    limit = F.greatest(F.lit(WHOLE_FILE_BYTES), per_core * SPLITTING_COST)
-    return bool(list_files(spark, path).agg(F.max("length") > limit).first()[0])
-
-
-def _read_by_file(spark: SparkSession, path: str, header: list[str], ending: str) -> DataFrame:
-    # Spark can check each file against the header only if no two names are alike.
-    checkable = len({name.lower() for name in header} - {""}) == len(header)
-    positions = [f"_{position}" for position in range(len(header))]
-    names = [*(header if checkable else positions), _MISFIT]
-    records = (
-        spark.read.options(**_DIALECT | {"lineSep": ending})
-        .options(enforceSchema=not checkable, columnNameOfCorruptRecord=_MISFIT)
-        .schema(StructType([StructField(name, StringType()) for name in names]))
-        .csv(path)
-        .toDF(*positions, _MISFIT)
-    )
-    overlong = F.size(split_cells(F.col(_MISFIT))) > len(header)
-    return records.filter(_fail_if(overlong, F.col(positions[0]), _OVERLONG)).drop(_MISFIT)
-
-
-def _read_by_line(spark: SparkSession, path: str, header: list[str], ending: str) -> DataFrame:
-    """Split files anywhere. A line starts a record if an even number of quotes came before it."""
-    text, before = F.col("value"), F.col("before")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        text,
-    )
-
-    def count_along_file(rows: DataFrame, weight: Column) -> DataFrame:
-        return sliced_running_totals(materialise(rows), ["file"], "block", ["line"], weight)
-
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
-    starts = ((before % 2 == 0) & (text != ending[:-1])).cast("int").alias("starts")
-    marked = count_along_file(lines, quotes).select(*lines.columns, starts)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["value"]
-    records = (
-        count_along_file(marked, F.col("starts"))
-        .groupBy("file", (before + F.col("starts")).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"[\r\n]++\z", "").alias("value"))
-        .withColumn("cells", split_cells(text))
-    )
-    cells, record_no = F.col("cells"), F.col("record_no")
-    sound = (
-        _fail_if(~is_well_quoted(text), text, "has a stray quote, so its file can't be split")
-        & _fail_if(F.size(cells) > len(header), text, _OVERLONG)
-        & _fail_if((record_no == 1) & (cells != F.lit(header)), text, "is a different header")
-    )
-    body = records.select(F.explode(F.when(sound & (record_no > 1), F.array(cells))).alias("cells"))
-    return body.select([F.get(cells, at).alias(f"_{at}") for at in range(len(header))])
-
-
-def _fail_if(fault: Column, record: Column, complaint: str) -> Column:
-    """True, unless the record has the fault; then the job fails and shows how the record begins."""
-    message = F.format_string(f"The CSV record that begins '%.80s' {complaint}", record)
-    return F.when(fault, F.raise_error(message)).otherwise(True)
+def _read_header(spark: SparkSession, path: str) -> list[str]:
+    """The first record of some file, however far down it is. An empty input is a raw file."""
+    for wanted in (100 << 4 * attempt for attempt in count()):
+        lines = spark.read.text(str(path), lineSep="\n").head(wanted)
+        records = csv.reader(line["value"] + "\n" for line in lines)
+        header = next(filter(None, records), list(RAW_COLUMNS))
+        if records.line_num < wanted:
+            return header

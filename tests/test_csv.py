@@ -7,13 +7,14 @@ from datetime import datetime
 
 import pytest
 
+from hirelens.jobs.cleaning import run_cleaning
 from hirelens.operators.cleaning import standardise_columns
 from hirelens.plans import ingest
 from hirelens.sources import csv_io, deliveries, external
 from hirelens.sources.tables import RAW_POSTINGS
 from hirelens.vocabulary import MISSING_MARKERS
 from tests.awkward import BOM
-from tests.support import assert_rows, csv_rows, frame, settings, stored_rows
+from tests.support import assert_rows, csv_rows, frame, stored_rows
 
 
 def unmarked(cells):
@@ -35,22 +36,7 @@ def write_file(path, content: str) -> str:
     return str(path)
 
 
-@pytest.fixture
-def by_line(monkeypatch):
-    monkeypatch.setattr(csv_io, "WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_io, "SPLITTING_COST", 0)
-
-
-@pytest.fixture(params=["by file", "by line"])
-def both_readers(request, spark):
-    """Have files taken for small, or for so large that they are split every few kilobytes."""
-    if request.param == "by line":
-        request.getfixturevalue("by_line")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
-        yield
-
-
-def test_any_cell_survives_writing_and_reading(spark, tmp_path, both_readers):
+def test_any_cell_survives_writing_and_reading(spark, tmp_path):
     rows = [*hostile_rows(), ("x" * 100_000, "many\n\nlines\n" * 1000, "")]
     csv_io.export_csv(frame(spark, rows, "a string, b string, c string"), tmp_path / "out")
     assert_rows(csv_io.read_text_csv(spark, tmp_path / "out"), map(unmarked, rows))
@@ -59,32 +45,59 @@ def test_any_cell_survives_writing_and_reading(spark, tmp_path, both_readers):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("start", ["", BOM])
-def test_files_from_other_tools(spark, tmp_path, both_readers, ending, start):
+def test_files_from_other_tools(spark, tmp_path, ending, start):
     lines = ['"Role",a.b', '" x, ""y"" ",N/A', "", "short", '"one\ntwo\r\nthree",\\']
     table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", start + ending.join(lines)))
     assert table.columns == ["Role", "a.b"]
     assert_rows(table, [(' x, "y" ', None), ("short", None), ("one\ntwo\r\nthree", "\\")])
 
 
-def test_a_large_file_with_a_stray_quote_fails_the_read(spark, tmp_path, by_line):
-    table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", 'a\n5" nail\nnext\n'))
-    with pytest.raises(Exception, match="stray quote"):
-        table.collect()
+def test_a_stray_quote_is_plain_text(spark, tmp_path):
+    content = 'a,b\n27" monitor tester,5\nnext,6"\r\n'
+    table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", content))
+    assert_rows(table, [('27" monitor tester', "5"), ("next", '6"')])
+
+
+def test_line_endings_may_differ_within_and_between_files(spark, tmp_path):
+    write_file(tmp_path / "in" / "1.csv", 'a,b\n1,N/A\r\n2,6 \r\n\r\n3,"kept\r"\n4\r\na,b\n')
+    write_file(tmp_path / "in" / "2.csv", 'a,b\r\n5,x\n6,\r\n7,"y\r\n"\r\n8,z')
+    expected = [("1", None), ("2", "6 "), ("3", "kept\r"), ("4", None), ("a", "b")]
+    expected += [("5", "x"), ("6", None), ("7", "y\r\n"), ("8", "z")]
+    assert_rows(csv_io.read_text_csv(spark, tmp_path / "in"), expected)
+
+
+@pytest.mark.parametrize("blanks", ["\n" * 99, "\n" * 100, "\r\n" * 5000], ids=len)
+def test_the_header_may_follow_any_number_of_empty_lines(spark, tmp_path, blanks):
+    table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", f'{blanks}a,"b\nc"\n1,2\n'))
+    assert table.columns == ["a", "b\nc"]
+    assert_rows(table, [("1", "2")])
+
+
+def test_cleaning_sets_overlong_records_aside(spark, tmp_path):
+    def clean(*lines: str) -> list[tuple]:
+        path = write_file(tmp_path / "in.csv", "\n".join(["Role,Salary", "Cook,5K", *lines]))
+        cleaned = run_cleaning(spark, path, tmp_path / "out").cleaned
+        assert_rows(cleaned.select("job_title"), [("Cook",)])
+        return [(row["found_cells"], row["record"]) for row in csv_rows(tmp_path / "out.rejected")]
+
+    overlong = ["Baker,5,000", "Tailor,,", 'Smith,1,"2,3",4']
+    assert clean(*overlong) == list(zip("334", overlong))
+    assert clean() == []
 
 
-def test_headers_that_differ_only_in_case(spark, tmp_path, both_readers):
+def test_headers_that_differ_only_in_case(spark, tmp_path):
     content = "Location,location,location,SALARY,\nPune,,Delhi,5,x\nPune,Goa,,5,x\n"
     raw = standardise_columns(csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", content)))
     assert_rows(raw.select("location", "salary"), [("Pune", None), ("Goa", None)])
 
 
-def test_an_overlong_record_fails_the_read(spark, tmp_path, both_readers):
+def test_an_overlong_record_fails_the_read(spark, tmp_path):
     table = csv_io.read_text_csv(spark, write_file(tmp_path / "in.csv", "a,b\n1,2\n1,2,3\n"))
     with pytest.raises(Exception, match="more cells than the header"):
         table.select("a").collect()
 
 
-def test_files_with_different_headers_fail_the_read(spark, tmp_path, both_readers):
+def test_files_with_different_headers_fail_the_read(spark, tmp_path):
     write_file(tmp_path / "in" / "1.csv", "a,b\n1,2\n")
     write_file(tmp_path / "in" / "2.csv", "b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
@@ -149,12 +162,18 @@ def test_deliveries_are_split_as_the_csv_module_splits_them(spark, data_dir, tmp
     assert sorted(set_aside) == sorted(file_id for file_id, _, _ in rejected)
 
 
-def test_a_large_loose_delivery_is_read_whole(spark, tmp_path):
+def test_loose_deliveries_are_streamed_each_under_its_own_header(spark, tmp_path):
     rows, content = [*hostile_rows(30_000), ('"' * 100_000, "", "")], io.StringIO()
     csv.writer(content).writerows([("a", "b", "c"), *rows])
     write_file(tmp_path / "in" / "big.csv", content.getvalue())
-    records = deliveries.file_records(deliveries.read_deliveries(spark, tmp_path / "in"))
-    assert_rows(deliveries.accepted_records(records).select("cells"), [[unmarked(r)] for r in rows])
+    write_file(tmp_path / "in" / "narrow.csv", f"{BOM}\r\nRole\r\nCook\n\n1,2,3,4,5\n")
+    write_file(tmp_path / "in" / "empty.csv", "")
+    records = deliveries.read_deliveries(spark, tmp_path / "in")
+    assert_rows(
+        deliveries.accepted_records(records).drop("file_id"),
+        [(["Role"], ["Cook"]), *((["a", "b", "c"], unmarked(row)) for row in rows)],
+    )
+    assert_rows(deliveries.rejected_records(records).drop("file_id"), [(2, 1, 5, "1,2,3,4,5")])
 
 
 def test_stray_quotes_cost_no_other_record(spark):
