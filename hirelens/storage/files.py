@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -13,10 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def list_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """``path``, ``length`` and ``modificationTime`` of the data files below some paths."""
+def version_of_files(spark: SparkSession, *paths: str) -> str:
+    """A checksum of the names, sizes and change times of all files. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return files.load([str(path) for path in paths]).drop("content")
+    signature = F.xxhash64("path", "length", "modificationTime")
+    return str(files.load([str(path) for path in paths]).agg(F.bit_xor(signature)).first()[0])
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.primitives.components import connected_components
 from hirelens.storage import scratch
 from hirelens.storage.files import Location
 from hirelens.storage.store import Store
@@ -20,10 +21,35 @@ def test_scratch_folders_are_new_and_on_the_shared_storage(spark, tmp_path):
     assert len(folders) == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    local, shared = (
+        SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+        for warehouse in ("file:/warehouse", "hdfs:/warehouse")
+    )
+    assert scratch.shared_root(shared) == "hdfs:/warehouse"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_root(local)
+
+
+def test_only_stored_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    stored = [scratch.stage(own), scratch.materialise(own)]
+    folders = [Location(spark, scratch._folders[table]) for table in stored]
+    assert [table.count() for table in stored] == [3, 3]
+    scratch.release(own, *stored, *stored)
+    assert own.count() == 3
+    assert not any(folder.exists() for folder in folders)
+
+
+def test_a_loop_keeps_only_its_last_checkpoint(spark):
+    chain = scratch.materialise(spark.range(40).select("id", (F.col("id") + 1).alias("next")))
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names("rdd-*"))
+    components = connected_components(chain)
+    assert len(set(checkpoints.names("rdd-*")) - before) == 1
+    assert components.filter("component = 0").count() == 41
 
 
 def test_a_store_shows_only_committed_loads_and_notices_another_writer(spark, tmp_path):
