@@ -22,7 +22,7 @@ def clean_postings(
     """Hand the raw table to the cleaning job as the raw file, and save the cleaned file."""
     raw_path = inputs.output(spark, None, "raw_postings.csv")
     csv_io.export_csv(inputs.spread_raw(spark, data_dir), raw_path)
-    cleaned_path = inputs.output(spark, output_dir, "cleaned_postings.csv")
+    cleaned_path = inputs.output(spark, output_dir, inputs.CLEANED_FILE)
     return run_cleaning(spark, raw_path, cleaned_path, rules).cleaned
 
 
@@ -42,7 +42,7 @@ def clean_csv_files(
 def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the cleaned postings as a flat file, and return its cells; empty ones are null."""
     cleaned = inputs.cleaned(spark, data_dir)
-    path = inputs.output(spark, output_dir, "cleaned_postings.csv")
+    path = inputs.output(spark, output_dir, inputs.CLEANED_FILE)
     csv_io.export_csv(cleaned, path)
     return csv_io.read_typed_csv(spark, path, cleaned.schema)
 

@@ -13,6 +13,8 @@ from hirelens.sources.tables import CSV_FILES, EXTERNAL_POSTINGS, RAW_POSTINGS,
 from hirelens.storage.files import join
 from hirelens.storage.scratch import scratch_folder
 
+CLEANED_FILE = "cleaned_postings.csv"
+
 
 def external(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded external postings, for queries that do little work per row."""
@@ -51,7 +53,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_file(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Save the cleaned postings as the cleaned file, and return its path."""
-    path = output(spark, output_dir, "cleaned_postings.csv")
+    path = output(spark, output_dir, CLEANED_FILE)
     export_csv(cleaned(spark, data_dir), path)
     return path
 

@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hirelens.session import build_session
 from tests import awkward
@@ -47,6 +48,26 @@ def no_cross_joins(spark):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of everything that a test stores or collects. None may be a cross join."""
+    seen, frames = [], type(spark.range(0))
+
+    def noted(action, table_of):
+        def run(target, *args, **options):
+            plan = physical_plan(table_of(target))
+            assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+            seen.append(plan)
+            return action(target, *args, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted(DataFrameWriter.parquet, lambda w: w._df))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frames, name, noted(getattr(frames, name), lambda table: table))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with 16,000 external postings."""

@@ -8,10 +8,10 @@ from hirelens.jobs import end_to_end
 from hirelens.jobs.scrape import run_scrape
 from hirelens.operators.cleaning import CleaningRules
 from hirelens.operators.segments import Segment
-from hirelens.plans import dashboards, market, pay_sql, skills, skills_sql, trends
+from hirelens.plans import dashboards, ingest, inputs, market, pay_sql, skills, skills_sql, trends
 from hirelens.sources.tables import CRAWLS, RAW_COLUMNS, SEARCH_PAGES
 from tests import page_model
-from tests.support import assert_matches_sql, assert_rows, csv_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, csv_rows, run_sql, write_tables
 
 
 def crawl_tables(data_dir):
@@ -63,6 +63,17 @@ def test_other_pages_replace_every_stage(spark, small_dir, empty_dir, tmp_path):
     assert dashboards.pages_to_dashboard(spark, empty_dir, tmp_path).isEmpty()
 
 
+def test_postings_come_from_the_cleaned_file_once_the_data_folder_has_one(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_postings=[{"job_title": "Cook"}],
+        external_postings=[{"posting_id": 1, "job_title_short": "Baker"}],
+    )
+    assert_rows(ingest.load_postings(spark, folder).select("job_title"), [("Baker",)])
+    inputs.cleaned_file(spark, folder, folder)
+    assert_rows(ingest.load_postings(spark, folder).select("job_title"), [("Cook",)])
+
+
 def test_the_summary_file_is_in_rank_order(spark, sample_dir, tmp_path):
     summary = skills.skill_summary(spark, sample_dir, tmp_path, Segment("Germany", "Data Engineer"))
     expected = f"""SELECT * EXCLUDE (country, role) FROM ({skills_sql.ALL_SEGMENT_SKILL_SUMMARY})
