@@ -8,6 +8,7 @@ only its most posted key, which is the only one that could be chosen.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,15 +22,25 @@ from hirelens.primitives.ranking import take_ranked
 from hirelens.storage.scratch import materialise
 from hirelens.vocabulary import LEGAL_SUFFIXES
 
-# Shorter names are too often one keystroke from another employer.
-MIN_TYPO_LENGTH = 6
-# How many times as many postings the right spelling needs. Dropping or swapping letters seldom
-# gives another real name; adding or changing one does so more often.
-SLIP_RATIO = 1
-CHANGE_RATIO = 50
 
+@dataclass(frozen=True)
+class TypoRule:
+    """How many times as many postings a name needs for another to count as its typing error.
 
-def resolve_employers(external: DataFrame, cleaned: DataFrame) -> DataFrame:
+    Dropping or swapping letters, a *slip*, seldom gives another real name; adding or changing one
+    does so more often. A slip with at most ``rare_postings`` needs no ratio. A name shorter than
+    ``telling_length`` has many real neighbours, so its ratio grows with the square of the shortfall.
+    """
+
+    slip_ratio: float = 10
+    change_ratio: float = 50
+    rare_postings: int = 2
+    telling_length: int = 6
+
+
+def resolve_employers(
+    external: DataFrame, cleaned: DataFrame, rule: TypoRule = TypoRule()
+) -> DataFrame:
     """One row per spelling in either source, with its ``employer`` and its postings in each.
 
     An employer is named by its most posted spelling. ``matched_by`` tells how a spelling differs
@@ -47,7 +58,7 @@ def resolve_employers(external: DataFrame, cleaned: DataFrame) -> DataFrame:
     ).filter(F.col("name").isNotNull())
 
     keys = spellings.groupBy("key").agg(F.sum("postings").alias("key_postings"))
-    groups = connected_components(_typo_links(keys)).toDF("key", "group")
+    groups = connected_components(_typo_links(keys, rule)).toDF("key", "group")
     grouped_keys = keys.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
     members = materialise(attach(spellings, grouped_keys, ["key"]))
 
@@ -96,18 +107,22 @@ def employer_key(name: Column) -> Column:
     return F.coalesce(F.nullif(bare, F.lit("")), name)
 
 
-def _typo_links(keys: DataFrame) -> DataFrame:
+def _typo_links(keys: DataFrame, rule: TypoRule) -> DataFrame:
     """Each key that looks like a typing error, with the key that was meant."""
     key = F.col("key")
     # Patterns outnumber keys by far, so they carry a key's place in this order and not its text.
     ranked = materialise(
-        keys.filter(F.length(key) >= MIN_TYPO_LENGTH)
-        .orderBy("key_postings", F.length(key), key)
+        keys.withColumn("key_length", F.length(key))
+        .orderBy("key_postings", "key_length", key)
         .withColumn("standing", F.monotonically_increasing_id())
     )
     edits = materialise(_edit_patterns(ranked))
-    slips = _matches(edits, SLIP_RATIO, meant=["dropped", "swapped"], typed=["whole"])
-    changes = _matches(edits, CHANGE_RATIO, meant=["whole", "blank"], typed=["dropped", "blank"])
+    shortness = F.greatest(F.pow(rule.telling_length / F.col("key_length"), 2), F.lit(1.0))
+    slip = F.when(F.col("key_postings") > rule.rare_postings, rule.slip_ratio).otherwise(1)
+    slips = _matches(edits, shortness * slip, meant=["dropped", "swapped"], typed=["whole"])
+    changes = _matches(
+        edits, shortness * rule.change_ratio, meant=["whole", "blank"], typed=["dropped", "blank"]
+    )
     links = slips.union(changes).groupBy("typed").agg(F.max("meant").alias("meant"))
     for side in ("typed", "meant"):
         links = links.join(ranked.select("standing", key).toDF(side, f"{side}_key"), side)
@@ -116,7 +131,7 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     return confirmed.select("typed_key", "meant_key")
 
 
-def _matches(edits: DataFrame, ratio: int, meant: list[str], typed: list[str]) -> DataFrame:
+def _matches(edits: DataFrame, ratio: Column, meant: list[str], typed: list[str]) -> DataFrame:
     """Each standing whose ``typed`` pattern is a ``meant`` pattern of one far enough above it."""
 
     def by_pattern(rows: DataFrame, patterns: list[str]) -> DataFrame:
@@ -124,7 +139,7 @@ def _matches(edits: DataFrame, ratio: int, meant: list[str], typed: list[str]) -
 
     postings = F.col("key_postings")
     best = (
-        by_pattern(edits.filter(postings >= ratio), meant)
+        by_pattern(edits, meant)
         .groupBy("pattern")
         .agg(F.max("standing").alias("meant"), F.max(postings).alias("meant_postings"))
     )
@@ -139,9 +154,8 @@ def _edit_patterns(ranked: DataFrame) -> DataFrame:
     A text's hash is the exclusive or of the hashes of its placed letters. So an edit takes constant
     time, and a name of any length costs only as much as its letters. Digits are never edited.
     """
-    letters = ranked.select(
-        "standing", "key_postings", F.posexplode(find_all(F.col("key"), ".")).alias("at", "letter")
-    )
+    spelt = F.posexplode(find_all(F.col("key"), ".")).alias("at", "letter")
+    letters = ranked.select("standing", "key_postings", "key_length", spelt)
     in_order = Window.partitionBy("standing").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -45,6 +45,17 @@ def test_look_alikes_stay_apart_and_blanks_are_no_employer(spark):
     assert_rows(resolved.select("company_name", "employer"), [(name, name) for name in distinct])
 
 
+def test_only_a_rare_name_is_taken_for_a_typing_error(spark):
+    apart = {"Carlton Data": 400, "Carton Data": 400, "Brandel": 501, "Barndel": 500}
+    apart |= {"Nordlake": 90, "Nordlak": 10, "SAP": 1, "SPA": 1}
+    meant = {"Fieldstone": 100, "Oakmere": 1, "IBM": 300}
+    typos = {"Feldstone": 10, "Oakmer": 1, "IMB": 2, "IBN": 1}
+    expected = [(name, name) for name in apart | meant]
+    expected += zip(typos, ["Fieldstone", "Oakmere", "IBM", "IBM"])
+    resolved = resolve(spark, apart | meant | typos)
+    assert_rows(resolved.select("company_name", "employer"), expected)
+
+
 def test_a_typing_error_is_found_anywhere_in_a_very_long_name(spark):
     name = "".join(random.Random(14).choices("abcdef", k=50_000))
     resolved = resolve(spark, {name: 2, name[:49_000] + name[49_001:]: 1})
@@ -59,9 +70,9 @@ def test_grouping_equals_comparing_every_two_names(spark):
         differ = [at for at, (a, b) in enumerate(zip(typed, meant)) if a != b]
         swapped = sorted(typed) == sorted(meant) and len(differ) == 2 and differ[1] == differ[0] + 1
         if swapped or typed in without_one(meant):
-            return employers.SLIP_RATIO
+            return 10 if counts[typed] > 2 else 1
         changed = meant in without_one(typed) or (len(typed) == len(meant) and len(differ) == 1)
-        return employers.CHANGE_RATIO if changed else float("inf")
+        return 50 if changed else float("inf")
 
     def root(name):
         candidates = [
