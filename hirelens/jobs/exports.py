@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.operators import dashboard, demand
 from hirelens.primitives.overlap import concurrently
@@ -54,6 +55,7 @@ def export_country(in_country: DataFrame, path: str) -> DataFrame:
     table = materialise(dashboard.country_export(in_country))
     export_csv(table, path)
     log.info("Saved the country export to %s", path)
+    log_first_rows("country export", table.orderBy(F.desc("job_count"), "skill", "role", "city"))
     return table
 
 
@@ -68,8 +70,15 @@ def export_all_skill_summaries(external: DataFrame, path: str) -> DataFrame:
     return _export_ranked(summaries, ["country", "role", "rank"], path)
 
 
+def log_first_rows(title: str, table: DataFrame, n: int = 10) -> None:
+    """Show how a table begins, if anyone is listening."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("The first rows of the %s:\n%s", title, "\n".join(map(str, table.head(n))))
+
+
 def _export_ranked(summary: DataFrame, order: list[str], path: str) -> DataFrame:
     table = materialise(summary)
     export_csv(table.orderBy(order), path)
     log.info("Saved the skill summary to %s", path)
+    log_first_rows("skill summary", table.orderBy(order))
     return table

@@ -9,13 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.jobs.exports import export_country, export_skill_summary
+from hirelens.jobs.exports import export_country, export_skill_summary, log_first_rows
 from hirelens.operators import cooccurrence, demand, market, pay, trends
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment, filter_country, filter_segment
 from hirelens.primitives.overlap import concurrently
 from hirelens.sources.external import read_external
 from hirelens.storage.files import join, require_replaceable
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, release, stage
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,19 @@ _TREND_FIGURES = {
 def run_exploratory_report(
     spark: SparkSession, external_path: str, output_dir: str, segment: Segment = DEFAULT_SEGMENT
 ) -> DataFrame:
-    """Analyse roles, countries, cities, employers, pay and skills, and save the country export."""
+    """Analyse roles, countries, cities, employers, pay and skills, and save the country export.
+
+    The input is scanned twice: for a census of all countries, and for a decoded copy of one.
+    """
     external = read_external(spark, external_path)
-    in_country = filter_country(external, segment.country)
-    postings = _decoded_once(external, segment, "company_name", "job_location")
+    log_first_rows("postings", external)
+    unused = ("posting_id", *market.BENEFITS)
+    census, in_country = concurrently(
+        spark,
+        lambda: materialise(market.census(external)),
+        lambda: stage(filter_country(external, segment.country).drop(*unused)),
+    )
+    postings = filter_segment(in_country, segment)
     salary_stats, _ = concurrently(
         spark,
         lambda: materialise(demand.skill_salary_stats(postings)),
@@ -63,10 +72,10 @@ def run_exploratory_report(
         output_dir,
         salary_box_stats=lambda: pay.salary_box_stats(in_country),
         top_skills_per_role=lambda: demand.top_skills_per_role(in_country),
-        dataset_overview=lambda: market.dataset_overview(external),
-        postings_by_role=lambda: market.postings_by_role(external),
-        top_countries=lambda: market.top_countries(external),
-        benefit_shares=lambda: market.benefit_shares(external),
+        dataset_overview=lambda: market.census_overview(census, len(external.columns)),
+        postings_by_role=lambda: market.postings_by_role(census, weight="postings"),
+        top_countries=lambda: market.top_countries(census, weight="postings"),
+        benefit_shares=lambda: market.benefit_shares(census, weight="postings"),
         top_cities=lambda: market.top_cities(postings),
         top_companies=lambda: market.top_companies(postings),
         monthly_company_hiring=lambda: market.monthly_company_hiring(postings),
@@ -76,6 +85,7 @@ def run_exploratory_report(
         top_paid_skills=lambda: demand.top_paid_skills(salary_stats),
         top_demanded_skills=lambda: demand.top_demanded_skills(salary_stats),
     )
+    release(census, in_country, salary_stats)
     return _key_figures(tables, _EXPLORATORY_FIGURES)
 
 
@@ -107,6 +117,7 @@ def run_skill_trends_report(
         skill_movers=lambda: trends.skill_movers(trends.skill_net_growth(shares)),
         skill_summary=lambda: summary,
     )
+    release(postings, shares, matrix, optimal, summary)
     return _key_figures(tables, _TREND_FIGURES)
 
 

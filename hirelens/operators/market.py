@@ -15,23 +15,36 @@ from hirelens.primitives.ranking import (
     most_frequent,
     rank_by_count,
     restrict_to_top,
+    take_ranked,
     take_ranked_per_group,
 )
 
 BENEFITS = ("job_work_from_home", "job_no_degree_mention", "job_health_insurance")
 
 
-def dataset_overview(external: DataFrame) -> DataFrame:
-    """One row: size, date range, and the numbers of countries and roles."""
-    # Grouping first spares the two distinct counts from each taking a copy of every row.
-    segments = external.groupBy("job_country", "job_title_short").agg(
+def census(external: DataFrame, benefits: Sequence[str] = BENEFITS) -> DataFrame:
+    """The ``postings`` and their date range for each country, role and set of benefits.
+
+    All worldwide tables follow from this small one, with ``postings`` as their ``weight``.
+    """
+    return external.groupBy("job_country", "job_title_short", *benefits).agg(
         F.count("*").alias("postings"),
         F.min("job_posted_date").alias("first"),
         F.max("job_posted_date").alias("last"),
     )
-    return segments.agg(
+
+
+def dataset_overview(external: DataFrame) -> DataFrame:
+    """One row: size, date range, and the numbers of countries and roles."""
+    # Grouping first spares the two distinct counts from each taking a copy of every row.
+    return census_overview(census(external, benefits=()), len(external.columns))
+
+
+def census_overview(counted: DataFrame, column_count: int) -> DataFrame:
+    """The :func:`dataset_overview` of the table that a :func:`census` was taken of."""
+    return counted.agg(
         F.coalesce(F.sum("postings"), F.lit(0)).alias("row_count"),
-        F.lit(len(external.columns)).alias("column_count"),
+        F.lit(column_count).alias("column_count"),
         F.min("first").cast("date").alias("first_date"),
         F.max("last").cast("date").alias("last_date"),
         F.count_distinct("job_country").alias("countries"),
@@ -48,14 +61,16 @@ def segment_coverage(segment: DataFrame) -> DataFrame:
     )
 
 
-def postings_by_role(external: DataFrame) -> DataFrame:
+def postings_by_role(external: DataFrame, weight: str | None = None) -> DataFrame:
     """Every role, ranked by its postings."""
-    return rank_by_count(frequencies(with_role(external), "role"), "postings", "role")
+    roles = frequencies(with_role(external), "role", weight=weight)
+    return rank_by_count(roles, "postings", "role")
 
 
-def top_countries(external: DataFrame, n: int = 15) -> DataFrame:
+def top_countries(external: DataFrame, n: int = 15, weight: str | None = None) -> DataFrame:
     """The ``n`` countries with most postings."""
-    return most_frequent(external.withColumnRenamed("job_country", "country"), "country", n)
+    countries = frequencies(external, "job_country", weight=weight).toDF("country", "postings")
+    return take_ranked(countries, [F.desc("postings"), "country"], n)
 
 
 def top_cities(segment: DataFrame, n: int = 15) -> DataFrame:
@@ -75,14 +90,17 @@ def monthly_company_hiring(segment: DataFrame, n: int = 8, skip: int = 1) -> Dat
     return leading.groupBy(month, "company_name").agg(F.count("*").alias("postings"))
 
 
-def benefit_shares(external: DataFrame, benefits: Sequence[str] = BENEFITS) -> DataFrame:
+def benefit_shares(
+    external: DataFrame, benefits: Sequence[str] = BENEFITS, weight: str | None = None
+) -> DataFrame:
     """For each benefit flag, the postings where it is true and false, and their share."""
+    each = F.col(weight) if weight else F.lit(1)
     outcomes = [
         F.struct(
             F.lit(benefit).alias("benefit"),
             F.lit(value).alias("value"),
-            F.count_if(F.col(benefit) == value).alias("postings"),
-            F.count(benefit).alias("answered"),
+            F.sum(F.when(F.col(benefit) == value, each)).alias("postings"),
+            F.sum(F.when(F.col(benefit).isNotNull(), each)).alias("answered"),
         )
         for benefit in benefits
         for value in (False, True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators import baskets, cooccurrence, network
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment
 from hirelens.plans import inputs
+from hirelens.storage.scratch import materialise
 
 
 def skill_cooccurrence(
@@ -65,4 +66,5 @@ def skill_learning_path(
 
 
 def _matrix(spark: SparkSession, data_dir: str, segment: Segment) -> DataFrame:
-    return cooccurrence.cooccurrence_matrix(inputs.in_segment(spark, data_dir, segment))
+    lists = materialise(inputs.in_segment(spark, data_dir, segment).select("job_skills"))
+    return cooccurrence.cooccurrence_matrix(lists)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.primitives.joins import attach
 from hirelens.primitives.running import running_totals
 from hirelens.storage.scratch import materialise
 
@@ -44,8 +45,9 @@ def summarise(tallies: DataFrame, keys: Sequence[str], **measures: Column) -> Da
 def values_at(requests: DataFrame, positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each request the ``value`` at its ``position``, from 0, in a :func:`positioned` table.
 
-    Requests also hold ``keys`` and ``group_total``. They are sorted in among the values of their
-    stretch of the group, and take the last one before them.
+    Requests also hold ``keys`` and ``group_total``. Each distinct position is sorted in among the
+    values of its stretch of the group, and takes the last one before it. Many requests for one
+    position therefore meet only in a join, which can split them.
     """
 
     def stretch_of(position: Column) -> Column:
@@ -58,18 +60,20 @@ def values_at(requests: DataFrame, positions: DataFrame, keys: Sequence[str]) ->
         first.alias("position"),
         F.col("value").alias("_found"),
     )
-    asked = requests.withColumn("_stretch", stretch_of(F.col("position")))
+    requests, place = materialise(requests), [*keys, "position"]
+    asked = requests.select(*place, stretch_of(F.col("position")).alias("_stretch")).distinct()
     so_far = (
         Window.partitionBy(*keys, "_stretch")
         .orderBy("position", F.asc_nulls_last("_found"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    answers = (
         asked.unionByName(values, allowMissingColumns=True)
         .withColumn("value", F.last("_found", ignorenulls=True).over(so_far))
         .filter(F.col("_found").isNull())
-        .select(*requests.columns, "value")
+        .select(*place, "value")
     )
+    return attach(requests, answers, place)
 
 
 def quantile(p: float) -> Column:

@@ -12,9 +12,12 @@ from hirelens.primitives.running import Order, running_totals
 from hirelens.storage.scratch import materialise
 
 
-def frequencies(table: DataFrame, key: str, count: str = "postings") -> DataFrame:
-    """The number of rows for each non-null value of ``key``."""
-    return table.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(count))
+def frequencies(
+    table: DataFrame, key: str, count: str = "postings", weight: str | None = None
+) -> DataFrame:
+    """The number of rows, or the sum of their ``weight``, for each non-null value of ``key``."""
+    total = F.sum(weight) if weight else F.count("*")
+    return table.filter(F.col(key).isNotNull()).groupBy(key).agg(total.alias(count))
 
 
 def take_ranked(table: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:

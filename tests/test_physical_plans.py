@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.operators.crawls import replay_crawls
 from hirelens.plans import dashboards_sql, ingest, inputs, market, skills, skills_sql, tracking_sql
 from hirelens.plans.catalogue import named_queries
 from hirelens.primitives import joins, running
-from hirelens.sources.tables import RAW_POSTINGS
-from tests.support import assert_matches_sql, physical_plan, settings, write_table
+from hirelens.sources.tables import CRAWLS, RAW_POSTINGS, SEARCH_PAGES
+from tests import page_model
+from tests.support import assert_matches_sql, assert_rows, physical_plan, settings, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -38,8 +40,26 @@ def test_unused_columns_are_not_shuffled_to_remove_duplicates(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["skill_mentions", "standardise_skills", "skill_cooccurrence"])
-def test_skill_lists_are_decoded_once(spark, small_dir, name):
-    assert physical_plan(named_queries()[name](spark, small_dir)).count("split(") == 1
+def test_skill_lists_are_decoded_once(spark, small_dir, plans, name):
+    named_queries()[name](spark, small_dir).collect()
+    assert "".join(plans).count("split(") == 1
+
+
+def test_the_exploratory_report_scans_its_input_twice(spark, small_dir, plans):
+    market.exploratory_report(spark, small_dir).collect()
+    assert len(re.findall(r"FileScan.*external_postings", "\n".join(plans))) == 2
+
+
+def test_html_is_parsed_where_it_is_read_and_never_shuffled(spark, awkward_dir, plans):
+    tables = SEARCH_PAGES.load(spark, awkward_dir), CRAWLS.load(spark, awkward_dir)
+    postings, report = page_model.replay(awkward_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        replay = replay_crawls(*tables)
+        assert_rows(replay.postings(), postings)
+        assert_rows(replay.report(), report)
+    (parsing,) = [plan for plan in plans if "html#" in plan]
+    assert "Exchange" not in parsing
+    assert "LessThan(http_status,400)" in parsing
 
 
 def test_pages_are_parsed_once(spark, small_dir):
