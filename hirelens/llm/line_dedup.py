@@ -10,14 +10,14 @@ This is an exact set-similarity self-join (Xiao et al., 2008) in column expressi
 4. The texts of the lines still in question are fetched, and Jaccard similarity is verified.
 
 One earlier match is enough to remove a line. So lines are first compared with only the earliest
-holders of their tokens, which settles a large group of near copies without forming its pairs.
+holders of one prefix token, which settles a large group of near copies without forming its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ _MOST_SCREENED = 1 << 16
 _TOKENS_PER_EXTRA = 64
 # Lines with more tokens than this fill one 64-bit bitmap, and get a second.
 _ONE_BITMAP = 64
-# How many early holders of each token a line is tried against, before it is tried against all.
+# How many early holders of a token a line is tried against, before it is tried against all.
 _EARLY_HOLDERS = (1, 16)
 _TRAITS = ("size", "bitmap", "half_bitmap")
 
@@ -96,9 +96,10 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
     suspects = stage(firsts.join(_screen(firsts, threshold), "digest", "left_semi"))
     texts = stage(_texts_of(suspects, docs))
 
-    postings, unsettled, matches = _postings(suspects, "place"), suspects, []
-    for partners in [*(_early_holders(postings, count) for count in _EARLY_HOLDERS), postings]:
-        matches.append(stage(_matched(unsettled, partners, texts, threshold)))
+    attempts = [*(partial(_pairs_with_early, holders) for holders in _EARLY_HOLDERS), _all_candidates]
+    unsettled, matches = suspects, []
+    for candidates in attempts:
+        matches.append(stage(_verified(candidates(unsettled, suspects, threshold), texts, threshold)))
         unsettled = suspects.join(reduce(DataFrame.union, matches), "place", "left_anti")
 
     removed = reduce(DataFrame.union, matches).select("place.*", F.lit(True).alias("goes"))
@@ -179,11 +180,12 @@ def _level(count: Column) -> Column:
 
 def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``digest`` of each line that could match any other. A semi-join forms no pairs."""
-    postings = _postings(lines, "digest")
+    plain = F.slice("prefix", 1, (F.size("prefix") - _extra(F.col("size"))).cast("int"))
+    postings = _postings(lines.withColumn("prefix", plain), "digest")
     top_level = _level(F.lit(_MOST_SCREENED))
     rare = postings.filter(F.shiftright("token", _HASH_BITS) <= top_level)
     # Both sides are the same plan, so they share one shuffle.
-    meeting = _could_match(threshold) & (F.col("one.digest") != F.col("other.digest"))
+    meeting = _passes_filters(threshold) & (F.col("one.digest") != F.col("other.digest"))
     met = rare.alias("one").join(rare.alias("other"), meeting, "left_semi")
     unscreened = lines.filter(F.shiftright(F.array_max("prefix"), _HASH_BITS) > top_level)
     return met.select("digest").union(unscreened.select("digest")).distinct()
@@ -205,57 +207,66 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select(F.inline(picked)).distinct()
 
 
-def _early_holders(postings: DataFrame, count: int) -> DataFrame:
-    """For each token, the earliest posting in each of ``count`` random shares of the lines."""
-    share = F.pmod(F.xxhash64("place"), F.lit(count))
-    earliest = F.min(F.struct("place", *_TRAITS, "position")).alias("earliest")
-    return postings.groupBy("token", share).agg(earliest).select("earliest.*", "token")
-
-
-def _matched(
-    lines: DataFrame, partners: DataFrame, texts: DataFrame, threshold: Fraction
+def _pairs_with_early(
+    holders: int, lines: DataFrame, others: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The ``place`` of each line that is similar to an earlier one among the ``partners``."""
+    """Each line's ``place`` with at most ``holders`` promising ``earlier`` ones.
+
+    A line picks one prefix token by min-hash, so similar lines mostly pick the same. It meets the
+    earliest line with that pick in each of ``holders`` random shares of the others.
+    """
+    pick = F.array_min(F.transform("prefix", lambda token: F.xxhash64(token, F.lit(holders))))
+    share = F.pmod(F.xxhash64("place"), F.lit(holders))
+    earliest = F.min(F.struct("place", *_TRAITS)).alias("earliest")
+    early = others.groupBy(pick.alias("pick"), share).agg(earliest).select("pick", "earliest.*")
+    met = lines.withColumn("pick", pick).alias("one").join(early.alias("other"), "pick")
+    promising = met.filter(_alike(threshold) & (F.col("other.place") < F.col("one.place")))
+    return promising.select("one.place", F.col("other.place").alias("earlier"))
+
+
+def _all_candidates(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line's ``place`` with every ``earlier`` one that the filters let through."""
+    ones, partners = _postings(lines, "place").alias("one"), _postings(others, "place").alias("other")
     earlier = F.col("other.place")
     needed = (1 + _extra(F.least("one.size", "other.size"))).alias("needed")
-    pairs = (
-        _postings(lines, "place")
-        .alias("one")
-        .join(partners.alias("other"), _could_match(threshold) & (earlier < F.col("one.place")))
-        .groupBy("one.place", earlier.alias("earlier"), needed)
-        .count()
-        .filter(F.col("count") >= F.col("needed"))
-    )
-    compared = (
-        pairs.join(texts.alias("one"), "place")
-        .join(texts.alias("other"), F.col("earlier") == earlier)
-        .select(F.col("one.place"), _words("one.line"), _words("other.line"))
-        .toDF("place", "words", "other_words")
-    )
-    both = F.size(F.array_intersect("words", "other_words")).cast("long")
-    either = F.size("words") + F.size("other_words") - both
-    similar = both * threshold.denominator >= either * threshold.numerator
-    verdicts = compared.groupBy("place").agg(F.bool_or(similar).alias("similar"))
+    met = ones.join(partners, _passes_filters(threshold) & (earlier < F.col("one.place")))
+    shared = met.groupBy("one.place", earlier.alias("earlier"), needed).count()
+    return shared.filter(F.col("count") >= F.col("needed")).select("place", "earlier")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``place`` whose line is similar enough to one of its ``earlier`` ones."""
+    compared = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
+    sets = compared.select("place", _words("line").alias("a"), _words("earlier_line").alias("b"))
+    similar = _is_enough(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), threshold)
+    verdicts = sets.groupBy("place").agg(F.bool_or(similar).alias("similar"))
     return verdicts.filter("similar").select("place")
 
 
-def _could_match(threshold: Fraction) -> Column:
-    """Whether ``one`` and the ``other`` posting have the same token and pass all three filters."""
-    size, other_size = F.col("one.size"), F.col("other.size")
-    smaller, total = F.least(size, other_size), size + other_size
+def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether so many ``shared`` tokens make two lines similar, given the sum of their ``sizes``."""
     numerator, denominator = threshold.as_integer_ratio()
+    return shared.cast("long") * (denominator + numerator) >= sizes.cast("long") * numerator
 
+
+def _alike(threshold: Fraction) -> Column:
+    """Whether ``one`` line and the ``other`` pass the bitmap filter and the length filter."""
+    sizes = F.col("one.size") + F.col("other.size")
     # Each token that only one of the lines has changes one bit of their bitmaps.
     changed = F.col("one.bitmap").bitwiseXOR(F.col("other.bitmap"))
     in_half = F.col("one.half_bitmap").bitwiseXOR(F.col("other.half_bitmap"))
     in_half = F.coalesce(in_half, F.lit(0).cast("long"))
-    differing = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
-    bitmap = differing * (denominator + numerator) <= total * (denominator - numerator)
+    unshared = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
+    by_length = _is_enough(F.least("one.size", "other.size"), sizes, threshold)
+    return _is_enough(sizes - unshared, sizes * 2, threshold) & by_length
+
 
-    length = smaller * denominator >= F.greatest(size, other_size) * numerator
-    ahead = F.least(size - F.col("one.position"), other_size - F.col("other.position"))
-    positional = (ahead + _extra(smaller)) * (denominator + numerator) >= total * numerator
-    return (F.col("one.token") == F.col("other.token")) & bitmap & length & positional
+def _passes_filters(threshold: Fraction) -> Column:
+    """Whether two postings have the same token, are :func:`_alike` and pass the positional filter."""
+    sizes = F.col("one.size"), F.col("other.size")
+    ahead = F.least(sizes[0] - F.col("one.position"), sizes[1] - F.col("other.position"))
+    positional = _is_enough(ahead + _extra(F.least(*sizes)), sizes[0] + sizes[1], threshold)
+    return (F.col("one.token") == F.col("other.token")) & _alike(threshold) & positional
 
 
 def _postings(lines: DataFrame, name: str) -> DataFrame:
