@@ -137,15 +137,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     joined = unlisted.groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + _PRIOR)).alias("more_logs")
     )
-    n_tokens = F.col("words") + 1
-    n_known = F.col("known") + F.coalesce("more_known", F.lit(0)) + int(model.documents > 0)
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + math.log10(model.documents + _PRIOR)
+    n_tokens, known = F.col("words") + 1, F.col("known") + F.col("more_known")
+    unknown_logs = (F.col("words") - known) * math.log10(_PRIOR)
+    logs = F.col("logs") + F.col("more_logs") + unknown_logs + math.log10(model.documents + _PRIOR)
     log_total = math.log10(model.tokens + _PRIOR * (model.distinct_tokens + 1))
     scores = stage(
-        rows.join(joined, "row", "left").select(
+        rows.join(joined, "row", "left")
+        .fillna(0, ["more_known", "more_logs"])
+        .select(
             "doc_id",
             n_tokens.alias("n_tokens"),
-            n_known.alias("n_known"),
+            (known + int(model.documents > 0)).alias("n_known"),
             (logs - n_tokens * log_total).alias("base_score"),
             (logs + F.col("units")).alias("score"),
         )
