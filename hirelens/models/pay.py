@@ -13,12 +13,13 @@ from hirelens.models.holdout import is_held_out
 from hirelens.operators.market import BENEFITS
 from hirelens.operators.segments import with_role
 from hirelens.primitives.joins import attach
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, release, stage
 
 # Smaller amounts are hourly rates or mistakes.
 MIN_ANNUAL_SALARY = 1000.0
 _SKILL = "skill="
-_CATEGORIES = ("job_title_short", "job_country", "job_location", "company_name", *BENEFITS)
+_BASELINE_KEYS = ("job_title_short", "job_country")
+_CATEGORIES = (*_BASELINE_KEYS, "job_location", "company_name", *BENEFITS)
 
 
 @dataclass(frozen=True)
@@ -34,43 +35,36 @@ class SalaryEstimates:
 
 
 def estimate_salaries(
-    external: DataFrame, model_size: int = 1000, penalty: float = 10.0
+    external: DataFrame, penalty: float = 10.0, tolerance: float = 1e-3
 ) -> SalaryEstimates:
     """Regress log pay on role, place, employer, benefits, year, title words and skills.
 
-    The model has one coefficient for each of the ``model_size`` most common such features. Values
-    that it doesn't know add nothing, and estimates are kept within the range of the training pay.
+    The model has one coefficient for every such value in the training postings, however rare.
+    Others add nothing, and estimates are kept within the range of the training pay.
     """
     salary = F.col("salary_year_avg")
     labelled = salary >= MIN_ANNUAL_SALARY
     split = F.when(labelled & is_held_out(), "test").when(labelled, "train").otherwise("unlabelled")
     postings = external.withColumns({"split": split, "features": _posting_features()})
-    examples = materialise(
-        postings.filter(labelled).select(
-            "split", "features", "job_title_short", "job_country", F.log(salary).alias("label")
-        )
-    )
-    train = examples.filter(F.col("split") == "train")
-    common = ridge.feature_totals(train).orderBy(F.desc("postings"), "feature").head(model_size)
-    known = [row["feature"] for row in common]
-    model = ridge.fit_predictor(train, known, penalty) if known else None
+    postings = postings.withColumn("label", F.log(salary))
+    train = postings.filter(F.col("split") == "train")
+    train = materialise(train.select("features", *_BASELINE_KEYS, "label"))
+    coefficients = ridge.fit_coefficients(train, F.lit(True), penalty, tolerance)
     least, greatest = train.agg(F.min("label"), F.max("label")).first()
 
-    def predict(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("prediction", F.log(F.lit(MIN_ANNUAL_SALARY)))
-        within_range = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
-        return model.transform(rows).withColumn("prediction", within_range)
-
-    estimates = predict(postings).select(
-        "posting_id", "split", salary, F.exp("prediction").alias("estimated_salary")
-    )
-    test = predict(examples.filter(F.col("split") == "test"))
-    return SalaryEstimates(estimates, *_errors(train, test))
+    kept = ["posting_id", "split", "salary_year_avg"]
+    within_range = F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest))
+    prediction = F.coalesce(within_range, F.log(F.lit(MIN_ANNUAL_SALARY)))
+    predicted = ridge.predict(postings, coefficients, [*kept, *_BASELINE_KEYS, "label"])
+    predicted = stage(predicted.withColumn("prediction", prediction))
+    errors = _errors(train, predicted.filter(F.col("split") == "test"))
+    release(train, coefficients)
+    estimates = predicted.select(*kept, F.exp("prediction").alias("estimated_salary"))
+    return SalaryEstimates(estimates, *errors)
 
 
 def skill_pay_effects(
-    in_country: DataFrame, min_postings: int = 20, penalty: float = 1.0
+    in_country: DataFrame, min_postings: int = 20, penalty: float = 1.0, tolerance: float = 1e-11
 ) -> DataFrame:
     """The factor by which each skill multiplies pay, holding role and other skills constant.
 
@@ -85,7 +79,7 @@ def skill_pay_effects(
     )
     is_skill = F.col("feature").startswith(_SKILL)
     is_common = F.col("postings") >= min_postings
-    coefficients = ridge.fit_coefficients(examples, ~is_skill | is_common, penalty)
+    coefficients = ridge.fit_coefficients(examples, ~is_skill | is_common, penalty, tolerance)
     return coefficients.filter(is_skill).select(
         F.substr("feature", F.lit(len(_SKILL) + 1)).alias("skill"),
         "postings",
@@ -105,9 +99,8 @@ def _tagged(names: Column | str, tag: str) -> Column:
 
 
 def _errors(train: DataFrame, test: DataFrame) -> tuple[float | None, float | None]:
-    keys = ["job_title_short", "job_country"]
-    means = train.groupBy(keys).agg(F.avg("label").alias("baseline"))
+    means = train.groupBy(*_BASELINE_KEYS).agg(F.avg("label").alias("baseline"))
     baseline = F.coalesce("baseline", train.agg(F.avg("label")).scalar())
-    scored = attach(test, means, keys).withColumn("baseline", baseline)
+    scored = attach(test, means, _BASELINE_KEYS).withColumn("baseline", baseline)
     misses = (F.abs(F.col(guess) - F.col("label")) for guess in ("prediction", "baseline"))
     return tuple(scored.agg(*map(F.avg, misses)).first())

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.skills import numbered
 from hirelens.functions.text import constant
 from hirelens.operators.mentions import drop_repeated_skills, leading_skills
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, release
 
-_MAX_PASSES = 200
 _SETTLED = 1e-6
 _LEADING_SKILLS = 5
 
@@ -39,7 +38,9 @@ class SkillProfiles:
     clusters: list[Cluster]
 
 
-def skill_profile_clusters(external: DataFrame, k: int = 8, skills: int = 50) -> SkillProfiles:
+def skill_profile_clusters(
+    external: DataFrame, k: int = 8, skills: int = 50, most_passes: int = 1000
+) -> SkillProfiles:
     """Cluster the postings by which of the most listed ``skills`` they ask for, if any."""
     lists = materialise(drop_repeated_skills(external).select("posting_id", "job_skills"))
     names = leading_skills(lists, skills)
@@ -47,7 +48,8 @@ def skill_profile_clusters(external: DataFrame, k: int = 8, skills: int = 50) ->
     postings = profiled.filter(F.arrays_overlap("job_skills", constant(names, "array<string>")))
 
     profiles = materialise(postings.groupBy("profile").agg(F.count("*").alias("postings")))
-    centres, sizes, sums = _fit(profiles, k, len(names))
+    centres, sizes, sums = _fit(profiles, k, len(names), most_passes)
+    release(profiles)
 
     clusters = [
         Cluster(cluster + 1, int(sizes[cluster]), _leading(sums[cluster], names))
@@ -62,13 +64,13 @@ def skill_profile_clusters(external: DataFrame, k: int = 8, skills: int = 50) ->
     return SkillProfiles(assignments, clusters)
 
 
-def _fit(profiles: DataFrame, k: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fit(profiles: DataFrame, k: int, width: int, most_passes: int) -> tuple[np.ndarray, ...]:
     """Centres, and the sizes and skill counts of the clusters that they attract."""
     # A cluster starts as the postings that list one of the k leading skills.
     seeds = F.explode(F.filter("profile", lambda skill: skill < k))
     sizes, sums = _totals(profiles, seeds, k, width)
     explained = -np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(most_passes):
         # An empty cluster is parked outside the unit cube, unless some profile can found it anew.
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], 2.0)
         in_use = np.count_nonzero(sizes)
@@ -79,8 +81,8 @@ def _fit(profiles: DataFrame, k: int, width: int) -> tuple[np.ndarray, np.ndarra
         before, explained = explained, ((sums**2).sum(axis=1) / np.maximum(sizes, 1)).sum()
         same_clusters = not founder and np.count_nonzero(sizes) == in_use
         if same_clusters and explained - before <= _SETTLED * explained:
-            break
-    return centres, sizes, sums
+            return centres, sizes, sums
+    raise ArithmeticError(f"The clusters did not settle in {most_passes} passes")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,69 +1,60 @@
 """Ridge regression of a ``label`` on an array of distinct, named 0/1 ``features``.
 
-Both fits minimise the sum of squared errors plus ``penalty`` times the sum of squared
-coefficients. The intercept is not penalised, and nothing is rescaled. Neither iterates over the
-examples: they are reduced to their normal equations first.
+The fit minimises the sum of squared errors plus ``penalty`` times the sum of squared coefficients.
+The intercept is not penalised, and nothing is rescaled. It does not iterate over the examples: they
+are reduced to their normal equations first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.baskets import pair_counts, skill_baskets
 from hirelens.primitives import linear
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, release, stage
 
-# The most non-zero terms of normal equations that are solved in memory.
-IN_MEMORY_TERMS = 2_000_000
 _INTERCEPT = ""
 
 
-def feature_totals(examples: DataFrame) -> DataFrame:
-    """Each ``feature`` with the number of ``postings`` that have it and their sum of ``labels``."""
-    features = examples.select(F.explode("features").alias("feature"), "label")
-    return features.groupBy("feature").agg(
-        F.count("*").alias("postings"), F.sum("label").alias("labels")
-    )
-
-
-def fit_predictor(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
-    """A model over a short list of ``features`` that adds a ``prediction`` column."""
-    count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    encoder = CountVectorizerModel.from_vocabulary(list(features), "features", "indicators")
-    regression = LinearRegression(
-        featuresCol="indicators",
-        standardization=False,
-        # MLlib averages the errors, and measures its penalty in standard deviations of the label.
-        regParam=penalty * spread / count,
-        aggregationDepth=4,
-    )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
-
+def fit_coefficients(
+    examples: DataFrame, modelled: Column, penalty: float, tolerance: float
+) -> DataFrame:
+    """``feature``, ``postings`` and ``coefficient`` of any number of features, and the intercept.
 
-def fit_coefficients(examples: DataFrame, modelled: Column, penalty: float) -> DataFrame:
-    """``feature``, ``postings`` and exact ``coefficient`` of any number of features.
-
-    ``modelled`` picks them from :func:`feature_totals`.
+    ``modelled`` picks the features by the first two. For ``tolerance`` see ``linear.solve``.
     """
+    # Around their mean, the labels leave the solver only what the features have to explain.
+    mean = examples.agg(F.avg("label")).first()[0] or 0.0
     examples = examples.withColumn("features", F.array_append("features", _INTERCEPT))
-    is_intercept = F.col("feature") == _INTERCEPT
-    diagonal = F.col("postings") + F.when(is_intercept, 0.0).otherwise(penalty)
+    is_intercept = F.col("key") == _INTERCEPT
     equations = materialise(
-        feature_totals(examples)
+        examples.select(F.explode("features").alias("feature"), "label")
+        .groupBy("feature")
+        .agg(F.count("*").alias("postings"), F.sum(F.col("label") - mean).alias("target"))
+        .withColumn("key", F.col("feature"))
         .filter(modelled | is_intercept)
-        .select("feature", "postings", diagonal, "labels")
-        .toDF("key", "postings", "diagonal", "target")
+        .withColumn("diagonal", F.col("postings") + F.when(is_intercept, 0.0).otherwise(penalty))
     )
-    unknowns = equations.select(F.col("key").alias("skill"))
-    terms = materialise(pair_counts(skill_baskets(examples, "features"), unknowns))
+    baskets = skill_baskets(examples, "features")
+    terms = materialise(pair_counts(baskets, equations.select(F.col("key").alias("skill"))))
+
+    coefficient = F.col("solution") + F.when(is_intercept, mean).otherwise(0.0)
+    solved = linear.solve(equations, terms, tolerance)
+    coefficients = stage(solved.select("feature", "postings", coefficient.alias("coefficient")))
+    release(equations, baskets, terms)
+    return coefficients
+
 
-    small = terms.count() <= IN_MEMORY_TERMS
-    solved = (linear.solve_in_memory if small else linear.solve)(equations, terms)
-    coefficients = solved.filter(F.col("key") != _INTERCEPT).select("key", "postings", "solution")
-    return coefficients.toDF("feature", "postings", "coefficient")
+def predict(rows: DataFrame, coefficients: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, which must tell the rows apart, and the ``prediction``; null without a model.
+
+    Features that the model doesn't know add nothing.
+    """
+    features = F.explode(F.array_append("features", _INTERCEPT)).alias("feature")
+    # Decimals add up alike in any order, so equal features give equal predictions.
+    exact = coefficients.select("feature", F.col("coefficient").cast("decimal(18, 12)"))
+    terms = rows.select(*keys, features).join(exact, "feature", "left")
+    return terms.groupBy(*keys).agg(F.sum("coefficient").cast("double").alias("prediction"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
 from hirelens.functions.text import constant
-from hirelens.primitives.joins import attach, broadcast_if_small
+from hirelens.primitives.joins import attach
 from hirelens.primitives.small_tables import small_table
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, stage
 
 # Longer lists are cut into blocks of this size, which bounds the work that one row can cause.
 _BLOCK = 64
@@ -101,12 +101,11 @@ def frequent_skill_sets(
         members.append(f"skill_{size}")
         occurrences = _extend(occurrences, members[-1])
         support = occurrences.groupBy(members).agg(F.sum("postings").alias("postings"))
-        frequent = materialise(support.filter(F.col("postings") >= needed))
+        frequent = stage(support.filter(F.col("postings") >= needed))
         levels.append(frequent.select(F.array(*members).alias("skills"), "postings"))
-        found = frequent.count()
-        if not found:
+        if frequent.isEmpty():
             break
-        occurrences = occurrences.join(broadcast_if_small(frequent, found), members, "left_semi")
+        occurrences = occurrences.join(frequent, members, "left_semi")
 
     return reduce(DataFrame.union, levels).select(
         "skills",
@@ -157,7 +156,7 @@ def _keep_only(baskets: DataFrame, common: DataFrame) -> DataFrame:
     """The baskets that are left without the skills too rare to be in any result."""
     trimmed = (
         _members(baskets)
-        .join(broadcast_if_small(common, common.count()), "skill", "left_semi")
+        .join(common, "skill", "left_semi")
         .groupBy("basket", "postings")
         .agg(F.collect_list("skill").alias("skills"))
     )

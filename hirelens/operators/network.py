@@ -13,7 +13,9 @@ from hirelens.primitives.linear import both_ways, solve
 from hirelens.storage.scratch import materialise
 
 
-def skill_centrality(pairs: DataFrame, damping: float = 0.85) -> DataFrame:
+def skill_centrality(
+    pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
     """The weighted PageRank ``score`` of each skill in a table of ``skill_pair_lift`` links.
 
     Links are undirected, so the scores divided by strength solve a symmetric system. That takes
@@ -27,7 +29,7 @@ def skill_centrality(pairs: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     restart = F.try_divide(F.lit(1 - damping), row_count(skills))
     terms = links.withColumn("together", F.col("together") * -damping)
-    return solve(skills.withColumn("target", restart), terms).select(
+    return solve(skills.withColumn("target", restart), terms, tolerance).select(
         F.col("key").alias("skill"),
         "neighbours",
         F.col("diagonal").alias("strength"),

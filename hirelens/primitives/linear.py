@@ -3,92 +3,77 @@
 ``equations`` has one row per unknown: its ``key``, its ``diagonal`` term and its ``target``.
 ``terms`` has the other non-zero terms as three columns, two keys and a value, each pair once.
 
-The method is conjugate gradients with diagonal scaling. It stops when the scaled residual has
-shrunk by ``TOLERANCE``.
+The method is conjugate gradients with diagonal scaling, in the form that needs one product and one
+aggregation per pass (Chronopoulos and Gear, 1989). The terms are partitioned once and stay where
+they are; only the vector is shuffled.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hirelens.primitives.joins import broadcast_if_small
-from hirelens.storage.scratch import materialise
+from hirelens.storage.scratch import materialise, release
 
-TOLERANCE = 1e-12
-_MAX_PASSES = 5000
+_TERMS_PER_TASK = 1_000_000
+_VECTORS = ("diagonal", "solution", "residual", "direction", "pushed")
 
 
-def solve(equations: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the ``solution`` to equations of any size. ``terms`` is read in every pass.
+def solve(
+    equations: DataFrame, terms: DataFrame, tolerance: float, most_passes: int = 5000
+) -> DataFrame:
+    """Add the ``solution``, found once the scaled residual has shrunk by ``tolerance``.
 
-    Each pass needs one product and one aggregation (Chronopoulos and Gear, 1989).
+    ``terms`` should be materialised: a lost executor's share of them is read again from there.
     """
+    equations = materialise(equations)
+    tasks = terms.count() * 2 // _TERMS_PER_TASK + 1
+    # A key's terms are dealt into tiles, so one that has a term with every other is no hot key.
+    tiles = math.isqrt(tasks)
+    matrix = both_ways(terms).withColumn("tile", F.pmod(F.hash("key"), F.lit(tiles)))
+    matrix = matrix.repartition(tasks, "other", "tile").persist()
+
     residual, zero = F.col("residual"), F.lit(0.0)
     scaled = residual / F.col("diagonal")
-    start = {"solution": zero, "residual": F.col("target"), "direction": zero, "pushed": zero}
-    state = materialise(equations.withColumns(start))
-    unknowns, initial = state.agg(F.count("*"), F.sum(residual * scaled)).first()
-    if not initial:
-        return state.select(*equations.columns, "solution")
-
-    previous, step = None, None
-    for _ in range(_MAX_PASSES):
-        vector = broadcast_if_small(state.select("key", scaled).toDF("other", "x"), unknowns)
-        sums = (
-            both_ways(terms)
-            .join(vector, "other")
-            .groupBy("key")
-            .agg(F.sum(F.col("value") * F.col("x")).alias("product"))
-        )
-        product = residual + F.coalesce("product", zero)
-        state = materialise(state.join(sums, "key", "left").withColumn("product", product))
-
-        size, curvature = state.agg(
-            F.sum(residual * scaled), F.sum(F.col("product") * scaled)
-        ).first()
-        if size <= initial * TOLERANCE**2:
-            return state.select(*equations.columns, "solution")
-        keep = size / previous if previous else 0.0
-        step = size / (curvature - keep * size / step if previous else curvature)
-        previous = size
-
-        direction = scaled + F.col("direction") * keep
-        pushed = F.col("product") + F.col("pushed") * keep
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + direction * step,
-                "residual": residual - pushed * step,
-                "direction": direction,
-                "pushed": pushed,
-            }
-        ).drop("product")
-    raise ArithmeticError(f"The system did not converge in {_MAX_PASSES} passes")
-
-
-def solve_in_memory(equations: DataFrame, terms: DataFrame) -> DataFrame:
-    """:func:`solve` without a Spark job per pass, for a system that is known to be small."""
-    table = equations.toArrow()
-    diagonal, residual = (table[name].to_numpy() for name in ("diagonal", "target"))
-    *keys, values = both_ways(terms).toArrow().columns
-    rows, columns = (pc.index_in(side, table["key"]).to_numpy() for side in keys)
-    values = values.to_numpy()
-
-    solution, direction = np.zeros(len(table)), residual / diagonal
-    size = initial = residual @ direction
-    for _ in range(_MAX_PASSES):
-        if size <= initial * TOLERANCE**2:
-            solved = table.append_column("solution", pa.array(solution))
-            return equations.sparkSession.createDataFrame(solved)
-        pushed = diagonal * direction + np.bincount(rows, values * direction[columns], len(table))
-        step = size / (direction @ pushed)
-        solution, residual = solution + step * direction, residual - step * pushed
-        previous, size = size, residual @ (residual / diagonal)
-        direction = residual / diagonal + size / previous * direction
-    raise ArithmeticError(f"The system did not converge in {_MAX_PASSES} passes")
+    start = [F.col("diagonal").cast("double"), zero, "target", zero, zero]
+    stored = state = equations.select("key", *start).toDF("key", *_VECTORS)
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile")
+    totals = [F.sum(name).alias(name) for name in (*_VECTORS, "product")]
+    initial = previous = step = None
+    try:
+        for _ in range(most_passes):
+            vector = state.select(F.col("key").alias("other"), scaled.alias("x"), every_tile)
+            vector = vector.repartition(tasks, "other", "tile").hint("shuffle_hash")
+            shares = matrix.join(vector, ["other", "tile"]).selectExpr("key", "value * x AS product")
+            summed = (
+                state.withColumn("product", residual)
+                .unionByName(shares, allowMissingColumns=True)
+                .groupBy("key")
+                .agg(*totals)
+            )
+            sums = Observation()
+            measures = {"size": residual * scaled, "curvature": F.col("product") * scaled}
+            observed = summed.observe(sums, *(F.sum(m).alias(name) for name, m in measures.items()))
+            before, stored = stored, materialise(observed)
+            release(before)
+
+            size, curvature = (sums.get[name] or 0.0 for name in measures)
+            initial = initial or size
+            if size <= initial * tolerance**2:
+                return equations.join(stored.select("key", "solution"), "key")
+            keep = size / previous if previous else 0.0
+            step = size / (curvature - keep * size / step if previous else curvature)
+            previous = size
+
+            direction = scaled + F.col("direction") * keep
+            pushed = F.col("product") + F.col("pushed") * keep
+            moved = [F.col("solution") + direction * step, residual - pushed * step]
+            state = stored.select("key", "diagonal", *moved, direction, pushed).toDF("key", *_VECTORS)
+    finally:
+        matrix.unpersist()
+    raise ArithmeticError(f"The system did not converge in {most_passes} passes")
 
 
 def both_ways(terms: DataFrame) -> DataFrame:

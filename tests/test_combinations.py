@@ -12,6 +12,7 @@ from hirelens.operators import baskets, cooccurrence, network
 from hirelens.plans import combinations as queries
 from hirelens.plans.combinations_sql import SKILL_PAIR_LIFT
 from hirelens.plans.inputs_sql import SEGMENT
+from hirelens.primitives.components import connected_components
 from tests.support import assert_rows, external, frame, run_sql
 
 
@@ -117,5 +118,5 @@ def test_components_of_long_paths_and_random_links(spark):
     for one, other in links:
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
-    components = network.connected_components(frame(spark, links, "a int, b int"))
+    components = connected_components(frame(spark, links, "a int, b int"))
     assert_rows(components, [(node, min(group)) for node, group in groups.items()])

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.models import pay, profiles, ridge, roles
+from hirelens.models import pay, profiles, roles
 from hirelens.plans import inputs, predictions
 from hirelens.plans.inputs_sql import CLEANED, EXTERNAL, IN_COUNTRY
 from hirelens.plans.skills_sql import EXPLODE_SKILLS
+from hirelens.primitives import linear
 from tests.support import assert_matches_sql, assert_rows, external, frame, run_sql
 
 
@@ -56,6 +57,15 @@ def test_held_out_pay_has_no_influence(spark, small_dir):
     assert_rows(after, before.collect())
 
 
+def test_the_rarest_of_many_features_still_moves_an_estimate(spark):
+    rows = [{"company_name": f"usual {n // 4}", "salary_year_avg": 50_000.0} for n in range(6000)]
+    rows += [{"company_name": "rare", "salary_year_avg": 500_000.0}, {"company_name": "rare"}]
+    rows += [{"company_name": "unseen"}]
+    estimates = pay.estimate_salaries(external(spark, rows)).estimates
+    rare, unseen = sorted(estimates.filter("split = 'unlabelled'").collect())
+    assert rare["estimated_salary"] > 1.2 * unseen["estimated_salary"]
+
+
 def test_a_single_salary_is_everyones_estimate(spark):
     postings = external(spark, [{"salary_year_avg": 50_000.0}, {"job_country": None}])
     estimates = pay.estimate_salaries(postings).estimates.select("estimated_salary")
@@ -86,9 +96,18 @@ def test_pay_effects_are_the_ridge_solution(spark, data_dir):
     assert_rows(predictions.skill_pay_effects(spark, data_dir), solved_pay_effects(data_dir))
 
 
-def test_pay_effects_of_a_system_too_large_for_memory(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(ridge, "IN_MEMORY_TERMS", 3)
-    assert_rows(predictions.skill_pay_effects(spark, small_dir), solved_pay_effects(small_dir))
+def test_the_solver_spreads_its_terms_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_TERMS_PER_TASK", 4)
+    factor, target = np.random.default_rng(3).normal(size=(9, 5)), np.arange(5.0)
+    matrix = factor.T @ factor
+    rows = zip(range(5), np.diag(matrix), target)
+    equations = frame(spark, rows, "key int, diagonal double, target double")
+    terms = [(a, b, matrix[a, b]) for a in range(5) for b in range(a)]
+    terms = frame(spark, terms, "a int, b int, value double")
+    solved = linear.solve(equations, terms, 1e-11).select("key", "solution")
+    assert_rows(solved, enumerate(np.linalg.solve(matrix, target)))
+    with pytest.raises(ArithmeticError, match="converge"):
+        linear.solve(equations, terms, 1e-11, most_passes=1)
 
 
 def test_every_title_gets_a_role_seen_in_training(spark, data_dir):
@@ -171,3 +190,9 @@ def test_as_many_clusters_are_used_as_there_can_be(spark, lists, clusters):
     assert len(sizes) == clusters
     assert {cluster.cluster_no: cluster.postings for cluster in result.clusters} == sizes
     assert {"".join(sorted(c.leading_skills)) for c in result.clusters} == {s[:5] for s in lists}
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    postings = external(spark, [{"job_skills": list(skills)} for skills in ("ab", "bc", "cd")])
+    with pytest.raises(ArithmeticError, match="settle"):
+        profiles.skill_profile_clusters(postings, most_passes=1)
