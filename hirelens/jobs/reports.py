@@ -54,13 +54,13 @@ def run_exploratory_report(
     The input is scanned twice: for a census of all countries, and for a decoded copy of one.
     """
     external = read_external(spark, external_path)
-    log_first_rows("postings", external)
     unused = ("posting_id", *market.BENEFITS)
     census, in_country = concurrently(
         spark,
         lambda: materialise(market.census(external)),
         lambda: stage(filter_country(external, segment.country).drop(*unused)),
     )
+    log_first_rows(f"postings of {segment.country}", in_country)
     postings = filter_segment(in_country, segment)
     salary_stats, _ = concurrently(
         spark,
