@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.csv_text import null_if_marker
+from hirelens.functions.location import city_of
 from hirelens.functions.text import find_all, tidy, without_accents
+from hirelens.primitives import quantiles
 from hirelens.primitives.components import connected_components
 from hirelens.primitives.joins import attach
-from hirelens.primitives.ranking import take_ranked
-from hirelens.storage.scratch import materialise
-from hirelens.vocabulary import LEGAL_SUFFIXES
+from hirelens.primitives.ranking import take_ranked, take_ranked_per_group
+from hirelens.storage.scratch import materialise, stage
+from hirelens.vocabulary import LEGAL_SUFFIXES, UNKNOWN
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,49 @@ def top_employers(resolved: DataFrame, n: int = 15) -> DataFrame:
     return take_ranked(employers, [F.desc("postings"), "employer"], n)
 
 
+def employer_profiles(
+    postings: DataFrame, resolved: DataFrame, cities: int = 3, skills: int = 5
+) -> DataFrame:
+    """Each employer's spellings, postings, exact median pay, and leading cities and skills.
+
+    ``postings`` are the ``combined_postings`` whose names :func:`resolve_employers` has resolved.
+    """
+    names = stage(resolved.select("company_name", "employer"))
+    by_name = postings.groupBy("company_name", F.col("salary_usd").alias("value")).count()
+    salaries = by_name.join(names, "company_name").groupBy("employer", "value")
+    pay = quantiles.summarise(
+        materialise(salaries.agg(F.sum("count").alias("n"))),
+        ["employer"],
+        postings=quantiles.count_rows(),
+        salary_count=quantiles.count_values(),
+        median_salary=quantiles.median(),
+    )
+
+    def counted(item: Column) -> DataFrame:
+        items = postings.select("company_name", item.alias("item")).dropna()
+        named = items.groupBy(items.columns).count().join(names, "company_name")
+        return named.groupBy("employer", "item").agg(F.sum("count").alias("count"))
+
+    def leading(counts: DataFrame, n: int, name: str) -> DataFrame:
+        best = take_ranked_per_group(counts, ["employer"], [F.desc("count"), "item"], n)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]
+        return best.groupBy("employer").agg(in_order.alias(name))
+
+    city = F.when(F.col("origin") == "external", city_of(F.col("city"))).otherwise(F.col("city"))
+    places = counted(F.explode(F.array_remove(F.array(city), UNKNOWN)))
+    parts = [
+        names.groupBy("employer").agg(F.sort_array(F.collect_list("company_name")).alias("spellings")),
+        pay,
+        places.groupBy("employer").agg(F.count("*").alias("cities")),
+        leading(places, cities, "top_cities"),
+        leading(counted(F.explode_outer("skills")), skills, "top_skills"),
+    ]
+    profiles = reduce(lambda so_far, part: so_far.join(part, "employer", "left"), parts)
+    nothing = F.array().cast("array<string>")
+    lists = {name: F.coalesce(name, nothing) for name in ("top_cities", "top_skills")}
+    return profiles.fillna(0, "cities").withColumns(lists)
+
+
 def employer_key(name: Column) -> Column:
     """The letters and digits of a name, in lower case, without accents or closing legal forms."""
     folded = F.replace(without_accents(F.lower(name)), F.lit("&"), F.lit(" and "))

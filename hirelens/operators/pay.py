@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.dates import month_index, year_month
 from hirelens.operators.mentions import drop_repeated_skills, mentions_and_postings
 from hirelens.operators.segments import filter_salaried, with_role
 from hirelens.primitives import quantiles
@@ -194,6 +195,35 @@ def skill_salary_premium(in_country: DataFrame) -> DataFrame:
     )
 
 
+def monthly_pay_index(external: DataFrame) -> DataFrame:
+    """Each country's median pay by month, and an index of it that the mix of roles can't move.
+
+    The index is 100 times the median of each salary over the usual one of its country and role.
+    """
+    posted, value = F.col("job_posted_date"), F.col("value")
+    paid = with_role(external).filter(F.col("salary_year_avg") > 0)
+    paid = paid.withColumns(
+        {"country": F.col("job_country"), "month": year_month(posted), "serial": month_index(posted)}
+    )
+    of_role, of_month = ["country", "role"], ["country", "month", "serial"]
+    tally = quantiles.tally(paid.dropna(subset=of_month), [*of_month, "role"], "salary_year_avg")
+
+    def medians(rows: DataFrame, keys: list[str]) -> DataFrame:
+        merged = materialise(rows.groupBy(*keys, "value").agg(F.sum("n").alias("n")))
+        return quantiles.summarise(merged, keys, median=quantiles.median(), n=quantiles.count_rows())
+
+    beside_usual = attach(tally, medians(tally, of_role).drop("n"), of_role)
+    measures = F.posexplode(F.array(value, value / F.col("median"))).alias("relative", "value")
+    monthly = medians(beside_usual.select(*of_month, "n", measures), [*of_month, "relative"])
+    months = monthly.groupBy(of_month).agg(
+        F.max("n").alias("salary_count"),
+        F.min_by("median", "relative").alias("median_salary"),
+        (F.max_by("median", "relative") * 100).alias("pay_index"),
+    )
+    year_ago = Window.partitionBy("country").orderBy("serial").rangeBetween(-12, -12)
+    return months.withColumn("year_ago_index", F.max("pay_index").over(year_ago)).drop("serial")
+
+
 def _leading_role_tally(postings: DataFrame, n: int) -> DataFrame:
     leading = restrict_to_top(with_role(filter_salaried(postings)), "role", n)
     return quantiles.tally(leading, ["role"], "salary_year_avg")

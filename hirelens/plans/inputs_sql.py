@@ -211,3 +211,21 @@ EXTERNAL = rf"""(
 )"""
 IN_COUNTRY = f"(SELECT * FROM {EXTERNAL} WHERE job_country = 'United States')"
 SEGMENT = f"(SELECT * FROM {IN_COUNTRY} WHERE job_title_short = 'Data Analyst')"
+
+
+def _each_once(skills: str) -> str:
+    return f"list_sort([s FOR s IN list_distinct({skills}) IF s NOT IN ('', 'Not Listed')])"
+
+
+COMBINED = f"""(
+    SELECT 'external' AS origin, job_title_short AS role, company_name, job_country AS country,
+           job_location AS city, {level_from_title("job_title_short")} AS experience_level,
+           job_posted_date::DATE AS day, salary_year_avg AS salary_usd,
+           {_each_once(standard_names("job_skills"))} AS skills
+    FROM {EXTERNAL}
+    UNION ALL
+    SELECT 'scraped', job_title, company_name, country, location, experience_level,
+           if(scraped_date ~ '[0-9]{{4}}(-[0-9]{{2}}){{2}}', try_cast(scraped_date AS DATE), NULL),
+           salary_usd, {_each_once(parsed_skills("required_skills"))}
+    FROM {CLEANED}
+)"""

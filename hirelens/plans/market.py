@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.jobs.publishing import export_employer_profiles
 from hirelens.jobs.reports import run_exploratory_report
 from hirelens.operators import employers, market, sketches
 from hirelens.operators.segments import DEFAULT_SEGMENT, Segment
@@ -91,3 +92,12 @@ def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 employers with most postings in both sources, all their spellings taken together."""
     return employers.top_employers(resolve_employers(spark, data_dir))
+
+
+def employer_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save where each employer of both sources hires, which skills it asks for and what it pays."""
+    sources = inputs.spread_external(spark, data_dir), inputs.cleaned(spark, data_dir)
+    path = inputs.output(spark, output_dir, "employer_profiles.parquet")
+    return export_employer_profiles(*sources, path)

@@ -59,3 +59,8 @@ def experience_vs_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate pay percentiles of every country and role."""
     return sketches.approx_salary_quantiles(inputs.external(spark, data_dir))
+
+
+def monthly_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How advertised pay moves month by month in every country, apart from the mix of roles."""
+    return pay.monthly_pay_index(inputs.external(spark, data_dir))

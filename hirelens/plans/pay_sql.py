@@ -1,6 +1,6 @@
 """DuckDB SQL for what the queries in ``pay`` return."""
 
-from hirelens.plans.inputs_sql import CLEANED, IN_COUNTRY, SEGMENT, listings, ranked
+from hirelens.plans.inputs_sql import CLEANED, EXTERNAL, IN_COUNTRY, SEGMENT, listings, ranked
 
 _SALARIES = f"(SELECT salary_year_avg AS pay FROM {SEGMENT} WHERE pay IS NOT NULL)"
 _SALARIED_ROLES = f"""(
@@ -80,3 +80,21 @@ EXPERIENCE_VS_SALARY = f"""
 SELECT country, experience_level, count(*) AS postings, count(pay) AS salary_count,
        avg(pay) AS mean_salary, {_QUARTILES}
 FROM (SELECT *, salary_usd AS pay FROM {CLEANED}) GROUP BY country, experience_level"""
+
+MONTHLY_PAY_INDEX = f"""
+WITH paid AS (
+    SELECT job_country AS country, date_trunc('month', job_posted_date) AS first_day,
+           salary_year_avg AS pay,
+           median(salary_year_avg) OVER (PARTITION BY job_country, job_title_short) AS usual
+    FROM {EXTERNAL}
+    WHERE salary_year_avg > 0 AND job_posted_date IS NOT NULL
+      AND job_country IS NOT NULL AND job_title_short IS NOT NULL
+), months AS (
+    SELECT country, first_day, count(*) AS salary_count, median(pay) AS median_salary,
+           100 * median(pay / usual) AS pay_index
+    FROM paid GROUP BY ALL
+)
+SELECT now.country, strftime(now.first_day, '%Y-%m') AS month, now.salary_count, now.median_salary,
+       now.pay_index, earlier.pay_index AS year_ago_index
+FROM months now LEFT JOIN months earlier
+  ON earlier.country = now.country AND earlier.first_day + INTERVAL 1 YEAR = now.first_day"""

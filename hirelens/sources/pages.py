@@ -6,6 +6,8 @@ crosses to the workers, in Arrow batches; the texts that come back are shaped by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import comma_pieces, strip
 from hirelens.sources import markup
-from hirelens.sources.markup import Card, CardLayout, read_cards
+from hirelens.sources.markup import Card, CardLayout, read_by_each
 from hirelens.vocabulary import DESCRIPTION_LENGTH, NOT_AVAILABLE
 
 CARD_FIELDS = (
@@ -32,16 +34,16 @@ CARD_FIELDS = (
 cloudpickle.register_pickle_by_value(markup)
 
 
-def cards_of(html: Column, layout: CardLayout = CardLayout()) -> Column:
-    """The texts of a page's cards as an array of structs; empty for a null page."""
+def cards_by_layout(html: Column, layouts: Sequence[CardLayout]) -> Column:
+    """For each layout, the texts of a page's cards as an array of structs; empty for a null page."""
     *texts, details = Card._fields
     fields = "".join(f"{name}: string, " for name in texts) + f"{details}: array<string>"
     card = pa.struct([*((name, pa.string()) for name in texts), (details, pa.list_(pa.string()))])
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
+    @F.arrow_udf(f"array<array<struct<{fields}>>>")
     def job_cards(pages: pa.Array) -> pa.Array:
         decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages)
-        return pa.array([read_cards(page, layout) for page in decoded], pa.list_(card))
+        return pa.array([read_by_each(page, layouts) for page in decoded], pa.list_(pa.list_(card)))
 
     return job_cards(html.cast("binary"))
 
@@ -72,7 +74,8 @@ def extract_postings(
     pages: DataFrame, layout: CardLayout = CardLayout(), keep: tuple[str, ...] = ("page_id",)
 ) -> DataFrame:
     """One row per titled job card of every page, with ``N/A`` for the fields it lacks."""
-    return card_rows(pages.select(*keep, cards_of(F.col("html"), layout).alias("cards")), *keep)
+    cards = cards_by_layout(F.col("html"), [layout])[0]
+    return card_rows(pages.select(*keep, cards.alias("cards")), *keep)
 
 
 def extract_job_cards(pages: DataFrame, layout: CardLayout = CardLayout()) -> DataFrame:

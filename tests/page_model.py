@@ -79,17 +79,26 @@ def _candidates(card: Element) -> dict[str, list[str]]:
     }
 
 
-def cards(html: str | None) -> list[tuple]:
-    """``card_no`` and the fields of each titled card."""
-    found = _Tree(html or "").path[0].findall(".//li[@class='clearfix job-bx wht-shd-bx']")
-    offers = [_candidates(card) for card in found if card.find(".//h2") is not None]
+def _beside_icons(card: Element) -> dict[str, list[str]]:
+    icons = {"location": "icon-pin", "experience_level": "icon-case"}
+    return {name: [*map(_text, card.findall(f".//i[@is-{icons[name]}]/.."))] for name in icons}
+
+
+def cards(html: str | None, by_icons: bool = False) -> list[tuple]:
+    """``card_no`` and the fields of each titled card, by the usual layout or the one with icons."""
+    test = "@is-job-bx" if by_icons else "@class='clearfix job-bx wht-shd-bx'"
+    offers = [
+        _candidates(card) | (_beside_icons(card) if by_icons else {})
+        for card in _Tree(html or "").path[0].findall(f".//li[{test}]")
+        if card.find(".//h2") is not None
+    ]
     return [
         (number, *([*offer[name], "N/A"][0] for name in CARD_FIELDS))
         for number, offer in enumerate(offers, 1)
     ]
 
 
-def replay(data_dir: str) -> tuple[list[tuple], list[tuple]]:
+def replay(data_dir: str, icon_portal: str | None = None) -> tuple[list[tuple], list[tuple]]:
     """The postings and the report rows of all crawls, found by walking each one page by page."""
     pages = sorted(stored_rows(data_dir, "search_pages"), key=lambda page: page["page_id"])
     latest = {(page["crawl_id"], page["page_no"]): page for page in pages}
@@ -100,16 +109,17 @@ def replay(data_dir: str) -> tuple[list[tuple], list[tuple]]:
         gathered = []
         for page_no in count(1):
             page = latest.get((crawl_id, page_no), {})
+            found = cards(page.get("html"), crawl["source_portal"] == icon_portal)
             stops = {
                 "page_limit": page_no > crawl["max_pages"],
                 "missing_page": not page,
                 "no_response": page.get("http_status") is None,
                 "http_error": (page.get("http_status") or 0) >= 400,
-                "no_listings": not cards(page.get("html")),
+                "no_listings": not found,
             }
             if any(stops.values()):
                 break
-            gathered += [(crawl_id, page_no, *card, *stamp) for card in cards(page["html"])]
+            gathered += [(crawl_id, page_no, *card, *stamp) for card in found]
         stored = sum(page["crawl_id"] == crawl_id for page in pages)
         reason = next(name for name, applies in stops.items() if applies)
         report.append((crawl_id, crawl["search_query"], stored, page_no - 1, len(gathered), reason))
@@ -117,6 +127,6 @@ def replay(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     return postings, report
 
 
-def raw_postings(data_dir: str) -> list[dict]:
+def raw_postings(data_dir: str, icon_portal: str | None = None) -> list[dict]:
     names = (*CARD_FIELDS, "source_portal", "scraped_date")
-    return [dict(zip(names, posting[3:])) for posting in replay(data_dir)[0]]
+    return [dict(zip(names, posting[3:])) for posting in replay(data_dir, icon_portal)[0]]
