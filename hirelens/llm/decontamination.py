@@ -40,8 +40,8 @@ class MatchRule:
     match nothing.
     """
 
-    length: int = 100
-    stride: int = 50
+    length: int = 80
+    stride: int = 20
     error_rate: float = 0.08
     q: int = 10
     min_length: int = 20

@@ -62,7 +62,7 @@ def test_the_filter_loses_no_match_and_admits_no_other(monkeypatch, rule, at_onc
     assert 20 < sum(map(bool, found)) < len(texts)
 
 
-@pytest.mark.parametrize("part_size", [1000, 4])
+@pytest.mark.parametrize("part_size", [1000, 7])
 def test_planted_items_are_caught_and_other_rows_are_kept(spark, plans, part_size):
     chance = random.Random(6)
     long, short, before = prose(chance, 70), prose(chance, 9), prose(chance, 50) + " é "
