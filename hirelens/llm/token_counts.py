@@ -16,6 +16,7 @@ import json
 import re
 import sys
 from enum import IntEnum
+from functools import lru_cache
 from os.path import commonprefix
 from pathlib import Path
 
@@ -27,7 +28,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hirelens.llm.batches import per_text, per_worker, text_bytes
 
-# Kinds of character. The first five are letters: those of 's 't 'm 'd, of 're 've and 'll, the rest.
+# Kinds of character. The first five are letters: those that contractions are made of, and the rest.
 Kind = IntEnum("Kind", "STMD RV E L LETTER DIGIT APOSTROPHE SIGN SPACE BLANK END", start=0)
 # What the current piece holds so far. A run of white space is named by its last character.
 State = IntEnum(
@@ -45,9 +46,13 @@ _KINDS = {
     Kind.APOSTROPHE: "'",
     Kind.SPACE: " ",
 }
+_RUNS = {Kind.DIGIT: State.DIGITS, Kind.SIGN: State.SIGNS, Kind.APOSTROPHE: State.SIGNS}
 _UNKNOWN = 255
 _END_MARK = "\0"
 _PENDING, _AT_CUT = 256, 257
+_REMEMBERED_PIECES = 1 << 18
+# A space after a visible ASCII character leads to the same state from every state.
+_SECTION = re.compile(rb".{1,1048576}.*?(?:(?<=[!-~])(?= )|\Z)", re.DOTALL)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -91,18 +96,26 @@ class TokenCounter:
     """The splitter and the merger, one after the other."""
 
     def __init__(self, merges: list[tuple[bytes, bytes]], specials: list[str]) -> None:
-        self._splitter, self._merger = Splitter(), Merger(merges)
+        self._splitter = Splitter()
+        self._tokens_of = lru_cache(_REMEMBERED_PIECES)(Merger(merges).count)
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def count(self, texts: list[bytes]) -> np.ndarray:
+        """The tokens of each text. One that comes alone may be huge, and is taken in sections."""
+        if len(texts) > 1:
+            return self._count_together(texts)
+        sections = (self._count_together([section[0]]) for section in _SECTION.finditer(texts[0]))
+        return sum(sections, np.zeros(1, np.int64))
+
+    def _count_together(self, texts: list[bytes]) -> np.ndarray:
         parted = [self._special.split(text.decode(errors="replace")) for text in texts]
         pieces, ends = self._splitter.split([part for parts in parted for part in parts])
         coded = pieces.dictionary_encode()
-        emitted = np.fromiter(map(self._merger.count, coded.dictionary.to_pylist()), np.int64)
+        emitted = np.fromiter(map(self._tokens_of, coded.dictionary.to_pylist()), np.int64)
         totals = np.cumsum(emitted[coded.indices.to_numpy()])
         last_parts = np.cumsum([len(parts) for parts in parted]) - 1
-        # Each end mark is one token. It stands for a special token, except after a text's last part.
+        # Each end mark is one token. It stands for a special one, except at the end of a text.
         return np.diff(totals[ends[last_parts]], prepend=0) - 1
 
 
@@ -119,9 +132,9 @@ class Splitter:
         for earlier in maps:
             maps += {_followed_by(earlier, step) for step in steps}.difference(maps)
         number = {state_map: place for place, state_map in enumerate(maps)}
-        self._map_of = np.array([number[step] for step in steps], np.uint16)
+        self._map_of = np.array([number[step] for step in steps], np.uint8)
         self._composed = np.array(
-            [[number[_followed_by(earlier, later)] for later in maps] for earlier in maps], np.uint16
+            [[number[_followed_by(earlier, later)] for later in maps] for earlier in maps], np.uint8
         )
         self._reached = np.array(maps, np.uint8)[:, State.NOTHING]
 
@@ -169,11 +182,7 @@ class Splitter:
 
 def _move(state: State, kind: Kind) -> tuple[State, int]:
     """The splitter's next state, and the cuts that it emits, on a character."""
-    run = (
-        State.LETTERS
-        if kind <= Kind.LETTER
-        else {Kind.DIGIT: State.DIGITS, Kind.SIGN: State.SIGNS, Kind.APOSTROPHE: State.SIGNS}.get(kind)
-    )
+    run = State.LETTERS if kind <= Kind.LETTER else _RUNS.get(kind)
     if state == run:
         return state, 0
 
@@ -228,7 +237,7 @@ class Merger:
         return total + state[_AT_CUT]
 
     def _state(self, pending: bytes) -> dict:
-        """A state's transitions by byte, with its pending bytes and the tokens they make at a cut."""
+        """A state's transitions by byte, its pending bytes and the tokens they make at a cut."""
         if pending not in self._states:
             self._states[pending] = {_PENDING: pending, _AT_CUT: len(self._token_ends(pending))}
         return self._states[pending]
@@ -237,7 +246,8 @@ class Merger:
         """The next state, and the number of tokens emitted on the way.
 
         However the piece goes on, a token ends either here or where an unfinished token starts, and
-        what precedes an end is tokenized as it would be alone. What all these ways share is certain.
+        what precedes an end is tokenized as it would be alone. What all these ways share is
+        certain.
         """
         if len(self._states) >= self._most_states:
             self._states.clear()
