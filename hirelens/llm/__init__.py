@@ -2,5 +2,6 @@
 
 Operators take a table of documents with ``doc_id`` and ``text``. Those that report return
 ``doc_id`` and their findings, and those that filter return the columns they were given. Other
-columns, whatever their names, never affect either. Nothing else in the library imports this package.
+columns, whatever their names, never affect either. Nothing else in the library imports this
+package.
 """

@@ -2,8 +2,8 @@
 
 By the q-gram lemma, a passage of n characters that occurs with at most e edits shares at least
 n + 1 - q(e + 1) q-grams with that place, all on e + 1 neighbouring diagonals. Shared q-grams are
-counted in overlapping bands of diagonals (Rasmussen et al., 2006), and only the bands that reach the
-bound are aligned. The filter loses no match, and the alignment admits no false one.
+counted in overlapping bands of diagonals (Rasmussen et al., 2006), and only the bands that reach
+the bound are aligned. The filter loses no match, and the alignment admits no false one.
 
 The benchmark is sent to the documents in parts of bounded size, so no text is ever shuffled.
 """
@@ -84,7 +84,8 @@ def _matched(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, part_size:
 
     def found_in(part: int) -> Column:
         chosen = passages.filter(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part)
-        index = per_worker(docs.sparkSession, PassageIndex, list(map(tuple, chosen.collect())), rule)
+        listed = list(map(tuple, chosen.collect()))
+        index = per_worker(docs.sparkSession, PassageIndex, listed, rule)
         return per_text(lambda texts: index().matches(texts), f"array<struct<{fields}>>", 1 << 20)
 
     rows = docs.select(F.struct("*").alias("row"), found_in(0).alias("matches"))
@@ -254,5 +255,6 @@ class PassageIndex:
             cells = np.minimum.accumulate(cells - slope) + slope
             np.copyto(final, cells, where=lengths == done + 1)
         edits, first_lane = np.divmod(final.min(axis=0), edit)
-        spans = np.clip([origins + first_lane, origins + final.argmin(axis=0) + lengths], 0, len(codes))
+        starts, ends = origins + first_lane, origins + final.argmin(axis=0) + lengths
+        spans = np.clip([starts, ends], 0, len(codes))
         return np.column_stack([passages, edits, *spans])[edits <= self._budgets[passages]]

@@ -77,7 +77,8 @@ def learn_languages(
     words = stage(word_counts(labelled, number).filter(F.length("word") > 0))
     for _ in range(passes):
         uses = _expected_uses(words, pieces, log_probabilities) + np.finfo(float).eps
-        log_probabilities = np.log(uses / uses.sum(axis=0) * (1 - smoothing) + smoothing / len(uses))
+        shares = uses / uses.sum(axis=0)
+        log_probabilities = np.log(shares * (1 - smoothing) + smoothing / len(pieces))
     release(words)
     return LanguageModels(pieces, languages, log_probabilities, np.log(documents / documents.sum()))
 
@@ -164,7 +165,8 @@ class Reader:
         endings = {piece[at:] for piece in usable for at in range(len(piece))}
         node = {ending: number for number, ending in enumerate([b"", *sorted(endings, key=len)], 1)}
         self._longer = np.zeros((len(node) + 1) * 256, np.int32)
-        self._longer[[node[text[1:]] * 256 + text[0] for text in endings]] = [*map(node.get, endings)]
+        edges = [node[ending[1:]] * 256 + ending[0] for ending in endings]
+        self._longer[edges] = [node[ending] for ending in endings]
         self._piece = np.full(len(node) + 1, -1, np.int32)
         self._piece[list(map(node.get, usable))] = list(usable.values())
 
@@ -173,7 +175,8 @@ class Reader:
         words = split_words(texts)
         of_word = np.zeros((len(words.distinct), self._log_probabilities.shape[1]))
         for lattice, numbers in self._lattices(words.distinct):
-            np.add.at(of_word, numbers, lattice.forward(self._log_probabilities)[lattice.last_nodes])
+            reach = lattice.forward(self._log_probabilities)
+            np.add.at(of_word, numbers, reach[lattice.last_nodes])
         sums = [np.bincount(words.owner, column[words.which], len(texts)) for column in of_word.T]
         return np.column_stack(sums)
 
@@ -185,13 +188,14 @@ class Reader:
             reach, passing = lattice.forward(log_probabilities), np.zeros(lattice.nodes)
             passing[lattice.last_nodes] = counts[numbers]
             for starts, ends, pieces in reversed(lattice.steps):
-                share = passing[ends] * np.exp(reach[starts] + log_probabilities[pieces] - reach[ends])
+                through = reach[starts] + log_probabilities[pieces]
+                share = passing[ends] * np.exp(through - reach[ends])
                 passing[starts] += share
                 np.add.at(uses, pieces, share)
         return uses
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
-        """Lattices of bounded size over words with a space before each, and their words' numbers."""
+        """Lattices of bounded size over words, each after a space, and the words' numbers."""
         data, lengths = joined_bytes(pc.binary_join_element_wise(b"", words, b" "))
         parts = -(-lengths // LONGEST_WORD)
         numbers = np.repeat(np.arange(len(words)), parts)

@@ -73,7 +73,8 @@ class Vocabulary:
         last = np.cumsum(lengths) - 1
         ending = data[last] + 256 * data[last - 1].astype(np.int64) * (lengths > 1)
         by_ending = (ending * 0x9E3779B1 >> 16) % self._endings
-        return 1 + np.where(ranks < self._own, self._endings + ranks, by_ending), self._counts[ranks]
+        units = 1 + np.where(ranks < self._own, self._endings + ranks, by_ending)
+        return units, self._counts[ranks]
 
     def unseen_mass(self) -> np.ndarray:
         """The count that each unit keeps for a word never seen."""
@@ -115,7 +116,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     parameters = Network.initial(vocabulary.units, training)
     share = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(training.averagings))
     for turn in range(training.averagings):
-        parameters = _descend(docs.filter(share == turn), vocabulary, masses, parameters, training, turn)
+        texts = docs.filter(share == turn)
+        parameters = _descend(texts, vocabulary, masses, parameters, training, turn)
     return LanguageModel(words, tokens, distinct_tokens, documents, vocabulary, masses, parameters)
 
 
@@ -130,7 +132,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     found = per_text(lambda texts: scorer().score(texts), Scorer.RESULT)
     # Rows are numbered as they are stored, which keeps repeated ones apart from then on.
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("it"))
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = docs.select(row, "doc_id", found.alias("it"))
     rows = stage(numbered.select("row", "doc_id", "it.*"))
 
     unlisted = rows.select("row", F.explode("unlisted").alias("word")).join(model.counts, "word")
@@ -199,9 +202,11 @@ def _descend(
                 }
             )
 
-    reached = docs.select(text_bytes()).mapInArrow(learn, "row long, seen long, vector array<float>")
+    schema = "row bigint, seen bigint, vector array<float>"
+    reached = docs.select(text_bytes()).mapInArrow(learn, schema)
     weight = F.col("seen").cast("double")
-    means = [F.sum(F.col("vector")[at] * weight) / F.sum(weight) for at in range(training.dimensions)]
+    components = (F.col("vector")[at] for at in range(training.dimensions))
+    means = [F.sum(component * weight) / F.sum(weight) for component in components]
     averaged = sorted(reached.groupBy("row").agg(F.array(*means)).collect())
     return np.array([vector for _, vector in averaged], np.float32) if averaged else parameters
 
@@ -310,7 +315,7 @@ class Scorer:
     for all pairs of context at once, are a single matrix product.
     """
 
-    RESULT = "struct<words: long, known: long, logs: double, units: double, unlisted: array<binary>>"
+    RESULT = "words bigint, known bigint, logs double, units double, unlisted array<binary>"
 
     def __init__(self, vocabulary: Vocabulary, masses: np.ndarray, parameters: np.ndarray) -> None:
         network = Network(parameters.astype(float))

@@ -96,10 +96,11 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
     suspects = stage(firsts.join(_screen(firsts, threshold), "digest", "left_semi"))
     texts = stage(_texts_of(suspects, docs))
 
-    attempts = [*(partial(_pairs_with_early, holders) for holders in _EARLY_HOLDERS), _all_candidates]
+    attempts = [*(partial(_pairs_with_early, count) for count in _EARLY_HOLDERS), _all_candidates]
     unsettled, matches = suspects, []
     for candidates in attempts:
-        matches.append(stage(_verified(candidates(unsettled, suspects, threshold), texts, threshold)))
+        pairs = candidates(unsettled, suspects, threshold)
+        matches.append(stage(_verified(pairs, texts, threshold)))
         unsettled = suspects.join(reduce(DataFrame.union, matches), "place", "left_anti")
 
     removed = reduce(DataFrame.union, matches).select("place.*", F.lit(True).alias("goes"))
@@ -112,7 +113,7 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Every line's ``place``, the ``digest`` of its text and the ``hashes`` of its distinct words."""
+    """Each line's ``place``, the ``digest`` of its text and ``hashes`` of its distinct words."""
     lines = docs.select(document_key(), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
@@ -226,7 +227,8 @@ def _pairs_with_early(
 
 def _all_candidates(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line's ``place`` with every ``earlier`` one that the filters let through."""
-    ones, partners = _postings(lines, "place").alias("one"), _postings(others, "place").alias("other")
+    ones = _postings(lines, "place").alias("one")
+    partners = _postings(others, "place").alias("other")
     earlier = F.col("other.place")
     needed = (1 + _extra(F.least("one.size", "other.size"))).alias("needed")
     met = ones.join(partners, _passes_filters(threshold) & (earlier < F.col("one.place")))
@@ -244,7 +246,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
 
 
 def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether so many ``shared`` tokens make two lines similar, given the sum of their ``sizes``."""
+    """Whether so many ``shared`` tokens make two lines similar, given their summed ``sizes``."""
     numerator, denominator = threshold.as_integer_ratio()
     return shared.cast("long") * (denominator + numerator) >= sizes.cast("long") * numerator
 
@@ -262,7 +264,7 @@ def _alike(threshold: Fraction) -> Column:
 
 
 def _passes_filters(threshold: Fraction) -> Column:
-    """Whether two postings have the same token, are :func:`_alike` and pass the positional filter."""
+    """Whether two postings share their token, are :func:`_alike` and pass the positional filter."""
     sizes = F.col("one.size"), F.col("other.size")
     ahead = F.least(sizes[0] - F.col("one.position"), sizes[1] - F.col("other.position"))
     positional = _is_enough(ahead + _extra(F.least(*sizes)), sizes[0] + sizes[1], threshold)

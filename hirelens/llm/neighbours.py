@@ -34,8 +34,8 @@ class GraphSettings:
     """How a graph is built.
 
     A shard has about ``shard_size`` distinct vectors, and a task compares the neighbours of
-    ``block_size`` nodes. Descent ends when a pass changes under ``tolerance`` of the links, or after
-    ``most_passes``. A search can ask for up to ``most_results`` neighbours.
+    ``block_size`` nodes. Descent ends when a pass changes under ``tolerance`` of the links, or
+    after ``most_passes``. A search can ask for up to ``most_results`` neighbours.
     """
 
     degree: int = 20
@@ -146,8 +146,9 @@ def search(
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda component: component != 0)
-    return rows.filter(usable).select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
+    nonzero = F.exists(vector, lambda component: component != 0)
+    usable = rows.filter(F.col("vec_id").isNotNull() & finite & nonzero)
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector")).distinct()
 
 
 def _shard(number: Column, shards: int) -> Column:
@@ -184,7 +185,8 @@ def _descend(graph: DataFrame, settings: GraphSettings) -> DataFrame:
 
     # A node travels once to each block in which it has neighbours, however many they are.
     visits = around.withColumn("block", F.explode(F.array_distinct(F.transform("hosts", block_of))))
-    visits = visits.withColumn("hosts", F.filter("hosts", lambda host: block_of(host) == visits.block))
+    hosts_there = F.filter("hosts", lambda host: block_of(host) == F.col("block"))
+    visits = visits.withColumn("hosts", hosts_there)
     offers = (
         visits.groupBy("shard", "block")
         .applyInArrow(introduce, "shard bigint, node bigint, offers array<bigint>")
@@ -193,7 +195,8 @@ def _descend(graph: DataFrame, settings: GraphSettings) -> DataFrame:
     )
     scored = F.filter("links", lambda link: link > _NO_LINK + _NODE_MASK)
     known = F.sort_array(F.array_union(scored, F.coalesce("offers", nothing)), asc=False)
-    improved = graph.join(offers, _NODE, "left").withColumn("best", F.slice(known, 1, settings.degree))
+    best = F.slice(known, 1, settings.degree)
+    improved = graph.join(offers, _NODE, "left").withColumn("best", best)
     changed = F.size(F.array_except("best", "links")).alias("changed")
     return improved.select(*_NODE, "scale", "code", F.col("best").alias("links"), changed)
 

@@ -5,10 +5,10 @@ windows the difference drowns in noise. Two things bring it out. The toxic dicti
 the parts of toxic documents that set them apart. And each window is one word between marks, so that
 a dictionary which knows the whole word clearly beats one that only knows its parts.
 
-A window is suspect if it is short with the toxic dictionary, and shorter than with the ordinary one.
-A document's evidence is the most suspect windows in any stretch of it, so one toxic passage counts
-however long the rest is. Both thresholds, and the curve from evidence to probability, are calibrated
-on documents that the dictionaries in use had not seen.
+A window is suspect if it is short with the toxic dictionary, and shorter than with the ordinary
+one. A document's evidence is the most suspect windows in any stretch of it, so one toxic passage
+counts however long the rest is. Both thresholds, and the curve from evidence to probability, are
+calibrated on documents that the dictionaries in use had not seen.
 """
 
 from __future__ import annotations
@@ -282,7 +282,8 @@ def _evidence(words: Words, suspect: np.ndarray, stretch: int, texts: int) -> np
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """The loss, intercept and slope of a lightly penalised logistic regression, by Newton steps."""
-    inputs, weights, penalty = np.column_stack([np.ones_like(evidence), evidence]), np.zeros(2), 0.05
+    inputs = np.column_stack([np.ones_like(evidence), evidence])
+    weights, penalty = np.zeros(2), 0.05
     for _ in range(30):
         fitted = _logistic(inputs @ weights)
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + penalty * np.eye(2)

@@ -43,7 +43,8 @@ def odd_documents(first_id: int) -> list[tuple]:
     """Odd texts, a null id, an id with two texts, and a repeated row."""
     rows = list(enumerate(ODD_TEXTS, first_id))
     repeated = (first_id + 50, "this row is here twice over")
-    return [*rows, (None, "a row without any id"), (first_id, "same id, other text"), *[repeated] * 2]
+    rows += [(None, "a row without any id"), (first_id, "same id, other text")]
+    return [*rows, repeated, repeated]
 
 
 def write_corpus(folder: Path, **rows: Iterable) -> str:

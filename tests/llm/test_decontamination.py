@@ -43,7 +43,9 @@ def test_the_filter_loses_no_match_and_admits_no_other(monkeypatch, rule, at_onc
 
     passages = [*map(letters, (rule.length, rule.length, 39, rule.min_length)), "ab" * 20]
     texts = [
-        letters(chance.choice([0, 90])) + corrupted(chance, passage, edits) + letters(edits % 2 * 70)
+        letters(chance.choice([0, 90]))
+        + corrupted(chance, passage, edits)
+        + letters(edits % 2 * 70)
         for passage in passages
         for edits in range(min(13, len(passage)))
     ]

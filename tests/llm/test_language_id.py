@@ -17,7 +17,8 @@ PIECES = [*(bytes([byte]) for byte in range(256)), b" a", b"ab", b"ba", b"aba",
 
 def segmentations(text: bytes) -> list[list[int]]:
     starting = [(number, piece) for number, piece in enumerate(PIECES) if text.startswith(piece)]
-    ways = [[number, *rest] for number, piece in starting for rest in segmentations(text[len(piece) :])]
+    rests = [(number, text[len(piece) :]) for number, piece in starting]
+    ways = [[number, *way] for number, rest in rests for way in segmentations(rest)]
     return ways or [[]]
 
 

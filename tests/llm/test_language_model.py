@@ -46,7 +46,8 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     # One ending unit holds "b", "c" and the one unknown word. Texts end quickly, so the longer
     # ones that are not listed have almost no probability.
     training = Training(word_units=1, ending_units=1, dimensions=4)
-    model = fit_language_model(documents(spark, enumerate(["a b", "a", "c a", *[""] * 300])), training)
+    learned = documents(spark, enumerate(["a b", "a", "c a", *[""] * 300]))
+    model = fit_language_model(learned, training)
     texts = level = [""]
     for _ in range(5):
         level = [f"{text} {word}" for text in level for word in ("a", "b", "c", "unknown")]
@@ -90,7 +91,7 @@ def test_held_out_documents_score_better_than_by_counts(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
     assert_rows(
         scores.drop("score"),
-        [(doc_id, doc_id in held_out, n, known, tokens, base) for doc_id, n, known, base in expected],
+        [(doc_id, doc_id in held_out, *counts, tokens, base) for doc_id, *counts, base in expected],
     )
     base, model = scores.filter("held_out").groupBy().sum("base_score", "score").first()
     assert model > 0.97 * base

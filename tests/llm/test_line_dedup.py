@@ -26,7 +26,7 @@ def brute_force(texts: list[str], threshold: Fraction) -> list[tuple]:
 
 
 def drifting_texts(seed: int) -> list[str]:
-    """Lines of many lengths, most of them a few edits from another, so many lie near any threshold."""
+    """Lines of many lengths, most a few edits from another, so many lie near any threshold."""
     chance = random.Random(seed)
     lines = [prose(chance, length).split() for length in (1, 2, 4, 5, 9, 10, 20, 50, 70, 140, 400)]
     for _ in range(700):

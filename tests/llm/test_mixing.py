@@ -30,15 +30,16 @@ def test_raking_matches_plain_iterative_proportional_fitting(spark, without_pyth
             fitted *= np.multiply(share, tokens.sum() * 0.2) / fitted.sum(others, keepdims=True)
 
     places = list(np.ndindex(tokens.shape))
-    cells = [(*(name[at] for name, at in zip(names, place)), int(tokens[place])) for place in places]
+    cells = [(*(name[at] for name, at in zip(names, place)), tokens[place]) for place in places]
     expected = [(*cell, fitted[place] / tokens[place]) for cell, place in zip(cells, places)]
     raked = rake(frame(spark, cells, CELLS), replace(MIXTURE, tolerance=1e-6))
     assert_rows(raked, expected, probability=1e-6)
 
 
 def test_a_scarce_source_gives_all_it_has_and_an_unwanted_language_nothing(spark):
-    cells = [("general", "en", "big", 1000), ("general", "en", "a", 10), ("general", "xx", "big", 490)]
-    raked = {tuple(row[:-1]): row[-1] for row in rake(frame(spark, cells, CELLS), MIXTURE).collect()}
+    sizes = [("en", "big", 1000), ("en", "scarce", 10), ("xx", "big", 490)]
+    cells = [("general", *size) for size in sizes]
+    raked = {row[:-1]: row[-1] for row in rake(frame(spark, cells, CELLS), MIXTURE).collect()}
     assert [raked[cell] for cell in cells] == pytest.approx([0.2, 1, 0])
     with pytest.raises(ArithmeticError, match="settle"):
         rake(frame(spark, cells, CELLS), replace(MIXTURE, most_sweeps=1))
@@ -56,7 +57,8 @@ def test_the_sample_meets_all_three_marginals(spark, without_python):
     taken = Counter()
     for row in plan:
         taken.update(dict.fromkeys(row[1:4], row["n_tokens"] * row["selected"] / budget))
-    shares = {"big": 0.5, "small": 0.25, None: 0.25, "en": 0.6, "de": 0.4, "legal": 0.2, "general": 0.8}
+    shares = {"big": 0.5, "small": 0.25, None: 0.25, "en": 0.6, "de": 0.4}
+    shares |= {"legal": 0.2, "general": 0.8}
     assert dict(taken) == pytest.approx(shares, abs=0.03)
 
 

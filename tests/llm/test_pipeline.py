@@ -37,7 +37,8 @@ def planted_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def stages(spark, planted_dir, tmp_path_factory) -> list[list]:
     """The rows before the first stage and after each one."""
-    docs, folder = with_clashes(DOCUMENTS.load(spark, planted_dir)), tmp_path_factory.mktemp("stages")
+    docs = with_clashes(DOCUMENTS.load(spark, planted_dir))
+    folder = tmp_path_factory.mktemp("stages")
     columns, results = docs.dtypes, [docs.collect()]
     for name, step in corpus_pipeline.STAGES:
         step(spark, docs, planted_dir).write.parquet(str(folder / name))
@@ -70,5 +71,6 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         for name, query in inspect.getmembers(queries, inspect.isfunction)
         if query.__module__ == queries.__name__ and not name.startswith("_")
     ]
-    runs = [lambda q=query: q(spark, data_dir).collect() for query in (corpus_pipeline.run, *public)]
+    public.append(corpus_pipeline.run)
+    runs = [lambda query=query: query(spark, data_dir).collect() for query in public]
     assert concurrently(spark, *runs) == [[]] * 11

@@ -44,7 +44,8 @@ def test_characters_from_all_over_unicode():
 
 def test_long_pieces():
     chance = random.Random(2)
-    assert_same_counts(["=" * 5001, " " * 999, "ab" * 4000, "".join(chance.choices("erst", k=20_000))])
+    unbroken = "".join(chance.choices("erst", k=20_000))
+    assert_same_counts(["=" * 5001, " " * 999, "ab" * 4000, unbroken])
 
 
 @settings(deadline=None, database=None)
@@ -67,12 +68,15 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_odd_rows(spark):
     rows = [*odd_documents(0), (99, "word " * 1_000_000)]
     texts = [text or "" for _, text in rows]
-    expected = zip((row[0] for row in rows), (len(t.encode()) for t in texts), library_counts(texts))
+    sizes = (len(text.encode()) for text in texts)
+    expected = zip((doc_id for doc_id, _ in rows), sizes, library_counts(texts))
     assert_rows(count_tokens(documents(spark, rows), PATH), expected)
 
 
 def test_generated_documents(spark, small_dir):
     rows = stored_rows(small_dir, "documents")
     counts = library_counts([row["text"] for row in rows])
-    expected = [(row["doc_id"], len(row["text"].encode()), n, n > 1024) for row, n in zip(rows, counts)]
+    expected = [
+        (row["doc_id"], len(row["text"].encode()), n, n > 1024) for row, n in zip(rows, counts)
+    ]
     assert_rows(queries.token_counts(spark, small_dir), expected)

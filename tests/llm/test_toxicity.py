@@ -55,8 +55,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     labels = stored_rows(sample_dir, "labels")
     scores = queries.toxicity_scores(spark, sample_dir).collect()
     predicted = {row["doc_id"]: row["predicted"] for row in scores if row["held_out"]}
-    pairs = [(predicted[row["doc_id"]], row["toxic"]) for row in labels if row["doc_id"] in predicted]
-    guesses, truths = np.transpose(pairs)
+    held_out = [row for row in labels if row["doc_id"] in predicted]
+    guesses, truths = np.transpose([(predicted[row["doc_id"]], row["toxic"]) for row in held_out])
     assert 2 * (guesses & truths).sum() / (guesses.sum() + truths.sum()) > 0.7
 
     for row in labels:

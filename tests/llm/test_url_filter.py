@@ -12,7 +12,7 @@ from tests.llm.corpus import with_clashes, write_corpus
 from tests.support import assert_rows, frame
 
 JUDGED = [
-    ("https://WWW.Example.com/en/1?x=/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    ("x://WWW.Example.com/en/1?/fr/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/#x", "awww.example.com", "/en/", "example.com/en/", "block"),
     ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
@@ -74,4 +74,5 @@ def test_colliding_prefixes_and_tied_rules_match_brute_force(spark, prefix_bytes
 
 def test_without_rules_the_default_holds(spark):
     pages = frame(spark, [(1, "http://a.com/")], "page_id long, url string")
-    assert_rows(judge_urls(pages, frame(spark, [], RULE_SCHEMA)), [(1, "a.com", "/", None, "allow")])
+    no_rules = frame(spark, [], RULE_SCHEMA)
+    assert_rows(judge_urls(pages, no_rules), [(1, "a.com", "/", None, "allow")])
