@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes all that the one before it kept, and returns the same columns. Its result is
-written as Parquet to the shared scratch folder, so that losing an executor repeats no earlier stage.
-Null, empty and repeated rows fare as each stage's operator in ``hirelens.llm`` describes.
+written as Parquet to the shared scratch folder, so that losing an executor repeats no earlier
+stage. Null, empty and repeated rows fare as each stage's operator in ``hirelens.llm`` describes.
 """
 
 from __future__ import annotations
