@@ -31,7 +31,8 @@ class TypoRule:
 
     Dropping or swapping letters, a *slip*, seldom gives another real name; adding or changing one
     does so more often. A slip with at most ``rare_postings`` needs no ratio. A name shorter than
-    ``telling_length`` has many real neighbours, so its ratio grows with the square of the shortfall.
+    ``telling_length`` has many real neighbours, so its ratio grows with the square of the
+    shortfall.
     """
 
     slip_ratio: float = 10
@@ -130,8 +131,9 @@ def employer_profiles(
 
     city = F.when(F.col("origin") == "external", city_of(F.col("city"))).otherwise(F.col("city"))
     places = counted(F.explode(F.array_remove(F.array(city), UNKNOWN)))
+    spellings = F.sort_array(F.collect_list("company_name")).alias("spellings")
     parts = [
-        names.groupBy("employer").agg(F.sort_array(F.collect_list("company_name")).alias("spellings")),
+        names.groupBy("employer").agg(spellings),
         pay,
         places.groupBy("employer").agg(F.count("*").alias("cities")),
         leading(places, cities, "top_cities"),

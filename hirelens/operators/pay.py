@@ -203,14 +203,15 @@ def monthly_pay_index(external: DataFrame) -> DataFrame:
     posted, value = F.col("job_posted_date"), F.col("value")
     paid = with_role(external).filter(F.col("salary_year_avg") > 0)
     paid = paid.withColumns(
-        {"country": F.col("job_country"), "month": year_month(posted), "serial": month_index(posted)}
+        {"country": paid.job_country, "month": year_month(posted), "serial": month_index(posted)}
     )
     of_role, of_month = ["country", "role"], ["country", "month", "serial"]
     tally = quantiles.tally(paid.dropna(subset=of_month), [*of_month, "role"], "salary_year_avg")
 
     def medians(rows: DataFrame, keys: list[str]) -> DataFrame:
         merged = materialise(rows.groupBy(*keys, "value").agg(F.sum("n").alias("n")))
-        return quantiles.summarise(merged, keys, median=quantiles.median(), n=quantiles.count_rows())
+        measures = {"median": quantiles.median(), "n": quantiles.count_rows()}
+        return quantiles.summarise(merged, keys, **measures)
 
     beside_usual = attach(tally, medians(tally, of_role).drop("n"), of_role)
     measures = F.posexplode(F.array(value, value / F.col("median"))).alias("relative", "value")

@@ -46,7 +46,8 @@ def solve(
         for _ in range(most_passes):
             vector = state.select(F.col("key").alias("other"), scaled.alias("x"), every_tile)
             vector = vector.repartition(tasks, "other", "tile").hint("shuffle_hash")
-            shares = matrix.join(vector, ["other", "tile"]).selectExpr("key", "value * x AS product")
+            met = matrix.join(vector, ["other", "tile"])
+            shares = met.select("key", (F.col("value") * F.col("x")).alias("product"))
             summed = (
                 state.withColumn("product", residual)
                 .unionByName(shares, allowMissingColumns=True)
@@ -70,7 +71,7 @@ def solve(
             direction = scaled + F.col("direction") * keep
             pushed = F.col("product") + F.col("pushed") * keep
             moved = [F.col("solution") + direction * step, residual - pushed * step]
-            state = stored.select("key", "diagonal", *moved, direction, pushed).toDF("key", *_VECTORS)
+            state = stored.select("key", "diagonal", *moved, direction, pushed).toDF(*state.columns)
     finally:
         matrix.unpersist()
     raise ArithmeticError(f"The system did not converge in {most_passes} passes")

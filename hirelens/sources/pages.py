@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(markup)
 
 
 def cards_by_layout(html: Column, layouts: Sequence[CardLayout]) -> Column:
-    """For each layout, the texts of a page's cards as an array of structs; empty for a null page."""
+    """For each layout, the texts of a page's cards as an array of structs; none for a null page."""
     *texts, details = Card._fields
     fields = "".join(f"{name}: string, " for name in texts) + f"{details}: array<string>"
     card = pa.struct([*((name, pa.string()) for name in texts), (details, pa.list_(pa.string()))])

@@ -56,7 +56,8 @@ def test_benefit_shares_are_of_the_postings_that_answer(run):
     postings = [{"job_work_from_home": flag} for flag in [True] * 15 + [False, None]]
     postings[0]["job_health_insurance"] = False
     remote = [("job_work_from_home", True, 15, 93.8), ("job_work_from_home", False, 1, 6.2)]
-    assert_rows(run("benefit_shares", postings), [*remote, ("job_health_insurance", False, 1, 100.0)])
+    insured = [("job_health_insurance", False, 1, 100.0)]
+    assert_rows(run("benefit_shares", postings), remote + insured)
 
 
 def test_top_companies_skip_the_first_name_even_in_a_tie(run):

@@ -31,7 +31,8 @@ def losing_executors(spark):
 
     frames = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
-        for owner, action in (frames, "checkpoint"), (frames, "collect"), (DataFrameWriter, "parquet"):
+        owners = {"checkpoint": frames, "collect": frames, "parquet": DataFrameWriter}
+        for action, owner in owners.items():
             patch.setattr(owner, action, followed_by_a_loss(getattr(owner, action)))
         yield
 
