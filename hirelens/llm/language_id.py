@@ -182,7 +182,7 @@ class Reader:
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray, language: int) -> np.ndarray:
         """Each word's count, shared among its segmentations by their probability, by piece."""
-        log_probabilities = self._log_probabilities[:, language].copy()
+        log_probabilities = self._log_probabilities[:, language].astype(float)
         uses = np.zeros_like(log_probabilities)
         for lattice, numbers in self._lattices(words.cast(pa.binary())):
             reach, passing = lattice.forward(log_probabilities), np.zeros(lattice.nodes)
