@@ -7,10 +7,13 @@ stage. Null, empty and repeated rows fare as each stage's operator in ``hirelens
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm import decontamination, line_dedup, mixing, simhash, toxicity
 from hirelens.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from hirelens.session import build_session
 from hirelens.storage.scratch import release, stage
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, stage(step(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into a training mixture.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the mixture, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
