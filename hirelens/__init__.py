@@ -1,3 +1,3 @@
 """Job-posting analytics on Apache Spark: extraction, cleaning, demand and pay reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
