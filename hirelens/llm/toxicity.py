@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.batches import Words, per_text, per_worker, split_words, text_bytes
@@ -41,9 +41,9 @@ class Training:
     """How a classifier is fitted.
 
     It learns from a sample of each class: at most ``sample_rows`` whole documents, and
-    ``sample_bytes`` in all. A dictionary is trained on at most ``sample_windows`` of these.
-    ``stretch`` is the number of neighbouring windows whose evidence adds up, and calibration leaves
-    out each of ``folds`` parts of the sample in turn.
+    ``sample_bytes`` in all, of which no document takes over a quarter. A dictionary is trained on
+    at most ``sample_windows`` of their windows. ``stretch`` is the number of neighbouring windows
+    whose evidence adds up, and calibration leaves out each of ``folds`` parts of the sample.
     """
 
     sample_rows: int = 3000
@@ -132,25 +132,24 @@ def _scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray]:
     """Distinct texts and whether they are toxic: a repeatable, bounded choice from each class."""
-
-    def first_rows(table: DataFrame, window: WindowSpec) -> DataFrame:
-        numbered = table.withColumn("number", F.row_number().over(window))
-        return numbered.filter(F.col("number") <= training.sample_rows).drop("number")
-
-    draw, in_class = F.xxhash64("doc_id", F.lit(training.seed)), Window.partitionBy("toxic")
     marked = labels.dropna(subset="toxic").join(docs.select("doc_id").distinct(), "doc_id")
     marked = marked.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    chosen = F.broadcast(first_rows(marked, in_class.orderBy(draw)))
+    draw, size = F.xxhash64("doc_id", F.lit(training.seed)), F.octet_length("text")
+    fitting = docs.select("doc_id", "text").filter(size <= training.sample_bytes // 4)
 
+    ordinary, toxic = (
+        marked.filter(F.col("toxic") == side).orderBy(draw).limit(training.sample_rows)
+        for side in (False, True)
+    )
     # An id may name many rows, so their number is bounded once more.
-    in_order = in_class.orderBy(draw, F.xxhash64("text"))
-    size = F.octet_length("text")
-    fitting = docs.select("doc_id", "text").filter(size <= training.sample_bytes // 4)
-    texts = first_rows(fitting.join(chosen, "doc_id"), in_order)
-    so_far = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = draw, F.xxhash64("text")
+    texts = fitting.join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    texts = texts.orderBy(*order).limit(2 * training.sample_rows)
+    in_class = Window.partitionBy("toxic").orderBy(*order)
+    so_far = F.sum(size).over(in_class.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sample = texts.withColumn("so_far", so_far).filter(F.col("so_far") <= training.sample_bytes)
     rows = sample.select(text_bytes(), "toxic").collect()
-    rows = sorted({(bytes(text), toxic) for text, toxic in rows})
+    rows = sorted({(bytes(text), is_toxic) for text, is_toxic in rows})
     return pa.array([row[0] for row in rows], pa.binary()), np.array([row[1] for row in rows], bool)
 
 
