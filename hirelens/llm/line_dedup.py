@@ -9,15 +9,15 @@ This is an exact set-similarity self-join (Xiao et al., 2008) in column expressi
    (Sandes et al., 2017) rule out nearly all pairs. None of them can lose a true pair.
 4. The texts of the lines still in question are fetched, and Jaccard similarity is verified.
 
-One earlier match is enough to remove a line. So lines are first compared with only the earliest
-holders of one prefix token, which settles a large group of near copies without forming its pairs.
+One earlier match is enough to remove a line. So lines are first compared with a few early ones,
+which settles a large group of near copies without forming its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,9 @@ _MOST_SCREENED = 1 << 16
 _TOKENS_PER_EXTRA = 64
 # Lines with more tokens than this fill one 64-bit bitmap, and get a second.
 _ONE_BITMAP = 64
-# How many early holders of a token a line is tried against, before it is tried against all.
-_EARLY_HOLDERS = (1, 16)
+# A crowd of lines is dealt into so many shares, and one of at least so many lines has a leader.
+_SHARES, _LEAST_LED = 4, 4
+_SIEVE_BLOCK_BITS = 20
 _TRAITS = ("size", "bitmap", "half_bitmap")
 
 
@@ -62,7 +63,7 @@ def line_changes(docs: DataFrame, threshold: float = 0.8, counters: int = COUNTE
 
     Lines without words stay. A null text stays null and has no lines, and a document that loses
     all its lines stays with an empty text. Rows equal in id and text are one document, and all get
-    its result. Tokens are counted in ``counters`` hashed slots, which affects only speed.
+    its result. Tokens are counted in ``counters`` slots, a power of two that affects only speed.
     """
     rows = _rewritten(docs, threshold, counters)
     return rows.select("row.doc_id", "text", "n_lines", "n_removed")
@@ -93,12 +94,12 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
     hashed = materialise(_hashed_lines(docs))
     firsts = stage(_distinct_lines(hashed, threshold, counters))
     release(hashed)
-    suspects = stage(firsts.join(_screen(firsts, threshold), "digest", "left_semi"))
+    screened = stage(_screen(firsts, threshold))
+    suspects = stage(_sieved(firsts, screened, "digest").join(screened, "digest", "left_semi"))
     texts = stage(_texts_of(suspects, docs))
 
-    attempts = [*(partial(_pairs_with_early, count) for count in _EARLY_HOLDERS), _all_candidates]
     unsettled, matches = suspects, []
-    for candidates in attempts:
+    for candidates in (_first_with_same_pick, _nearest_leader, _candidates):
         pairs = candidates(unsettled, suspects, threshold)
         matches.append(stage(_verified(pairs, texts, threshold)))
         unsettled = suspects.join(reduce(DataFrame.union, matches), "place", "left_anti")
@@ -108,7 +109,7 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
     every, going = F.collect_list("line_no"), F.collect_list(F.when(lines.goes, lines.line_no))
     remaining = F.sort_array(F.array_except(every, going)).alias("kept")
     kept = stage(lines.groupBy("document").agg(remaining))
-    release(firsts, suspects, texts, *matches)
+    release(firsts, screened, suspects, texts, *matches)
     return kept
 
 
@@ -129,7 +130,7 @@ def _distinct_lines(hashed: DataFrame, threshold: Fraction, counters: int) -> Da
     """The earliest ``place`` of each line, with its ``digest``, traits and ``prefix`` of tokens."""
 
     def token(word_hash: Column) -> Column:
-        level = F.shiftleft(F.get("levels", F.pmod(word_hash, F.lit(counters))), _HASH_BITS)
+        level = F.shiftleft(F.get("levels", word_hash.bitwiseAND(counters - 1)), _HASH_BITS)
         low = F.shiftrightunsigned(word_hash, 32 - _HASH_BITS)
         # Saying that a token can't be null lets Spark sort tokens as primitive numbers.
         return F.coalesce(level.bitwiseOR(low), F.lit(0))
@@ -166,12 +167,12 @@ def _distinct_lines(hashed: DataFrame, threshold: Fraction, counters: int) -> Da
 
 def _frequency_levels(hashed: DataFrame, counters: int) -> Column:
     """An array of ``counters`` bytes: the logarithm of how many lines hold each slot's words."""
-    seen = hashed.select(F.explode("hashes").alias("hash"))
-    seen = seen.select(F.pmod("hash", F.lit(counters)).alias("slot"), F.lit(1).alias("count"))
-    slots = hashed.sparkSession.range(counters).select(F.col("id").cast("int"), F.lit(0))
-    counts = seen.union(slots).groupBy("slot").agg(F.sum("count").alias("count"))
-    entries = F.collect_list(F.struct("slot", _level(F.col("count")).alias("level")))
-    return counts.agg(F.sort_array(entries)["level"]).scalar()
+    hashes = hashed.select(F.explode("hashes").alias("hash"))
+    seen = hashes.groupBy(F.col("hash").bitwiseAND(counters - 1).alias("id")).count()
+    counts = hashed.sparkSession.range(counters).join(seen, "id", "left").fillna(0)
+    entries = F.collect_list(F.col("id") * 128 + (_level(F.col("count")) - _LOWEST_LEVEL))
+    in_order = F.transform(F.sort_array(entries), lambda entry: entry % 128 + _LOWEST_LEVEL)
+    return counts.agg(in_order.cast("array<tinyint>")).scalar()
 
 
 def _level(count: Column) -> Column:
@@ -195,12 +196,13 @@ def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``line`` of text at each ``place``."""
     wanted = lines.groupBy("place.document").agg(F.collect_list("place").alias("places"))
-    found = attach(docs.select(document_key(), "text"), wanted, ["document"], "inner")
+    texts = _sieved(docs.select(document_key(), "text"), lines.select("place.document"), "document")
+    found = attach(texts, wanted, ["document"], "inner")
 
-    def pick(texts: Column) -> Column:
+    def pick(split: Column) -> Column:
         return F.transform(
             "places",
-            lambda place: F.struct(place.alias("place"), F.get(texts, place.line_no).alias("line")),
+            lambda place: F.struct(place.alias("place"), F.get(split, place.line_no).alias("line")),
         )
 
     # The one-element array has a text split once, however many of its lines are wanted.
@@ -208,38 +210,59 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return found.select(F.inline(picked)).distinct()
 
 
-def _pairs_with_early(
-    holders: int, lines: DataFrame, others: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Each line's ``place`` with at most ``holders`` promising ``earlier`` ones.
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be wanted, by a bit set of fixed size, ahead of an exact join."""
+    block = F.shiftrightunsigned(F.xxhash64(key), 64 - _SIEVE_BLOCK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    sieve = wanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    passing = (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passing, "left_semi")
 
-    A line picks one prefix token by min-hash, so similar lines mostly pick the same. It meets the
-    earliest line with that pick in each of ``holders`` random shares of the others.
-    """
-    pick = F.array_min(F.transform("prefix", lambda token: F.xxhash64(token, F.lit(holders))))
-    share = F.pmod(F.xxhash64("place"), F.lit(holders))
-    earliest = F.min(F.struct("place", *_TRAITS)).alias("earliest")
-    early = others.groupBy(pick.alias("pick"), share).agg(earliest).select("pick", "earliest.*")
-    met = lines.withColumn("pick", pick).alias("one").join(early.alias("other"), "pick")
+
+def _pick() -> Column:
+    """The min-hash of a line's prefix, which similar lines mostly share."""
+    return F.array_min(F.transform("prefix", lambda token: F.xxhash64(token))).alias("pick")
+
+
+def _first_with_same_pick(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line's ``place`` with the ``earlier`` one that first had its pick, if they are alike."""
+    first = F.min(F.struct("place", *_TRAITS)).alias("first")
+    firsts = others.groupBy(_pick()).agg(first).select("pick", "first.*")
+    met = lines.select("*", _pick()).alias("one").join(firsts.alias("other"), "pick")
     promising = met.filter(_alike(threshold) & (F.col("other.place") < F.col("one.place")))
     return promising.select("one.place", F.col("other.place").alias("earlier"))
 
 
-def _all_candidates(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+def _nearest_leader(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line's best candidate among a few early members of every crowd with one pick."""
+    shares = others.groupBy(_pick(), F.pmod(F.xxhash64("place"), F.lit(_SHARES))).agg(
+        F.min(F.struct("place", *_TRAITS, "prefix")).alias("first"), F.count("*").alias("lines")
+    )
+    leaders = shares.filter(F.col("lines") >= _LEAST_LED).select("first.*")
+    nearest = F.min_by("earlier", F.struct("unshared", "earlier")).alias("earlier")
+    return _candidates(lines, leaders, threshold).groupBy("place").agg(nearest)
+
+
+def _candidates(lines: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line's ``place`` with every ``earlier`` one that the filters let through."""
     ones = _postings(lines, "place").alias("one")
     partners = _postings(others, "place").alias("other")
     earlier = F.col("other.place")
-    needed = (1 + _extra(F.least("one.size", "other.size"))).alias("needed")
     met = ones.join(partners, _passes_filters(threshold) & (earlier < F.col("one.place")))
-    shared = met.groupBy("one.place", earlier.alias("earlier"), needed).count()
-    return shared.filter(F.col("count") >= F.col("needed")).select("place", "earlier")
+    shared = met.groupBy(
+        "one.place",
+        earlier.alias("earlier"),
+        _unshared().alias("unshared"),
+        (1 + _extra(F.least("one.size", "other.size"))).alias("needed"),
+    ).count()
+    return shared.filter(F.col("count") >= F.col("needed"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``place`` whose line is similar enough to one of its ``earlier`` ones."""
-    compared = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
-    sets = compared.select("place", _words("line").alias("a"), _words("earlier_line").alias("b"))
+    lines = pairs.join(texts.alias("one"), "place")
+    lines = lines.join(texts.alias("other"), F.col("earlier") == F.col("other.place"))
+    sets = lines.select("one.place", _words("one.line").alias("a"), _words("other.line").alias("b"))
     similar = _is_enough(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), threshold)
     verdicts = sets.groupBy("place").agg(F.bool_or(similar).alias("similar"))
     return verdicts.filter("similar").select("place")
@@ -251,16 +274,19 @@ def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared.cast("long") * (denominator + numerator) >= sizes.cast("long") * numerator
 
 
-def _alike(threshold: Fraction) -> Column:
-    """Whether ``one`` line and the ``other`` pass the bitmap filter and the length filter."""
-    sizes = F.col("one.size") + F.col("other.size")
-    # Each token that only one of the lines has changes one bit of their bitmaps.
+def _unshared() -> Column:
+    """At least how many tokens only ``one`` line or the ``other`` has; each changes one bit."""
     changed = F.col("one.bitmap").bitwiseXOR(F.col("other.bitmap"))
     in_half = F.col("one.half_bitmap").bitwiseXOR(F.col("other.half_bitmap"))
     in_half = F.coalesce(in_half, F.lit(0).cast("long"))
-    unshared = F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
+    return F.bit_count(in_half) + F.bit_count(changed.bitwiseXOR(in_half))
+
+
+def _alike(threshold: Fraction) -> Column:
+    """Whether ``one`` line and the ``other`` pass the bitmap filter and the length filter."""
+    sizes = F.col("one.size") + F.col("other.size")
     by_length = _is_enough(F.least("one.size", "other.size"), sizes, threshold)
-    return _is_enough(sizes - unshared, sizes * 2, threshold) & by_length
+    return _is_enough(sizes - _unshared(), sizes * 2, threshold) & by_length
 
 
 def _passes_filters(threshold: Fraction) -> Column:
@@ -278,7 +304,8 @@ def _postings(lines: DataFrame, name: str) -> DataFrame:
 
 def _words(line: str) -> Column:
     # Splitting at one fixed character needs no regular expression, and is much the fastest.
-    spaced = F.replace(F.rtrim(line, F.lit("\r")), F.lit("\t"), F.lit(" "))
+    ended = F.when(F.col(line).endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(F.col(line))
+    spaced = F.replace(ended, F.lit("\t"), F.lit(" "))
     return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
