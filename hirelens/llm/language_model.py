@@ -188,7 +188,9 @@ def _descend(
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chance = np.random.default_rng([training.seed, turn, TaskContext.get().partitionId()])
         rate = training.learning_rate / (1 + turn)
-        learner = Learner(Network(parameters.copy()), masses, training.noise_samples, rate, chance)
+        # A plain copy would keep its unpickled dtype object, for which ``add.at`` has no fast path.
+        network = Network(parameters.astype(np.float32))
+        learner = Learner(network, masses, training.noise_samples, rate, chance)
         for batch in batches:
             for texts in portions(batch["text"]):
                 words = split_words(texts)
