@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,8 @@ _LONGEST_LISTED = 64
 class Training:
     """The size of the model, and how it learns.
 
-    The counts of the ``listed_words`` commonest words are sent to every task, and all others are
-    joined. That bounds the broadcast and affects no result.
+    The counts of at most ``listed_words`` common words are sent to every task, and all others are
+    joined. The first ``word_units`` of them are units of their own.
     """
 
     word_units: int = 767
@@ -106,8 +107,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     tokens, distinct_tokens, documents = (total or 0 for total in totals.first())
 
     words = counts.filter(~is_end)
-    listed = words.filter(F.length("word") <= _LONGEST_LISTED).orderBy(F.desc("count"), "word")
-    listed = listed.limit(max(training.listed_words, training.word_units)).toArrow()
+    listed = _commonest(words, training.listed_words)
     spellings = listed["word"].combine_chunks().cast(pa.binary())
     vocabulary = Vocabulary(spellings, listed["count"].to_numpy(), training)
     masses = _word_masses(words, vocabulary) + vocabulary.unseen_mass()
@@ -159,6 +159,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scores
 
 
+def _commonest(words: DataFrame, most: int) -> pa.Table:
+    """At most so many short words, commonest first. A histogram of counts says where to stop."""
+    short = words.filter(F.length("word") <= _LONGEST_LISTED)
+    level = F.floor(F.log2("count") * 8)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    fitting = [row[0] for row, total in zip(histogram, totals) if total <= most]
+    listed = short.filter(level >= min(fitting, default=math.inf)).toArrow()
+    return listed.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _word_masses(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """The counts of all words of each unit, with a half added to each."""
     shared = per_worker(words.sparkSession, lambda: vocabulary)
