@@ -163,7 +163,7 @@ def test_deliveries_are_split_as_the_csv_module_splits_them(spark, data_dir, tmp
 
 
 def test_loose_deliveries_are_streamed_each_under_its_own_header(spark, tmp_path):
-    rows, content = [*hostile_rows(30_000), ('"' * 100_000, "", "")], io.StringIO()
+    rows, content = [*hostile_rows(100_000), ('"' * 100_000, "", "")], io.StringIO()
     csv.writer(content).writerows([("a", "b", "c"), *rows])
     write_file(tmp_path / "in" / "big.csv", content.getvalue())
     write_file(tmp_path / "in" / "narrow.csv", f"{BOM}\r\nRole\r\nCook\n\n1,2,3,4,5\n")
