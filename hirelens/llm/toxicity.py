@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 from itertools import product
 
@@ -34,6 +35,10 @@ _SIGNS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for b
 # The thresholds that calibration tries, in bytes. A window that is one match takes about 16.
 _LENGTHS, _SAVINGS = range(15, 21), (1, 2, 4)
 _REMEMBERED_WORDS = 1 << 19
+_CLASSIFIER = (
+    "dictionaries array<binary>, most_length bigint, least_saving bigint, stretch bigint, "
+    "intercept double, slope double"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class Training:
 class Classifier:
     """The toxic and the ordinary dictionary, two thresholds in bytes, and a logistic curve."""
 
-    dictionaries: tuple[bytes, bytes]
+    dictionaries: Sequence[bytes]
     most_length: int
     least_saving: int
     stretch: int
@@ -76,37 +81,16 @@ def fit_classifier(
     several labels is toxic if any says so. Without examples of both classes, the classifier finds
     nothing toxic.
     """
-    texts, toxic = _sample(docs, labels, training)
-    if toxic.all() or not toxic.any():
-        return Classifier((b"", b""), 0, 1, training.stretch, -math.log(len(toxic) + 2), 0.0)
-    words = _words(texts)
-    stems = Stems(words, toxic)
-
-    def dictionaries(used: np.ndarray) -> tuple[bytes, bytes]:
-        telling = stems.telling_words(used)[words.which] & (used & toxic)[words.owner]
-        sides = telling, (used & ~toxic)[words.owner]
-        return tuple(_dictionary(words.distinct, words.which[side], training) for side in sides)
 
-    choices = list(product(_LENGTHS, _SAVINGS))
-    evidence = np.zeros((len(choices), len(texts)))
-    fold = np.argsort(np.argsort(toxic, kind="stable")) % training.folds
-    for left_out in np.unique(fold)[:, None] == fold:
-        own = left_out[words.owner]
-        unseen = Words(words.distinct, words.which[own], words.owner[own])
-        present = np.flatnonzero(np.bincount(unseen.which))
-        lengths = np.zeros((2, len(words.distinct)))
-        for side, dictionary in zip(lengths, dictionaries(~left_out)):
-            measure = Compressor(dictionary).length
-            side[present] = list(map(measure, words.distinct.take(present).to_pylist()))
-            present = present[side[present] <= max(_LENGTHS)]
-        for row, (most_length, least_saving) in zip(evidence, choices):
-            suspect = lengths[0] <= np.minimum(most_length, lengths[1] - least_saving)
-            row += _evidence(unseen, suspect, training.stretch, len(texts))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted({(row["text"], row["toxic"]) for part in batches for row in part.to_pylist()})
+        texts = pa.array([text for text, _ in rows], pa.binary())
+        fitted = _fit(texts, np.array([toxic for _, toxic in rows], bool), training)
+        yield pa.RecordBatch.from_pylist([asdict(fitted)])
 
-    fits = [(*_fit_logistic(row, toxic), choice) for row, choice in zip(evidence, choices)]
-    _, intercept, slope, thresholds = min(reversed(fits), key=lambda fit: fit[0])
-    trained = dictionaries(np.ones_like(toxic))
-    return Classifier(trained, *thresholds, training.stretch, intercept, slope)
+    # The bounded sample is fitted in a task, since executors have the most memory to spare.
+    fitted = _sample(docs, labels, training).coalesce(1).mapInArrow(fit, _CLASSIFIER).collect()
+    return Classifier(*fitted[0]) if fitted else _finding_nothing(0, training)
 
 
 def toxicity_scores(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -130,8 +114,8 @@ def _scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return rows.withColumn("toxic", F.col("score") >= 0.5)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Array, np.ndarray]:
-    """Distinct texts and whether they are toxic: a repeatable, bounded choice from each class."""
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """Texts and whether they are toxic: a repeatable, bounded choice from each class."""
     marked = labels.dropna(subset="toxic").join(docs.select("doc_id").distinct(), "doc_id")
     marked = marked.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     draw, size = F.xxhash64("doc_id", F.lit(training.seed)), F.octet_length("text")
@@ -148,9 +132,45 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
     in_class = Window.partitionBy("toxic").orderBy(*order)
     so_far = F.sum(size).over(in_class.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sample = texts.withColumn("so_far", so_far).filter(F.col("so_far") <= training.sample_bytes)
-    rows = sample.select(text_bytes(), "toxic").collect()
-    rows = sorted({(bytes(text), is_toxic) for text, is_toxic in rows})
-    return pa.array([row[0] for row in rows], pa.binary()), np.array([row[1] for row in rows], bool)
+    return sample.select(text_bytes(), "toxic")
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> Classifier:
+    """Calibrate by leaving out each fold, then train the dictionaries on the whole sample."""
+    if toxic.all() or not toxic.any():
+        return _finding_nothing(len(toxic), training)
+    words = _words(texts)
+    stems = Stems(words, toxic)
+
+    def dictionaries(used: np.ndarray) -> tuple[bytes, bytes]:
+        telling = stems.telling_words(used)[words.which] & (used & toxic)[words.owner]
+        sides = telling, (used & ~toxic)[words.owner]
+        return tuple(_dictionary(words.distinct, words.which[side], training) for side in sides)
+
+    choices = list(product(_LENGTHS, _SAVINGS))
+    evidence = np.zeros((len(choices), len(texts)))
+    fold = np.argsort(np.argsort(toxic, kind="stable")) % training.folds
+    for left_out in np.unique(fold)[:, None] == fold:
+        own = left_out[words.owner]
+        unseen = Words(words.distinct, words.which[own], words.owner[own])
+        present = np.flatnonzero(np.bincount(unseen.which))
+        lengths = np.zeros((2, len(words.distinct)))
+        for side, dictionary in zip(lengths, dictionaries(~left_out)):
+            measure = Compressor(dictionary).length
+            side[present] = list(map(measure, words.distinct.take(present).to_pylist()))
+            present = present[side[present] <= max(_LENGTHS)]
+        for row, (most_length, least_saving) in zip(evidence, choices):
+            suspect = lengths[0] <= np.minimum(most_length, lengths[1] - least_saving)
+            row += _evidence(unseen, suspect, training.stretch, len(texts))
+
+    fits = [(*_fit_logistic(row, toxic), choice) for row, choice in zip(evidence, choices)]
+    _, intercept, slope, thresholds = min(reversed(fits), key=lambda fit: fit[0])
+    trained = dictionaries(np.ones_like(toxic))
+    return Classifier(trained, *thresholds, training.stretch, intercept, slope)
+
+
+def _finding_nothing(examples: int, training: Training) -> Classifier:
+    return Classifier((b"", b""), 0, 1, training.stretch, -math.log(examples + 2), 0.0)
 
 
 class Stems:
