@@ -98,28 +98,27 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     counted = materialise(cells)
     budget = (counted.agg(F.sum(tokens)).first()[0] or 0) * mixture.fraction
     state = counted.withColumn("probability", F.lit(min(1.0, mixture.fraction)))
-    for name in _CELL:
-        weight = getattr(mixture, name).weight(F.col(name), F.sum(tokens))
-        weights = counted.groupBy(name).agg(weight.alias("weight"))
-        share = F.try_divide("weight", weights.agg(F.sum("weight")).scalar())
-        state = attach(state, weights.select(name, (share * budget).alias(f"{name}_goal")), [name])
-    state = materialise(state)
-    release(counted)
 
+    weights = {name: getattr(mixture, name).weight(F.col(name), F.sum(tokens)) for name in _CELL}
+    totals = {
+        name: counted.groupBy(name).agg(weight.alias("weight")).agg(F.sum("weight")).first()[0]
+        for name, weight in weights.items()
+    }
+    stored = counted
     for _ in range(mixture.most_sweeps):
-        before, state = state, state.withColumn("earlier", probability)
+        state = state.withColumn("earlier", probability)
         for name in _CELL:
-            sums = state.groupBy(name).agg(F.sum(tokens * probability).alias("expected"))
-            scale = F.coalesce(F.try_divide(f"{name}_goal", "expected"), F.lit(0.0))
-            state = attach(state, sums, [name])
-            state = state.withColumn("probability", F.least(probability * scale, F.lit(1.0)))
-            state = state.drop("expected")
-        state = materialise(state)
-        release(before)
+            goal = weights[name] * (budget / (totals[name] or 1))
+            scale = F.coalesce(F.try_divide(goal, F.sum(tokens * probability)), F.lit(0.0))
+            state = attach(state, state.groupBy(name).agg(scale.alias("scale")), [name])
+            scaled = F.least(probability * F.col("scale"), F.lit(1.0))
+            state = materialise(state.withColumn("probability", scaled).drop("scale"))
+            release(stored)
+            stored = state
         moved = state.agg(F.sum(tokens * F.abs(probability - F.col("earlier")))).first()[0]
         if (moved or 0) <= budget * mixture.tolerance:
             raked = stage(state.select(*cells.columns, probability))
-            release(state)
+            release(stored)
             return raked
     raise ArithmeticError(f"The probabilities did not settle in {mixture.most_sweeps} sweeps")
 
