@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 # How much text is worked on at once. A longer text makes a portion by itself.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 Model = TypeVar("Model")
 
@@ -73,6 +73,8 @@ def portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[pa.Ar
         stop = max(start + 1, np.searchsorted(reach, reach[start] + most_bytes, "right") - 1)
         yield texts[start:stop].cast(pa.binary())
         start = stop
+    # Idle workers stay alive, so they should not sit on memory that they are done with.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
