@@ -228,7 +228,9 @@ def _first_with_same_pick(lines: DataFrame, others: DataFrame, threshold: Fracti
     """Each line's ``place`` with the ``earlier`` one that first had its pick, if they are alike."""
     first = F.min(F.struct("place", *_TRAITS)).alias("first")
     firsts = others.groupBy(_pick()).agg(first).select("pick", "first.*")
-    met = lines.select("*", _pick()).alias("one").join(firsts.alias("other"), "pick")
+    # The null-safe key gives both sides a fresh shuffle, so a crowded pick can be split.
+    same = F.col("one.pick").eqNullSafe(F.col("other.pick"))
+    met = lines.select("*", _pick()).alias("one").join(firsts.alias("other"), same)
     promising = met.filter(_alike(threshold) & (F.col("other.place") < F.col("one.place")))
     return promising.select("one.place", F.col("other.place").alias("earlier"))
 
