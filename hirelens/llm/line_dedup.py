@@ -118,11 +118,13 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(document_key(), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    # As a generator's output the words get compiled code, which a lambda's argument does not.
-    return lines.withColumn("words", F.explode(F.array(_words("line")))).select(
+    # Words are told apart by 64 bits, which is quicker than by their text, and only then cut to 32.
+    wide = F.array_distinct(F.transform(_pieces("line"), lambda word: F.xxhash64(word)))
+    return lines.withColumn("wide", F.array_remove(wide, F.xxhash64(F.lit("")))).select(
         F.struct("document", "line_no").alias("place"),
         F.xxhash64("line").alias("digest"),
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        F.size("wide").cast("long").alias("size"),
+        F.transform("wide", lambda bits: F.shiftright(bits, 32).cast("int")).alias("hashes"),
     )
 
 
@@ -142,19 +144,18 @@ def _distinct_lines(hashed: DataFrame, threshold: Fraction, counters: int) -> Da
 
         return F.aggregate("hashes", F.lit(0).cast("long"), flip)
 
-    size = F.size("hashes").cast("long")
+    size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
     half = bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 31))
     # The levels are used once, so the optimiser inlines them and no row ever carries them.
     ordered = hashed.withColumn("levels", _frequency_levels(hashed, counters)).select(
         "place",
         "digest",
-        size.alias("size"),
+        size,
         bitmap(lambda _: F.lit(1)).alias("bitmap"),
         F.when(size > _ONE_BITMAP, half).alias("half_bitmap"),
         F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
 
-    size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
     length = F.floor(size * (denominator - numerator) / denominator) + 1 + _extra(size)
     wordless = F.when(size == 0, F.col("place")).alias("wordless")
     return (
@@ -305,10 +306,15 @@ def _postings(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _words(line: str) -> Column:
+    return F.array_except(_pieces(line), F.array(F.lit("")))
+
+
+def _pieces(line: str) -> Column:
+    """The lower-case words of a line, with empty pieces where gaps are not single."""
     # Splitting at one fixed character needs no regular expression, and is much the fastest.
     ended = F.when(F.col(line).endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(F.col(line))
     spaced = F.replace(ended, F.lit("\t"), F.lit(" "))
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+    return F.split(F.lower(spaced), " ")
 
 
 def _extra(size: Column) -> Column:
