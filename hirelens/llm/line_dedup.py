@@ -19,12 +19,13 @@ from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import document_key, keyed_rows
 from hirelens.primitives.joins import attach
-from hirelens.storage.scratch import materialise, release, stage
+from hirelens.storage.scratch import release, stage
 
 COUNTERS = 1 << 19
 # A token is a 32-bit number: its frequency level in the top seven bits, above the hash of its word.
@@ -91,9 +92,13 @@ def _rewritten(docs: DataFrame, threshold: float, counters: int) -> DataFrame:
 
 def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The numbers of the lines that each ``document`` keeps, in order."""
-    hashed = materialise(_hashed_lines(docs))
-    firsts = stage(_distinct_lines(hashed, threshold, counters))
-    release(hashed)
+    # These are read twice. A cache is cheaper than a checkpoint, and a lost part is hashed anew.
+    hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        hashed.count()
+        firsts = stage(_distinct_lines(hashed, threshold, counters))
+    finally:
+        hashed.unpersist(blocking=True)
     screened = stage(_screen(firsts, threshold))
     suspects = stage(_sieved(firsts, screened, "digest").join(screened, "digest", "left_semi"))
     texts = stage(_texts_of(suspects, docs))
