@@ -109,15 +109,23 @@ def _kept_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFram
         matches.append(stage(_verified(pairs, texts, threshold)))
         unsettled = suspects.join(reduce(DataFrame.union, matches), "place", "left_anti")
 
-    removed = reduce(DataFrame.union, matches).select("place.*", F.lit(True).alias("goes"))
-    lines = removed.union(firsts.select("place.*", F.lit(False)))
-    every, going = F.collect_list("line_no"), F.collect_list(F.when(lines.goes, lines.line_no))
-    remaining = F.sort_array(F.array_except(every, going)).alias("kept")
-    kept = stage(lines.groupBy("document").agg(remaining))
+    kept = stage(_named_once(reduce(DataFrame.union, matches, firsts.select("place"))))
     release(firsts, screened, suspects, texts, *matches)
     return kept
 
 
+def _named_once(lines: DataFrame) -> DataFrame:
+    """By ``document``, the numbers of the lines whose ``place`` occurs once and not twice."""
+    # Each line flips one bit, so 64 lines are a single number to sum and to shuffle.
+    line_no = F.col("place.line_no")
+    runs = lines.groupBy("place.document", line_no.bitwiseAND(~63).alias("start")).agg(
+        F.bit_xor(_bit(line_no)).alias("bits"), F.max(line_no).alias("end")
+    )
+    numbers = F.filter(F.sequence("start", "end"), lambda at: runs.bits.bitwiseAND(_bit(at)) != 0)
+    in_order = F.sort_array(F.flatten(F.collect_list(numbers)))
+    return runs.groupBy("document").agg(in_order.alias("kept"))
+
+
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Each line's ``place``, the ``digest`` of its text and ``hashes`` of its distinct words."""
     lines = docs.select(document_key(), "text").select(
@@ -143,20 +151,17 @@ def _distinct_lines(hashed: DataFrame, threshold: Fraction, counters: int) -> Da
         return F.coalesce(level.bitwiseOR(low), F.lit(0))
 
     def bitmap(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word_hash: Column) -> Column:
-            bit = F.call_function("shiftleft", bit_of(word_hash).cast("long"), word_hash)
-            return bits.bitwiseXOR(bit)
-
-        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
+        empty = F.lit(0).cast("long")
+        return F.aggregate("hashes", empty, lambda bits, word: bits.bitwiseXOR(bit_of(word)))
 
     size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
-    half = bitmap(lambda word_hash: F.shiftrightunsigned(word_hash, 31))
+    half = bitmap(lambda word_hash: _bit(word_hash, F.shiftrightunsigned(word_hash, 31)))
     # The levels are used once, so the optimiser inlines them and no row ever carries them.
     ordered = hashed.withColumn("levels", _frequency_levels(hashed, counters)).select(
         "place",
         "digest",
         size,
-        bitmap(lambda _: F.lit(1)).alias("bitmap"),
+        bitmap(_bit).alias("bitmap"),
         F.when(size > _ONE_BITMAP, half).alias("half_bitmap"),
         F.sort_array(F.transform("hashes", token)).alias("tokens"),
     )
@@ -219,7 +224,7 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
 def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` may be wanted, by a bit set of fixed size, ahead of an exact join."""
     block = F.shiftrightunsigned(F.xxhash64(key), 64 - _SIEVE_BLOCK_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    bit = _bit(F.hash(key))
     sieve = wanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
     passing = (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(sieve), passing, "left_semi")
@@ -322,5 +327,10 @@ def _pieces(line: str) -> Column:
     return F.split(F.lower(spaced), " ")
 
 
+def _bit(place: Column, value: Column | int = 1) -> Column:
+    """64 bits with ``value`` at the ``place`` modulo 64."""
+    return F.call_function("shiftleft", F.lit(value).cast("long"), place)
+
+
 def _extra(size: Column) -> Column:
     return F.floor(size / _TOKENS_PER_EXTRA)
