@@ -7,14 +7,15 @@ turn until they settle, and every document is drawn with the probability of its
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import constant, find_all
 from hirelens.primitives.joins import attach
+from hirelens.primitives.running import SMALL_GROUP_ROWS
 from hirelens.storage.scratch import materialise, release, stage
 
 # Words that suggest a topic, for a corpus that has no topic labels of its own.
@@ -99,22 +100,32 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     budget = (counted.agg(F.sum(tokens)).first()[0] or 0) * mixture.fraction
     state = counted.withColumn("probability", F.lit(min(1.0, mixture.fraction)))
 
-    weights = {name: getattr(mixture, name).weight(F.col(name), F.sum(tokens)) for name in _CELL}
-    totals = {
-        name: counted.groupBy(name).agg(weight.alias("weight")).agg(F.sum("weight")).first()[0]
-        for name, weight in weights.items()
-    }
+    few = counted.count() <= SMALL_GROUP_ROWS
+    totals = {}
+    for name in _CELL:
+        weight = getattr(mixture, name).weight(F.col(name), F.sum(tokens)).alias("weight")
+        totals[name] = counted.groupBy(name).agg(weight).agg(F.sum("weight")).first()[0] or 1
+
+    def scale(name: str, total: Callable[[Column], Column]) -> Column:
+        goal = getattr(mixture, name).weight(F.col(name), total(tokens)) * (budget / totals[name])
+        factor = F.try_divide(goal, total(tokens * probability))
+        return F.coalesce(factor, F.lit(0.0)).alias("scale")
+
     stored = counted
     for _ in range(mixture.most_sweeps):
         state = state.withColumn("earlier", probability)
         for name in _CELL:
-            goal = weights[name] * (budget / (totals[name] or 1))
-            scale = F.coalesce(F.try_divide(goal, F.sum(tokens * probability)), F.lit(0.0))
-            state = attach(state, state.groupBy(name).agg(scale.alias("scale")), [name])
+            # A window needs no broadcast, but serves only cells that are measured to be few.
+            if few:
+                group = Window.partitionBy(name)
+                state = state.select("*", scale(name, lambda values: F.sum(values).over(group)))
+            else:
+                state = attach(state, state.groupBy(name).agg(scale(name, F.sum)), [name])
             scaled = F.least(probability * F.col("scale"), F.lit(1.0))
-            state = materialise(state.withColumn("probability", scaled).drop("scale"))
-            release(stored)
-            stored = state
+            state = state.withColumn("probability", scaled).drop("scale")
+        state = materialise(state)
+        release(stored)
+        stored = state
         moved = state.agg(F.sum(tokens * F.abs(probability - F.col("earlier")))).first()[0]
         if (moved or 0) <= budget * mixture.tolerance:
             raked = stage(state.select(*cells.columns, probability))

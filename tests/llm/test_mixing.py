@@ -20,7 +20,9 @@ MIXTURE = Mixture(
 )
 
 
-def test_raking_matches_plain_iterative_proportional_fitting(spark, without_python):
+@pytest.mark.parametrize("few", [0, 100])
+def test_raking_matches_plain_proportional_fitting(spark, without_python, monkeypatch, few):
+    monkeypatch.setattr("hirelens.llm.mixing.SMALL_GROUP_ROWS", few)
     tokens = np.random.default_rng(8).integers(100, 300, (2, 2, 3))
     names = ("legal", "general"), ("en", "de"), ("big", "small", None)
     shares = np.reshape([0.2, 0.8], (2, 1, 1)), np.reshape([0.6, 0.4], (2, 1)), [0.5, 0.25, 0.25]
