@@ -1,22 +1,30 @@
 """Ridge regression of a ``label`` on an array of distinct, named 0/1 ``features``.
 
 The fit minimises the sum of squared errors plus ``penalty`` times the sum of squared coefficients.
-The intercept is not penalised, and nothing is rescaled. It does not iterate over the examples: they
-are reduced to their normal equations first.
+The intercept is not penalised, and nothing is rescaled. With few features, the examples are reduced
+to their normal equations first. With many, pairs of features could outgrow the examples, so the
+solver multiplies by the examples themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.baskets import pair_counts, skill_baskets
 from hirelens.primitives import linear
+from hirelens.primitives.incidence import cooccurrence_product
 from hirelens.storage.scratch import materialise, release, stage
 
 _INTERCEPT = ""
+# So many coefficients, those of the most posted features, are sent to every task that predicts.
+_COMMON_FEATURES = 50_000
+_UNITS_IN_ONE = 10**12
 
 
 def fit_coefficients(
@@ -29,32 +37,74 @@ def fit_coefficients(
     # Around their mean, the labels leave the solver only what the features have to explain.
     mean = examples.agg(F.avg("label")).first()[0] or 0.0
     examples = examples.withColumn("features", F.array_append("features", _INTERCEPT))
-    is_intercept = F.col("key") == _INTERCEPT
+    is_intercept = F.col("feature") == _INTERCEPT
     equations = materialise(
         examples.select(F.explode("features").alias("feature"), "label")
         .groupBy("feature")
         .agg(F.count("*").alias("postings"), F.sum(F.col("label") - mean).alias("target"))
-        .withColumn("key", F.col("feature"))
         .filter(modelled | is_intercept)
+        .withColumn("key", F.monotonically_increasing_id())
         .withColumn("diagonal", F.col("postings") + F.when(is_intercept, 0.0).otherwise(penalty))
     )
-    baskets = skill_baskets(examples, "features")
-    terms = materialise(pair_counts(baskets, equations.select(F.col("key").alias("skill"))))
+    unknowns, occurrences = equations.agg(F.count("*"), F.sum("postings")).first()
+    solve = _solve_by_pairs if unknowns**2 <= (occurrences or 0) else _solve_by_examples
+    solved = solve(examples.select("features"), equations, tolerance)
 
     coefficient = F.col("solution") + F.when(is_intercept, mean).otherwise(0.0)
-    solved = linear.solve(equations, terms, tolerance)
     coefficients = stage(solved.select("feature", "postings", coefficient.alias("coefficient")))
-    release(equations, baskets, terms)
+    release(equations)
     return coefficients
 
 
 def predict(rows: DataFrame, coefficients: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, which must tell the rows apart, and the ``prediction``; null without a model.
 
-    Features that the model doesn't know add nothing.
+    Features that the model doesn't know add nothing. Common features are summed where the row is
+    read; only the others are shuffled to their coefficients.
     """
-    features = F.explode(F.array_append("features", _INTERCEPT)).alias("feature")
-    # Decimals add up alike in any order, so equal features give equal predictions.
-    exact = coefficients.select("feature", F.col("coefficient").cast("decimal(18, 12)"))
-    terms = rows.select(*keys, features).join(exact, "feature", "left")
-    return terms.groupBy(*keys).agg(F.sum("coefficient").cast("double").alias("prediction"))
+    # Whole numbers add up alike in any order, so equal features give equal predictions.
+    units = (F.col("coefficient").cast("decimal(18, 12)") * _UNITS_IN_ONE).cast("long")
+    exact = coefficients.select("feature", units.alias("units"), "postings")
+    common = exact.orderBy(F.desc("postings"), "feature").limit(_COMMON_FEATURES)
+    summed = _sum_known(F.array_append("features", _INTERCEPT), common).alias("summed")
+    begun = stage(rows.select(*keys, summed).select(*keys, "summed.*"))
+
+    is_complete = F.size("others") == 0
+    others = F.explode("others").alias("feature")
+    terms = begun.filter(~is_complete).select(*keys, "total", others).join(exact, "feature", "left")
+    so_far, rest = F.max("total"), F.sum("units")
+    completed = terms.groupBy(*keys).agg(F.coalesce(so_far + rest, so_far, rest))
+    totals = begun.filter(is_complete).select(*keys, "total").union(completed)
+    return totals.select(*keys, (F.col("total") / _UNITS_IN_ONE).alias("prediction"))
+
+
+def _solve_by_pairs(examples: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
+    baskets = skill_baskets(examples, "features")
+    terms = materialise(pair_counts(baskets, equations.select(F.col("feature").alias("skill"))))
+    solved = linear.solve(equations.withColumn("key", F.col("feature")), terms, tolerance)
+    release(baskets, terms)
+    return solved
+
+
+def _solve_by_examples(examples: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
+    with cooccurrence_product(examples, equations.select("feature", "key")) as product:
+        return linear.solve_by_product(equations, product, tolerance)
+
+
+def _sum_known(features: Column, known: DataFrame) -> Column:
+    """The ``total`` units of the few ``known`` features, null without any, and the ``others``."""
+    shared = known.sparkSession.sparkContext.broadcast(known.select("feature", "units").toArrow())
+
+    @F.arrow_udf("struct<total: bigint, others: array<string>>")
+    def sum_known(lists: pa.Array) -> pa.Array:
+        names, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        places = pc.index_in(names, shared.value["feature"].combine_chunks())
+        found = places.is_valid().to_numpy(zero_copy_only=False)
+        totals = np.zeros(len(lists), np.int64)
+        np.add.at(totals, owners[found], shared.value["units"].take(places.drop_null()).to_numpy())
+        left = np.bincount(owners[~found], minlength=len(lists))
+        total = pa.array(totals, mask=left == lists.value_lengths().to_numpy())
+        others = pa.ListArray.from_arrays(np.append(0, np.cumsum(left)), names.filter(~found))
+        return pa.StructArray.from_arrays([total, others], ["total", "others"])
+
+    return sum_known(features)

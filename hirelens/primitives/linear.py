@@ -11,12 +11,17 @@ they are; only the vector is shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirelens.storage.scratch import materialise, release
 
+# From a vector's ``key`` and ``x`` to rows of ``key`` and ``product``. Summed by key, they are the
+# vector times the matrix without its diagonal.
+Product = Callable[[DataFrame], DataFrame]
+
 _TERMS_PER_TASK = 1_000_000
 _VECTORS = ("diagonal", "solution", "residual", "direction", "pushed")
 
@@ -28,52 +33,61 @@ def solve(
 
     ``terms`` should be materialised: a lost executor's share of them is read again from there.
     """
-    equations = materialise(equations)
     tasks = terms.count() * 2 // _TERMS_PER_TASK + 1
     # A key's terms are dealt into tiles, so one that has a term with every other is no hot key.
     tiles = math.isqrt(tasks)
     matrix = both_ways(terms).withColumn("tile", F.pmod(F.hash("key"), F.lit(tiles)))
     matrix = matrix.repartition(tasks, "other", "tile").persist()
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile")
+
+    def product(vector: DataFrame) -> DataFrame:
+        vector = vector.select(F.col("key").alias("other"), "x", every_tile)
+        vector = vector.repartition(tasks, "other", "tile").hint("shuffle_hash")
+        met = matrix.join(vector, ["other", "tile"])
+        return met.select("key", (F.col("value") * F.col("x")).alias("product"))
+
+    try:
+        return solve_by_product(materialise(equations), product, tolerance, most_passes)
+    finally:
+        matrix.unpersist()
+
 
+def solve_by_product(
+    equations: DataFrame, product: Product, tolerance: float, most_passes: int = 5000
+) -> DataFrame:
+    """:func:`solve` for materialised ``equations`` whose terms are known only by a ``product``."""
     residual, zero = F.col("residual"), F.lit(0.0)
     scaled = residual / F.col("diagonal")
     start = [F.col("diagonal").cast("double"), zero, "target", zero, zero]
     stored = state = equations.select("key", *start).toDF("key", *_VECTORS)
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile")
     totals = [F.sum(name).alias(name) for name in (*_VECTORS, "product")]
+    measures = {"size": residual * scaled, "curvature": F.col("product") * scaled}
+    observed = [F.sum(measure).alias(name) for name, measure in measures.items()]
     initial = previous = step = None
-    try:
-        for _ in range(most_passes):
-            vector = state.select(F.col("key").alias("other"), scaled.alias("x"), every_tile)
-            vector = vector.repartition(tasks, "other", "tile").hint("shuffle_hash")
-            met = matrix.join(vector, ["other", "tile"])
-            shares = met.select("key", (F.col("value") * F.col("x")).alias("product"))
-            summed = (
-                state.withColumn("product", residual)
-                .unionByName(shares, allowMissingColumns=True)
-                .groupBy("key")
-                .agg(*totals)
-            )
-            sums = Observation()
-            measures = {"size": residual * scaled, "curvature": F.col("product") * scaled}
-            observed = summed.observe(sums, *(F.sum(m).alias(name) for name, m in measures.items()))
-            before, stored = stored, materialise(observed)
-            release(before)
-
-            size, curvature = (sums.get[name] or 0.0 for name in measures)
-            initial = initial or size
-            if size <= initial * tolerance**2:
-                return equations.join(stored.select("key", "solution"), "key")
-            keep = size / previous if previous else 0.0
-            step = size / (curvature - keep * size / step if previous else curvature)
-            previous = size
-
-            direction = scaled + F.col("direction") * keep
-            pushed = F.col("product") + F.col("pushed") * keep
-            moved = [F.col("solution") + direction * step, residual - pushed * step]
-            state = stored.select("key", "diagonal", *moved, direction, pushed).toDF(*state.columns)
-    finally:
-        matrix.unpersist()
+    for _ in range(most_passes):
+        shares = product(state.select("key", scaled.alias("x")))
+        summed = (
+            state.withColumn("product", residual)
+            .unionByName(shares, allowMissingColumns=True)
+            .groupBy("key")
+            .agg(*totals)
+        )
+        sums = Observation()
+        before, stored = stored, materialise(summed.observe(sums, *observed))
+        release(before)
+
+        size, curvature = (sums.get[name] or 0.0 for name in measures)
+        initial = initial or size
+        if size <= initial * tolerance**2:
+            return equations.join(stored.select("key", "solution"), "key")
+        keep = size / previous if previous else 0.0
+        step = size / (curvature - keep * size / step if previous else curvature)
+        previous = size
+
+        direction = scaled + F.col("direction") * keep
+        pushed = F.col("product") + F.col("pushed") * keep
+        moved = [F.col("solution") + direction * step, residual - pushed * step]
+        state = stored.select("key", "diagonal", *moved, direction, pushed).toDF(*state.columns)
     raise ArithmeticError(f"The system did not converge in {most_passes} passes")
 
 

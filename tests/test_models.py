@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.models import pay, profiles, roles
+from hirelens.models import pay, profiles, ridge, roles
 from hirelens.plans import inputs, predictions
 from hirelens.plans.inputs_sql import CLEANED, EXTERNAL, IN_COUNTRY
 from hirelens.plans.skills_sql import EXPLODE_SKILLS
-from hirelens.primitives import linear
-from tests.support import assert_matches_sql, assert_rows, external, frame, run_sql
+from hirelens.primitives import incidence, linear
+from tests.support import assert_matches_sql, assert_rows, external, frame, run_sql, settings
 
 
 def test_every_posting_gets_a_positive_estimate(spark, data_dir):
@@ -110,6 +110,30 @@ def test_the_solver_spreads_its_terms_over_many_tasks(spark, monkeypatch):
         linear.solve(equations, terms, 1e-11, most_passes=1)
 
 
+def test_many_features_are_fitted_without_forming_their_pairs(spark, monkeypatch, plans):
+    monkeypatch.setattr(incidence, "_MEMBERS_PER_PART", 5)
+    lists = [["a", "b"], ["b", "c", "ignored"], [], ["c", None, "a"], ["d"], ["ignored"], ["b"]]
+    labels = np.arange(len(lists)) ** 2.0
+    examples = frame(spark, zip(lists, labels), "features array<string>, label double").coalesce(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        fitted = ridge.fit_coefficients(examples, F.col("feature") != "ignored", 2.0, 1e-11)
+    design = np.array([[*(name in listed for name in "abcd"), 1] for listed in lists])
+    solution = np.linalg.solve(design.T @ design + np.diag([2, 2, 2, 2, 0]), design.T @ labels)
+    assert_rows(fitted.select("feature", "coefficient"), zip([*"abcd", ""], solution))
+    assert not any("skill_a" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("common", [0, 2, 9])
+def test_common_and_rare_features_add_up_to_one_prediction(spark, monkeypatch, common):
+    monkeypatch.setattr(ridge, "_COMMON_FEATURES", common)
+    model = [("", 9, 10.0), ("usual", 5, 0.5), ("rare", 1, -0.25), ("unique", 1, 2.0)]
+    model = frame(spark, model, "feature string, postings long, coefficient double")
+    lists = [[], ["usual"], ["rare", "usual", "unique"], ["unseen", None], ["unseen", "rare"]]
+    rows = frame(spark, enumerate(lists), "id int, features array<string>")
+    assert_rows(ridge.predict(rows, model, ["id"]), enumerate([10.0, 10.5, 12.25, 10.0, 9.75]))
+    assert_rows(ridge.predict(rows, model.limit(0), ["id"]), enumerate([None] * len(lists)))
+
+
 def test_every_title_gets_a_role_seen_in_training(spark, data_dir):
     classified = predictions.classify_roles(spark, data_dir)
     titles = f"""
