@@ -9,7 +9,7 @@ only its most posted key, which is the only one that could be chosen.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from hirelens.primitives.ranking import take_ranked, take_ranked_per_group
 from hirelens.storage.scratch import materialise, stage
 from hirelens.vocabulary import LEGAL_SUFFIXES, UNKNOWN
 
+_LETTERS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class TypoRule:
@@ -163,12 +165,16 @@ def _typo_links(keys: DataFrame, rule: TypoRule) -> DataFrame:
         .orderBy("key_postings", "key_length", key)
         .withColumn("standing", F.monotonically_increasing_id())
     )
-    edits = materialise(_edit_patterns(ranked))
+    # Every letter gives patterns, so the tasks are counted by letters and not left to the session.
+    letters = ranked.agg(F.sum("key_length")).first()[0] or 0
+    tasks = letters // _LETTERS_PER_TASK + 1
+    edits = materialise(_edit_patterns(ranked.repartition(tasks, "standing")))
     shortness = F.greatest(F.pow(rule.telling_length / F.col("key_length"), 2), F.lit(1.0))
     slip = F.when(F.col("key_postings") > rule.rare_postings, rule.slip_ratio).otherwise(1)
-    slips = _matches(edits, shortness * slip, meant=["dropped", "swapped"], typed=["whole"])
-    changes = _matches(
-        edits, shortness * rule.change_ratio, meant=["whole", "blank"], typed=["dropped", "blank"]
+    matches = partial(_matches, edits, tasks)
+    slips = matches(shortness * slip, meant=["dropped", "swapped"], typed=["whole"])
+    changes = matches(
+        shortness * rule.change_ratio, meant=["whole", "blank"], typed=["dropped", "blank"]
     )
     links = slips.union(changes).groupBy("typed").agg(F.max("meant").alias("meant"))
     for side in ("typed", "meant"):
@@ -178,11 +184,14 @@ def _typo_links(keys: DataFrame, rule: TypoRule) -> DataFrame:
     return confirmed.select("typed_key", "meant_key")
 
 
-def _matches(edits: DataFrame, ratio: Column, meant: list[str], typed: list[str]) -> DataFrame:
+def _matches(
+    edits: DataFrame, tasks: int, ratio: Column, meant: list[str], typed: list[str]
+) -> DataFrame:
     """Each standing whose ``typed`` pattern is a ``meant`` pattern of one far enough above it."""
 
     def by_pattern(rows: DataFrame, patterns: list[str]) -> DataFrame:
-        return rows.withColumn("pattern", F.explode(F.array(*patterns))).dropna(subset="pattern")
+        listed = rows.withColumn("pattern", F.explode(F.array(*patterns))).dropna(subset="pattern")
+        return listed.repartition(tasks, "pattern")
 
     postings = F.col("key_postings")
     best = (
@@ -191,7 +200,7 @@ def _matches(edits: DataFrame, ratio: Column, meant: list[str], typed: list[str]
         .agg(F.max("standing").alias("meant"), F.max(postings).alias("meant_postings"))
     )
     plausible = (F.col("meant") > F.col("standing")) & (F.col("meant_postings") >= postings * ratio)
-    matches = by_pattern(edits, typed).join(best, "pattern").filter(plausible)
+    matches = by_pattern(edits, typed).join(best.hint("shuffle_hash"), "pattern").filter(plausible)
     return matches.select(F.col("standing").alias("typed"), "meant")
 
 

@@ -1,6 +1,7 @@
 """Grouping employer spellings. All company names are made up."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 from hirelens.operators import employers
@@ -62,6 +63,14 @@ def test_a_typing_error_is_found_anywhere_in_a_very_long_name(spark):
     assert_rows(resolved.select("matched_by", "employer_postings"), [("exact", 3), ("typo", 3)])
 
 
+def test_more_letters_are_matched_by_more_tasks(spark, monkeypatch, plans):
+    monkeypatch.setattr(employers, "_LETTERS_PER_TASK", 3)
+    resolved = resolve(spark, {"Fieldstone": 60, "Feldstone": 1, "Fieldstane": 1})
+    assert_rows(resolved.select("employer", "employer_postings"), [("Fieldstone", 62)] * 3)
+    tasks = re.findall(r"hashpartitioning\(pattern#\w+, (\d+)\)", "".join(plans))
+    assert set(tasks) == {"10"}
+
+
 def test_grouping_equals_comparing_every_two_names(spark):
     def without_one(name):
         return {name[:at] + name[at + 1 :] for at in range(len(name))}
