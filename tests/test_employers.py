@@ -71,6 +71,12 @@ def test_more_letters_are_matched_by_more_tasks(spark, monkeypatch, plans):
     assert set(tasks) == {"10"}
 
 
+def test_the_ranking_is_the_same_from_many_small_tasks(spark, awkward_dir, monkeypatch):
+    expected = market.top_employers(spark, awkward_dir).collect()
+    monkeypatch.setattr(employers, "_LETTERS_PER_TASK", 20)
+    assert_rows(market.top_employers(spark, awkward_dir), expected)
+
+
 def test_grouping_equals_comparing_every_two_names(spark):
     def without_one(name):
         return {name[:at] + name[at + 1 :] for at in range(len(name))}
