@@ -12,6 +12,7 @@ from tests.support import assert_rows
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_READERS = [
     "pages_to_dashboard",
+    "extract_postings",
 ]
 
 
