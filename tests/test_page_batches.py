@@ -13,6 +13,7 @@ LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_READERS = [
     "pages_to_dashboard",
     "extract_postings",
+    "crawl_report",
 ]
 
 
