@@ -14,6 +14,7 @@ PAGE_READERS = [
     "pages_to_dashboard",
     "extract_postings",
     "crawl_report",
+    "stream_extract_postings",
 ]
 
 
