@@ -1,13 +1,16 @@
 """How much HTML a Python worker holds at a time. The pages here are made up."""
 
+from datetime import datetime
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.plans import ingest
 from hirelens.plans.catalogue import named_queries
 from hirelens.sources import pages
 from tests.awkward import CARD
-from tests.support import assert_rows
+from tests.support import assert_rows, write_tables
 
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_READERS = [
@@ -44,3 +47,39 @@ def test_every_page_of_a_long_batch_keeps_its_own_cards(spark):
     titles = pages.extract_postings(stored.toDF("page_id", "html")).select("page_id", "job_title")
     assert_rows(titles, [(number, str(number)) for number in range(300) if number % 7])
     assert spark.conf.get(LIMIT) == "32m"
+
+
+@pytest.fixture(scope="module")
+def long_crawl(spark, tmp_path_factory) -> tuple[str, range]:
+    """A data folder with one crawl that gives every core about 5 MB of cards, and its page ids."""
+    numbers, day = range(1, 640 * spark.sparkContext.defaultParallelism), datetime(2024, 7, 1)
+    crawl = dict(crawl_id=1, search_query="data", source_portal="Portal", started_at=day)
+    fetch = dict(crawl_id=1, url="https://portal.example/", fetched_at=day, http_status=200)
+    stored = [
+        dict(fetch, page_id=number, page_no=number, html=f"{CARD}<h2>{number:x<8000}</h2>")
+        for number in numbers
+    ]
+    crawls = [dict(crawl, max_pages=len(numbers))]
+    folder = tmp_path_factory.mktemp("long_crawl")
+    return write_tables(folder, search_pages=stored, crawls=crawls), numbers
+
+
+@pytest.fixture
+def few_cards_held(spark, monkeypatch):
+    """Allow large batches of pages, and fail any task whose worker gathers 2 MB of cards."""
+    spark.conf.set(LIMIT, "64m")
+    read, held = pages.read_by_each, []
+
+    def watched(html, layouts):
+        held.append(pa.total_allocated_bytes())
+        if held[-1] - held[0] > 2 << 20:
+            raise MemoryError(f"{held[-1] - held[0]} bytes of cards are held")
+        return read(html, layouts)
+
+    monkeypatch.setattr(pages, "read_by_each", watched)
+
+
+def test_extraction_holds_few_cards_of_a_large_batch(spark, long_crawl, few_cards_held):
+    folder, numbers = long_crawl
+    titles = ingest.extract_postings(spark, folder).select("page_id", "job_title")
+    assert_rows(titles, [(number, f"{number:x<8000}") for number in numbers])
