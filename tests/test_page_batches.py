@@ -83,3 +83,10 @@ def test_extraction_holds_few_cards_of_a_large_batch(spark, long_crawl, few_card
     folder, numbers = long_crawl
     titles = ingest.extract_postings(spark, folder).select("page_id", "job_title")
     assert_rows(titles, [(number, f"{number:x<8000}") for number in numbers])
+
+
+def test_the_crawl_report_parses_once_and_holds_few_cards(spark, long_crawl, few_cards_held, plans):
+    folder, numbers = long_crawl
+    n = len(numbers)
+    assert_rows(ingest.crawl_report(spark, folder), [(1, "data", n, n, n, "page_limit")])
+    assert "".join(plans).count("ArrowEvalPython") == 1
