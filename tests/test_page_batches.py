@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.plans import ingest
+from hirelens.plans import ingest, tracking
 from hirelens.plans.catalogue import named_queries
 from hirelens.sources import pages
 from tests.awkward import CARD
@@ -90,3 +90,10 @@ def test_the_crawl_report_parses_once_and_holds_few_cards(spark, long_crawl, few
     n = len(numbers)
     assert_rows(ingest.crawl_report(spark, folder), [(1, "data", n, n, n, "page_limit")])
     assert "".join(plans).count("ArrowEvalPython") == 1
+
+
+def test_a_stream_holds_few_cards_of_a_large_batch(spark, long_crawl, few_cards_held):
+    folder, numbers = long_crawl
+    postings = tracking.stream_extract_postings(spark, folder)
+    expected = [(number, f"{number:x<8000}", "Portal", "2024-07-01") for number in numbers]
+    assert_rows(postings.select("page_id", "job_title", "source_portal", "scraped_date"), expected)
